@@ -36,8 +36,11 @@ def cluster_streaks(
 
 
 def _assign_clusters(points: DataFrame, n_clusters: int, n_starts: int) -> DataFrame:
-    if points.isEmpty():
-        return points.withColumn("cluster_id", F.lit(0))
+    """The best of several k-means fits. With no more distinct points than clusters, each is its own."""
+    distinct = sorted(points.select(*FEATURES).distinct().take(n_clusters + 1))
+    if len(distinct) <= n_clusters:
+        known = F.lit(list(map(list, distinct))).cast("array<array<double>>")
+        return points.withColumn("cluster_id", (F.array_position(known, F.array(*FEATURES)) - 1).cast("int"))
     k_means = KMeans(k=n_clusters, initSteps=n_clusters, maxIter=100, tol=1e-3, predictionCol="cluster_id")
     fits = [k_means.setSeed(seed).fit(points) for seed in range(n_starts)]
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)

@@ -18,7 +18,7 @@ from boxsift.functions.geometry import Grid, Region, has_cell, with_centers
 from boxsift.functions.measures import CORNER_SPREAD, MEAN_CENTER, SIZE_SPREAD, WIDTH_SPREAD, Measure, spread_below
 from boxsift.functions.numeric import frames_between, holds
 from boxsift.operators.catalogue import camera_region
-from boxsift.operators.joins import lookup
+from boxsift.operators.joins import except_recordings, lookup
 from boxsift.operators.streaks import StreakFinder
 from boxsift.operators.witnesses import witness_pairs
 from boxsift.schema import CELL, require_columns
@@ -27,8 +27,7 @@ from boxsift.workspace import materialize
 
 def without_failed(boxes: DataFrame, is_corrupt: Column) -> DataFrame:
     """The boxes of the recordings in which no box is corrupt."""
-    failed = materialize(boxes.where(is_corrupt).select("source").distinct())
-    return lookup(boxes, failed, ["source"], "left_anti")
+    return except_recordings(boxes, boxes.where(is_corrupt).select("source").distinct())
 
 
 def kept_boxes(marked: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import with_centers, with_edges
 from boxsift.operators.graphs import with_components
-from boxsift.operators.joins import lookup, salted_join
+from boxsift.operators.joins import lookup, salted_join, union_all
 from boxsift.operators.nearest import Distance, Overlap, best_match
 from boxsift.operators.suppression import BOX, suppress_doubles
-from boxsift.operators.tracks import POINT, TrackCleaner, mutual_links
+from boxsift.operators.tracks import POINT, TrackCleaner, link_to_match, mutual_links
 from boxsift.schema import FRAME, require_columns
 from boxsift.workspace import materialize, numbered
 
@@ -20,16 +20,16 @@ class FlightTracker:
     """Follows each object with a constant-velocity model, and judges every flight as a whole.
 
     1. Double reports are set aside, and later follow the box that suppressed them.
-    2. Mutually nearest boxes of successive frames give each box a first estimate of its velocity.
-    3. Each box claims the box nearest to where that velocity takes it, in the first of the next
-       `max_missed` + 1 frames that has one within `gate` pixels. Bees that cross keep their
-       heading, and a missed frame no longer ends a flight.
-    4. Where a prediction finds nothing in the very next frame, as in a sharp turn, the link of
-       step 2 is used. A box that is claimed twice goes to the better claim.
+    2. Mutually nearest boxes of successive frames are linked if the step before or after is much
+       the same. That leaves a chain open where two bees cross or a frame was missed.
+    3. Each open end looks where its velocity leads, up to `max_missed` + 1 frames away, and is
+       joined to an opposite end within `gate` pixels. Further passes build on the new links.
+    4. Nearest boxes whose ends are still open are linked after all: they are sharp turns.
     """
 
     max_missed: int = 3
-    gate: float = 30
+    gate: float = 25
+    n_passes: int = 2
     max_overlap: float = 0.5
     rule: TrackCleaner = TrackCleaner()
 
@@ -57,31 +57,50 @@ class FlightTracker:
     def _links(self, points: DataFrame) -> DataFrame:
         """Edges (`a`, `b`) that give every point at most one predecessor and one successor."""
         nearest = materialize(mutual_links(points, self.rule.max_step))
-        velocities = nearest.select(F.col("b").alias("node"), "dx", "dy")
-        ahead = F.col("ahead")
-        predictions = (
-            points.join(velocities.hint("merge"), "node")
-            .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(self.max_missed + 1))))
-            .select(
-                "source",
-                F.try_add("frame", ahead).alias("frame"),
-                (F.col("center_x") + ahead * F.col("dx")).alias("center_x"),
-                (F.col("center_y") + ahead * F.col("dy")).alias("center_y"),
-                "node",
-                ahead,
-            )
-        )
-        predicted = best_match(predictions, points, Distance(self.gate)).select(
-            F.col("node").alias("a"), F.col("match.node").alias("b"), self._penalty(ahead, F.col("match.cost"))
-        )
-        turns = nearest.select("a", "b", self._penalty(F.lit(1), F.lit(2 * self.gate**2)))
-        return _best_claims(_best_claims(predicted.union(turns), "a", "b"), "b", "a")
+        links = [materialize(self._steady(nearest))]
+        unknown = F.lit(None).cast(nearest.schema["velocity"].dataType)
+        ends = _open_ends(points.withColumns({"arriving": unknown, "leaving": unknown}), links[-1])
+        for _ in range(self.n_passes):
+            links.append(materialize(self._bridges(ends)))
+            ends = _open_ends(ends, links[-1])
+        linked = union_all(links).hint("merge")
+        return linked.unionByName(nearest.join(linked, "a", "left_anti").join(linked, "b", "left_anti"))
+
+    def _steady(self, links: DataFrame) -> DataFrame:
+        """The links whose velocity is close to that of the link before or after."""
 
-    def _penalty(self, ahead: Column, squared_miss: Column) -> Column:
-        """Orders claims by the frames they skip, and then by how far off the prediction was."""
-        return (ahead * 3 * self.gate**2 + squared_miss).alias("penalty")
+        def agrees(other: str) -> Column:
+            changes = (F.abs(F.col("velocity")[axis] - F.col(other)[axis]) for axis in Distance.axes)
+            return F.greatest(*changes) < self.gate
+
+        before = links.select(F.col("b").alias("a"), F.col("velocity").alias("before")).hint("merge")
+        after = links.select(F.col("a").alias("b"), F.col("velocity").alias("after")).hint("merge")
+        compared = links.join(before, "a", "left").join(after, "b", "left")
+        return compared.where(agrees("before") | agrees("after")).select(*links.columns)
+
+    def _bridges(self, ends: DataFrame) -> DataFrame:
+        """Links between open ends. Among rival claims, fewer skipped frames win, then the better prediction."""
+        tails = ends.where(F.isnull("leaving")).withColumns({"direction": F.lit(1), "velocity": F.col("arriving")})
+        heads = ends.where(F.isnull("arriving")).withColumns({"direction": F.lit(-1), "velocity": F.col("leaving")})
+        sides = tails.union(heads)
+        shift = F.col("direction") * F.col("n_frames")
+        predicted = {axis: F.col(axis) + shift * F.coalesce(f"velocity.{axis}", F.lit(0)) for axis in Distance.axes}
+        seekers = (
+            sides.withColumn("n_frames", F.explode(F.sequence(F.lit(1), F.lit(self.max_missed + 1))))
+            .withColumns({"origin": F.struct(*Distance.axes), "frame": F.try_add("frame", shift), **predicted})
+            .select(*POINT, "direction", "node", "n_frames", "origin")
+        )
+        targets = sides.select(*POINT, (-F.col("direction")).alias("direction"), "node")
+        matches = best_match(seekers, targets, Distance(self.gate), (*FRAME, "direction"))
+        claims = matches.select(F.struct("n_frames", "match.cost", *link_to_match(F.col("origin"), shift)).alias("claim"))
+        for end in ("claim.a", "claim.b"):
+            claims = claims.groupBy(end).agg(F.min("claim").alias("claim"))
+        return claims.select("claim.a", "claim.b", "claim.velocity")
 
 
-def _best_claims(claims: DataFrame, end: str, other_end: str) -> DataFrame:
-    """The claim with the least penalty for each node at `end`."""
-    return claims.groupBy(end).agg(F.min(F.struct("penalty", other_end)).alias("best")).select(end, "best.*")
+def _open_ends(ends: DataFrame, links: DataFrame) -> DataFrame:
+    """The points that, with the new links, still lack an `arriving` or a `leaving` velocity."""
+    for end, name in (("b", "arriving"), ("a", "leaving")):
+        linked = links.select(F.col(end).alias("node"), "velocity").hint("merge")
+        ends = ends.join(linked, "node", "left").withColumn(name, F.coalesce(name, "velocity")).drop("velocity")
+    return materialize(ends.where(F.isnull("arriving") | F.isnull("leaving")))

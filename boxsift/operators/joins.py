@@ -7,52 +7,64 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxsift.workspace import materialize
+
 BROADCAST_ROWS_SETTING = "spark.boxsift.broadcastRows"
 HOT_KEY_ROWS_SETTING = "spark.boxsift.hotKeyRows"
-DEFAULT_BROADCAST_ROWS = 250_000
+DEFAULT_BROADCAST_ROWS = 750_000
 DEFAULT_HOT_KEY_ROWS = 20_000
 SAMPLED_PER_HOT_KEY = 50
 MAX_SALTED_KEYS = 1000
+MAX_LISTED_NAMES = 500
 
 Keys = Sequence[str] | Mapping[str, Column]
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", where: Column | None = None) -> DataFrame:
-    """Join many rows to a narrow table that has few rows per key.
+    """Join many rows to a narrow table that has few rows per key. The arguments are those of `salted_join`.
 
-    The table is counted, so it should be a stored one. Up to ``spark.boxsift.broadcastRows`` rows
-    it is broadcast and `rows` is not shuffled at all; beyond that `salted_join` takes over.
+    The table is counted first, so it should be a stored one. Up to ``spark.boxsift.broadcastRows``
+    rows it is broadcast and `rows` is not shuffled at all. Beyond that both sides are shuffled, and
+    sorted too if even one partition's share of the table exceeds the limit.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if table.count() <= limit:
+    n_rows, limit = table.count(), _setting(rows, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS)
+    if n_rows <= limit:
         return _join(rows, F.broadcast(table), _expressions(on), how, where)
-    return salted_join(rows, table, on, how, where)
+    return salted_join(rows, table, on, how, where, "shuffle_hash" if n_rows <= limit * _n_partitions(rows) else "merge")
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", where: Column | None = None
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", where: Column | None = None, method: str = "merge"
 ) -> DataFrame:
     """Shuffle join that spreads each frequent key of `rows` over all partitions.
 
     `on` lists the shared key columns, or maps the table's key columns to expressions over `rows`.
     Null keys match each other. `where` is a further join condition, and `how` is inner, left,
     left_semi or left_anti. The result has the columns of `rows`, then the table's other columns.
+    Naming the `method` keeps Spark from broadcasting a side on the strength of a mere estimate.
     """
     keys = _expressions(on)
-    hot = _hot_hashes(rows, F.xxhash64(*keys.values()))
-    if hot:
-        n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if hot := _hot_hashes(rows, F.xxhash64(*keys.values())):
         # Unlike a random number, this salt is the same when a lost task is run again. The partition
         # id separates identical rows, which no hash of their content could.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), F.lit(n_salts)).cast("int")
+        salt = F.pmod(F.hash("*").cast("long") + F.spark_partition_id(), F.lit(_n_partitions(rows))).cast("int")
         key_types = [field.dataType for field in rows.select(*keys.values()).schema]
         table_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(keys, key_types)))
-        last_salt = F.when(table_hash.isin(hot), n_salts - 1).otherwise(0)
+        last_salt = F.when(table_hash.isin(hot), _n_partitions(rows) - 1).otherwise(0)
         rows = rows.withColumn("_salt", F.when(F.xxhash64(*keys.values()).isin(hot), salt).otherwise(0))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         keys["_salt"] = F.col("_salt")
-    # The hint keeps the planner from broadcasting a side on the strength of a size estimate.
-    return _join(rows, table.hint("merge"), keys, how, where).drop("_salt")
+    return _join(rows, table.hint(method), keys, how, where).drop("_salt")
+
+
+def only_recordings(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """The rows whose `source` occurs in `names`."""
+    return _filter_recordings(rows, names, wanted=True)
+
+
+def except_recordings(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """The rows whose `source` does not occur in `names`."""
+    return _filter_recordings(rows, names, wanted=False)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -60,6 +72,23 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def _filter_recordings(rows: DataFrame, names: DataFrame, wanted: bool) -> DataFrame:
+    """A short list becomes a filter that reaches the scan; a long one is joined."""
+    listed = [row.source for row in names.select("source").take(MAX_LISTED_NAMES + 1)]
+    if len(listed) > MAX_LISTED_NAMES:
+        return lookup(rows, materialize(names.select("source")), ["source"], "left_semi" if wanted else "left_anti")
+    is_listed = F.col("source").isin(listed)
+    return rows.where(is_listed if wanted else ~is_listed)
+
+
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))
+
+
+def _n_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _expressions(on: Keys) -> dict[str, Column]:
     return dict(on) if isinstance(on, Mapping) else {name: F.col(name) for name in on}
 
@@ -70,7 +99,7 @@ def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     A key that misses the list is small or holds under a thousandth of the rows. Either way it
     is joined in full, only by one task.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = _setting(rows, HOT_KEY_ROWS_SETTING, DEFAULT_HOT_KEY_ROWS)
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / hot_rows)
     counts = rows.sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
     hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)

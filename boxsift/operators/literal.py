@@ -83,3 +83,6 @@ class LiteralCompositeCleaner(PooledStreaks, CompositeCleaner):
     def mark_from(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
         is_bad = has_cell() & (self.is_long() | self.is_hotspot())
         return self._multiply(is_bad, streaks, with_centers(boxes))
+
+
+LITERAL_CLEANERS = (LiteralStationaryCleaner(), LiteralVanishingCleaner(), LiteralCompositeCleaner())

@@ -1,13 +1,12 @@
 """Streaks: maximal runs of a cell's boxes whose successive frames are at most `max_gap` apart.
 
 A smudge on the lens can put a large share of all boxes into one cell, so a cell's boxes are never
-sorted together. They are reduced in three steps instead:
+sorted together. Boxes within a **slot** of ``max_gap + 1`` frames always share a streak, and a plain
+aggregation, combined before the shuffle, leaves one row per slot however many boxes it holds.
 
-1. **Slots.** Boxes within a slot of ``max_gap + 1`` frames always share a streak, so a plain
-   aggregation, combined before the shuffle, leaves one row per slot however many boxes it holds.
-2. **Runs.** Slots are merged into runs inside blocks of `SLOTS_PER_BLOCK` slots.
-3. **Streaks.** Only the first and the last run of a block can continue in another block. Only
-   those, two rows per block, meet in a window over the whole cell.
+A cell of a clip has few slots, and one window merges them. A recording that runs for weeks is cut
+into blocks of `SLOTS_PER_BLOCK` slots, whose slots are merged into **runs**. Only the first and the
+last run of a block can continue in another, so only those two meet in a window over the whole cell.
 
 Boxes with a null frame belong to their cell's last streak.
 """
@@ -24,6 +23,8 @@ from boxsift.operators.joins import lookup
 from boxsift.schema import CELL
 from boxsift.workspace import materialize
 
+MAX_SLOTS_PER_WINDOW = 100_000
+MAX_LONG_RECORDINGS = 1000
 SLOTS_PER_BLOCK = 1024
 SLOTS_PER_SPAN = 32
 
@@ -45,9 +46,15 @@ class StreakFinder:
         Beside the keys and the measures it has `streak_id` (from 0 within the cell), `start_frame`,
         `end_frame`, `duration`, `n_boxes`, the `previous_streak_end` and `next_streak_start` in the
         cell, the cell's number of streaks as `recurrence_count`, and `has_null_frames`.
-        Spark skips the last shuffle when neither the id nor the count is used.
         """
-        return self.stitch(self.runs(self.slots(boxes)))
+        long_recordings = self._long_recordings(boxes)
+        if not long_recordings:
+            return self._with_values(self._merge(self.slots(boxes)))
+        if len(long_recordings) > MAX_LONG_RECORDINGS:
+            return self.stitch(self.runs(self.slots(boxes)))
+        is_long = F.col("source").isin(long_recordings)
+        in_clips = self._with_values(self._merge(self.slots(boxes.where(~is_long))))
+        return in_clips.unionByName(self.stitch(self.runs(self.slots(boxes.where(is_long)))))
 
     def slots(self, boxes: DataFrame) -> DataFrame:
         """One piece per cell and slot, and one for the cell's null frames."""
@@ -58,43 +65,24 @@ class StreakFinder:
 
     def runs(self, pieces: DataFrame) -> DataFrame:
         """Merge pieces within each block. Earlier runs may be among the pieces, and may overlap others."""
-        in_block = self._in_frame_order("block")
-        return (
-            pieces.withColumn("block", self._bucket(F.col("start_frame"), SLOTS_PER_BLOCK))
-            .withColumns(_neighbors(in_block))
-            .withColumn("place", F.sum(self._follows_gap()).over(in_block))
-            .groupBy(*self.keys, "block", "place")
-            .agg(*self._totals(), *_outer_neighbors())
-        )
+        blocked = pieces.withColumn("block", self._bucket(F.col("start_frame"), SLOTS_PER_BLOCK))
+        return self._merge(blocked, ["block"]).withColumnRenamed("streak_id", "place").drop("recurrence_count")
 
     def stitch(self, runs: DataFrame) -> DataFrame:
         """Merge runs across block borders into the streaks that `find` describes."""
-        is_inner = F.isnotnull("previous_streak_end") & F.isnotnull("next_streak_start")
         # The outer runs of all blocks share the null lane; inner runs stay with their block.
-        in_lane = self._in_frame_order("lane")
-        inner_runs_skipped = F.when(F.isnull("lane"), F.greatest(F.col("place") - 1, F.lit(0))).otherwise(0)
-        step = self._follows_gap() + inner_runs_skipped
-        whole_lane = in_lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        streaks = (
-            runs.withColumn("lane", F.when(is_inner, F.col("block")))
-            .withColumns({name: F.coalesce(name, value) for name, value in _neighbors(in_lane).items()})
-            .withColumns({"streak_id": F.sum(step).over(in_lane), "last_id": F.sum(step).over(whole_lane)})
-            .groupBy(*self.keys, "lane", "streak_id")
-            .agg(
-                *self._totals(),
-                *_outer_neighbors(),
-                F.bool_or(F.isnull("start_frame")).alias("has_null_frames"),
-                F.max("last_id").alias("last_id"),
-                F.max("block").alias("block"),
-            )
-        )
+        is_inner = F.isnotnull("previous_streak_end") & F.isnotnull("next_streak_start")
+        laned = runs.withColumn("lane", F.when(is_inner, F.col("block")))
+        inner_runs_before = F.when(F.isnull("lane"), F.greatest(F.col("place") - 1, F.lit(0))).otherwise(0)
+        streaks = self._merge(laned, ["lane"], inner_runs_before, F.max("block").alias("block"))
+
         # The first streak to end in a block holds an outer run, so it knows the cell-wide numbers.
-        in_block = self._in_frame_order("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        in_block = self._in_frame_order(["block"]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         numbers = {
             "streak_id": F.first("streak_id").over(in_block) + F.row_number().over(in_block) - 1,
-            "recurrence_count": F.first("last_id").over(in_block) + 1,
+            "recurrence_count": F.first("recurrence_count").over(in_block),
         }
-        return self._with_values(streaks.withColumns(numbers).drop("lane", "block", "last_id"))
+        return self._with_values(streaks.withColumns(numbers).drop("lane", "block"))
 
     def pool(self, streaks: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """Summarize groups of streaks as if each group's boxes were one streak."""
@@ -114,14 +102,45 @@ class StreakFinder:
         """The stretch of frames under which `index` files a streak that holds `frame`."""
         return self._bucket(frame, SLOTS_PER_SPAN)
 
+    def _long_recordings(self, boxes: DataFrame) -> list[str]:
+        """Recordings with enough boxes and frames for a cell to have too many slots; one too many at most."""
+        slot = self._bucket(F.col("frame"), 1)
+        most_slots = F.least(F.count("frame"), frames_between(F.min(slot), F.max(slot))).alias("most_slots")
+        long = boxes.groupBy("source").agg(most_slots).where(F.col("most_slots") > MAX_SLOTS_PER_WINDOW)
+        return [row.source for row in long.take(MAX_LONG_RECORDINGS + 1)]
+
+    def _merge(
+        self, pieces: DataFrame, within: Sequence[str] = (), n_skipped: Column | int = 0, *aggregates: Column
+    ) -> DataFrame:
+        """Merge and number the pieces of each cell and `within` group. `n_skipped` streaks precede a piece unseen."""
+        order = self._in_frame_order(within)
+        neighbors = {
+            "previous_streak_end": F.max("end_frame").over(order.rowsBetween(Window.unboundedPreceding, -1)),
+            "next_streak_start": F.lead("start_frame").over(order),
+        }
+        known = {name: F.coalesce(name, value) for name, value in neighbors.items() if name in pieces.columns}
+        step = holds(frames_between("previous_streak_end", "start_frame") > self.max_gap).cast("long") + n_skipped
+        whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        before, after = F.min("previous_streak_end"), F.max("next_streak_start")
+        return (
+            pieces.withColumns(neighbors | known)
+            .withColumns({"streak_id": F.sum(step).over(order), "last_id": F.sum(step).over(whole)})
+            .groupBy(*self.keys, *within, "streak_id")
+            .agg(
+                *self._totals(),
+                F.when(before < F.min("start_frame"), before).alias("previous_streak_end"),
+                F.when(after > F.max("end_frame"), after).alias("next_streak_start"),
+                (F.max("last_id") + 1).alias("recurrence_count"),
+                F.bool_or(F.isnull("start_frame")).alias("has_null_frames"),
+                *aggregates,
+            )
+        )
+
     def _bucket(self, frame: Column, n_slots: int) -> Column:
         return floor_div(frame, (F.lit(self.max_gap).cast("long") + 1) * n_slots)
 
-    def _in_frame_order(self, group: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, group).orderBy(F.asc_nulls_last("start_frame"))
-
-    def _follows_gap(self) -> Column:
-        return holds(frames_between("previous_streak_end", "start_frame") > self.max_gap).cast("long")
+    def _in_frame_order(self, within: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *within).orderBy(F.asc_nulls_last("start_frame"))
 
     def _totals(self) -> list[Column]:
         return [
@@ -155,19 +174,3 @@ class StreakIndex:
         keys = {name: F.col(name) for name in self.finder.keys} | dict(cell or {}) | {"span": self.finder.span_of(at)}
         is_within = at.isNull() | at.between(F.col("_start"), F.col("_end"))
         return lookup(rows, self.spans, keys, how, is_within).drop("_start", "_end")
-
-
-def _neighbors(order: WindowSpec) -> dict[str, Column]:
-    return {
-        "previous_streak_end": F.max("end_frame").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-        "next_streak_start": F.lead("start_frame").over(order),
-    }
-
-
-def _outer_neighbors() -> list[Column]:
-    """Of the merged pieces' neighbors, those that lie outside the merged extent."""
-    before, after = F.min("previous_streak_end"), F.max("next_streak_start")
-    return [
-        F.when(before < F.min("start_frame"), before).alias("previous_streak_end"),
-        F.when(after > F.max("end_frame"), after).alias("next_streak_start"),
-    ]

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions.numeric import floor_div, shift_frame
-from boxsift.operators.joins import salted_join
+from boxsift.operators.joins import lookup
 
-# Buckets this many times wider than the reach keep both the copies per streak and the boxes per bucket few.
-BUCKET_REACHES = 8
+# Buckets are several reaches wide, since a copy of a streak costs far more than a comparison.
+REACHES_PER_TILE = 10
+REACHES_PER_PERIOD = 16
 
 
 def witness_pairs(streaks: DataFrame, boxes: DataFrame, max_distance: float, frame_tolerance: int) -> DataFrame:
@@ -22,8 +23,8 @@ def witness_pairs(streaks: DataFrame, boxes: DataFrame, max_distance: float, fra
     at a time, so the streaks that a box can meet are bounded by the cells around it, however
     crowded the frame is.
     """
-    side = BUCKET_REACHES * max_distance
-    period = BUCKET_REACHES * max(frame_tolerance, 1)
+    side = REACHES_PER_TILE * max_distance
+    period = REACHES_PER_PERIOD * max(frame_tolerance, 1)
 
     def tiles_around(center: str) -> Column:
         return F.sequence(F.floor((F.col(center) - max_distance) / side), F.floor((F.col(center) + max_distance) / side))
@@ -53,5 +54,5 @@ def witness_pairs(streaks: DataFrame, boxes: DataFrame, max_distance: float, fra
 
     details = F.struct(*(name for name in boxes.columns if name != "source"))
     candidates = boxes.where(F.isnotnull("frame")).select("source", details.alias("witness"))
-    pairs = salted_join(candidates, seekers, bucket, where=in_reach)
+    pairs = lookup(candidates, seekers, bucket, "inner", in_reach)
     return pairs.withColumns({"distance": distance, "frame_offset": frame_offset})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.operators.cleaners import Cleaner
-from boxsift.operators.joins import lookup
+from boxsift.operators.joins import lookup, only_recordings
 from boxsift.operators.labels import REVIEW_TYPE, REVIEWED_BOX, deciding_reviews
 from boxsift.sources.store import RecordingStore
 from boxsift.workspace import materialize
@@ -34,7 +34,7 @@ def merge_reviews(reviews: DataFrame, store: RecordingStore) -> DataFrame:
 
     report = materialize(reviews.groupBy("source").agg(F.lit("ok").alias("status"), F.count("*").alias("n_reviews")))
     offers = materialize(deciding_reviews(reviews).withColumnRenamed("review", "offered"))
-    offered = lookup(lookup(stored, report.select("source"), ["source"], "left_semi"), offers, REVIEWED_BOX)
+    offered = lookup(only_recordings(stored, report), offers, REVIEWED_BOX)
     merged = offered.withColumn("review", F.greatest("review", "offered")).drop("offered")
     store.publish({VERDICTS: merged, UNMATCHED: unmatched}, report)
     return store.latest(UNMATCHED)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.operators.cleaners import Cleaner
-from boxsift.operators.joins import lookup
+from boxsift.operators.joins import except_recordings, only_recordings
 from boxsift.plans.cleaning import clean
 from boxsift.sources.store import CleaningOutput
 from boxsift.workspace import materialize
@@ -29,14 +29,14 @@ def clean_in_waves(
     names = boxes.select("source") if expected is None else boxes.select("source").union(expected.select("source"))
     pending = _with_waves(materialize(names.distinct()), n_waves)
     if not output.is_new():
-        pending = materialize(lookup(pending, output.history().select("source"), ["source"], "left_anti"))
+        pending = except_recordings(pending, output.history())
     waves = sorted(row.wave for row in pending.select("wave").distinct().collect())
     if not waves and output.is_new():
         waves = [0]
     chosen = list(islice(waves, stop_after))
     for wave in chosen:
         members = pending.where(F.col("wave") == wave).select("source")
-        clean(lookup(boxes, members, ["source"], "left_semi"), output, cleaner, members)
+        clean(only_recordings(boxes, members), output, cleaner, members)
     return len(chosen)
 
 

@@ -1,10 +1,11 @@
 """Live tables of boxes and points."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.operators.tracks import MAX_STEP, POINT, distinct_points, nearest_in_adjacent_frames
 from boxsift.schema import FRAME, GEOMETRY
-from boxsift.streaming.live_tables import Batch, Table
+from boxsift.streaming.live_tables import Batch, LiveTables, Table
 from boxsift.workspace import materialize
 
 LATEST_BOXES = Table("latest_boxes", key=(*FRAME, "box_index"))
@@ -30,6 +31,11 @@ def ingest_boxes(batch: Batch) -> None:
     batch.upsert(UNKEYED_BOXES, rows.where(~has_key))
 
 
+def ingested_boxes(tables: LiveTables) -> DataFrame:
+    """What `ingest_boxes` has stored, as one table."""
+    return tables.read(LATEST_BOXES).union(tables.read(UNKEYED_BOXES))
+
+
 def confirm_points(batch: Batch, max_step: float = MAX_STEP) -> None:
     """Append each point, once, as soon as the frame before or after it has a point nearby."""
     arrived = materialize(distinct_points(batch.rows))

@@ -15,7 +15,7 @@ from boxsift.operators.cleaners import CompositeCleaner, StaticCellCleaner, Vani
 from boxsift.operators.streaks import StreakFinder
 from boxsift.reports.streak_tables import cell_evidence
 from boxsift.schema import CELL
-from boxsift.streaming.live_tables import Batch, Table
+from boxsift.streaming.live_tables import Batch, LiveTables, Table
 from boxsift.workspace import materialize
 
 RUNS = Table("runs", key=(*CELL, "start_frame"))
@@ -89,6 +89,11 @@ def judge_vanishing(batch: Batch, rule: VanishingCleaner = VanishingCleaner()) -
     batch.upsert(JUDGED_BOXES, new_boxes.union(revised))
 
 
+def judged_boxes(tables: LiveTables) -> DataFrame:
+    """The boxes that `judge_vanishing` has stored, with their current `is_removed`."""
+    return tables.read(JUDGED_BOXES).drop("gx", "gy", "batch_no", "row_no")
+
+
 def _merge_runs(batch: Batch, finder: StreakFinder, slots: DataFrame, old_runs: DataFrame) -> DataFrame:
     """Merge the batch's slots with stored runs, store the outcome in their place, and return it."""
     runs = materialize(finder.runs(slots.union(old_runs)))
