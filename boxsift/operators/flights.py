@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import with_centers, with_edges
+from boxsift.functions.numeric import holds
 from boxsift.operators.graphs import with_components
 from boxsift.operators.joins import lookup, salted_join, union_all
 from boxsift.operators.nearest import Distance, Overlap, best_match
@@ -20,14 +21,15 @@ class FlightTracker:
     """Follows each object with a constant-velocity model, and judges every flight as a whole.
 
     1. Double reports are set aside, and later follow the box that suppressed them.
-    2. Mutually nearest boxes of successive frames are linked if the step before or after is much
-       the same. That leaves a chain open where two bees cross or a frame was missed.
+    2. Mutually nearest boxes of successive frames are linked, unless that step differs by
+       `max_swerve` pixels from the steps around it, as it does where two bees cross.
     3. Each open end looks where its velocity leads, up to `max_missed` + 1 frames away, and is
        joined to an opposite end within `gate` pixels. Further passes build on the new links.
     4. Nearest boxes whose ends are still open are linked after all: they are sharp turns.
     """
 
     max_missed: int = 3
+    max_swerve: float = 10
     gate: float = 25
     n_passes: int = 2
     max_overlap: float = 0.5
@@ -67,19 +69,19 @@ class FlightTracker:
         return linked.unionByName(nearest.join(linked, "a", "left_anti").join(linked, "b", "left_anti"))
 
     def _steady(self, links: DataFrame) -> DataFrame:
-        """The links whose velocity is close to that of the link before or after."""
+        """The links whose velocity is close to that of the link before or after, or that have neither."""
 
-        def agrees(other: str) -> Column:
-            changes = (F.abs(F.col("velocity")[axis] - F.col(other)[axis]) for axis in Distance.axes)
-            return F.greatest(*changes) < self.gate
+        def swerve(other: str) -> Column:
+            return F.greatest(*(F.abs(F.col("velocity")[axis] - F.col(other)[axis]) for axis in Distance.axes))
 
         before = links.select(F.col("b").alias("a"), F.col("velocity").alias("before")).hint("merge")
         after = links.select(F.col("a").alias("b"), F.col("velocity").alias("after")).hint("merge")
         compared = links.join(before, "a", "left").join(after, "b", "left")
-        return compared.where(agrees("before") | agrees("after")).select(*links.columns)
+        is_doubtful = holds(F.least(swerve("before"), swerve("after")) >= self.max_swerve)
+        return compared.where(~is_doubtful).select(*links.columns)
 
     def _bridges(self, ends: DataFrame) -> DataFrame:
-        """Links between open ends. Among rival claims, fewer skipped frames win, then the better prediction."""
+        """Links between open ends. The claim with the best prediction wins; a skipped frame costs a swerve."""
         tails = ends.where(F.isnull("leaving")).withColumns({"direction": F.lit(1), "velocity": F.col("arriving")})
         heads = ends.where(F.isnull("arriving")).withColumns({"direction": F.lit(-1), "velocity": F.col("leaving")})
         sides = tails.union(heads)
@@ -92,7 +94,8 @@ class FlightTracker:
         )
         targets = sides.select(*POINT, (-F.col("direction")).alias("direction"), "node")
         matches = best_match(seekers, targets, Distance(self.gate), (*FRAME, "direction"))
-        claims = matches.select(F.struct("n_frames", "match.cost", *link_to_match(F.col("origin"), shift)).alias("claim"))
+        penalty = F.sqrt("match.cost") + self.max_swerve * F.col("n_frames")
+        claims = matches.select(F.struct(penalty, *link_to_match(F.col("origin"), shift)).alias("claim"))
         for end in ("claim.a", "claim.b"):
             claims = claims.groupBy(end).agg(F.min("claim").alias("claim"))
         return claims.select("claim.a", "claim.b", "claim.velocity")
