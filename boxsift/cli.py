@@ -131,11 +131,12 @@ def _cleaner(options: argparse.Namespace) -> Cleaner:
 
 
 def _output(spark: SparkSession, options: argparse.Namespace) -> CleaningOutput:
-    return CleaningOutput(spark, options.output, options.cleaned, options.removed)
+    return CleaningOutput(spark, options.output, options.cleaned, options.removed, options.pooled)
 
 
 def _show_report(report: DataFrame) -> None:
-    report.withColumn("removed_pct", F.round("removed_pct", 1)).orderBy("status", "source").show(ROWS_SHOWN, truncate=False)
+    rounded = report.withColumn("removed_pct", F.round("removed_pct", 1))
+    rounded.orderBy("status", "source").show(ROWS_SHOWN, truncate=False)
     totals = (F.sum(name).alias(name) for name in ("total", "removed"))
     report.groupBy("status").agg(F.count("*").alias("recordings"), *totals).orderBy("status").show()
 
@@ -147,9 +148,16 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("output", help="folder of the cleaning output")
     output.add_argument("--cleaned", help="folder of kept boxes (default: OUTPUT/cleaned)")
     output.add_argument("--removed", help="folder of removed boxes (default: OUTPUT/removed)")
+    output.add_argument(
+        "--pooled", action="store_true", help="let recordings share files instead of having a folder each"
+    )
     rule.add_argument("--cleaner", choices=CLEANERS, default="composite")
-    rule.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="max_gap=12, region=0,0,1640, ...")
-    trigger.add_argument("--every", metavar="INTERVAL", help='keep running, as in "1 minute" (default: catch up and stop)')
+    rule.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="max_gap=12, region=0,0,1640, ..."
+    )
+    trigger.add_argument(
+        "--every", metavar="INTERVAL", help='keep running, as in "1 minute" (default: catch up and stop)'
+    )
 
     parser = argparse.ArgumentParser(prog="boxsift", description="Clean and profile the boxes of an object detector.")
     commands = parser.add_subparsers(required=True)

@@ -35,4 +35,5 @@ def fit_box_size(boxes: DataFrame, recordings: DataFrame, min_boxes: int = 30, m
     rmse = F.sqrt(F.avg(residual * residual)).alias("rmse")
     fits = materialize(lookup(points, lines, ["camera_id"], "inner").groupBy(*lines.columns).agg(rmse))
     is_outlier = F.abs(residual) > max_errors * F.col("rmse") + RESIDUAL_TOLERANCE
-    return lookup(points, fits, ["camera_id"], "inner").groupBy(*fits.columns).agg(F.count_if(is_outlier).alias("n_outliers"))
+    fitted = lookup(points, fits, ["camera_id"], "inner")
+    return fitted.groupBy(*fits.columns).agg(F.count_if(is_outlier).alias("n_outliers"))

@@ -11,9 +11,12 @@ from boxsift.workspace import materialize
 
 FEATURES = ("duration", "x_std", "y_std", "w_std", "h_std")
 
+# A fit is finished when no center moves by more than this many standard deviations.
+SETTLED_SHIFT = 0.01
+
 
 def cluster_streaks(
-    boxes: DataFrame, model_folder: str, n_clusters: int = 4, duration_limit: int = 16, n_starts: int = 3
+    boxes: DataFrame, model_folder: str, n_clusters: int = 4, duration_limit: int = 16, n_starts: int = 2
 ) -> DataFrame:
     """Give each streak that outlasts the limit a `cluster_id`, by k-means on its duration and spreads.
 
@@ -21,7 +24,7 @@ def cluster_streaks(
     feature's mean and standard deviation, and "clusters", with each cluster's size and mean.
     """
     lasting = streak_spread(boxes).where(F.col("duration") > duration_limit)
-    logs = materialize(lasting.select(*STREAK, *(F.log1p(name).alias(name) for name in FEATURES)).sort(*STREAK))
+    logs = materialize(lasting.select(*STREAK, *(F.log1p(name).alias(name) for name in FEATURES)))
     moments = (F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("std")).alias(name) for name in FEATURES)
     logs.agg(*moments).write.parquet(f"{model_folder}/scaling")
     scaling = boxes.sparkSession.read.parquet(f"{model_folder}/scaling").first()
@@ -29,9 +32,12 @@ def cluster_streaks(
         {name: (F.col(name) - mean) / std if std else F.lit(0.0) for name, (mean, std) in scaling.asDict().items()}
     )
 
-    clustered = _assign_clusters(scaled.withColumn("features", array_to_vector(F.array(*FEATURES))), n_clusters, n_starts)
+    clustered = _assign_clusters(
+        scaled.withColumn("features", array_to_vector(F.array(*FEATURES))), n_clusters, n_starts
+    )
     centers = (F.avg(name).alias(name) for name in FEATURES)
-    clustered.groupBy("cluster_id").agg(F.count("*").alias("n_streaks"), *centers).write.parquet(f"{model_folder}/clusters")
+    summary = clustered.groupBy("cluster_id").agg(F.count("*").alias("n_streaks"), *centers)
+    summary.write.parquet(f"{model_folder}/clusters")
     return clustered.select(*STREAK, "cluster_id")
 
 
@@ -41,6 +47,6 @@ def _assign_clusters(points: DataFrame, n_clusters: int, n_starts: int) -> DataF
     if len(distinct) <= n_clusters:
         known = F.lit(list(map(list, distinct))).cast("array<array<double>>")
         return points.withColumn("cluster_id", (F.array_position(known, F.array(*FEATURES)) - 1).cast("int"))
-    k_means = KMeans(k=n_clusters, initSteps=n_clusters, maxIter=100, tol=1e-3, predictionCol="cluster_id")
+    k_means = KMeans(k=n_clusters, maxIter=100, tol=SETTLED_SHIFT, predictionCol="cluster_id")
     fits = [k_means.setSeed(seed).fit(points) for seed in range(n_starts)]
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)

@@ -1,13 +1,14 @@
 """A model of which boxes are false, learned from reviews instead of set by hand."""
 
 import logging
+import math
 from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import Grid, center_x, center_y, has_finite_geometry
@@ -15,93 +16,98 @@ from boxsift.functions.measures import ALL_SPREADS
 from boxsift.functions.numeric import frames_between, is_finite
 from boxsift.operators.joins import lookup
 from boxsift.operators.labels import REVIEWED_BOX, labelled
-from boxsift.operators.streaks import StreakFinder
+from boxsift.operators.streaks import StreakFinder, StreakIndex
 from boxsift.schema import BOX_COLUMNS
 from boxsift.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 TRAINING_CUTOFF = datetime(2026, 1, 12, tzinfo=UTC)
+EXAMPLES_PER_TASK = 100_000
+GRID = Grid(20)
+FINDER = StreakFinder(20, ALL_SPREADS)
+STREAK_FEATURES = ("duration", "n_boxes", "fill", "isolation", "recurrence_count", "x_std", "y_std", "w_std", "h_std")
 
 # Stands in for a feature that is unknown. Trees can split it off, since known values are hardly ever negative.
 UNKNOWN = -1.0
 
 
-def with_features(boxes: DataFrame, grid: Grid = Grid(), max_gap: int = 20) -> DataFrame:
-    """The boxes with a frame and finite geometry, with `signals` about the box, its streak and its cell."""
-    finder = StreakFinder(max_gap, ALL_SPREADS)
-    of_streak = F.array(
-        "duration",
-        "n_boxes",
-        F.col("n_boxes") / (F.col("duration") + 1.0),
-        *(spread.name for spread in ALL_SPREADS),
-        "recurrence_count",
-        F.least(frames_between("previous_streak_end", "start_frame"), frames_between("end_frame", "next_streak_start")),
-    )
-    index = finder.index(finder.find(grid.place(boxes)), of_streak.alias("of_streak"))
-    confidence = F.col("confidence") if "confidence" in boxes.columns else F.lit(UNKNOWN)
-    signals = [
-        *(F.get("of_streak", place) for place in range(len(ALL_SPREADS) + 5)),
-        confidence,
-        center_x(),
-        center_y(),
-        F.sqrt(F.col("width") * F.col("height")),
-        F.try_divide("width", "height"),
-    ]
-    known = F.array(*(F.when(is_finite(signal), signal).otherwise(UNKNOWN) for signal in signals))
-    scorable = boxes.where(F.isnotnull("frame") & has_finite_geometry())
-    return index.attach(scorable, grid.cell()).select(*BOX_COLUMNS, known.alias("signals"))
-
-
 def learn_false_detections(
     boxes: DataFrame, reviews: DataFrame, model_folder: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Fit a random forest to the reviews before `cutoff`, and give every scorable box its `p_false`.
+    """Fit a random forest to the reviews before `cutoff`, and score the boxes as `score_boxes` does.
 
-    `model_folder` gets the fitted "model", for `score_boxes`, and its "quality" on the boxes that
-    were first reviewed after the cutoff.
+    `model_folder` gets the fitted "model" and its "quality" on the boxes that were first reviewed
+    after the cutoff.
     """
-    featured = materialize(with_features(boxes))
+    streaks = _streak_features(boxes)
     early = reviews.where(F.col("reviewed_at") < cutoff)
-    model = _fit(labelled(featured, early))
+    model = _fit(_with_signals(labelled(boxes, early), streaks))
     model.save(f"{model_folder}/model")
 
     unseen = lookup(reviews, materialize(early.select(*REVIEWED_BOX).distinct()), REVIEWED_BOX, "left_anti")
-    _quality(_score(labelled(featured, unseen), model)).write.parquet(f"{model_folder}/quality")
+    _quality(_score(labelled(boxes, unseen), streaks, model)).write.parquet(f"{model_folder}/quality")
     logger.info("Quality on held-out boxes: %s", boxes.sparkSession.read.parquet(f"{model_folder}/quality").first())
-    return _score(featured, model)
+    return _score(boxes, streaks, model).select(*BOX_COLUMNS, "p_false")
 
 
 def score_boxes(boxes: DataFrame, model_folder: str) -> DataFrame:
-    """Score later recordings with a model that `learn_false_detections` saved."""
-    return _score(with_features(boxes), PipelineModel.load(f"{model_folder}/model"))
+    """The boxes that have a frame and finite geometry, with `p_false` by a saved model."""
+    model = PipelineModel.load(f"{model_folder}/model")
+    return _score(boxes, _streak_features(boxes), model).select(*BOX_COLUMNS, "p_false")
+
+
+def _streak_features(boxes: DataFrame) -> StreakIndex:
+    pauses = frames_between("previous_streak_end", "start_frame"), frames_between("end_frame", "next_streak_start")
+    derived = {"fill": F.col("n_boxes") / (F.col("duration") + 1.0), "isolation": F.least(*pauses)}
+    return FINDER.index(FINDER.find(GRID.place(boxes)).withColumns(derived), *STREAK_FEATURES)
+
+
+def _with_signals(boxes: DataFrame, streaks: StreakIndex) -> DataFrame:
+    """The scorable boxes, with an array of `signals` about the box, its streak and its cell."""
+    confidence = F.col("confidence") if "confidence" in boxes.columns else F.lit(UNKNOWN)
+    size, aspect = F.sqrt(F.col("width") * F.col("height")), F.try_divide("width", "height")
+    signals = [*map(F.col, STREAK_FEATURES), confidence, center_x(), center_y(), size, aspect]
+    # Single precision hides the last bits of a spread, which depend on the order of summation.
+    rounded = (signal.cast("float") for signal in signals)
+    known = F.array(*(F.when(is_finite(signal), signal).otherwise(UNKNOWN) for signal in rounded))
+    scorable = boxes.where(F.isnotnull("frame") & has_finite_geometry())
+    return streaks.attach(scorable, GRID.cell()).withColumn("signals", known)
+
+
+def _label() -> Column:
+    return (~F.col("is_real")).cast("double").alias("label")
+
+
+def _has_both_labels(rows: DataFrame) -> bool:
+    return rows.select("label").distinct().count() == 2
 
 
 def _fit(examples: DataFrame) -> PipelineModel:
     """A forest, or a model without stages if there is nothing to tell apart."""
-    columns = examples.select("signals", (~F.col("is_real")).cast("double").alias("label"))
-    # Sorting makes the forest's random draws independent of the order in which rows were read.
-    training = materialize(columns.sort("signals", "label"))
-    if training.select("label").distinct().count() < 2:
+    training = materialize(examples.groupBy("signals", _label()).count())
+    if not _has_both_labels(training):
         return PipelineModel([])
-    forest = RandomForestClassifier(numTrees=40, maxDepth=8, minInstancesPerNode=3, seed=0, predictionCol="")
-    return PipelineModel([forest.fit(training.withColumn("features", array_to_vector("signals")))])
+    # The forest draws its samples partition by partition, so a layout set by content makes it repeatable.
+    n_partitions = math.ceil(training.count() / EXAMPLES_PER_TASK)
+    laid_out = training.repartition(n_partitions, "signals").sortWithinPartitions("signals", "label")
+    forest = RandomForestClassifier(numTrees=40, maxDepth=8, minInstancesPerNode=3, weightCol="count", seed=0)
+    return PipelineModel([forest.fit(laid_out.withColumn("features", array_to_vector("signals")))])
 
 
-def _score(featured: DataFrame, model: PipelineModel) -> DataFrame:
-    chance = vector_to_array("probability")[1] if model.stages else F.lit(0.5)
-    scored = model.transform(featured.withColumn("features", array_to_vector("signals")))
-    return scored.select(*featured.drop("signals").columns, chance.alias("p_false"))
+def _score(boxes: DataFrame, streaks: StreakIndex, model: PipelineModel) -> DataFrame:
+    featured = _with_signals(boxes, streaks).withColumn("features", array_to_vector("signals"))
+    chance = F.least(vector_to_array("probability")[1], F.lit(1.0)) if model.stages else F.lit(0.5)
+    return model.transform(featured).withColumn("p_false", chance)
 
 
 def _quality(held_out: DataFrame) -> DataFrame:
     """One row: how well the scores rank and match the labels."""
-    scores = materialize(held_out.select("p_false", (~F.col("is_real")).cast("double").alias("label")))
-    has_both_labels = scores.select("label").distinct().count() == 2
-    area = BinaryClassificationEvaluator(rawPredictionCol="p_false").evaluate(scores) if has_both_labels else None
+    scores = materialize(held_out.select("p_false", _label()))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_false")
     return scores.agg(
         F.count("*").alias("n_held_out"),
-        F.lit(area).cast("double").alias("area_under_roc"),
+        F.lit(evaluator.evaluate(scores) if _has_both_labels(scores) else None).cast("double").alias("area_under_roc"),
         F.avg("label").alias("false_share"),
         F.avg("p_false").alias("mean_p_false"),
     )

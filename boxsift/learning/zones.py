@@ -43,7 +43,9 @@ def fit_activity_zones(
 
     return (
         with_known_camera(with_centers(boxes.where(has_finite_geometry())), recordings)
-        .groupBy("camera_id", tile("center_x", IMAGE_WIDTH).alias("tile_x"), tile("center_y", IMAGE_HEIGHT).alias("tile_y"))
+        .groupBy(
+            "camera_id", tile("center_x", IMAGE_WIDTH).alias("tile_x"), tile("center_y", IMAGE_HEIGHT).alias("tile_y")
+        )
         .agg(
             F.count("*").alias("n_boxes"),
             *(F.avg(f"center_{axis}").alias(f"mean_{axis}") for axis in "xy"),

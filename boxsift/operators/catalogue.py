@@ -24,7 +24,9 @@ def with_known_camera(rows: DataFrame, recordings: DataFrame) -> DataFrame:
 
 def with_camera_settings(rows: DataFrame, recordings: DataFrame, cameras: DataFrame) -> DataFrame:
     """Add `camera_id` and the camera's settings; defaults stand in for unknown or unusable ones."""
-    chosen = lookup(recordings.select("source", "camera_id"), cameras.select("camera_id", *CAMERA_SETTINGS), ["camera_id"])
+    chosen = lookup(
+        recordings.select("source", "camera_id"), cameras.select("camera_id", *CAMERA_SETTINGS), ["camera_id"]
+    )
     steps = {name: F.when(F.col(name) > 0, F.col(name)).otherwise(value) for name, value in DEFAULT_STEPS.items()}
     limits = {name: F.coalesce(name, F.lit(value)) for name, value in DEFAULT_LIMITS.items()}
     return lookup(rows, chosen, ["source"]).withColumns(steps | limits)

@@ -18,7 +18,8 @@ from boxsift.functions.geometry import Grid, Region, has_cell, with_centers
 from boxsift.functions.measures import CORNER_SPREAD, MEAN_CENTER, SIZE_SPREAD, WIDTH_SPREAD, Measure, spread_below
 from boxsift.functions.numeric import frames_between, holds
 from boxsift.operators.catalogue import camera_region
-from boxsift.operators.joins import except_recordings, lookup
+from boxsift.operators.flags import flag_by_cell, flag_by_streak
+from boxsift.operators.joins import except_recordings
 from boxsift.operators.streaks import StreakFinder
 from boxsift.operators.witnesses import witness_pairs
 from boxsift.schema import CELL, require_columns
@@ -93,9 +94,8 @@ class Cleaner(ABC):
     def mark_from(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
         """Like `mark`, from streaks that are already known."""
 
-    def _remove_streaks(self, condemned: DataFrame, boxes: DataFrame, also: Column | bool = False) -> DataFrame:
-        tagged = self.finder.index(condemned, F.lit(True).alias("_condemned")).attach(boxes, self.grid.cell())
-        return tagged.withColumn("is_removed", F.isnotnull("_condemned") | also).drop("_condemned")
+    def _remove_streaks(self, condemned: DataFrame, boxes: DataFrame) -> DataFrame:
+        return flag_by_streak(boxes, condemned, self.grid, self.finder, "is_removed")
 
 
 @dataclass(frozen=True)
@@ -125,9 +125,8 @@ class StaticCellCleaner(Cleaner):
         return has_cell() & self.is_static()
 
     def mark_from(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
-        banned = streaks.where(self.suspects()).select(*CELL, F.lit(True).alias("_banned")).distinct()
-        tagged = lookup(boxes, materialize(banned), self.grid.cell())
-        return tagged.withColumn("is_removed", F.isnotnull("_banned") | self.is_outside()).drop("_banned")
+        marked = flag_by_cell(boxes, streaks.where(self.suspects()), self.grid, "is_removed")
+        return marked.withColumn("is_removed", F.col("is_removed") | self.is_outside())
 
 
 @dataclass(frozen=True)
@@ -172,7 +171,8 @@ class StationaryCleaner(Cleaner):
         return has_cell() & self.is_stationary()
 
     def mark_from(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
-        return self._remove_streaks(streaks.where(self.suspects()), boxes, self.region.excludes_corner())
+        marked = self._remove_streaks(streaks.where(self.suspects()), boxes)
+        return marked.withColumn("is_removed", F.col("is_removed") | self.region.excludes_corner())
 
 
 @dataclass(frozen=True)
@@ -284,7 +284,9 @@ def mark_by_each(boxes: DataFrame, cleaners: Sequence[Cleaner]) -> DataFrame:
 
 def _shared_streaks(boxes: DataFrame, cleaners: Sequence[Cleaner]) -> DataFrame:
     measures = tuple(dict.fromkeys(measure for cleaner in cleaners for measure in cleaner.measures))
-    streaks = StreakFinder(cleaners[0].max_gap, measures).find(with_centers(boxes).withColumns(cleaners[0].grid.numbers()))
+    streaks = StreakFinder(cleaners[0].max_gap, measures).find(
+        with_centers(boxes).withColumns(cleaners[0].grid.numbers())
+    )
     return materialize(streaks.where(reduce(operator.or_, (cleaner.suspects() for cleaner in cleaners))))
 
 

@@ -53,7 +53,9 @@ class FlightTracker:
         followers = best_match(doubles, originals, Overlap(self.max_overlap)).withColumn("track", F.col("match.track"))
         columns = [*BOX, "track", F.col("is_suppressed").alias("is_double")]
         members = lookup(tracked.select(columns).union(followers.select(columns)), materialize(flights), ["track"])
-        judged = salted_join(rows, members.select(*BOX, "flight_id", "is_double", "flight_duration", "verdict"), BOX, "left")
+        judged = salted_join(
+            rows, members.select(*BOX, "flight_id", "is_double", "flight_duration", "verdict"), BOX, "left"
+        )
         return judged.fillna({"is_double": False, "verdict": "kept"})
 
     def _links(self, points: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", where
     n_rows, limit = table.count(), _setting(rows, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS)
     if n_rows <= limit:
         return _join(rows, F.broadcast(table), _expressions(on), how, where)
-    return salted_join(rows, table, on, how, where, "shuffle_hash" if n_rows <= limit * _n_partitions(rows) else "merge")
+    return salted_join(
+        rows, table, on, how, where, "shuffle_hash" if n_rows <= limit * _n_partitions(rows) else "merge"
+    )
 
 
 def salted_join(

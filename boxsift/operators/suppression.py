@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import has_area, with_edges
-from boxsift.functions.numeric import finite_or_null, holds
+from boxsift.functions.numeric import finite_or_null
 from boxsift.operators.joins import lookup, union_all
-from boxsift.operators.nearest import Overlap, best_match, overlap
+from boxsift.operators.nearest import Overlap, overlap
 from boxsift.schema import FRAME, GEOMETRY
 from boxsift.workspace import materialize
 
@@ -33,19 +33,22 @@ def suppress_doubles(rows: DataFrame, max_overlap: float = 0.5) -> DataFrame:
     they overlap, and what is left goes into the next pass.
     """
     pending = with_edges(distinct_boxes(rows))
+    edges = F.struct(*Overlap.axes)
     decided = []
     while True:
         leaders = materialize(_decide_leaders(pending, max_overlap))
         decided.append(leaders)
-        survivors = leaders.where("is_full and not is_suppressed").select(*FRAME, *Overlap.axes)
-        if survivors.isEmpty():
+        in_full_frames = leaders.where("is_full")
+        if in_full_frames.isEmpty():
             return union_all(decided).select(*BOX, "confidence", "is_suppressed")
-        in_full_frames = lookup(pending, survivors.select(*FRAME).distinct(), FRAME, "left_semi")
-        rest = materialize(lookup(in_full_frames, leaders.where("is_full").select(*BOX), BOX, "left_anti"))
-        overlapping = best_match(rest, survivors, Overlap(max_overlap)).where(-F.col("match.cost") > max_overlap)
-        struck = materialize(overlapping.drop("match"))
-        decided.append(struck.withColumn("is_suppressed", F.lit(True)))
-        pending = lookup(rest, struck.select(*BOX), BOX, "left_anti")
+        rest = lookup(pending, in_full_frames.select(*FRAME).distinct(), FRAME, "left_semi")
+        rest = lookup(rest, in_full_frames.select(*BOX), BOX, "left_anti")
+        survivors = in_full_frames.where("not is_suppressed").select(*FRAME, edges.alias("survivor"))
+        is_double = overlap(F.col("survivor"), edges) > max_overlap
+        pending = materialize(lookup(rest, survivors, FRAME, "left_anti", is_double))
+        decided.append(
+            materialize(lookup(rest, pending.select(*BOX), BOX, "left_anti").withColumn("is_suppressed", F.lit(True)))
+        )
 
 
 def _decide_leaders(pending: DataFrame, max_overlap: float) -> DataFrame:
@@ -61,7 +64,7 @@ def _decide_leaders(pending: DataFrame, max_overlap: float) -> DataFrame:
     )
 
     def admit(kept: Column, box: Column) -> Column:
-        is_double = F.exists(kept, lambda better: holds(overlap(better, box) > max_overlap))
+        is_double = F.exists(kept, lambda better: overlap(better, box) > max_overlap)
         return F.when(is_double, kept).otherwise(F.concat(kept, F.array(box)))
 
     return (

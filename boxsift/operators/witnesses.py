@@ -27,7 +27,9 @@ def witness_pairs(streaks: DataFrame, boxes: DataFrame, max_distance: float, fra
     period = REACHES_PER_PERIOD * max(frame_tolerance, 1)
 
     def tiles_around(center: str) -> Column:
-        return F.sequence(F.floor((F.col(center) - max_distance) / side), F.floor((F.col(center) + max_distance) / side))
+        return F.sequence(
+            F.floor((F.col(center) - max_distance) / side), F.floor((F.col(center) + max_distance) / side)
+        )
 
     periods = F.sequence(
         floor_div(shift_frame("start_frame", -frame_tolerance), period),

@@ -42,9 +42,13 @@ def clean_in_waves(
 
 def progress(output: CleaningOutput) -> DataFrame:
     """Each finished recording with its status, its rows in the two folders and the run that finished it."""
-    finished = output.history().groupBy("source").agg(F.max_by("status", "run_no").alias("status"), F.max("run_no").alias("run_no"))
+    finished = output.history().groupBy("source").agg(
+        F.max_by("status", "run_no").alias("status"), F.max("run_no").alias("run_no")
+    )
     is_removed = F.col("is_removed")
-    stored = output.boxes().groupBy("source").agg(F.count_if(~is_removed).alias("kept"), F.count_if(is_removed).alias("removed"))
+    stored = output.boxes().groupBy("source").agg(
+        F.count_if(~is_removed).alias("kept"), F.count_if(is_removed).alias("removed")
+    )
     return finished.join(stored, "source", "left").fillna(0).select("source", "status", "kept", "removed", "run_no")
 
 

@@ -29,10 +29,13 @@ def validate(boxes: DataFrame, store: RecordingStore) -> DataFrame:
     """Write the tables "valid" and "quarantine", and count rows and repeats per recording and verdict."""
     require_columns(boxes)
     judged = boxes.withColumn("verdict", row_verdict())
-    distinct_rows = judged.select("source", "verdict", F.struct("*").alias("row")).groupBy("source", "verdict", "row").count()
+    packed = judged.select("source", "verdict", F.struct("*").alias("row"))
+    distinct_rows = packed.groupBy("source", "verdict", "row").count()
     n_rows = F.sum("count")
     counts = materialize(
-        distinct_rows.groupBy("source", "verdict").agg(n_rows.alias("n_rows"), (n_rows - F.count("*")).alias("n_repeats"))
+        distinct_rows.groupBy("source", "verdict").agg(
+            n_rows.alias("n_rows"), (n_rows - F.count("*")).alias("n_repeats")
+        )
     )
     is_ok = F.col("verdict") == "ok"
     report = counts.groupBy("source").agg(

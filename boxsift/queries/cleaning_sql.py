@@ -27,6 +27,8 @@ CLEAN_STATIONARY_LITERAL = f"SELECT {INPUT}, streak_id, is_removed FROM {_LITERA
 CLEAN_VANISHING_LITERAL = f"SELECT {INPUT}, is_removed, copies FROM {_LITERAL['clean_vanishing']}"
 CLEAN_COMPOSITE_LITERAL = f"SELECT {INPUT}, center_x, center_y, is_removed, copies FROM {_LITERAL['clean_composite']}"
 
+SPLIT_FLAGGED = f"SELECT {INPUT} FROM {VERDICTS['clean_static_cells']} WHERE NOT is_removed"
+
 CLEAN_BY_NAME_PATTERNS = f"""
     FROM ({CLEANER_COUNTS}) WHERE cleaner = CASE
         WHEN contains(source, '-3_20260107') THEN 'clean_stationary'

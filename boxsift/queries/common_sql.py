@@ -31,8 +31,10 @@ def streaked(max_gap: int | str, cells: str = gridded()) -> str:
                max(streak_id) OVER cell + 1 AS recurrence_count,
                min(frame) OVER (cell ORDER BY streak_id RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING) AS next_streak_start,
                row_number() OVER streak = 1 AS leads_streak
-        FROM (SELECT *, count(*) FILTER (step > {max_gap}) OVER (PARTITION BY source, gx, gy ORDER BY frame) AS streak_id
-              FROM (SELECT *, frame - lag(frame) OVER (PARTITION BY source, gx, gy ORDER BY frame) AS step FROM {cells}))
+        FROM (SELECT *,
+                     count(*) FILTER (step > {max_gap}) OVER (PARTITION BY source, gx, gy ORDER BY frame) AS streak_id
+              FROM (SELECT *, frame - lag(frame) OVER (PARTITION BY source, gx, gy ORDER BY frame) AS step
+                    FROM {cells}))
         WINDOW cell AS (PARTITION BY source, gx, gy), streak AS (PARTITION BY source, gx, gy, streak_id))"""
 
 
@@ -127,7 +129,8 @@ POINTS = f"""(
     FROM detections WHERE frame IS NOT NULL AND {FINITE})"""
 
 TRACKED_POINTS = f"""(
-    WITH RECURSIVE points AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY center_x, center_y) AS id FROM {POINTS}),
+    WITH RECURSIVE points AS MATERIALIZED (
+        SELECT *, row_number() OVER (ORDER BY center_x, center_y) AS id FROM {POINTS}),
     links AS MATERIALIZED (
         SELECT a.id AS a, b.id AS b, (a.center_x - b.center_x) ** 2 + (a.center_y - b.center_y) ** 2 AS squared
         FROM points a JOIN points b ON a.source = b.source AND a.frame + 1 = b.frame

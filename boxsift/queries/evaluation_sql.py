@@ -62,7 +62,8 @@ COMPARE_DETECTOR_RUNS = f"""
             WHERE shared / (areas - shared) >= 0.5) AS best
         FROM boxes a)
     SELECT source, count(*) FILTER (NOT is_new) AS n_old, count(*) FILTER (is_new) AS n_new,
-           count(*) FILTER (NOT is_new AND best IS NULL) AS n_lost, count(*) FILTER (is_new AND best IS NULL) AS n_added,
+           count(*) FILTER (NOT is_new AND best IS NULL) AS n_lost,
+           count(*) FILTER (is_new AND best IS NULL) AS n_added,
            avg(best) FILTER (NOT is_new) AS mean_overlap
     FROM (SELECT DISTINCT source FROM redetections) LEFT JOIN matched USING (source) GROUP BY ALL"""
 
@@ -72,10 +73,12 @@ DENSITY_BEFORE_AFTER = f"""
     FROM {_COMPOSITE} WHERE has_cell GROUP BY ALL"""
 
 REMOVAL_ROLLUP = f"""
-    SELECT CASE grouping(site, camera_id, day) WHEN 0 THEN 'day' WHEN 1 THEN 'camera' WHEN 3 THEN 'site' ELSE 'all' END AS level,
+    SELECT CASE grouping(site, camera_id, day)
+                WHEN 0 THEN 'day' WHEN 1 THEN 'camera' WHEN 3 THEN 'site' ELSE 'all' END AS level,
            site, camera_id, day, count(DISTINCT source) AS n_sources, count(*) AS total,
            count(*) FILTER (is_removed) AS removed, 100 * removed / total AS removed_pct
-    FROM (SELECT *, make_timestamp(epoch_us(started_at))::date AS day FROM {_COMPOSITE} LEFT JOIN cameras USING (camera_id))
+    FROM (SELECT *, make_timestamp(epoch_us(started_at))::date AS day
+          FROM {_COMPOSITE} LEFT JOIN cameras USING (camera_id))
     GROUP BY ROLLUP (site, camera_id, day) HAVING count(*) > 0"""
 
 REMOVAL_RATE_OUTLIERS = f"""

@@ -6,7 +6,8 @@ STREAM_INGEST_BOXES = f"""
     SELECT {INPUT}, if(frame IS NULL OR box_index IS NULL, 1, count(*) OVER box) AS n_versions
     FROM detections WINDOW box AS (PARTITION BY source, frame, box_index)
     QUALIFY frame IS NULL OR box_index IS NULL
-         OR row_number() OVER (box ORDER BY received_at DESC, x DESC, y DESC, width DESC, height DESC, confidence DESC) = 1"""
+         OR row_number() OVER (
+                box ORDER BY received_at DESC, x DESC, y DESC, width DESC, height DESC, confidence DESC) = 1"""
 
 STREAM_CLEAN_VANISHING = f"SELECT {INPUT}, {VANISHES} AS is_removed FROM {streaked(20)} WHERE has_cell"
 

@@ -11,7 +11,9 @@ from boxsift.workspace import scratch_folder
 def learn_false_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every box with its chance of being false, by a model of streak behavior fitted to the earlier reviews."""
     tables = Tables(spark, data_dir)
-    return false_detections.learn_false_detections(tables.detections, tables.box_reviews, scratch_folder(spark, "model"))
+    return false_detections.learn_false_detections(
+        tables.detections, tables.box_reviews, scratch_folder(spark, "model")
+    )
 
 
 def learn_stationary_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ LEARN_STATIONARY_THRESHOLDS = f"""
                     FROM (SELECT *, unnest([2, 5, 10, 20]) AS width_limit
                           FROM {with_camera(streaked(20))} JOIN {LABELS} USING (source, frame, box_index))))
         WHERE NOT failed AND camera_id IS NOT NULL GROUP BY ALL)
-    QUALIFY row_number() OVER (PARTITION BY camera_id ORDER BY n_errors, duration_limit DESC, position_limit, width_limit) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY camera_id ORDER BY n_errors, duration_limit DESC, position_limit, width_limit) = 1"""
 
 LEARN_BOX_SIZE = f"""
     WITH points AS (
@@ -24,5 +25,6 @@ LEARN_BOX_SIZE = f"""
                size - intercept - slope * level AS residual
         FROM points WINDOW camera AS (PARTITION BY camera_id)
         QUALIFY count(*) OVER camera >= 30 AND count(DISTINCT level) OVER camera > 1)
-    SELECT camera_id, count(*) AS n_boxes, intercept, slope, rmse, count(*) FILTER (abs(residual) > 3 * rmse + 1e-9) AS n_outliers
+    SELECT camera_id, count(*) AS n_boxes, intercept, slope, rmse,
+           count(*) FILTER (abs(residual) > 3 * rmse + 1e-9) AS n_outliers
     FROM (SELECT *, sqrt(avg(residual ** 2) OVER (PARTITION BY camera_id)) AS rmse FROM fitted) GROUP BY ALL"""

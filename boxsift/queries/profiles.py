@@ -17,6 +17,16 @@ def explore_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore(spark, Tables(spark, data_dir).path("detections"), scratch_folder(spark, "views")).views["density"]
 
 
+def scan_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All recordings as one table, with the standard columns in their standard types."""
+    return Tables(spark, data_dir).detections
+
+
+def hexbin_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where box corners fall on a hexagonal grid, without the other views."""
+    return profiling.hexbin_density(Tables(spark, data_dir).detections)
+
+
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows and columns."""
     return profiling.dataset_shape(Tables(spark, data_dir).detections)

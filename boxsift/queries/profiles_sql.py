@@ -2,7 +2,9 @@
 
 from boxsift.queries.common_sql import FINITE, INPUT, with_camera
 
-EXPLORE_DETECTIONS = """
+SCAN_DETECTIONS = "FROM detections"
+
+HEXBIN_DENSITY = """
     WITH corners AS (
         SELECT x, y, min(x) OVER () AS x_min, max(x) OVER () AS x_max, min(y) OVER () AS y_min, max(y) OVER () AS y_max
         FROM detections WHERE isfinite(x) AND isfinite(y)),
@@ -10,7 +12,8 @@ EXPLORE_DETECTIONS = """
         SELECT x, y, x_min - if(x_min = x_max, 0.5, 0) AS x_lo, x_max + if(x_min = x_max, 0.5, 0) AS x_hi,
                y_min - if(y_min = y_max, 0.5, 0) AS y_lo, y_max + if(y_min = y_max, 0.5, 0) AS y_hi
         FROM corners),
-    padded AS (SELECT * REPLACE (x_lo - 1e-9 * (x_hi - x_lo) AS x_lo, x_hi + 1e-9 * (x_hi - x_lo) AS x_hi) FROM widened),
+    padded AS (
+        SELECT * REPLACE (x_lo - 1e-9 * (x_hi - x_lo) AS x_lo, x_hi + 1e-9 * (x_hi - x_lo) AS x_hi) FROM widened),
     scaled AS (
         SELECT *, (x - x_lo) / (x_hi - x_lo) * 100 AS u, (y - y_lo) / (y_hi - y_lo) * 57 AS v,
                (u - u::int) ** 2 + 3 * (v - v::int) ** 2
@@ -21,7 +24,10 @@ EXPLORE_DETECTIONS = """
     SELECT hx, hy, x_lo + hx * (x_hi - x_lo) / 200 AS hex_x, y_lo + hy * (y_hi - y_lo) / 114 AS hex_y, count(*) AS n
     FROM scaled GROUP BY ALL"""
 
-DATASET_SHAPE = "SELECT count(*) AS n_rows, (SELECT count(*)::int FROM (DESCRIBE detections)) AS n_columns FROM detections"
+EXPLORE_DETECTIONS = HEXBIN_DENSITY
+
+DATASET_SHAPE = """
+    SELECT count(*) AS n_rows, (SELECT count(*)::int FROM (DESCRIBE detections)) AS n_columns FROM detections"""
 
 PREVIEW = f"FROM detections ORDER BY {INPUT} LIMIT 5"
 
@@ -29,7 +35,8 @@ _AS_DOUBLES = "frame::double AS frame, box_index::double AS box_index, x, y, wid
 
 NUMERIC_COLUMNS = f"SELECT {_AS_DOUBLES} FROM detections"
 
-COMPLETE_ROWS = "FROM detections WHERE frame IS NOT NULL AND NOT (isnan(x) OR isnan(y) OR isnan(width) OR isnan(height))"
+COMPLETE_ROWS = """
+    FROM detections WHERE frame IS NOT NULL AND NOT (isnan(x) OR isnan(y) OR isnan(width) OR isnan(height))"""
 
 COLUMN_HISTOGRAMS = """
     WITH extents AS (
@@ -38,7 +45,8 @@ COLUMN_HISTOGRAMS = """
         FROM detections UNPIVOT (v FOR column_name IN (x, y, width, height))
         WHERE isfinite(v) WINDOW whole AS (PARTITION BY column_name)),
     binned AS (SELECT *, least(floor((v - low) / (high - low) * 500), 499)::int AS bin FROM extents)
-    SELECT column_name, bin, low + bin * (high - low) / 500 AS lo, low + (bin + 1) * (high - low) / 500 AS hi, count(*) AS n
+    SELECT column_name, bin, low + bin * (high - low) / 500 AS lo, low + (bin + 1) * (high - low) / 500 AS hi,
+           count(*) AS n
     FROM binned GROUP BY ALL"""
 
 BOX_OVERLAY = f"""
@@ -50,7 +58,8 @@ COLUMN_PROFILE = f"""
     WITH cells AS (
         SELECT *, if(isfinite(v), v, NULL) AS sound FROM (SELECT source, {_AS_DOUBLES} FROM detections)
         UNPIVOT INCLUDE NULLS (v FOR column_name IN (frame, box_index, x, y, width, height)))
-    SELECT source, column_name, count(*) AS n_rows, count(*) - count(v) AS n_null, count(v) - count(sound) AS n_non_finite,
+    SELECT source, column_name, count(*) AS n_rows, count(*) - count(v) AS n_null,
+           count(v) - count(sound) AS n_non_finite,
            min(sound) AS min_value, max(sound) AS max_value, avg(sound) AS mean_value,
            if(count(sound) = 1, 0, stddev_samp(sound)) AS std_value
     FROM cells GROUP BY ALL"""

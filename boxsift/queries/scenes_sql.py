@@ -25,7 +25,8 @@ CLUTTER_REGIONS = f"""
         UNION
         SELECT source, b.gx, b.gy, origin FROM reach a JOIN banned b USING (source)
         WHERE abs(a.gx::bigint - b.gx) <= 1 AND abs(a.gy::bigint - b.gy) <= 1)
-    SELECT source, region[1] AS gx, region[2] AS gy, count(*) AS n_cells, sum(static_boxes + visitor_boxes)::bigint AS n_boxes,
+    SELECT source, region[1] AS gx, region[2] AS gy, count(*) AS n_cells,
+           sum(static_boxes + visitor_boxes)::bigint AS n_boxes,
            max(banned.gx) AS max_gx, min(banned.gy) AS min_gy, max(banned.gy) AS max_gy
     FROM banned JOIN (SELECT source, gx, gy, min(origin) AS region FROM reach GROUP BY ALL) USING (source, gx, gy)
     GROUP BY source, region"""
@@ -33,8 +34,10 @@ CLUTTER_REGIONS = f"""
 _PER_FRAME = f"(SELECT source, frame, count(*) AS n FROM {KEPT_BY_STATIONARY} WHERE frame IS NOT NULL GROUP BY ALL)"
 
 HOURLY_ACTIVITY = f"""
-    SELECT camera_id, to_timestamp(floor((epoch_us(started_at) + floor(frame * 1e6 / fps)) / 3600e6) * 3600) AS hour_start,
-           sum(n)::bigint AS n_boxes, count(*) AS active_frames, count(DISTINCT source) AS n_sources, max(n) AS max_per_frame
+    SELECT camera_id,
+           to_timestamp(floor((epoch_us(started_at) + floor(frame * 1e6 / fps)) / 3600e6) * 3600) AS hour_start,
+           sum(n)::bigint AS n_boxes, count(*) AS active_frames, count(DISTINCT source) AS n_sources,
+           max(n) AS max_per_frame
     FROM {with_camera(_PER_FRAME)} WHERE started_at IS NOT NULL AND fps > 0 GROUP BY ALL"""
 
 PEAK_ACTIVITY = f"""

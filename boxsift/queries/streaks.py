@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boxsift.functions.geometry import Grid, with_centers
+from boxsift.operators import flags
 from boxsift.operators.cleaners import CompositeCleaner, StaticCellCleaner, VanishingCleaner
+from boxsift.operators.gaps import cell_hits
 from boxsift.reports import streak_tables
 from boxsift.schema import BOX_COLUMNS, STREAK
 from boxsift.sources.tables import Tables
 
 
+def box_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every box with its center."""
+    return with_centers(_boxes(spark, data_dir))
+
+
 def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every box with its center and cell numbers, which are null where the geometry gives none."""
-    return with_centers(_boxes(spark, data_dir)).withColumns(Grid().numbers())
+    """Every box with its cell numbers, which are null where the geometry gives none."""
+    return _boxes(spark, data_dir).withColumns(Grid().numbers())
 
 
 def flag_outside_roi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +26,11 @@ def flag_outside_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     return _boxes(spark, data_dir).withColumn("outside_roi", StaticCellCleaner().is_outside())
 
 
+def frame_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frame in which a cell is hit, with the frames since its previous hit."""
+    return cell_hits(Grid().place(_boxes(spark, data_dir)), Grid())
+
+
 def assign_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every box with its center, cell, frame gap and streak."""
     return streak_tables.assign_streaks(_boxes(spark, data_dir))
@@ -40,6 +52,16 @@ def next_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaks.select(*STREAK, *streak_tables.EXTENT, "next_streak_start")
 
 
+def stationary_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasting streaks that barely move."""
+    return streak_spread(spark, data_dir).where("is_stationary").drop("is_stationary")
+
+
+def short_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaks that are so brief that they may be noise."""
+    return streak_summary(spark, data_dir).where(CompositeCleaner().is_short())
+
+
 def long_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaks that last so long that they are background or dust."""
     return streak_summary(spark, data_dir).where(CompositeCleaner().is_long())
@@ -60,6 +82,24 @@ def cell_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return streak_tables.cell_recurrence(_boxes(spark, data_dir))
 
 
+def hotspot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that flicker."""
+    return cell_recurrence(spark, data_dir).where("is_hotspot").drop("is_hotspot")
+
+
+def flag_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every box with `in_hotspot`: a rule about cells, brought back to their boxes."""
+    return flags.flag_by_cell(_boxes(spark, data_dir), hotspot_cells(spark, data_dir), Grid(), "in_hotspot")
+
+
+def flag_by_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every box with `is_background`: the rule about very long streaks, brought back to their boxes."""
+    boxes, rule = _boxes(spark, data_dir), CompositeCleaner()
+    return flags.flag_by_streak(
+        boxes, rule.streaks(boxes).where(rule.is_long()), rule.grid, rule.finder, "is_background"
+    )
+
+
 def rescue_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The witnesses of every short streak, which tell fast fliers from noise."""
     return streak_tables.rescue_streaks(_boxes(spark, data_dir))

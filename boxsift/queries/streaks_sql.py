@@ -17,10 +17,16 @@ from boxsift.queries.common_sql import (
 
 _STREAK = "source, gx, gy, streak_id"
 
-GRID_CELLS = f"SELECT {BOX}, center_x, center_y, gx, gy FROM {gridded()}"
+BOX_CENTERS = f"SELECT {BOX}, center_x, center_y FROM {gridded()}"
+
+GRID_CELLS = f"SELECT {BOX}, gx, gy FROM {gridded()}"
 
 FLAG_OUTSIDE_ROI = f"SELECT {BOX}, {is_outside(1000, 1000)} AS outside_roi FROM detections"
 
+FRAME_GAPS = f"""
+    SELECT source, gx, gy, frame, count(*) AS n_boxes, nullif(max(step), 0) AS gap
+    FROM {streaked(20)} WHERE has_cell AND frame IS NOT NULL GROUP BY ALL"""
+
 STREAK_SUMMARY = f"""
     SELECT {_STREAK}, start_frame, end_frame, duration, n_boxes AS frame_count, avg_x, avg_y FROM {streaks(30)}"""
 
@@ -29,6 +35,10 @@ STREAK_SPREAD = f"""
 
 NEXT_STREAK = f"SELECT {_STREAK}, start_frame, end_frame, next_streak_start FROM {streaks(20)}"
 
+STATIONARY_STREAKS = f"SELECT {_STREAK}, duration, x_std, y_std, w_std, h_std FROM {streaks(20)} WHERE {IS_STATIONARY}"
+
+SHORT_STREAKS = f"{STREAK_SUMMARY} WHERE duration < 3"
+
 LONG_STREAKS = f"{STREAK_SUMMARY} WHERE duration > 900"
 
 STATIC_CELLS = f"FROM {CELL_EVIDENCE} WHERE n_static > 0"
@@ -41,6 +51,12 @@ CELL_RECURRENCE = f"""
     SELECT source, gx, gy, recurrence_count, count(*) AS n_boxes, recurrence_count > 5 AS is_hotspot
     FROM {streaked(30)} WHERE has_cell GROUP BY ALL"""
 
+HOTSPOT_CELLS = f"SELECT source, gx, gy, recurrence_count, n_boxes FROM ({CELL_RECURRENCE}) WHERE is_hotspot"
+
+FLAG_BY_CELL = f"SELECT {BOX}, has_cell AND recurrence_count > 5 AS in_hotspot FROM {streaked(30)}"
+
+FLAG_BY_STREAK = f"SELECT {BOX}, coalesce(has_cell AND duration > 900, false) AS is_background FROM {streaked(30)}"
+
 _WITNESSED_STREAKS = f"""(
     WITH boxes AS MATERIALIZED {streaked(30)}
     SELECT *, (SELECT count(*) FROM boxes w WHERE {is_witness()}) AS n_witnesses

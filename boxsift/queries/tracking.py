@@ -23,7 +23,7 @@ def entrance_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_through_occlusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every box with the flight it belongs to, across missed frames, doubles and crossings, and that flight's verdict."""
+    """Every box with its flight, followed through missed frames, doubles and crossings, and the verdict on it."""
     return FlightTracker().apply(Tables(spark, data_dir).detections)
 
 

@@ -30,7 +30,8 @@ MERGE_BORDER_STREAKS = f"""
         WHERE a.start_frame <= b.end_frame AND b.start_frame <= a.end_frame
           AND abs(a.avg_x - b.avg_x) < 10 AND abs(a.avg_y - b.avg_y) < 10),
     reach AS (SELECT id, id AS origin FROM streaks UNION SELECT b, origin FROM reach JOIN touching ON a = id)
-    SELECT source, min(start_frame) AS start_frame, arg_min(gx, id) AS gx, arg_min(gy, id) AS gy, max(end_frame) AS end_frame,
+    SELECT source, min(start_frame) AS start_frame, arg_min(gx, id) AS gx, arg_min(gy, id) AS gy,
+           max(end_frame) AS end_frame,
            count(*) AS n_streaks, sum(n_boxes)::bigint AS n_boxes,
            weighted_avg(avg_x, n_boxes) AS avg_x, weighted_avg(avg_y, n_boxes) AS avg_y
     FROM streaks JOIN (SELECT id, min(origin) AS object FROM reach GROUP BY ALL) USING (id)

@@ -15,7 +15,8 @@ VALIDATE_DETECTIONS = f"""
 
 RECONCILE_RECORDINGS = """
     WITH received AS (
-        SELECT source, count(*) AS n_rows, count(DISTINCT frame) AS n_seen, min(frame) AS first_frame, max(frame) AS last_frame
+        SELECT source, count(*) AS n_rows, count(DISTINCT frame) AS n_seen,
+               min(frame) AS first_frame, max(frame) AS last_frame
         FROM detections GROUP BY ALL)
     SELECT source,
            CASE WHEN recordings.source IS NULL THEN 'unlisted' WHEN n_rows IS NULL THEN 'empty'

@@ -43,7 +43,9 @@ def peak_activity(boxes: DataFrame, n_frames: int = 240) -> DataFrame:
         through_end = F.sum(value).over(in_block.rangeBetween(Window.unboundedPreceding, n_frames - 1))
         return through_end - F.sum(value).over(in_block) + value
 
-    stretch = F.struct((-F.col("n_boxes")).alias("rank"), F.col("frame").alias("start_frame"), "n_boxes", "active_frames")
+    stretch = F.struct(
+        (-F.col("n_boxes")).alias("rank"), F.col("frame").alias("start_frame"), "n_boxes", "active_frames"
+    )
     share = F.col("best.n_boxes") / F.col("total")
     return (
         _boxes_per_frame(boxes)

@@ -35,7 +35,9 @@ def persistent_clutter(
         )
     )
     is_persistent = (n_banned >= min_bans) & (n_banned >= min_share * F.col("n_sources"))
-    return lookup(spots, per_camera, ["camera_id"]).where(is_persistent).select(*SPOT, "n_sources", "n_banned", "missed_boxes")
+    return lookup(spots, per_camera, ["camera_id"]).where(is_persistent).select(
+        *SPOT, "n_sources", "n_banned", "missed_boxes"
+    )
 
 
 def longest_streaks(
@@ -45,7 +47,9 @@ def longest_streaks(
     streaks = with_camera(rule.streaks(boxes).where(F.isnotnull("duration")), recordings)
     place = F.row_number().over(Window.partitionBy("camera_id").orderBy(F.desc("duration"), *CELL, "start_frame"))
     best = streaks.withColumn("place", place).where(F.col("place") <= n_places)
-    return best.select("camera_id", "place", *CELL, "start_frame", "duration", "n_boxes", rule.is_long().alias("is_long"))
+    return best.select(
+        "camera_id", "place", *CELL, "start_frame", "duration", "n_boxes", rule.is_long().alias("is_long")
+    )
 
 
 def heavy_spots(boxes: DataFrame, recordings: DataFrame, grid: Grid = Grid(), one_in: int = 1000) -> DataFrame:

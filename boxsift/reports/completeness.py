@@ -22,7 +22,9 @@ def reconcile_recordings(boxes: DataFrame, recordings: DataFrame, cameras: DataF
         )
     )
     registered = cameras.select("camera_id", F.lit(True).alias("camera_known"))
-    listed = lookup(recordings, registered, ["camera_id"]).select("source", "n_frames", "camera_known", F.lit(True).alias("listed"))
+    listed = lookup(recordings, registered, ["camera_id"]).select(
+        "source", "n_frames", "camera_known", F.lit(True).alias("listed")
+    )
     status = (
         F.when(F.isnull("listed"), "unlisted")
         .when(F.col("n_boxes") == 0, "empty")
@@ -30,7 +32,9 @@ def reconcile_recordings(boxes: DataFrame, recordings: DataFrame, cameras: DataF
         .otherwise("ok")
     )
     both = received.join(listed, "source", "full").fillna({"n_boxes": 0, "frames_seen": 0, "camera_known": False})
-    return both.select("source", status.alias("status"), "n_boxes", "frames_seen", "first_frame", "last_frame", "camera_known")
+    return both.select(
+        "source", status.alias("status"), "n_boxes", "frames_seen", "first_frame", "last_frame", "camera_known"
+    )
 
 
 def detection_blackouts(boxes: DataFrame, recordings: DataFrame, min_dark: int = 240) -> DataFrame:

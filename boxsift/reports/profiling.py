@@ -58,7 +58,9 @@ def hexbin_density(boxes: DataFrame, gridsize: int = 100, min_count: int = 1) ->
         return du * du + 3 * (dv * dv)
 
     takes_lattice = distance(on_lattice) < distance(between)
-    hx, hy = ((2 * F.when(takes_lattice, first).otherwise(second)).cast("int") for first, second in zip(on_lattice, between))
+    hx, hy = (
+        (2 * F.when(takes_lattice, first).otherwise(second)).cast("int") for first, second in zip(on_lattice, between)
+    )
     return (
         corners.select((_share("x", left, right) * n_across).alias("u"), (_share("y", top, bottom) * n_down).alias("v"))
         .groupBy(hx.alias("hx"), hy.alias("hy"))

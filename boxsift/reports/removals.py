@@ -83,7 +83,9 @@ def removal_rate_outliers(
     counts = with_known_camera(removal_counts(boxes, cleaner), recordings)
     rates = materialize(counts.select("source", "camera_id", (F.col("removed") / F.col("total")).alias("rate")))
     medians = materialize(median_of_shares(rates, ["camera_id"], "rate", "median_rate"))
-    centered = lookup(rates, medians, ["camera_id"]).withColumn("deviation", F.abs(F.col("rate") - F.col("median_rate")))
+    centered = lookup(rates, medians, ["camera_id"]).withColumn(
+        "deviation", F.abs(F.col("rate") - F.col("median_rate"))
+    )
     spreads = materialize(median_of_shares(centered, ["camera_id"], "deviation", "mad").drop("n_rows"))
     is_far = F.col("deviation") > max_deviations * F.col("mad") + RATE_TOLERANCE
     is_outlier = (F.col("n_rows") >= min_recordings) & is_far

@@ -11,6 +11,7 @@ from boxsift.functions.geometry import Grid
 from boxsift.functions.numeric import frames_between, holds
 from boxsift.operators.catalogue import with_camera
 from boxsift.operators.cleaners import CompositeCleaner, StaticCellCleaner, StationaryCleaner
+from boxsift.operators.flags import flag_by_streak
 from boxsift.operators.gaps import cell_hits
 from boxsift.operators.joins import union_all
 from boxsift.operators.ordered import max_before
@@ -27,7 +28,9 @@ def static_threshold_sweep(
 ) -> DataFrame:
     """The cells, boxes and recordings that each pair of limits would ban."""
     settings = list(product(duration_limits, size_limits))
-    bans = [F.bool_or(replace(rule, duration_limit=duration, size_limit=size).is_static()) for duration, size in settings]
+    bans = [
+        F.bool_or(replace(rule, duration_limit=duration, size_limit=size).is_static()) for duration, size in settings
+    ]
     counts = (
         rule.streaks(boxes)
         .groupBy(*CELL)
@@ -35,7 +38,11 @@ def static_threshold_sweep(
         .select("source", "n_boxes", F.posexplode("bans").alias("setting", "is_banned"))
         .where("is_banned")
         .groupBy("setting")
-        .agg(F.count("*").alias("n_cells"), F.sum("n_boxes").alias("n_boxes"), F.count_distinct("source").alias("n_sources"))
+        .agg(
+            F.count("*").alias("n_cells"),
+            F.sum("n_boxes").alias("n_boxes"),
+            F.count_distinct("source").alias("n_sources"),
+        )
     )
     return _per_setting(counts, ("duration_limit", "size_limit"), settings)
 
@@ -52,8 +59,11 @@ def grid_and_gap_sweep(
     opens with a piece that follows a wide gap and closes with one that precedes a wide gap.
     """
     keys = ("grid", *CELL)
-    placed = union_all(Grid(size).place(boxes).withColumn("grid", F.lit(place)) for place, size in enumerate(grid_sizes))
-    before, after = frames_between("previous_streak_end", "start_frame"), frames_between("end_frame", "next_streak_start")
+    placed = union_all(
+        Grid(size).place(boxes).withColumn("grid", F.lit(place)) for place, size in enumerate(grid_sizes)
+    )
+    before = frames_between("previous_streak_end", "start_frame")
+    after = frames_between("end_frame", "next_streak_start")
     found = StreakFinder(min(max_gaps), keys=keys).find(placed)
     pieces = materialize(found.select(*keys, "start_frame", "end_frame", before.alias("before"), after.alias("after")))
     openings = {f"opened_{gap}": F.when(~holds(F.col("before") <= gap), F.col("start_frame")) for gap in max_gaps}
@@ -99,7 +109,8 @@ def rescue_reach_sweep(
     found = rule.streaks(boxes).where(rule.is_short())
     short = materialize(found.select(*CELL, "start_frame", "end_frame", "avg_x", "avg_y"))
     rescues = [
-        F.min(F.when(F.col("frame_offset") <= tolerance, F.col("distance"))) < distance for distance, tolerance in settings
+        F.min(F.when(F.col("frame_offset") <= tolerance, F.col("distance"))) < distance
+        for distance, tolerance in settings
     ]
     counts = (
         widest.witnesses(short, boxes)
@@ -114,7 +125,9 @@ def rescue_reach_sweep(
     return _per_setting(counts, names, settings).select(*names, n_short, "n_rescued")
 
 
-def frame_gap_distribution(boxes: DataFrame, recordings: DataFrame, grid: Grid = Grid(), longest: int = 60) -> DataFrame:
+def frame_gap_distribution(
+    boxes: DataFrame, recordings: DataFrame, grid: Grid = Grid(), longest: int = 60
+) -> DataFrame:
     """Per camera, how long cells stay dark between hits. All gaps above `longest` count as one more than it."""
     gaps = cell_hits(grid.place(boxes), grid).where(F.isnotnull("gap"))
     counts = (
@@ -135,9 +148,8 @@ def grid_shift_sensitivity(boxes: DataFrame, rule: StationaryCleaner = Stationar
 
     verdicts = []
     for place, grid in enumerate(grids):
-        index = rule.finder.index(stationary.where(F.col("grid") == place), F.lit(True).alias(f"_on_grid_{place}"))
-        boxes = index.attach(boxes, grid.cell())
-        verdicts.append(F.isnotnull(f"_on_grid_{place}") | rule.region.excludes_corner())
+        boxes = flag_by_streak(boxes, stationary.where(F.col("grid") == place), grid, rule.finder, f"_on_grid_{place}")
+        verdicts.append(F.col(f"_on_grid_{place}") | rule.region.excludes_corner())
     counts = boxes.groupBy("source").agg(
         F.count("*").alias("total"),
         F.count_if(verdicts[0]).alias("removed_base"),
@@ -150,6 +162,7 @@ def grid_shift_sensitivity(boxes: DataFrame, rule: StationaryCleaner = Stationar
 
 def _per_setting(counts: DataFrame, names: Sequence[str], settings: Sequence[tuple[int, ...]]) -> DataFrame:
     """Replace the `setting` number by its values, and give settings that never occur a row of zeros."""
-    every_setting = counts.sparkSession.range(len(settings), numPartitions=1).select(F.col("id").cast("int").alias("setting"))
+    numbers = counts.sparkSession.range(len(settings), numPartitions=1)
+    every_setting = numbers.select(F.col("id").cast("int").alias("setting"))
     values = (F.get(F.lit(list(column)), "setting").alias(name) for name, column in zip(names, zip(*settings)))
     return every_setting.join(counts, "setting", "left").fillna(0).select(*values, *counts.drop("setting").columns)

@@ -1,8 +1,11 @@
 """Spark session settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -32,3 +35,10 @@ def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[N
         yield
     finally:
         spark.conf.unset(name)
+
+
+def side_by_side[T](spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark work concurrently, so that one job's narrow stages leave no cores idle."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(call)) for call in calls]
+    return [future.result() for future in started]

@@ -1,6 +1,7 @@
 """Tables in which a later run replaces whole recordings."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from boxsift.functions.names import folder_name
 from boxsift.operators.joins import lookup
+from boxsift.session import side_by_side
 from boxsift.sources.runs import RunLog
 from boxsift.workspace import materialize, scratch_folder
 
@@ -34,12 +36,13 @@ class RecordingStore:
         """True until the first run has finished."""
         return not self._numbers()
 
-    def publish(self, tables: Mapping[str, DataFrame], report: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(
+        self, tables: Mapping[str, DataFrame], report: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Write one run, and return its stored report: one row per `source`, with a `status`."""
         with self.log.new_run(self.log.last_number() + 1) as run:
-            for name, rows in tables.items():
-                self.log.write(run, name, rows, partition_by)
-            self.log.write(run, REPORT, report)
+            writes = [partial(self.log.write, run, name, rows, partition_by) for name, rows in tables.items()]
+            side_by_side(self.log.spark, [*writes, partial(self.log.write, run, REPORT, report)])
         return self.latest(REPORT)
 
     def latest(self, table: str) -> DataFrame:
@@ -74,16 +77,29 @@ class RecordingStore:
 
 
 class CleaningOutput(RecordingStore):
-    """A cleaned and a removed folder, in which each run has one subfolder per recording with rows."""
+    """A cleaned and a removed folder, in which each run has one subfolder per recording with rows.
 
-    def __init__(self, spark: SparkSession, root: str, cleaned: str | None = None, removed: str | None = None):
-        super().__init__(spark, root, {"cleaned": cleaned or f"{root}/cleaned", "removed": removed or f"{root}/removed"})
+    With `pooled`, recordings share large files instead, which suits runs over millions of clips.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        cleaned: str | None = None,
+        removed: str | None = None,
+        pooled: bool = False,
+    ):
+        super().__init__(
+            spark, root, {"cleaned": cleaned or f"{root}/cleaned", "removed": removed or f"{root}/removed"}
+        )
+        self.pooled = pooled
 
     def replace(self, kept: DataFrame, removed: DataFrame, report: DataFrame) -> DataFrame:
         """Replace the reported recordings in both folders at once."""
-        subfolder = folder_name(F.col("source"))
-        halves = {"cleaned": kept.withColumn("recording", subfolder), "removed": removed.withColumn("recording", subfolder)}
-        return self.publish(halves, report, ["recording"])
+        subfolder = {} if self.pooled else {"recording": folder_name(F.col("source"))}
+        halves = {"cleaned": kept.withColumns(subfolder), "removed": removed.withColumns(subfolder)}
+        return self.publish(halves, report, list(subfolder))
 
     def cleaned(self) -> DataFrame:
         """The boxes in the cleaned folder."""

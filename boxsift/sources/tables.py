@@ -21,7 +21,7 @@ def read_detections(spark: SparkSession, path: str, pattern: str = "*") -> DataF
         # Spark gives the name in URL form, where a plus sign stands for itself.
         file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
         boxes = boxes.select(F.regexp_replace(file_name, r"\.parquet\z", "").alias("source"), "*")
-    widths = dict.fromkeys(COUNTERS, "bigint") | dict.fromkeys(GEOMETRY, "double")
+    widths = {"source": "string"} | dict.fromkeys(COUNTERS, "bigint") | dict.fromkeys(GEOMETRY, "double")
     widened = {name: F.col(name).cast(widths[name]) for name, kind in boxes.dtypes if widths.get(name, kind) != kind}
     return select_recordings(boxes.withColumns(widened), pattern)
 

@@ -26,7 +26,9 @@ def ingest_boxes(batch: Batch) -> None:
     arrived = rows.where(has_key)
     stored = batch.stored(LATEST_BOXES, arrived, arrived.select(*key, F.col("frame").alias("since")), since="frame")
     version = F.struct("received_at", *GEOMETRY, "confidence")
-    merged = arrived.union(stored).groupBy(*key).agg(F.max(version).alias("latest"), F.sum("n_versions").alias("n_versions"))
+    merged = arrived.union(stored).groupBy(*key).agg(
+        F.max(version).alias("latest"), F.sum("n_versions").alias("n_versions")
+    )
     batch.upsert(LATEST_BOXES, merged.select(*key, "latest.*", "n_versions").select(*rows.columns))
     batch.upsert(UNKEYED_BOXES, rows.where(~has_key))
 

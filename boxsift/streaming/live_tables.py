@@ -40,7 +40,9 @@ class LiveTables:
     def __init__(self, spark: SparkSession, root: str):
         self.log = RunLog(spark, root)
 
-    def follow(self, stream: DataFrame, update: Callable[["Batch"], None], interval: str | None = None) -> StreamingQuery:
+    def follow(
+        self, stream: DataFrame, update: Callable[["Batch"], None], interval: str | None = None
+    ) -> StreamingQuery:
         """Call `update` once for each micro-batch: every `interval`, or else until what has arrived is done."""
         finished = self.log.last_number()
 

@@ -44,7 +44,9 @@ def measure_lateness(batch: Batch, max_gap: int = 30) -> None:
     framed = batch.rows.where(F.isnotnull("frame")).withColumn("instant", F.unix_micros("received_at"))
     arrived = materialize(framed.groupBy(*upload, "frame").count())
     batch.upsert(ARRIVALS, arrived)
-    reopened = batch.stored(ARRIVALS, arrived, arrived.select("source", F.col("instant").alias("since")), since="instant")
+    reopened = batch.stored(
+        ARRIVALS, arrived, arrived.select("source", F.col("instant").alias("since")), since="instant"
+    )
     frames = arrived.union(reopened)
 
     delivered = arrived.select(*upload, F.col("frame").alias("top_frame"))

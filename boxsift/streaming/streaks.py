@@ -46,7 +46,8 @@ def ban_static_cells(batch: Batch, rule: StaticCellCleaner = StaticCellCleaner()
     """Keep the list of banned cells. New boxes can bring a ban about, or lift one by changing a streak's spread."""
     slots = rule.finder.slots(rule.grid.place(batch.rows))
     runs = _merge_runs(batch, rule.finder, slots, batch.stored(RUNS, slots, slots.select(*CELL)))
-    bans = cell_evidence(rule.finder.stitch(runs).where(rule.is_static()), rule).select(*CELL, "n_static", "first_frame")
+    static = rule.finder.stitch(runs).where(rule.is_static())
+    bans = cell_evidence(static, rule).select(*CELL, "n_static", "first_frame")
     batch.replace(BANNED_CELLS, batch.stored(BANNED_CELLS, bans, runs.select(*CELL)), bans)
 
 

@@ -33,7 +33,9 @@ def awkward_boxes(seed: int = 0) -> list[Box]:
     boxes += [box._replace(x=900.0) for box in random.sample(boxes, 20)]
     boxes += [Box("nan", x=math.nan), Box("infinite", height=math.inf, y=None), Box("far", x=20.0 * 2**31, y=None)]
     boxes += [box for source in ("nan", "infinite", "far") for box in at(range(20), source=source)]
-    boxes += at(range(20), source="edge", x=20.0 * (2**31 - 1) - 20) + at(range(20), source="edge", x=-20.0 * 2**31 - 20)
+    boxes += at(range(20), source="edge", x=20.0 * (2**31 - 1) - 20) + at(
+        range(20), source="edge", x=-20.0 * 2**31 - 20
+    )
     boxes += at(range(25), source="vast", x=-5e9, width=1e10 + 0.3)
     boxes += at([None, None], source="frameless") + at([None], source="void", x=None, y=None, width=None, height=None)
     random.shuffle(boxes)
@@ -43,7 +45,9 @@ def awkward_boxes(seed: int = 0) -> list[Box]:
 def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     random = Random(seed)
     boxes = awkward_boxes(seed)
-    again = [box._replace(x=box.x and box.x + random.choice((0, 4, 20))) for box in boxes if box.source in BUSY_SOURCES[:3]]
+    again = [
+        box._replace(x=box.x and box.x + random.choice((0, 4, 20))) for box in boxes if box.source in BUSY_SOURCES[:3]
+    ]
     again = random.sample(again, len(again) * 3 // 4) + [Box(BUSY_SOURCES[2], y=math.nan)]
     again += at(range(3), source="nan") + at(range(30), source="new") + at([None], source="void")
     listed = [*BUSY_SOURCES[:-1], "nan", "edge", "vast", "frameless", "silent", "unknown length"]
@@ -55,7 +59,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
             {
                 "source": listed,
                 "camera_id": [1, 1, 1, 2, 3, None, 99, 1, 1, 1, 1, 2, 4],
-                "started_at": pa.array([ARRIVAL - timedelta(seconds=7 * place) for place in range(12)] + [None], INSTANT),
+                "started_at": pa.array(
+                    [ARRIVAL - timedelta(seconds=7 * place) for place in range(12)] + [None], INSTANT
+                ),
                 "fps": pa.array([24, 30, 30, 24, 0, 30, None, 30, -1, 30, 30, 30, 30], pa.int32()),
                 "n_frames": [5000, 100, None, 2000, 0, 900, 1500, 20, 260, 264, 240, 300, None],
             }
@@ -78,7 +84,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
                 "frame": [box.frame for box in reviewed],
                 "box_index": [box.box_index for box in reviewed],
                 "is_real": random.choices((True, False, None), (5, 5, 1), k=len(reviewed)),
-                "reviewed_at": pa.array([ARRIVAL + timedelta(days=random.choice((5, 6, 15))) for _ in reviewed], INSTANT),
+                "reviewed_at": pa.array(
+                    [ARRIVAL + timedelta(days=random.choice((5, 6, 15))) for _ in reviewed], INSTANT
+                ),
             }
         ),
     }
@@ -110,6 +118,8 @@ def _scene(random: Random) -> list[Box]:
 
 def _soiled(box: Box, random: Random) -> Box:
     delay = timedelta(minutes=box.frame // 50 + random.choice((0, 0, 0, 5, 400)))
-    box = box._replace(box_index=random.randrange(3), confidence=random.choice((0.3, 0.6, math.nan)), received_at=ARRIVAL + delay)
+    box = box._replace(
+        box_index=random.randrange(3), confidence=random.choice((0.3, 0.6, math.nan)), received_at=ARRIVAL + delay
+    )
     faults = [{name: None} for name in Box._fields[1:-1]] + [{"frame": None}, {"width": 0.0}, {"height": -40.0}]
     return box._replace(**random.choice(faults)) if random.random() < 0.06 else box

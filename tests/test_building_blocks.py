@@ -24,8 +24,12 @@ def plan_of(rows, capsys) -> str:
 
 
 def skewed_sides(spark):
-    rows = spark.range(0, 900, numPartitions=6).select(F.when(F.col("id") % 10 > 0, 1).when(F.col("id") > 0, F.col("id")).alias("key"))
-    return rows, spark.createDataFrame([(key, f"value {key}") for key in (None, 1, 10, 20, 30, 40)], "key int, value string")
+    rows = spark.range(0, 900, numPartitions=6).select(
+        F.when(F.col("id") % 10 > 0, 1).when(F.col("id") > 0, F.col("id")).alias("key")
+    )
+    return rows, spark.createDataFrame(
+        [(key, f"value {key}") for key in (None, 1, 10, 20, 30, 40)], "key int, value string"
+    )
 
 
 def test_a_small_table_is_broadcast(spark, capsys):
@@ -45,7 +49,9 @@ def test_a_large_table_is_not_broadcast_and_copies_of_a_hot_key_are_spread(spark
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, how):
     rows, table = skewed_sides(spark)
-    assert_same_rows(lookup(rows, table, ["key"], how), rows.join(table, rows.key.eqNullSafe(table.key), how).drop(table.key))
+    assert_same_rows(
+        lookup(rows, table, ["key"], how), rows.join(table, rows.key.eqNullSafe(table.key), how).drop(table.key)
+    )
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -71,7 +77,10 @@ def test_max_before_carries_across_blocks(spark):
 
 def test_medians_are_exact(spark):
     random = Random(0)
-    groups = {size: [random.choice((0.0, 0.5, 0.5 + 1e-9, 1.0, random.random())) for _ in range(size)] for size in range(1, 30)}
+    groups = {
+        size: [random.choice((0.0, 0.5, 0.5 + 1e-9, 1.0, random.random())) for _ in range(size)]
+        for size in range(1, 30)
+    }
     frame = spark.createDataFrame([(size, share) for size in groups for share in groups[size]], "key int, share double")
     assert_same_rows(median_of_shares(frame, ["key"], "share", "median"), [(n, n, median(groups[n])) for n in groups])
 
@@ -82,7 +91,10 @@ def test_components_of_chains_and_stars_with_scattered_ids(spark):
     chain, star, pair = nodes[:600], nodes[600:898], nodes[898:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star[1:]), tuple(pair)]
     labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
-    members = {row.component: sorted(row.nodes) for row in labels.groupBy("component").agg(F.collect_list("node").alias("nodes")).collect()}
+    members = {
+        row.component: sorted(row.nodes)
+        for row in labels.groupBy("component").agg(F.collect_list("node").alias("nodes")).collect()
+    }
     assert sorted(members.values()) == sorted(map(sorted, (chain, star, pair)))
     assert all(label in group for label, group in members.items())
 
@@ -90,7 +102,9 @@ def test_components_of_chains_and_stars_with_scattered_ids(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_hop_counts_take_shortcuts_through_other_ranges(spark):
     edges = [(node, node + 1) for node in range(25)] + [(0, 1000), (1000, 20), (50, 51), (51, 50)]
-    counts = hop_counts(spark.createDataFrame([(0, 1)], "node long, hops int"), spark.createDataFrame(edges, "via long, node long"))
+    counts = hop_counts(
+        spark.createDataFrame([(0, 1)], "node long, hops int"), spark.createDataFrame(edges, "via long, node long")
+    )
     assert dict(rows_of(counts)) == {1000: 2} | {node: node + 1 if node < 20 else node - 17 for node in range(26)}
 
 
@@ -102,7 +116,8 @@ def test_patterns_know_only_the_star(spark):
 
 def test_folder_names_are_short_plain_and_distinct(spark):
     sources = ["clip_a-1", "Clip_a-1", "a b", "a/b", "a_b", "..", "", "%" * 150, "é" * 300]
-    folders = dict(rows_of(spark.createDataFrame(list(zip(sources)), "source string").withColumn("folder", folder_name(F.col("source")))))
+    names = spark.createDataFrame(list(zip(sources)), "source string")
+    folders = dict(rows_of(names.withColumn("folder", folder_name(F.col("source")))))
     assert folders["clip_a-1"] == "clip_a-1"
     assert len({name.lower() for name in folders.values()}) == len(sources)
     assert all(name.isascii() and "/" not in name and 0 < len(name) < 200 for name in folders.values())

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import Grid, Region
-from boxsift.operators.cleaners import DEFAULT_CLEANERS, CompositeCleaner, StaticCellCleaner, StationaryCleaner, mark_by_each
+from boxsift.operators.cleaners import (
+    DEFAULT_CLEANERS,
+    CompositeCleaner,
+    StaticCellCleaner,
+    StationaryCleaner,
+    mark_by_each,
+)
 from boxsift.operators.literal import LITERAL_CLEANERS
 from tests.support import Box, assert_same_rows, at, box_frame, rows_of
 
@@ -69,7 +75,8 @@ def test_grid_rounds_half_to_even(spark):
 
 def test_a_corrupt_box_fails_only_its_recording(spark):
     boxes = [Box("nan"), Box("nan", y=math.nan), Box("inf", width=-math.inf), Box("far", x=1e12), Box("null", x=None)]
-    assert rows_of(StaticCellCleaner().apply(box_frame(spark, boxes)).select("source", "is_removed")) == [("null", False)]
+    marked = StaticCellCleaner().apply(box_frame(spark, boxes))
+    assert rows_of(marked.select("source", "is_removed")) == [("null", False)]
 
 
 def test_thresholds_apply_and_other_columns_pass_through(spark):

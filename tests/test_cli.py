@@ -9,7 +9,9 @@ from boxsift.streaming.live_tables import LiveTables
 from tests.support import Box, assert_same_rows, at, box_table, rows_of
 
 
-@pytest.mark.parametrize("command", [["clean"], ["clean", "--waves", "2"], ["clean-files"], ["watch"]], ids=" ".join)
+@pytest.mark.parametrize(
+    "command", [["clean"], ["clean", "--pooled", "--waves", "2"], ["clean-files"], ["watch"]], ids=" ".join
+)
 def test_clean_and_export(spark, tmp_path, command):
     (tmp_path / "in").mkdir()
     for name in ("hive-3", "hive-4"):
@@ -20,7 +22,9 @@ def test_clean_and_export(spark, tmp_path, command):
     main([*command, str(tmp_path / "in"), *output, "--pattern", "*-3", *rule], spark)
     main(["export", *output, str(tmp_path / "flat")], spark)
     exported = pq.read_table(tmp_path / "flat", columns=["source", "frame", "is_removed"])
-    assert_same_rows(exported, [("hive-3", frame, "false" if frame == 90 else "true") for frame in (*range(6), 90, 200)])
+    assert_same_rows(
+        exported, [("hive-3", frame, "false" if frame == 90 else "true") for frame in (*range(6), 90, 200)]
+    )
     assert list((tmp_path / "audit").rglob("*.parquet"))
 
 

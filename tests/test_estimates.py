@@ -44,7 +44,9 @@ def test_occupancy_is_near_the_true_counts(spark, data_dir):
 def test_the_overlay_sample_takes_real_rows_from_every_stratum(spark, sample_dir):
     statement = f"""SELECT {BOX}, is_removed, count(*) OVER (PARTITION BY source, is_removed)
         FROM {VERDICTS["clean_stationary"]} WHERE frame IS NOT NULL AND {FINITE}"""
-    population, sample = rows_of(run_sql(statement, sample_dir)), rows_of(profiles.overlay_sample(spark, str(sample_dir)))
+    population, sample = rows_of(run_sql(statement, sample_dir)), rows_of(
+        profiles.overlay_sample(spark, str(sample_dir))
+    )
     assert Counter(sample) <= Counter(population)
     assert Counter((row[0], row[-2]) for row in sample) == {(row[0], row[-2]): min(row[-1], 200) for row in population}
 

@@ -31,7 +31,8 @@ def output(spark, tmp_path):
 
 
 def test_a_run_writes_per_recording_and_a_rerun_replaces_whole_recordings(spark, tmp_path, output):
-    first = at([0, 20, 99], source="mixed") + at([1], source="sound") + at([0, 20], source="stone") + [Box("bad", x=math.nan)]
+    first = at([0, 20, 99], source="mixed") + at([1], source="sound") + at([0, 20], source="stone")
+    first.append(Box("bad", x=math.nan))
     expected = spark.createDataFrame([("silent",), ("sound",)], "source string")
     report = cleaning.clean(box_frame(spark, first), output, VanishingCleaner(), expected)
     assert_same_rows(
@@ -123,7 +124,9 @@ def test_the_archive_shares_files_and_doubles_nothing(spark, tmp_path, output):
     archiving.archive_output(output, catalogue(1), store)
     assert len(list(tmp_path.glob("store/archive/*/camera_id=1/day=2026-01-01/*.parquet"))) == 1
     archiving.archive_output(output, catalogue(2), store)
-    assert_same_rows(archiving.archive_contents(store).drop("last_received"), [(1, day, 1, 1), (2, day, 1, 1), (None, None, 1, 1)])
+    assert_same_rows(
+        archiving.archive_contents(store).drop("last_received"), [(1, day, 1, 1), (2, day, 1, 1), (None, None, 1, 1)]
+    )
 
 
 def test_reviews_may_be_merged_in_any_batches(spark, tmp_path, awkward_dir):

@@ -20,7 +20,8 @@ CUTOFF = false_detections.TRAINING_CUTOFF
 def test_false_detections_are_recognized_among_held_out_boxes(spark, tmp_path, larger_sample_dir):
     tables = Tables(spark, str(larger_sample_dir))
     scores = false_detections.learn_false_detections(tables.detections, tables.box_reviews, str(tmp_path)).toArrow()
-    unseen = f"""FROM {LABELS} ANTI JOIN (FROM box_reviews WHERE reviewed_at < '{CUTOFF}') USING (source, frame, box_index)"""
+    unseen = f"""FROM {LABELS}
+        ANTI JOIN (FROM box_reviews WHERE reviewed_at < '{CUTOFF}') USING (source, frame, box_index)"""
     held_out = scores.to_pandas().merge(run_sql(unseen, larger_sample_dir).to_pandas())
     is_false = ~held_out.is_real
     area = (held_out.p_false.rank()[is_false].mean() - (is_false.sum() + 1) / 2) / held_out.is_real.sum()
@@ -33,7 +34,9 @@ def test_false_detections_are_recognized_among_held_out_boxes(spark, tmp_path, l
 
 def test_later_reviews_change_no_score_and_the_saved_model_scores_alike(spark, tmp_path, awkward_dir):
     tables = Tables(spark, str(awkward_dir))
-    scores = false_detections.learn_false_detections(tables.detections, tables.box_reviews, str(tmp_path / "all")).toArrow()
+    scores = false_detections.learn_false_detections(
+        tables.detections, tables.box_reviews, str(tmp_path / "all")
+    ).toArrow()
     scorable = run_sql(f"SELECT {BOX} FROM detections WHERE frame IS NOT NULL AND {FINITE}", awkward_dir)
     assert_same_rows(scores.drop_columns("p_false"), scorable)
     assert all(0 <= chance <= 1 for chance in scores["p_false"].to_pylist())
@@ -53,7 +56,9 @@ def test_without_both_labels_every_box_is_a_toss_up(spark, tmp_path):
 
 
 def test_clusters_are_tight_and_settled(spark, tmp_path, larger_sample_dir):
-    assigned = clusters.cluster_streaks(Tables(spark, str(larger_sample_dir)).detections, str(tmp_path)).toArrow().to_pandas()
+    assigned = clusters.cluster_streaks(
+        Tables(spark, str(larger_sample_dir)).detections, str(tmp_path)
+    ).toArrow().to_pandas()
     lasting = run_sql(f"{streaks_sql.STREAK_SPREAD} WHERE duration > 16", larger_sample_dir).to_pandas()
     streaks = lasting.merge(assigned, on=list(STREAK))
     assert len(streaks) == len(lasting) == len(assigned)
@@ -98,9 +103,15 @@ def test_zones_describe_the_sample_better_than_one_gaussian(spark, larger_sample
 def test_zones_recover_known_spots_and_cope_with_a_single_point(spark):
     random = np.random.default_rng(0)
     spots = {(1300, 1000): 600, (300, 300): 300, (900, 200): 100}
-    boxes = [Box("spots", x=x, y=y, width=0, height=0) for spot, n in spots.items() for x, y in random.normal(spot, 30, (n, 2))]
+    boxes = [
+        Box("spots", x=x, y=y, width=0, height=0)
+        for spot, n in spots.items()
+        for x, y in random.normal(spot, 30, (n, 2))
+    ]
     boxes += [Box("point")] * 200 + [Box("few")] * 199 + [Box("few", x=None)]
     recordings = spark.createDataFrame([("spots", 1), ("point", 2), ("few", 3)], "source string, camera_id long")
     zones = sorted(rows_of(fit_activity_zones(box_frame(spark, boxes), recordings)))
-    assert [zone[2:5] for zone in zones[:3]] == [pytest.approx((n / 1000, *spot), rel=0.03) for spot, n in spots.items()]
+    assert [zone[2:5] for zone in zones[:3]] == [
+        pytest.approx((n / 1000, *spot), rel=0.03) for spot, n in spots.items()
+    ]
     assert [zone[3:] for zone in zones[3:]] == [pytest.approx((1120, 1120, 10, 10))] * 3

@@ -21,14 +21,21 @@ def test_nearest_points_in_crowded_and_calm_frames(spark):
     def points():
         spread = [(0, 10.0 * random.randrange(60), 10.0 * random.randrange(40)) for _ in range(60)]
         huddle = [(0, 300.0 + random.randrange(40), 200.0 + random.randrange(40)) for _ in range(30)]
-        return sorted({("clip", *point) for point in [*spread, *huddle, (1, random.random(), 0.0), (0, random.uniform(900, 2000), 0.0)]})
+        loners = [(1, random.random(), 0.0), (0, random.uniform(900, 2000), 0.0)]
+        return sorted({("clip", *point) for point in spread + huddle + loners})
 
     seekers, targets = points(), points()
     expected = []
     for source, frame, x, y in seekers:
         near = [(tx, ty) for _, other, tx, ty in targets if other == frame and max(abs(tx - x), abs(ty - y)) < 50]
-        expected += [(source, frame, x, y, *best) for best in sorted(((tx - x) ** 2 + (ty - y) ** 2, tx, ty) for tx, ty in near)[:1]]
-    sides = (spark.createDataFrame(side, "source string, frame long, center_x double, center_y double") for side in (seekers, targets))
+        expected += [
+            (source, frame, x, y, *best)
+            for best in sorted(((tx - x) ** 2 + (ty - y) ** 2, tx, ty) for tx, ty in near)[:1]
+        ]
+    sides = (
+        spark.createDataFrame(side, "source string, frame long, center_x double, center_y double")
+        for side in (seekers, targets)
+    )
     assert_same_rows(best_match(*sides, Distance(50)).select("*", "match.*").drop("match"), expected)
 
 
@@ -36,9 +43,15 @@ def test_nearest_points_in_crowded_and_calm_frames(spark):
 def test_greatest_overlap_in_a_crowded_frame(spark):
     random = Random(0)
     seekers, targets = ({tuple(float(random.randrange(20, 70)) for _ in range(4)) for _ in range(80)} for _ in range(2))
-    best = {(x, y, x + w, y + h): max(brute_force.overlap((x, y, w, h), other) for other in targets) for x, y, w, h in seekers}
+    best = {
+        (x, y, x + w, y + h): max(brute_force.overlap((x, y, w, h), other) for other in targets)
+        for x, y, w, h in seekers
+    }
     schema = "source string, frame long, x0 double, y0 double, x1 double, y1 double"
-    sides = (spark.createDataFrame([("clip", 0, x, y, x + w, y + h) for x, y, w, h in side], schema) for side in (seekers, targets))
+    sides = (
+        spark.createDataFrame([("clip", 0, x, y, x + w, y + h) for x, y, w, h in side], schema)
+        for side in (seekers, targets)
+    )
     expected = [(*edges, -shared) for edges, shared in best.items() if shared >= 0.5]
     assert_same_rows(best_match(*sides, Overlap(0.5)).select(*Overlap.axes, "match.cost"), expected)
 
@@ -57,24 +70,31 @@ def test_suppression_is_greedy(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_suppression_of_frames_that_need_several_passes(spark):
     random = Random(0)
-    boxes = shingles(24) + [Box(x=random.randrange(70), y=random.randrange(70), confidence=random.choice((None, 0.4, 0.8))) for _ in range(70)]
+    boxes = shingles(24) + [
+        Box(x=random.randrange(70), y=random.randrange(70), confidence=random.choice((None, 0.4, 0.8)))
+        for _ in range(70)
+    ]
     assert_same_rows(suppress_doubles(box_frame(spark, boxes)), brute_force.suppress_doubles(boxes))
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_track_may_span_many_tasks(spark):
     boxes = [Box(frame=frame, x=3 * frame, y=4 * frame, width=0, height=0) for frame in range(3000)]
-    assert_same_rows(summarize_tracks(track_points(box_frame(spark, boxes))), [("clip", 0, 0, 0, 2999, 8997, 11996, 14995)])
+    assert_same_rows(
+        summarize_tracks(track_points(box_frame(spark, boxes))), [("clip", 0, 0, 0, 2999, 8997, 11996, 14995)]
+    )
 
 
 def made_up_flights(random: Random) -> list[Box]:
-    """Straight flights with jitter, missed frames and doubles. `box_index` holds the true bee, which the tracker never reads."""
+    """Straight flights with jitter, missed frames and doubles. The true bee is in `box_index`, unread."""
     boxes = []
     for bee in range(60):
         start, x, y = random.randrange(400), random.uniform(400, 1200), random.uniform(300, 900)
         dx, dy = random.uniform(-35, 35), random.uniform(-35, 35)
         for step in range(25):
-            box = Box("swarm", start + step, bee, x + dx * step + random.gauss(0, 1), y + dy * step + random.gauss(0, 1))
+            box = Box(
+                "swarm", start + step, bee, x + dx * step + random.gauss(0, 1), y + dy * step + random.gauss(0, 1)
+            )
             if step < 2 or random.random() > 0.12:
                 boxes += [box, box._replace(x=box.x + 3, confidence=0.3)][: 1 + (random.random() < 0.1)]
     return boxes
@@ -82,8 +102,13 @@ def made_up_flights(random: Random) -> list[Box]:
 
 @pytest.fixture(scope="module")
 def flights(spark):
-    crossing = [Box("crossing", step, bee, x + speed * step, y) for bee, x, y, speed in ((0, 0, 0, 60), (1, 310, 30, -60)) for step in range(7)]
-    others = at(range(0, 40), source="stone") + at([1, 2], source="speck") + [Box("odd", frame=None), Box("odd", width=0)]
+    crossing = [
+        Box("crossing", step, bee, x + speed * step, y)
+        for bee, x, y, speed in ((0, 0, 0, 60), (1, 310, 30, -60))
+        for step in range(7)
+    ]
+    others = at(range(0, 40), source="stone") + at([1, 2], source="speck")
+    others += [Box("odd", frame=None), Box("odd", width=0)]
     boxes = made_up_flights(Random(0)) + crossing + [box for box in others if box.frame != 20]
     rows = FlightTracker().apply(box_frame(spark, boxes)).collect()
     assert len(rows) == len(boxes)
@@ -96,7 +121,9 @@ def test_flights_hold_together_and_stay_apart(flights):
         if row.source == "swarm":
             bees[row.box_index][row.flight_id] += 1
     sizes = sum(bees.values(), Counter())
-    followed_exactly = [len(seen) == 1 and all(sizes[flight] == n for flight, n in seen.items()) for seen in bees.values()]
+    followed_exactly = [
+        len(seen) == 1 and all(sizes[flight] == n for flight, n in seen.items()) for seen in bees.values()
+    ]
     assert sum(followed_exactly) >= 0.9 * len(bees)
     assert any(row.is_double for row in flights)
 
@@ -108,4 +135,6 @@ def test_bees_that_cross_keep_their_heading(flights):
 
 def test_a_flight_is_judged_as_a_whole(flights):
     verdicts = {(row.source, row.flight_duration, row.verdict) for row in flights if row.source != "swarm"}
-    assert verdicts == {("crossing", 6, "kept"), ("stone", 39, "stationary"), ("speck", 1, "noise"), ("odd", None, "kept")}
+    assert verdicts == {
+        ("crossing", 6, "kept"), ("stone", 39, "stationary"), ("speck", 1, "noise"), ("odd", None, "kept")
+    }

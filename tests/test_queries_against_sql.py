@@ -33,7 +33,9 @@ def test_on_sample_recordings(spark, sample_dir, name):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
-    "name", ["cleaner_agreement", "clean_with_camera_settings", "streak_spread", "link_flight_tracks", "merge_border_streaks"]
+    "name", [
+        "cleaner_agreement", "clean_with_camera_settings", "streak_spread", "link_flight_tracks", "merge_border_streaks"
+    ]
 )
 def test_on_the_paths_for_large_input(spark, awkward_dir, name):
     check(spark, name, awkward_dir)

@@ -30,17 +30,31 @@ def flickering_cells() -> list[Box]:
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"MAX_SLOTS_PER_WINDOW": 5, "SLOTS_PER_BLOCK": 9}, {"MAX_SLOTS_PER_WINDOW": 0, "MAX_LONG_RECORDINGS": 1, "SLOTS_PER_BLOCK": 1}],
+    [
+        {},
+        {"MAX_SLOTS_PER_WINDOW": 5, "SLOTS_PER_BLOCK": 9},
+        {"MAX_SLOTS_PER_WINDOW": 0, "MAX_LONG_RECORDINGS": 1, "SLOTS_PER_BLOCK": 1},
+    ],
     ids=["whole cells", "long recording in blocks", "all in blocks"],
 )
 def test_streaks_do_not_depend_on_how_cells_are_cut(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(streaks, name, value)
     boxes = flickering_cells()
-    found = streaks.StreakFinder(20, (*MEAN_CENTER, WIDTH_SPREAD)).find(Grid().place(box_frame(spark, boxes).repartition(4)))
+    found = streaks.StreakFinder(20, (*MEAN_CENTER, WIDTH_SPREAD)).find(
+        Grid().place(box_frame(spark, boxes).repartition(4))
+    )
     columns = "start_frame end_frame next_streak_start recurrence_count n_boxes avg_x avg_y w_std".split()
     expected = [
-        (*streak.cell, streak.number, streak.start, streak.end, streak.next_start, len(streak.of_cell), len(streak.boxes))
+        (
+            *streak.cell,
+            streak.number,
+            streak.start,
+            streak.end,
+            streak.next_start,
+            len(streak.of_cell),
+            len(streak.boxes),
+        )
         + (*streak.mean, stdev(box.width for box in streak.boxes) if len(streak.boxes) > 1 else 0.0)
         for streak in brute_force.streaks(boxes, 20)
     ]
