@@ -49,7 +49,7 @@ def salted_join(
     if hot := _hot_hashes(rows, F.xxhash64(*keys.values())):
         # Unlike a random number, this salt is the same when a lost task is run again. The partition
         # id separates identical rows, which no hash of their content could.
-        salt = F.pmod(F.hash("*").cast("long") + F.spark_partition_id(), F.lit(_n_partitions(rows))).cast("int")
+        salt = F.pmod(_content_hash(rows) + F.spark_partition_id(), F.lit(_n_partitions(rows))).cast("int")
         key_types = [field.dataType for field in rows.select(*keys.values()).schema]
         table_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(keys, key_types)))
         last_salt = F.when(table_hash.isin(hot), _n_partitions(rows) - 1).otherwise(0)
@@ -95,6 +95,11 @@ def _expressions(on: Keys) -> dict[str, Column]:
     return dict(on) if isinstance(on, Mapping) else {name: F.col(name) for name in on}
 
 
+def _content_hash(rows: DataFrame) -> Column:
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.hash(*("`" + name.replace("`", "``") + "`" for name in hashable)).cast("long")
+
+
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     """Hashes of the keys worth salting, estimated from a sample.
 

@@ -103,7 +103,10 @@ class StreakFinder:
         return self._bucket(frame, SLOTS_PER_SPAN)
 
     def _long_recordings(self, boxes: DataFrame) -> list[str]:
-        """Recordings with enough boxes and frames for a cell to have too many slots; one too many at most."""
+        """The recordings with enough boxes and frames for a cell to overfill a window.
+
+        The list stops once it is longer than `MAX_LONG_RECORDINGS`; all recordings are then cut into blocks.
+        """
         slot = self._bucket(F.col("frame"), 1)
         most_slots = F.least(F.count("frame"), frames_between(F.min(slot), F.max(slot))).alias("most_slots")
         long = boxes.groupBy("source").agg(most_slots).where(F.col("most_slots") > MAX_SLOTS_PER_WINDOW)
@@ -112,7 +115,10 @@ class StreakFinder:
     def _merge(
         self, pieces: DataFrame, within: Sequence[str] = (), n_skipped: Column | int = 0, *aggregates: Column
     ) -> DataFrame:
-        """Merge and number the pieces of each cell and `within` group. `n_skipped` streaks precede a piece unseen."""
+        """Merge and number the pieces of each cell and `within` group.
+
+        `n_skipped` counts streaks just before a piece that lie in another group but still take numbers.
+        """
         order = self._in_frame_order(within)
         neighbors = {
             "previous_streak_end": F.max("end_frame").over(order.rowsBetween(Window.unboundedPreceding, -1)),

@@ -36,6 +36,7 @@ def awkward_boxes(seed: int = 0) -> list[Box]:
     boxes += at(range(20), source="edge", x=20.0 * (2**31 - 1) - 20) + at(
         range(20), source="edge", x=-20.0 * 2**31 - 20
     )
+    boxes += at(range(0, 901, 10), source="dust") + at([*range(0, 901, 10), 901], source="dust", x=300.0)
     boxes += at(range(25), source="vast", x=-5e9, width=1e10 + 0.3)
     boxes += at([None, None], source="frameless") + at([None], source="void", x=None, y=None, width=None, height=None)
     random.shuffle(boxes)

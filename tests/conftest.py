@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -45,6 +46,18 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return folder
 
 
+@pytest.fixture(scope="module")
+def run_cases_together(request: pytest.FixtureRequest) -> Callable[..., dict[str, Future]]:
+    """Do the work for all selected cases of a parametrized test in threads: tiny Spark jobs mostly wait."""
+
+    def run(test: Callable, parameter: str, work: Callable) -> dict[str, Future]:
+        cases = [item.callspec.params[parameter] for item in request.session.items if item.function is test]
+        with ThreadPoolExecutor(6) as pool:
+            return {case: pool.submit(work, case) for case in cases}
+
+    return run
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Shrink every size limit, so that small input takes the paths meant for large and skewed input."""

@@ -76,9 +76,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Like `assert_same_rows`, and with the same column names and types."""
-    table = actual.toArrow()
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _columns(table) == _columns(expected), f"got {_columns(table)}, expected {_columns(expected)}"
     assert_same_rows(table, expected)
 

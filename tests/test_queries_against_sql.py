@@ -15,20 +15,27 @@ STATEMENTS = {
 }
 
 
-def check(spark, name, data_dir):
+def check(result, name, data_dir):
     expected = run_sql(STATEMENTS[name], data_dir)
     assert len(expected) > 0
-    assert_same_table(QUERIES[name](spark, str(data_dir)), expected)
+    assert_same_table(result, expected)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_dir, run_cases_together):
+    return run_cases_together(
+        test_on_awkward_rows, "name", lambda name: QUERIES[name](spark, str(awkward_dir)).toArrow()
+    )
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_on_awkward_rows(awkward_results, awkward_dir, name):
+    check(awkward_results[name].result(), name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", ["cleaner_agreement", "literal_mode_differences", "explore_detections"])
 def test_on_sample_recordings(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+    check(QUERIES[name](spark, str(sample_dir)), name, sample_dir)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -38,4 +45,4 @@ def test_on_sample_recordings(spark, sample_dir, name):
     ]
 )
 def test_on_the_paths_for_large_input(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    check(QUERIES[name](spark, str(awkward_dir)), name, awkward_dir)
