@@ -1,4 +1,4 @@
-"""Matching recording names and turning them into folder names."""
+"""Names of recordings, folders and columns, which may hold any character."""
 
 import re
 
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 MAX_READABLE_LENGTH = 100
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it has dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def matches(name: Column | str, pattern: str) -> Column:
     """True if the pattern matches the whole name. A star is any text; everything else is literal."""
     escaped = re.sub(r"[\\%_]", r"\\\g<0>", pattern)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxsift.functions.names import column_named
 from boxsift.workspace import materialize
 
 BROADCAST_ROWS_SETTING = "spark.boxsift.broadcastRows"
@@ -97,7 +98,7 @@ def _expressions(on: Keys) -> dict[str, Column]:
 
 def _content_hash(rows: DataFrame) -> Column:
     hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
-    return F.hash(*("`" + name.replace("`", "``") + "`" for name in hashable)).cast("long")
+    return F.hash(*map(column_named, hashable)).cast("long")
 
 
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:

@@ -1,13 +1,17 @@
 """How much cleaning removes: per recording, per camera and day, and per spot of the image."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxsift.functions.geometry import has_cell
 from boxsift.functions.numeric import percent, utc_date
 from boxsift.operators.catalogue import with_camera, with_known_camera
-from boxsift.operators.cleaners import Cleaner, CompositeCleaner
+from boxsift.operators.cleaners import CompositeCleaner
 from boxsift.operators.joins import lookup
 from boxsift.operators.ordered import median_of_shares
+from boxsift.schema import CELL
 from boxsift.workspace import materialize
 
 CORRUPT_GEOMETRY = "geometry is NaN, infinite or too far out to have a cell"
@@ -46,14 +50,19 @@ def with_status(counts: DataFrame, expected: DataFrame | None = None) -> DataFra
     )
 
 
-def removal_counts(boxes: DataFrame, cleaner: Cleaner) -> DataFrame:
-    """`total` and `removed` of each recording that has boxes and does not fail."""
-    counts = count_removals(cleaner.mark(boxes).withColumn("is_corrupt", cleaner.grid.rejects()))
-    return counts.where("not failed").drop("failed")
+def removal_counts(boxes: DataFrame, cleaner: CompositeCleaner, by: Sequence[str] = ("source",)) -> DataFrame:
+    """`total` and `removed` boxes of the usable recordings, by recording or by cell.
+
+    Removed streaks know their size, so no verdict needs to be joined back to the boxes.
+    """
+    usable = cleaner.usable(boxes)
+    present = usable.withColumns(cleaner.grid.numbers()).select(*by, F.lit(1).alias("total"), F.lit(0).alias("removed"))
+    removed = cleaner.removals(cleaner.streaks(usable), usable).select(*by, F.lit(0), "n_boxes")
+    return present.union(removed).groupBy(*by).agg(F.sum("total").alias("total"), F.sum("removed").alias("removed"))
 
 
 def removal_rollup(
-    boxes: DataFrame, recordings: DataFrame, cameras: DataFrame, cleaner: Cleaner = CompositeCleaner()
+    boxes: DataFrame, recordings: DataFrame, cameras: DataFrame, cleaner: CompositeCleaner = CompositeCleaner()
 ) -> DataFrame:
     """Removals by site, camera and day of filming, with subtotals. `level` tells a subtotal from an unknown."""
     dated = with_camera(removal_counts(boxes, cleaner), recordings.withColumn("day", utc_date("started_at")), "day")
@@ -75,7 +84,7 @@ def removal_rollup(
 def removal_rate_outliers(
     boxes: DataFrame,
     recordings: DataFrame,
-    cleaner: Cleaner = CompositeCleaner(),
+    cleaner: CompositeCleaner = CompositeCleaner(),
     max_deviations: float = 5,
     min_recordings: int = 5,
 ) -> DataFrame:
@@ -93,21 +102,19 @@ def removal_rate_outliers(
     return judged.select("source", "camera_id", "rate", "median_rate", "mad", is_outlier.alias("is_outlier"))
 
 
-def density_before_after(boxes: DataFrame, recordings: DataFrame, cleaner: Cleaner = CompositeCleaner()) -> DataFrame:
+def density_before_after(
+    boxes: DataFrame, recordings: DataFrame, cleaner: CompositeCleaner = CompositeCleaner()
+) -> DataFrame:
     """Per camera and grid position: the boxes before and after cleaning, to check that only clutter went."""
-    cells = (
-        cleaner.grid.place(cleaner.apply(boxes))
-        .groupBy("source", "gx", "gy")
-        .agg(F.count("*").alias("n_before"), F.count_if(~F.col("is_removed")).alias("n_after"))
-    )
-    before, after = F.sum("n_before"), F.sum("n_after")
+    cells = removal_counts(boxes, cleaner, CELL).where(has_cell())
+    before, removed = F.sum("total"), F.sum("removed")
     return (
         with_camera(cells, recordings)
         .groupBy("camera_id", "gx", "gy")
         .agg(
             before.alias("n_before"),
-            after.alias("n_after"),
+            (before - removed).alias("n_after"),
             F.count("*").alias("n_sources"),
-            ((before - after) / before).alias("removed_share"),
+            (removed / before).alias("removed_share"),
         )
     )

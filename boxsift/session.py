@@ -4,10 +4,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -37,7 +40,7 @@ def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[N
         spark.conf.unset(name)
 
 
-def side_by_side[T](spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:
+def side_by_side(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark work concurrently, so that one job's narrow stages leave no cores idle."""
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(call)) for call in calls]

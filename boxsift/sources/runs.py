@@ -13,8 +13,9 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
+from boxsift.functions.names import column_named
 from boxsift.operators.joins import union_all
 from boxsift.session import default_setting
 from boxsift.sources.filesystem import create_text, list_names, read_text
@@ -53,6 +54,11 @@ class RunLog:
         names = list_names(self.spark, f"{self.root}/_runs")
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
+    def folders(self, table: str) -> dict[str, int]:
+        """The folders of a table, finished or not, each with the number of its run."""
+        names = (name for name in list_names(self.spark, self.location(table)) if name.startswith("run="))
+        return {name: int(name.removeprefix("run=").partition("-")[0]) for name in names}
+
     def manifest(self, number: int) -> Run:
         """The manifest of a finished run."""
         if number not in self._manifests:
@@ -79,7 +85,8 @@ class RunLog:
         if not folders_by_schema:
             raise FileNotFoundError(f"no run has finished in {self.root}")
         with default_setting(self.spark, LISTING_TASKS_SETTING, self.spark.sparkContext.defaultParallelism):
-            return union_all([self._read(table, schema, folders) for schema, folders in folders_by_schema.items()])
+            parts = [self._read(table, schema, folders) for schema, folders in folders_by_schema.items()]
+        return union_all(_with_common_types(parts))
 
     def _read(self, table: str, schema_json: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(json.loads(schema_json)).add("run", "string").toNullable()
@@ -88,3 +95,16 @@ class RunLog:
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/_runs/{number:08d}.json"
+
+
+def _with_common_types(parts: Sequence[DataFrame]) -> list[DataFrame]:
+    """Turn a column into text where runs disagree on its type by more than the width of a number."""
+    kinds: dict[str, set[str]] = {}
+    for column in (column for part in parts for column in part.schema):
+        kind = "number" if isinstance(column.dataType, NumericType) else column.dataType.simpleString()
+        kinds.setdefault(column.name.lower(), set()).add(kind)
+    mixed = {name for name, seen in kinds.items() if len(seen) > 1}
+    return [
+        part.withColumns({name: column_named(name).cast("string") for name in part.columns if name.lower() in mixed})
+        for part in parts
+    ]

@@ -62,9 +62,15 @@ class RecordingStore:
         return lookup(rows, owners, ["source", "run_no"], "left_semi").drop("run_no")
 
     def superseded_folders(self) -> list[str]:
-        """Folders of boxes that later runs have wholly replaced, and that a retention policy may drop."""
-        runs = map(self.log.manifest, sorted(set(self._numbers()) - set(self._live_numbers(self._owners()))))
-        return [f"{self.log.location(table)}/{run.folder}" for run in runs for table in run.schemas if table != REPORT]
+        """Folders that a retention policy may drop: wholly replaced runs, and attempts that never finished."""
+        last = self.log.manifest(self.log.last_number())
+        live = {self.log.manifest(number).folder for number in self._live_numbers(self._owners())}
+        return sorted(
+            f"{self.log.location(table)}/{folder}"
+            for table in last.schemas.keys() - {REPORT}
+            for folder, number in self.log.folders(table).items()
+            if number <= last.number and folder not in live
+        )
 
     def _numbers(self) -> range:
         return range(1, self.log.last_number() + 1)

@@ -40,12 +40,12 @@ def ingested_boxes(tables: LiveTables) -> DataFrame:
 
 def confirm_points(batch: Batch, max_step: float = MAX_STEP) -> None:
     """Append each point, once, as soon as the frame before or after it has a point nearby."""
-    arrived = materialize(distinct_points(batch.rows))
+    arrived = distinct_points(batch.rows)
     frame = F.try_add("frame", "offset")
     around = arrived.select(*FRAME, F.explode(F.lit([-1, 0, 1])).alias("offset"))
     touched = around.select("source", frame.alias("frame"), frame.alias("since"))
     stored = batch.stored(POINTS, arrived, touched, since="frame")
-    fresh = arrived.join(stored.hint("merge"), list(POINT), "left_anti")
+    fresh = materialize(arrived.join(stored.hint("merge"), list(POINT), "left_anti"))
     batch.upsert(POINTS, fresh)
 
     points = fresh.union(stored)

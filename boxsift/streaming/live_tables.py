@@ -47,6 +47,8 @@ class LiveTables:
         finished = self.log.last_number()
 
         def process(rows: DataFrame, batch_id: int) -> None:
+            if batch_id < finished - 1:
+                raise RuntimeError(f"the checkpoint in {self.log.root} is older than its tables")
             if batch_id >= finished:
                 with self.log.new_run(batch_id + 1) as run:
                     update(Batch(rows, self.log, run))
