@@ -8,7 +8,8 @@ import operator
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import Grid, Region, has_cell, with_centers
 from boxsift.functions.measures import CORNER_SPREAD, MEAN_CENTER, SIZE_SPREAD, WIDTH_SPREAD, Measure, spread_below
+from boxsift.functions.names import column_named
 from boxsift.functions.numeric import frames_between, holds
 from boxsift.operators.catalogue import camera_region
 from boxsift.operators.flags import flag_by_cell, flag_by_streak
@@ -23,6 +25,7 @@ from boxsift.operators.joins import except_recordings
 from boxsift.operators.streaks import StreakFinder
 from boxsift.operators.witnesses import witness_pairs
 from boxsift.schema import CELL, require_columns
+from boxsift.session import side_by_side
 from boxsift.workspace import materialize
 
 
@@ -84,18 +87,19 @@ class Cleaner(ABC):
 
     def mark(self, boxes: DataFrame) -> DataFrame:
         """Every box with `is_removed`, for callers that deal with failed recordings themselves."""
-        return self.mark_from(self.streaks(boxes), boxes)
+        return self.flag(boxes, self.judge(self.streaks(boxes), boxes))
 
     @abstractmethod
     def suspects(self) -> Column:
-        """True for the streaks that the rule has to look at; all others are kept."""
+        """True for the streaks that the rule has to look at."""
 
-    @abstractmethod
-    def mark_from(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
-        """Like `mark`, from streaks that are already known."""
+    def judge(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
+        """The streaks that get boxes removed. `boxes` is there for rules that need more evidence."""
+        return streaks.where(self.suspects())
 
-    def _remove_streaks(self, condemned: DataFrame, boxes: DataFrame) -> DataFrame:
-        return flag_by_streak(boxes, condemned, self.grid, self.finder, "is_removed")
+    def flag(self, boxes: DataFrame, judged: DataFrame) -> DataFrame:
+        """Add `is_removed` to the boxes, from the result of `judge`."""
+        return flag_by_streak(boxes, judged, self.grid, self.finder, "is_removed")
 
 
 @dataclass(frozen=True)
@@ -124,8 +128,8 @@ class StaticCellCleaner(Cleaner):
     def suspects(self) -> Column:
         return has_cell() & self.is_static()
 
-    def mark_from(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
-        marked = flag_by_cell(boxes, streaks.where(self.suspects()), self.grid, "is_removed")
+    def flag(self, boxes: DataFrame, judged: DataFrame) -> DataFrame:
+        marked = flag_by_cell(boxes, judged, self.grid, "is_removed")
         return marked.withColumn("is_removed", F.col("is_removed") | self.is_outside())
 
 
@@ -170,8 +174,8 @@ class StationaryCleaner(Cleaner):
     def suspects(self) -> Column:
         return has_cell() & self.is_stationary()
 
-    def mark_from(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
-        marked = self._remove_streaks(streaks.where(self.suspects()), boxes)
+    def flag(self, boxes: DataFrame, judged: DataFrame) -> DataFrame:
+        marked = super().flag(boxes, judged)
         return marked.withColumn("is_removed", F.col("is_removed") | self.region.excludes_corner())
 
 
@@ -195,9 +199,6 @@ class VanishingCleaner(Cleaner):
     def suspects(self) -> Column:
         return has_cell() & self.is_vanishing()
 
-    def mark_from(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
-        return self._remove_streaks(streaks.where(self.suspects()), boxes)
-
 
 @dataclass(frozen=True)
 class CompositeCleaner(Cleaner):
@@ -242,7 +243,7 @@ class CompositeCleaner(Cleaner):
         placed = self.grid.place(boxes).select(*CELL, "frame", "center_x", "center_y", *box_columns)
         return witness_pairs(short, placed, self.max_distance, self.frame_tolerance)
 
-    def removals(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
+    def judge(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
         """The streaks to remove, with their reasons `is_noise`, `is_long` and `in_hotspot`."""
         suspects = materialize(streaks.where(self.suspects()))
         key = [*CELL, "start_frame"]
@@ -255,9 +256,6 @@ class CompositeCleaner(Cleaner):
         judged = suspects.join(witnessed.distinct().hint("merge"), key, "left").withColumns(reasons)
         return judged.where(F.col("is_noise") | F.col("is_long") | F.col("in_hotspot")).drop("witnessed")
 
-    def mark_from(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
-        return self._remove_streaks(self.removals(streaks, boxes), boxes)
-
 
 def rejected_by_any(cleaners: Sequence[Cleaner]) -> Column:
     """True for a box that is corrupt to one of the cleaners; the finest grid rejects the most."""
@@ -273,20 +271,25 @@ def mark_by_each(boxes: DataFrame, cleaners: Sequence[Cleaner]) -> DataFrame:
     alike: dict[tuple[int, int], list[Cleaner]] = {}
     for cleaner in cleaners:
         alike.setdefault((cleaner.grid_size, cleaner.max_gap), []).append(cleaner)
+
+    def judge_group(group: list[Cleaner]) -> list[tuple[Cleaner, DataFrame]]:
+        if len(group) == 1:
+            return [(group[0], materialize(group[0].judge(group[0].streaks(boxes), boxes)))]
+        streaks = _shared_streaks(boxes, group)
+        return [(cleaner, cleaner.judge(streaks, boxes)) for cleaner in group]
+
+    judgements = side_by_side(boxes.sparkSession, (partial(judge_group, group) for group in alike.values()))
     marked = boxes
-    for group in alike.values():
-        streaks = group[0].streaks(boxes) if len(group) == 1 else _shared_streaks(boxes, group)
-        for cleaner in group:
-            times = F.when(F.col("is_removed"), F.col(cleaner.weight) if cleaner.weight else 1).otherwise(0)
-            marked = cleaner.mark_from(streaks, marked).select(*marked.columns, times.alias(cleaner.name))
+    for cleaner, judged in chain.from_iterable(judgements):
+        times = F.when(F.col("is_removed"), F.col(cleaner.weight) if cleaner.weight else 1).otherwise(0)
+        marked = cleaner.flag(marked, judged).select(*map(column_named, marked.columns), times.alias(cleaner.name))
     return marked
 
 
 def _shared_streaks(boxes: DataFrame, cleaners: Sequence[Cleaner]) -> DataFrame:
     measures = tuple(dict.fromkeys(measure for cleaner in cleaners for measure in cleaner.measures))
-    streaks = StreakFinder(cleaners[0].max_gap, measures).find(
-        with_centers(boxes).withColumns(cleaners[0].grid.numbers())
-    )
+    gridded = with_centers(boxes).withColumns(cleaners[0].grid.numbers())
+    streaks = StreakFinder(cleaners[0].max_gap, measures).find(gridded)
     return materialize(streaks.where(reduce(operator.or_, (cleaner.suspects() for cleaner in cleaners))))
 
 

@@ -5,6 +5,7 @@ cell. All equally numbered streaks of a recording therefore share one verdict. T
 null cell number as a value like any other. New work should use `boxsift.operators.cleaners`.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,13 +31,23 @@ class PooledStreaks:
     def suspects(self) -> Column:
         return F.lit(True)
 
-    def _multiply(self, is_bad: Column, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
-        """Remove the pools that hold a bad streak. `copies` is how often such a box used to be emitted."""
-        bad_pools = materialize(streaks.where(is_bad).groupBy(*POOL).agg(F.count("*").alias("_n_bad")))
-        condemned = lookup(streaks, bad_pools, POOL, "inner")
-        tagged = self.finder.index(condemned, "_n_bad").attach(boxes, self.grid.cell())
+
+class MultipliedPools(PooledStreaks, ABC):
+    """Removes every pool that holds a bad streak. `copies` is how often a box was emitted: once per such streak."""
+
+    weight = "copies"
+
+    @abstractmethod
+    def is_bad(self) -> Column:
+        """True for a streak that condemns its pool."""
+
+    def judge(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
+        bad_pools = streaks.where(self.is_bad()).groupBy(*POOL).agg(F.count("*").alias("_n_bad"))
+        return lookup(streaks, materialize(bad_pools), POOL, "inner")
+
+    def flag(self, boxes: DataFrame, judged: DataFrame) -> DataFrame:
         verdict = {"is_removed": F.isnotnull("_n_bad"), "copies": F.coalesce("_n_bad", F.lit(1))}
-        return tagged.withColumns(verdict).drop("_n_bad")
+        return self.finder.index(judged, "_n_bad").attach(boxes, self.grid.cell()).withColumns(verdict).drop("_n_bad")
 
 
 @dataclass(frozen=True)
@@ -49,40 +60,43 @@ class LiteralStationaryCleaner(PooledStreaks, StationaryCleaner):
     name = "clean_stationary_literal"
 
     def mark(self, boxes: DataFrame) -> DataFrame:
-        return self.mark_from(self.streaks(boxes), with_frame_gaps(boxes, self.grid, self.max_gap))
+        return self.flag(with_frame_gaps(boxes, self.grid, self.max_gap), self.judge(self.streaks(boxes), boxes))
 
-    def mark_from(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
+    def judge(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
+        """All streaks, since every box needs its number; `_bad` marks those of a stationary pool."""
         bad_pools = self.finder.pool(streaks, POOL).where(self.is_stationary()).select(*POOL, F.lit(True).alias("_bad"))
-        judged = lookup(streaks, materialize(bad_pools), POOL)
+        return lookup(streaks, materialize(bad_pools), POOL)
+
+    def flag(self, boxes: DataFrame, judged: DataFrame) -> DataFrame:
         tagged = self.finder.index(judged, "streak_id", "_bad").attach(boxes.drop("streak_id"), self.grid.cell())
         return tagged.withColumn("is_removed", F.isnotnull("_bad") | self.region.excludes_corner()).drop("_bad")
 
 
 @dataclass(frozen=True)
-class LiteralVanishingCleaner(PooledStreaks, VanishingCleaner):
-    """One vanishing streak condemns, and multiplies, its whole pool. Boxes also get `copies`."""
+class LiteralVanishingCleaner(MultipliedPools, VanishingCleaner):
+    """One vanishing streak condemns, and multiplies, its whole pool."""
 
     name = "clean_vanishing_literal"
-    weight = "copies"
 
-    def mark_from(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
-        return self._multiply(self.is_vanishing(), streaks, boxes)
+    def is_bad(self) -> Column:
+        return self.is_vanishing()
 
 
 @dataclass(frozen=True)
-class LiteralCompositeCleaner(PooledStreaks, CompositeCleaner):
+class LiteralCompositeCleaner(MultipliedPools, CompositeCleaner):
     """Short streaks are their own witnesses and always stay; a long or flickering one condemns its pool.
 
-    Boxes also get `center_x`, `center_y` and `copies`.
+    Boxes also get `center_x` and `center_y`.
     """
 
     name = "clean_composite_literal"
     measures = ()
-    weight = "copies"
 
-    def mark_from(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
-        is_bad = has_cell() & (self.is_long() | self.is_hotspot())
-        return self._multiply(is_bad, streaks, with_centers(boxes))
+    def is_bad(self) -> Column:
+        return has_cell() & (self.is_long() | self.is_hotspot())
+
+    def flag(self, boxes: DataFrame, judged: DataFrame) -> DataFrame:
+        return super().flag(with_centers(boxes), judged)
 
 
 LITERAL_CLEANERS = (LiteralStationaryCleaner(), LiteralVanishingCleaner(), LiteralCompositeCleaner())

@@ -57,7 +57,7 @@ def removal_counts(boxes: DataFrame, cleaner: CompositeCleaner, by: Sequence[str
     """
     usable = cleaner.usable(boxes)
     present = usable.withColumns(cleaner.grid.numbers()).select(*by, F.lit(1).alias("total"), F.lit(0).alias("removed"))
-    removed = cleaner.removals(cleaner.streaks(usable), usable).select(*by, F.lit(0), "n_boxes")
+    removed = cleaner.judge(cleaner.streaks(usable), usable).select(*by, F.lit(0), "n_boxes")
     return present.union(removed).groupBy(*by).agg(F.sum("total").alias("total"), F.sum("removed").alias("removed"))
 
 

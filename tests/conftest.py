@@ -19,7 +19,7 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
             # The tests run many tiny jobs, for which the optimizing compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "3",
             # Far from UTC and not a whole hour, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
