@@ -4,12 +4,10 @@ Each cleaner is a frozen set of thresholds. It judges streaks, which are far few
 joins only the condemned ones back. The cleaners are alternatives: each starts from raw boxes.
 """
 
-import operator
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import chain
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +15,11 @@ from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import Grid, Region, has_cell, with_centers
 from boxsift.functions.measures import CORNER_SPREAD, MEAN_CENTER, SIZE_SPREAD, WIDTH_SPREAD, Measure, spread_below
-from boxsift.functions.names import column_named
 from boxsift.functions.numeric import frames_between, holds
 from boxsift.operators.catalogue import camera_region
 from boxsift.operators.flags import flag_by_cell, flag_by_streak
-from boxsift.operators.joins import except_recordings
-from boxsift.operators.streaks import StreakFinder
+from boxsift.operators.joins import except_recordings, lookup, union_all
+from boxsift.operators.streaks import StreakFinder, StreakIndex
 from boxsift.operators.witnesses import witness_pairs
 from boxsift.schema import CELL, require_columns
 from boxsift.session import side_by_side
@@ -90,16 +87,19 @@ class Cleaner(ABC):
         return self.flag(boxes, self.judge(self.streaks(boxes), boxes))
 
     @abstractmethod
-    def suspects(self) -> Column:
-        """True for the streaks that the rule has to look at."""
-
     def judge(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
-        """The streaks that get boxes removed. `boxes` is there for rules that need more evidence."""
-        return streaks.where(self.suspects())
+        """The streaks whose boxes are removed. `boxes` is there for rules that need more evidence."""
+
+    def is_outside(self) -> Column:
+        """True for a box that is removed for lying outside the region of interest."""
+        return F.lit(False)
 
     def flag(self, boxes: DataFrame, judged: DataFrame) -> DataFrame:
         """Add `is_removed` to the boxes, from the result of `judge`."""
-        return flag_by_streak(boxes, judged, self.grid, self.finder, "is_removed")
+        return self._also_outside(flag_by_streak(boxes, judged, self.grid, self.finder, "is_removed"))
+
+    def _also_outside(self, marked: DataFrame) -> DataFrame:
+        return marked.withColumn("is_removed", F.col("is_removed") | self.is_outside())
 
 
 @dataclass(frozen=True)
@@ -122,15 +122,16 @@ class StaticCellCleaner(Cleaner):
         return holds((F.col("duration") > self.duration_limit) & steady)
 
     def is_outside(self) -> Column:
-        """True for a box outside the region of interest."""
         return self.region.excludes_corner()
 
-    def suspects(self) -> Column:
-        return has_cell() & self.is_static()
+    def judge(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
+        banned = streaks.where(has_cell() & self.is_static()).select(*CELL).distinct()
+        return lookup(streaks, materialize(banned), CELL, "left_semi")
 
-    def flag(self, boxes: DataFrame, judged: DataFrame) -> DataFrame:
-        marked = flag_by_cell(boxes, judged, self.grid, "is_removed")
-        return marked.withColumn("is_removed", F.col("is_removed") | self.is_outside())
+    def mark(self, boxes: DataFrame) -> DataFrame:
+        """A ban covers whole cells, so boxes are matched by cell and the other streaks are never stored."""
+        static = self.streaks(boxes).where(self.is_static())
+        return self._also_outside(flag_by_cell(boxes, static, self.grid, "is_removed"))
 
 
 @dataclass(frozen=True)
@@ -171,12 +172,11 @@ class StationaryCleaner(Cleaner):
         still = spread_below("x_std", self.position_limit) & spread_below("y_std", self.position_limit)
         return holds((F.col("duration") > self.duration_limit) & still & spread_below("w_std", self.width_limit))
 
-    def suspects(self) -> Column:
-        return has_cell() & self.is_stationary()
+    def is_outside(self) -> Column:
+        return self.region.excludes_corner()
 
-    def flag(self, boxes: DataFrame, judged: DataFrame) -> DataFrame:
-        marked = super().flag(boxes, judged)
-        return marked.withColumn("is_removed", F.col("is_removed") | self.region.excludes_corner())
+    def judge(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
+        return streaks.where(has_cell() & self.is_stationary())
 
 
 @dataclass(frozen=True)
@@ -196,8 +196,8 @@ class VanishingCleaner(Cleaner):
         """True for a lasting streak without a successor in time."""
         return self.is_lasting() & ~holds(frames_between("end_frame", "next_streak_start") <= self.lookahead)
 
-    def suspects(self) -> Column:
-        return has_cell() & self.is_vanishing()
+    def judge(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
+        return streaks.where(has_cell() & self.is_vanishing())
 
 
 @dataclass(frozen=True)
@@ -235,9 +235,6 @@ class CompositeCleaner(Cleaner):
         """True if the cell lights up anew more often than a bee would return."""
         return F.col("recurrence_count") > self.max_recurrence
 
-    def suspects(self) -> Column:
-        return has_cell() & (self.is_short() | self.is_long() | self.is_hotspot())
-
     def witnesses(self, short: DataFrame, boxes: DataFrame, *box_columns: str) -> DataFrame:
         """Pairs of a short streak and a witness, which carries `box_columns` along."""
         placed = self.grid.place(boxes).select(*CELL, "frame", "center_x", "center_y", *box_columns)
@@ -245,7 +242,7 @@ class CompositeCleaner(Cleaner):
 
     def judge(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
         """The streaks to remove, with their reasons `is_noise`, `is_long` and `in_hotspot`."""
-        suspects = materialize(streaks.where(self.suspects()))
+        suspects = materialize(streaks.where(has_cell() & (self.is_short() | self.is_long() | self.is_hotspot())))
         key = [*CELL, "start_frame"]
         witnessed = self.witnesses(suspects.where(self.is_short()), boxes).select(*key, F.lit(True).alias("witnessed"))
         reasons = {
@@ -266,31 +263,34 @@ def mark_by_each(boxes: DataFrame, cleaners: Sequence[Cleaner]) -> DataFrame:
     """Add one column per cleaner, under its name: how often it puts the box among the removed.
 
     That is 0 or 1, except for cleaners with a `weight`. Cleaners that have the same grid and gap
-    share one search for streaks.
+    share one search for streaks and one join back to the boxes.
     """
     alike: dict[tuple[int, int], list[Cleaner]] = {}
     for cleaner in cleaners:
         alike.setdefault((cleaner.grid_size, cleaner.max_gap), []).append(cleaner)
-
-    def judge_group(group: list[Cleaner]) -> list[tuple[Cleaner, DataFrame]]:
-        if len(group) == 1:
-            return [(group[0], materialize(group[0].judge(group[0].streaks(boxes), boxes)))]
-        streaks = _shared_streaks(boxes, group)
-        return [(cleaner, cleaner.judge(streaks, boxes)) for cleaner in group]
-
-    judgements = side_by_side(boxes.sparkSession, (partial(judge_group, group) for group in alike.values()))
-    marked = boxes
-    for cleaner, judged in chain.from_iterable(judgements):
-        times = F.when(F.col("is_removed"), F.col(cleaner.weight) if cleaner.weight else 1).otherwise(0)
-        marked = cleaner.flag(marked, judged).select(*map(column_named, marked.columns), times.alias(cleaner.name))
-    return marked
-
-
-def _shared_streaks(boxes: DataFrame, cleaners: Sequence[Cleaner]) -> DataFrame:
-    measures = tuple(dict.fromkeys(measure for cleaner in cleaners for measure in cleaner.measures))
-    gridded = with_centers(boxes).withColumns(cleaners[0].grid.numbers())
-    streaks = StreakFinder(cleaners[0].max_gap, measures).find(gridded)
-    return materialize(streaks.where(reduce(operator.or_, (cleaner.suspects() for cleaner in cleaners))))
+    indexes = side_by_side(boxes.sparkSession, (partial(_judge_together, boxes, group) for group in alike.values()))
+    for (grid_size, _), index in zip(alike, indexes):
+        boxes = index.attach(boxes, Grid(grid_size).cell())
+    return boxes.withColumns({each.name: F.coalesce(each.name, each.is_outside().cast("int")) for each in cleaners})
+
+
+def _judge_together(boxes: DataFrame, cleaners: Sequence[Cleaner]) -> StreakIndex:
+    """The streaks that any of the cleaners removes, with one column per cleaner."""
+    first, *others = cleaners
+    if others:
+        measures = tuple(dict.fromkeys(measure for cleaner in cleaners for measure in cleaner.measures))
+        gridded = with_centers(boxes).withColumns(first.grid.numbers())
+        streaks = materialize(StreakFinder(first.max_gap, measures).find(gridded))
+    else:
+        streaks = first.streaks(boxes)
+
+    extent = (*CELL, "start_frame", "end_frame", "has_null_frames")
+    verdicts = union_all(
+        each.judge(streaks, boxes).select(*extent, (F.col(each.weight) if each.weight else F.lit(1)).alias(each.name))
+        for each in cleaners
+    )
+    names = [cleaner.name for cleaner in cleaners]
+    return first.finder.index(verdicts.groupBy(*extent).agg(*(F.max(name).alias(name) for name in names)), *names)
 
 
 DEFAULT_CLEANERS = (StaticCellCleaner(), StationaryCleaner(), VanishingCleaner(), CompositeCleaner())

@@ -115,8 +115,12 @@ def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: dict[str, Column], how: str, where: Column | None) -> DataFrame:
-    hidden = {name: f"_key_{name}" for name in keys}
-    conditions = [value.eqNullSafe(F.col(hidden[name])) for name, value in keys.items()]
+    left, right = ({name: f"_{side}_{name}" for name in keys} for side in ("left", "right"))
+    # Keys become columns first. Inside a null-safe test each would be generated twice, and a few such
+    # joins in a row would make a method too long for the JVM to compile.
+    keyed = rows.withColumns({left[name]: value for name, value in keys.items()})
+    conditions = [F.col(left[name]).eqNullSafe(F.col(right[name])) for name in keys]
     if where is not None:
         conditions.append(where)
-    return rows.join(table.withColumnsRenamed(hidden), reduce(operator.and_, conditions), how).drop(*hidden.values())
+    joined = keyed.join(table.withColumnsRenamed(right), reduce(operator.and_, conditions), how)
+    return joined.drop(*left.values(), *right.values())

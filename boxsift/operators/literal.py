@@ -28,9 +28,6 @@ class PooledStreaks:
         require_columns(boxes)
         return materialize(self.finder.find(boxes.withColumns(self.grid.numbers())))
 
-    def suspects(self) -> Column:
-        return F.lit(True)
-
 
 class MultipliedPools(PooledStreaks, ABC):
     """Removes every pool that holds a bad streak. `copies` is how often a box was emitted: once per such streak."""
@@ -42,12 +39,12 @@ class MultipliedPools(PooledStreaks, ABC):
         """True for a streak that condemns its pool."""
 
     def judge(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
-        bad_pools = streaks.where(self.is_bad()).groupBy(*POOL).agg(F.count("*").alias("_n_bad"))
+        bad_pools = streaks.where(self.is_bad()).groupBy(*POOL).agg(F.count("*").alias("copies"))
         return lookup(streaks, materialize(bad_pools), POOL, "inner")
 
     def flag(self, boxes: DataFrame, judged: DataFrame) -> DataFrame:
-        verdict = {"is_removed": F.isnotnull("_n_bad"), "copies": F.coalesce("_n_bad", F.lit(1))}
-        return self.finder.index(judged, "_n_bad").attach(boxes, self.grid.cell()).withColumns(verdict).drop("_n_bad")
+        tagged = self.finder.index(judged, "copies").attach(boxes.drop("copies"), self.grid.cell())
+        return tagged.withColumns({"is_removed": F.isnotnull("copies"), "copies": F.coalesce("copies", F.lit(1))})
 
 
 @dataclass(frozen=True)
@@ -60,16 +57,14 @@ class LiteralStationaryCleaner(PooledStreaks, StationaryCleaner):
     name = "clean_stationary_literal"
 
     def mark(self, boxes: DataFrame) -> DataFrame:
-        return self.flag(with_frame_gaps(boxes, self.grid, self.max_gap), self.judge(self.streaks(boxes), boxes))
+        streaks = self.streaks(boxes)
+        gapped = with_frame_gaps(boxes.drop("streak_id"), self.grid, self.max_gap)
+        numbered = self.finder.index(streaks, "streak_id").attach(gapped, self.grid.cell())
+        return self.flag(numbered, self.judge(streaks, boxes))
 
     def judge(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
-        """All streaks, since every box needs its number; `_bad` marks those of a stationary pool."""
-        bad_pools = self.finder.pool(streaks, POOL).where(self.is_stationary()).select(*POOL, F.lit(True).alias("_bad"))
-        return lookup(streaks, materialize(bad_pools), POOL)
-
-    def flag(self, boxes: DataFrame, judged: DataFrame) -> DataFrame:
-        tagged = self.finder.index(judged, "streak_id", "_bad").attach(boxes.drop("streak_id"), self.grid.cell())
-        return tagged.withColumn("is_removed", F.isnotnull("_bad") | self.region.excludes_corner()).drop("_bad")
+        bad_pools = self.finder.pool(streaks, POOL).where(self.is_stationary()).select(*POOL)
+        return lookup(streaks, materialize(bad_pools), POOL, "left_semi")
 
 
 @dataclass(frozen=True)

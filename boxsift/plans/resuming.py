@@ -1,7 +1,5 @@
 """Cleaning in waves, so that a run that stops loses only the wave it was working on."""
 
-from itertools import islice
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +30,9 @@ def clean_in_waves(
         pending = except_recordings(pending, output.history())
     waves = sorted(row.wave for row in pending.select("wave").distinct().collect())
     if not waves and output.is_new():
+        # Even an input without recordings leaves an output that can be read.
         waves = [0]
-    chosen = list(islice(waves, stop_after))
+    chosen = waves[:stop_after]
     for wave in chosen:
         members = pending.where(F.col("wave") == wave).select("source")
         clean(only_recordings(boxes, members), output, cleaner, members)
@@ -42,13 +41,10 @@ def clean_in_waves(
 
 def progress(output: CleaningOutput) -> DataFrame:
     """Each finished recording with its status, its rows in the two folders and the run that finished it."""
-    finished = output.history().groupBy("source").agg(
-        F.max_by("status", "run_no").alias("status"), F.max("run_no").alias("run_no")
-    )
-    is_removed = F.col("is_removed")
-    stored = output.boxes().groupBy("source").agg(
-        F.count_if(~is_removed).alias("kept"), F.count_if(is_removed).alias("removed")
-    )
+    latest = F.max_by("status", "run_no").alias("status"), F.max("run_no").alias("run_no")
+    finished = output.history().groupBy("source").agg(*latest)
+    halves = F.count_if(~F.col("is_removed")).alias("kept"), F.count_if("is_removed").alias("removed")
+    stored = output.boxes().groupBy("source").agg(*halves)
     return finished.join(stored, "source", "left").fillna(0).select("source", "status", "kept", "removed", "run_no")
 
 

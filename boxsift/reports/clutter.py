@@ -35,9 +35,8 @@ def persistent_clutter(
         )
     )
     is_persistent = (n_banned >= min_bans) & (n_banned >= min_share * F.col("n_sources"))
-    return lookup(spots, per_camera, ["camera_id"]).where(is_persistent).select(
-        *SPOT, "n_sources", "n_banned", "missed_boxes"
-    )
+    persistent = lookup(spots, per_camera, ["camera_id"]).where(is_persistent)
+    return persistent.select(*SPOT, "n_sources", "n_banned", "missed_boxes")
 
 
 def longest_streaks(

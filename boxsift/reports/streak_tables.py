@@ -61,10 +61,8 @@ def vanishing_streaks(boxes: DataFrame, rule: VanishingCleaner = VanishingCleane
 
 def cell_recurrence(boxes: DataFrame, rule: CompositeCleaner = CompositeCleaner()) -> DataFrame:
     """How often each cell lights up anew, and whether that makes it a hotspot."""
-    cells = rule.streaks(boxes).groupBy(*CELL).agg(
-        F.count("*").alias("recurrence_count"), F.sum("n_boxes").alias("n_boxes")
-    )
-    return cells.withColumn("is_hotspot", rule.is_hotspot())
+    counts = F.count("*").alias("recurrence_count"), F.sum("n_boxes").alias("n_boxes")
+    return rule.streaks(boxes).groupBy(*CELL).agg(*counts).withColumn("is_hotspot", rule.is_hotspot())
 
 
 def rescue_streaks(boxes: DataFrame, rule: CompositeCleaner = CompositeCleaner()) -> DataFrame:
