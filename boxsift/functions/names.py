@@ -25,5 +25,5 @@ def folder_name(source: Column) -> Column:
     Plain names stay as they are. Others are simplified and get a digest of the true name.
     """
     readable = F.regexp_replace(F.left(source, F.lit(MAX_READABLE_LENGTH)), "[^A-Za-z0-9_-]", "_")
-    is_plain = (F.lower(readable) == source) & (source != "")
+    is_plain = source.rlike(rf"^[a-z0-9_-]{{1,{MAX_READABLE_LENGTH}}}\z")
     return F.when(is_plain, source).otherwise(F.concat_ws(".", readable, F.sha2(source, 224)))

@@ -46,9 +46,8 @@ def suppress_doubles(rows: DataFrame, max_overlap: float = 0.5) -> DataFrame:
         survivors = in_full_frames.where("not is_suppressed").select(*FRAME, edges.alias("survivor"))
         is_double = overlap(F.col("survivor"), edges) > max_overlap
         pending = materialize(lookup(rest, survivors, FRAME, "left_anti", is_double))
-        decided.append(
-            materialize(lookup(rest, pending.select(*BOX), BOX, "left_anti").withColumn("is_suppressed", F.lit(True)))
-        )
+        struck = materialize(lookup(rest, pending.select(*BOX), BOX, "left_anti"))
+        decided.append(struck.withColumn("is_suppressed", F.lit(True)))
 
 
 def _decide_leaders(pending: DataFrame, max_overlap: float) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from boxsift.functions.numeric import utc_date
 from boxsift.operators.catalogue import with_camera
-from boxsift.sources.store import CleaningOutput, RecordingStore
+from boxsift.sources.store import CleaningOutput, RecordingStore, gathered
 
 ARCHIVE = "archive"
 LAYOUT = ("camera_id", "day")
@@ -17,8 +17,8 @@ def archive_boxes(kept: DataFrame, sources: DataFrame, recordings: DataFrame, st
     A recording goes under the UTC date on which it started. An unknown camera or day is null.
     """
     placed = with_camera(kept, recordings.withColumn("day", utc_date("started_at")), "day")
-    gathered = placed.hint("rebalance", *LAYOUT).sortWithinPartitions(*LAYOUT, "source", "frame")
-    store.publish({ARCHIVE: gathered}, sources.select("source", F.lit("ok").alias("status")).distinct(), LAYOUT)
+    report = sources.select("source", F.lit("ok").alias("status")).distinct()
+    store.publish({ARCHIVE: gathered(placed, LAYOUT)}, report, LAYOUT)
 
 
 def archive_output(output: CleaningOutput, recordings: DataFrame, store: RecordingStore) -> None:

@@ -8,12 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxsift.functions.names import folder_name
+from boxsift.functions.numeric import floor_div
 from boxsift.operators.joins import lookup
+from boxsift.schema import FRAME
 from boxsift.session import side_by_side
 from boxsift.sources.runs import RunLog
 from boxsift.workspace import materialize, scratch_folder
 
 REPORT = "report"
+FRAMES_PER_STRETCH = 32_768
+
+
+def gathered(boxes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Bring together, in frame order, the boxes that are to share a file.
+
+    Clips with equal values of `by` end up in one task. A long recording is dealt out by stretches
+    of frames, and rebalancing also cuts up any group that is still too large for a task.
+    """
+    stretch = F.coalesce(floor_div(F.col("frame"), FRAMES_PER_STRETCH), F.lit(0))
+    balanced = boxes.withColumn("_stretch", stretch).hint("rebalance", *by, "_stretch").drop("_stretch")
+    return balanced.sortWithinPartitions(*dict.fromkeys([*by, *FRAME]))
 
 
 class RecordingStore:
