@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
         if ends:
             yield pa.record_batch(list(_label_components(np.hstack(ends), depth)), names=["node", "component"])
 
-    local = edges.repartitionByRange(n_tasks, "a", "b").mapInArrow(label_range, "node bigint, component bigint")
+    ranges = edges.coalesce(1) if n_tasks == 1 else edges.repartitionByRange(n_tasks, "a", "b")
+    local = ranges.mapInArrow(label_range, "node bigint, component bigint")
     if n_tasks == 1:
         return materialize(local)
 

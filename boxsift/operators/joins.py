@@ -6,13 +6,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from boxsift.functions.names import column_named
+from boxsift.session import shuffle_partitions
 from boxsift.workspace import materialize
 
-BROADCAST_ROWS_SETTING = "spark.boxsift.broadcastRows"
+BROADCAST_BYTES_SETTING = "spark.boxsift.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.boxsift.hotKeyRows"
-DEFAULT_BROADCAST_ROWS = 750_000
+DEFAULT_BROADCAST_BYTES = 48 * 2**20
 DEFAULT_HOT_KEY_ROWS = 20_000
 SAMPLED_PER_HOT_KEY = 50
 MAX_SALTED_KEYS = 1000
@@ -24,16 +26,30 @@ Keys = Sequence[str] | Mapping[str, Column]
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", where: Column | None = None) -> DataFrame:
     """Join many rows to a narrow table that has few rows per key. The arguments are those of `salted_join`.
 
-    The table is counted first, so it should be a stored one. Up to ``spark.boxsift.broadcastRows``
-    rows it is broadcast and `rows` is not shuffled at all. Beyond that both sides are shuffled, and
+    The table is measured first, so it should be a stored one. Up to ``spark.boxsift.broadcastBytes``
+    it is broadcast and `rows` is not shuffled at all. Beyond that both sides are shuffled, and
     sorted too if even one partition's share of the table exceeds the limit.
     """
-    n_rows, limit = table.count(), _setting(rows, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS)
-    if n_rows <= limit:
+    size, limit = size_in_bytes(table), broadcast_limit(table)
+    if size <= limit:
         return _join(rows, F.broadcast(table), _expressions(on), how, where)
-    return salted_join(
-        rows, table, on, how, where, "shuffle_hash" if n_rows <= limit * _n_partitions(rows) else "merge"
-    )
+    return salted_join(rows, table, on, how, where, "shuffle_hash" if size <= limit * _n_partitions(rows) else "merge")
+
+
+def broadcast_limit(table: DataFrame) -> int:
+    """The most bytes that the table's session lets a broadcast have."""
+    return _setting(table, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
+
+
+def size_in_bytes(table: DataFrame) -> int:
+    """What the rows of a table take in memory, from one pass over its columns of varying width."""
+    row_size = sum(_value_size(column_named(field.name), field.dataType) for field in table.schema)
+    return table.agg(F.sum(row_size)).first()[0] or 0
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for a broadcast join if it is within the limit, and for a merge join if not."""
+    return F.broadcast(table) if size_in_bytes(table) <= broadcast_limit(table) else table.hint("merge")
 
 
 def salted_join(
@@ -89,7 +105,23 @@ def _setting(rows: DataFrame, name: str, default: int) -> int:
 
 
 def _n_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shuffle_partitions(rows.sparkSession)
+
+
+def _value_size(value: Column, kind: DataType) -> Column:
+    word = F.lit(8).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_value_size(value[field.name], field.dataType) for field in kind), word)
+        case ArrayType():
+            content = F.aggregate(value, word, lambda total, item: total + _value_size(item, kind.elementType))
+        case MapType() | VariantType():
+            content = word * F.octet_length(F.to_json(value))
+        case _:
+            return word
+    return word + F.coalesce(content, F.lit(0))
 
 
 def _expressions(on: Keys) -> dict[str, Column]:

@@ -29,6 +29,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("boxsift").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, which its owner has chosen to suit the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Give a SQL setting a value for the length of the block, unless the user has chosen one."""

@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxsift.session import shuffle_partitions
 from boxsift.sources.filesystem import resolve
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -61,6 +62,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like `materialize`, but so that Spark can later group and join the rows by `key` without a shuffle.
+
+    Writing needs no shuffle either, and makes few files if each partition holds few keys.
+    """
+    spark = rows.sparkSession
+    name = f"boxsift_{uuid.uuid4().hex}"
+    rows.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(name, "parquet", path=scratch_folder(spark, "table"))
+    stored = spark.table(name)
+    # Only the catalog can tell a scan about buckets. The files outlive the entry, as the table is external.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def numbered(rows: DataFrame, name: str, order: Sequence[str] = ()) -> DataFrame:
     """Materialize `rows` with a unique id, which rises with `order` if that is given.
 

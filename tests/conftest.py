@@ -69,7 +69,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     monkeypatch.setattr(suppression, "BOXES_PER_PASS", 12)
     monkeypatch.setattr(graphs, "MIN_EDGES_PER_TASK", 20)
     monkeypatch.setattr(graphs, "NODES_PER_RANGE", 32)
-    settings = {joins.BROADCAST_ROWS_SETTING: "5", joins.HOT_KEY_ROWS_SETTING: "10"}
+    settings = {joins.BROADCAST_BYTES_SETTING: "200", joins.HOT_KEY_ROWS_SETTING: "10"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
