@@ -204,7 +204,7 @@ class CountingTransducer:
             slots, missing = self._find(keys)
             if len(missing):
                 self._compile(np.unique(keys[missing]))
-                slots[missing], _ = self._find(keys[missing])
+                slots, _ = self._find(keys)
             states, counts = self._moves.take(slots, axis=0).T
             emitted += counts
         return states, emitted
