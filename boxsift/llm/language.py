@@ -6,7 +6,7 @@ set how sure the model may be, and below which score it had better not answer.
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -50,23 +50,22 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        label: str = "lang",
-        docs_per_language: int = 2000,
-        bytes_per_language: int = 1_000_000,
-        precision: float = 0.98,
-        bucket_bits: int = 18,
-        dimensions: int = 16,
+        cls, docs: DataFrame, label: str = "lang", docs_per_language: int = 2000, bytes_per_language: int = 1_000_000
     ) -> Self:
-        """Learn from a sample, bounded as given, of the texts that have a label and a letter.
-
-        A fifth of the sample calibrates: `min_score` is the lowest score, of 0.5 or more, from which its passages
-        are right with the given `precision`. Without any labelled text the model knows no language.
-        """
+        """Learn from a sample, bounded as given, of the texts that have a label and a letter."""
         labelled = docs.select(F.col(label).cast("string").alias("label"), whole_text().alias("text"))
         usable = labelled.where(F.isnotnull("label") & F.col("text").rlike(r"\p{L}"))
-        sample = sample_per_label(usable, docs_per_language, bytes_per_language)
+        return cls.from_sample(sample_per_label(usable, docs_per_language, bytes_per_language))
+
+    @classmethod
+    def from_sample(
+        cls, sample: Mapping[str, Sequence[str]], precision: float = 0.98, bucket_bits: int = 18, dimensions: int = 16
+    ) -> Self:
+        """Learn from the given texts of each language. Without any, the model knows no language.
+
+        A fifth of them calibrates: `min_score` is the lowest score, of 0.5 or more, from which their passages
+        are right with the given `precision`.
+        """
         random, training, calibration = np.random.default_rng(0), [], []
         for language, texts in enumerate(sample.values()):
             for number, text in enumerate(texts, 1):
