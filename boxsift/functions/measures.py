@@ -1,4 +1,4 @@
-"""Means and standard deviations that are computed in parts and merged later.
+"""Counts, means and standard deviations that are computed in parts and merged later.
 
 A streak is summarized piece by piece so that no task needs all of its boxes. Each measure names
 the aggregates that summarize rows, those that merge such summaries, and the final value.
@@ -12,6 +12,23 @@ from pyspark.sql import functions as F
 ROUNDING_NOISE = 1e-11
 
 
+@dataclass(frozen=True)
+class Count:
+    """The number of rows in which a boolean column is true."""
+
+    column: str
+    name: str
+
+    def of_rows(self) -> list[Column]:
+        return [F.count_if(self.column).alias(self.name)]
+
+    def of_parts(self) -> list[Column]:
+        return [F.sum(self.name).alias(self.name)]
+
+    def value(self) -> Column:
+        return F.col(self.name)
+
+
 @dataclass(frozen=True)
 class Mean:
     """The mean of a column without nulls."""
@@ -61,7 +78,7 @@ class Spread:
         return F.when(count > 1, F.sqrt(F.greatest(scatter, F.lit(0.0)) / (count - 1))).otherwise(0.0)
 
 
-Measure = Mean | Spread
+Measure = Count | Mean | Spread
 
 MEAN_CENTER = (Mean("center_x", "avg_x"), Mean("center_y", "avg_y"))
 CORNER_SPREAD = (Spread("x", "x_std"), Spread("y", "y_std"))

@@ -1,8 +1,10 @@
 """Kinds of lasting streaks, found without labels: stones, flickering leaves, resting bees."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.reports.streak_tables import streak_spread
@@ -49,4 +51,20 @@ def _assign_clusters(points: DataFrame, n_clusters: int, n_starts: int) -> DataF
         return points.withColumn("cluster_id", (F.array_position(known, F.array(*FEATURES)) - 1).cast("int"))
     k_means = KMeans(k=n_clusters, maxIter=100, tol=SETTLED_SHIFT, predictionCol="cluster_id")
     fits = [k_means.setSeed(seed).fit(points) for seed in range(n_starts)]
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    centers = [center.tolist() for center, size in zip(best.clusterCenters(), best.summary.clusterSizes) if size]
+    while True:
+        assigned = points.withColumn("nearest", _nearest(centers)).withColumn("cluster_id", F.col("nearest.number"))
+        farthest = assigned.groupBy("cluster_id").agg(F.max(F.struct("nearest.distance", *FEATURES))).collect()
+        if len(farthest) == n_clusters:
+            return assigned
+        # K-means can end with too few clusters. The point that is worst served then starts another.
+        _, *loneliest = max(point for _, point in farthest)
+        centers = [*(centers[number] for number, _ in sorted(farthest)), loneliest]
+
+
+def _nearest(centers: Sequence[Sequence[float]]) -> Column:
+    """The squared `distance` to the nearest center, and its `number`."""
+    distances = (sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, center)) for center in centers)
+    options = (F.struct(far.alias("distance"), F.lit(number).alias("number")) for number, far in enumerate(distances))
+    return F.array_min(F.array(*options))

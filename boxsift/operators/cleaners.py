@@ -5,8 +5,8 @@ joins only the condemned ones back. The cleaners are alternatives: each starts f
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar
 
@@ -14,17 +14,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import Grid, Region, has_cell, with_centers
-from boxsift.functions.measures import CORNER_SPREAD, MEAN_CENTER, SIZE_SPREAD, WIDTH_SPREAD, Measure, spread_below
+from boxsift.functions.measures import (
+    CORNER_SPREAD,
+    MEAN_CENTER,
+    SIZE_SPREAD,
+    WIDTH_SPREAD,
+    Count,
+    Measure,
+    spread_below,
+)
 from boxsift.functions.numeric import frames_between, holds
 from boxsift.operators.catalogue import camera_region
-from boxsift.operators.flags import flag_by_cell, flag_by_streak
+from boxsift.operators.flags import flag_indexed_streaks, flag_stored_cells
 from boxsift.operators.joins import except_recordings, lookup, union_all
 from boxsift.operators.streaks import StreakFinder, StreakIndex
-from boxsift.operators.witnesses import witness_pairs
+from boxsift.operators.witnesses import SEEKER, witness_pairs
 from boxsift.schema import CELL, require_columns
 from boxsift.session import side_by_side
 from boxsift.workspace import materialize
 
+OUTSIDE = Count("is_outside", "n_outside")
+
 
 def without_failed(boxes: DataFrame, is_corrupt: Column) -> DataFrame:
     """The boxes of the recordings in which no box is corrupt."""
@@ -41,6 +51,18 @@ def removed_boxes(marked: DataFrame) -> DataFrame:
     return marked.where("is_removed").drop("is_removed")
 
 
+@dataclass(frozen=True)
+class Verdicts:
+    """What a cleaner has decided about a table of boxes.
+
+    `mark` adds `is_removed` to those boxes, or to any part of them. `counts` has each recording's `total`
+    and `removed` boxes, and whether it `failed` for a corrupt one.
+    """
+
+    mark: Callable[[DataFrame], DataFrame]
+    counts: DataFrame
+
+
 @dataclass(frozen=True)
 class Cleaner(ABC):
     """What the cleaners share: a grid, a gap that ends a streak, and the handling of corrupt recordings.
@@ -68,6 +90,11 @@ class Cleaner(ABC):
     def finder(self) -> StreakFinder:
         return StreakFinder(self.max_gap, self.measures)
 
+    @property
+    def reasons(self) -> list[str]:
+        """The added columns that only removed boxes are stored with."""
+        return [self.weight] if self.weight else []
+
     def streaks(self, boxes: DataFrame) -> DataFrame:
         """The streaks of the boxes, with the measures that this cleaner tests."""
         require_columns(boxes)
@@ -84,7 +111,25 @@ class Cleaner(ABC):
 
     def mark(self, boxes: DataFrame) -> DataFrame:
         """Every box with `is_removed`, for callers that deal with failed recordings themselves."""
-        return self.flag(boxes, self.judge(self.streaks(boxes), boxes))
+        return self.assess(boxes).mark(boxes)
+
+    def assess(self, boxes: DataFrame) -> Verdicts:
+        """Decide about the boxes. They are read once into a stored summary, and once more only for witnesses."""
+        require_columns(boxes)
+        finder = replace(self.finder, measures=(*self.measures, OUTSIDE))
+        described = with_centers(boxes).withColumns(self.grid.numbers() | {OUTSIDE.column: self.is_outside()})
+        slots = materialize(finder.slots(described, F.bool_or(self.grid.rejects()).alias("failed")))
+        condemned, mark = self._sentence(finder.merge(slots), slots, boxes)
+
+        n_emitted = F.col("n_boxes") * (F.col(self.weight) if self.weight else 1)
+        added = condemned.select("source", n_emitted - F.col("n_boxes"), n_emitted - F.col(OUTSIDE.name), F.lit(False))
+        tallies = slots.select("source", "n_boxes", OUTSIDE.name, "failed").union(added).groupBy("source")
+        totals = F.sum("n_boxes").alias("total"), F.sum(OUTSIDE.name).alias("removed")
+        is_removed = F.col("is_removed") | self.is_outside()
+        return Verdicts(
+            lambda rows: mark(rows).withColumn("is_removed", is_removed),
+            tallies.agg(*totals, F.bool_or("failed").alias("failed")),
+        )
 
     @abstractmethod
     def judge(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -94,12 +139,10 @@ class Cleaner(ABC):
         """True for a box that is removed for lying outside the region of interest."""
         return F.lit(False)
 
-    def flag(self, boxes: DataFrame, judged: DataFrame) -> DataFrame:
-        """Add `is_removed` to the boxes, from the result of `judge`."""
-        return self._also_outside(flag_by_streak(boxes, judged, self.grid, self.finder, "is_removed"))
-
-    def _also_outside(self, marked: DataFrame) -> DataFrame:
-        return marked.withColumn("is_removed", F.col("is_removed") | self.is_outside())
+    def _sentence(self, streaks: DataFrame, slots: DataFrame, boxes: DataFrame) -> tuple[DataFrame, Callable]:
+        """Stored sizes of the condemned groups of boxes, and a function that gives their boxes `is_removed`."""
+        index = self.finder.index(self.judge(streaks, boxes), "n_boxes", OUTSIDE.name, slots=slots)
+        return index.streaks(), partial(flag_indexed_streaks, index=index, grid=self.grid, name="is_removed")
 
 
 @dataclass(frozen=True)
@@ -128,10 +171,12 @@ class StaticCellCleaner(Cleaner):
         banned = streaks.where(has_cell() & self.is_static()).select(*CELL).distinct()
         return lookup(streaks, materialize(banned), CELL, "left_semi")
 
-    def mark(self, boxes: DataFrame) -> DataFrame:
-        """A ban covers whole cells, so boxes are matched by cell and the other streaks are never stored."""
-        static = self.streaks(boxes).where(self.is_static())
-        return self._also_outside(flag_by_cell(boxes, static, self.grid, "is_removed"))
+    def _sentence(self, streaks: DataFrame, slots: DataFrame, boxes: DataFrame) -> tuple[DataFrame, Callable]:
+        """A ban covers whole cells, so boxes are matched by cell and no streak is stored."""
+        sizes = (F.sum(name).alias(name) for name in ("n_boxes", OUTSIDE.name))
+        cells = streaks.where(has_cell()).groupBy(*CELL).agg(*sizes, F.bool_or(self.is_static()).alias("is_banned"))
+        banned = materialize(cells.where("is_banned"))
+        return banned, partial(flag_stored_cells, cells=banned, grid=self.grid, name="is_removed", slots=slots)
 
 
 @dataclass(frozen=True)
@@ -235,22 +280,34 @@ class CompositeCleaner(Cleaner):
         """True if the cell lights up anew more often than a bee would return."""
         return F.col("recurrence_count") > self.max_recurrence
 
-    def witnesses(self, short: DataFrame, boxes: DataFrame, *box_columns: str) -> DataFrame:
+    def witnesses(
+        self, short: DataFrame, boxes: DataFrame, *box_columns: str, own_boxes_count: bool = False
+    ) -> DataFrame:
         """Pairs of a short streak and a witness, which carries `box_columns` along."""
         placed = self.grid.place(boxes).select(*CELL, "frame", "center_x", "center_y", *box_columns)
-        return witness_pairs(short, placed, self.max_distance, self.frame_tolerance)
+        return witness_pairs(short, placed, self.max_distance, self.frame_tolerance, own_boxes_count)
 
     def judge(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
-        """The streaks to remove, with their reasons `is_noise`, `is_long` and `in_hotspot`."""
+        """Witnesses are sought only where they can make a difference: not for streaks that go anyway."""
+        return self._reasons(streaks, boxes, self.is_short() & ~self.is_long() & ~self.is_hotspot())
+
+    def explain(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
+        """The streaks to remove, with all their reasons: `is_noise`, `is_long` and `in_hotspot`."""
+        return self._reasons(streaks, boxes, self.is_short())
+
+    def _reasons(self, streaks: DataFrame, boxes: DataFrame, needs_witness: Column) -> DataFrame:
         suspects = materialize(streaks.where(has_cell() & (self.is_short() | self.is_long() | self.is_hotspot())))
         key = [*CELL, "start_frame"]
-        witnessed = self.witnesses(suspects.where(self.is_short()), boxes).select(*key, F.lit(True).alias("witnessed"))
+        # Boxes stream past the streaks and repeats collapse at once. A semi-join from the streaks' side would
+        # have to hold the boxes instead, and could not split a crowded frame.
+        pairs = self.witnesses(suspects.where(needs_witness).select(*SEEKER), boxes)
+        witnessed = pairs.select(*key, F.lit(True).alias("witnessed")).distinct()
         reasons = {
-            "is_noise": self.is_short() & F.isnull("witnessed"),
+            "is_noise": needs_witness & F.isnull("witnessed"),
             "is_long": self.is_long(),
             "in_hotspot": self.is_hotspot(),
         }
-        judged = suspects.join(witnessed.distinct().hint("merge"), key, "left").withColumns(reasons)
+        judged = suspects.join(witnessed.hint("merge"), key, "left").withColumns(reasons)
         return judged.where(F.col("is_noise") | F.col("is_long") | F.col("in_hotspot")).drop("witnessed")
 
 
@@ -259,30 +316,31 @@ def rejected_by_any(cleaners: Sequence[Cleaner]) -> Column:
     return min(cleaners, key=lambda cleaner: cleaner.grid_size).grid.rejects()
 
 
-def mark_by_each(boxes: DataFrame, cleaners: Sequence[Cleaner]) -> DataFrame:
+def mark_by_each(boxes: DataFrame, cleaners: Sequence[Cleaner], wanted: DataFrame | None = None) -> DataFrame:
     """Add one column per cleaner, under its name: how often it puts the box among the removed.
 
-    That is 0 or 1, except for cleaners with a `weight`. Cleaners that have the same grid and gap
-    share one search for streaks and one join back to the boxes.
+    That is 0 or 1, except for cleaners with a `weight`. All boxes are evidence, but if some are `wanted`,
+    only those are returned. Cleaners that have the same grid and gap share one search for streaks and
+    one join back to the boxes.
     """
+    require_columns(boxes)
     alike: dict[tuple[int, int], list[Cleaner]] = {}
     for cleaner in cleaners:
         alike.setdefault((cleaner.grid_size, cleaner.max_gap), []).append(cleaner)
     indexes = side_by_side(boxes.sparkSession, (partial(_judge_together, boxes, group) for group in alike.values()))
+    marked = boxes if wanted is None else wanted
     for (grid_size, _), index in zip(alike, indexes):
-        boxes = index.attach(boxes, Grid(grid_size).cell())
-    return boxes.withColumns({each.name: F.coalesce(each.name, each.is_outside().cast("int")) for each in cleaners})
+        marked = index.attach(marked, Grid(grid_size).cell())
+    return marked.withColumns({each.name: F.coalesce(each.name, each.is_outside().cast("int")) for each in cleaners})
 
 
 def _judge_together(boxes: DataFrame, cleaners: Sequence[Cleaner]) -> StreakIndex:
     """The streaks that any of the cleaners removes, with one column per cleaner."""
     first, *others = cleaners
-    if others:
-        measures = tuple(dict.fromkeys(measure for cleaner in cleaners for measure in cleaner.measures))
-        gridded = with_centers(boxes).withColumns(first.grid.numbers())
-        streaks = materialize(StreakFinder(first.max_gap, measures).find(gridded))
-    else:
-        streaks = first.streaks(boxes)
+    measures = tuple(dict.fromkeys(measure for cleaner in cleaners for measure in cleaner.measures))
+    finder = StreakFinder(first.max_gap, measures)
+    slots = materialize(finder.slots(with_centers(boxes).withColumns(first.grid.numbers())))
+    streaks = materialize(finder.merge(slots)) if others else finder.merge(slots)
 
     extent = (*CELL, "start_frame", "end_frame", "has_null_frames")
     verdicts = union_all(
@@ -290,7 +348,8 @@ def _judge_together(boxes: DataFrame, cleaners: Sequence[Cleaner]) -> StreakInde
         for each in cleaners
     )
     names = [cleaner.name for cleaner in cleaners]
-    return first.finder.index(verdicts.groupBy(*extent).agg(*(F.max(name).alias(name) for name in names)), *names)
+    merged = verdicts.groupBy(*extent).agg(*(F.max(name).alias(name) for name in names))
+    return finder.index(merged, *names, slots=slots)
 
 
 DEFAULT_CLEANERS = (StaticCellCleaner(), StationaryCleaner(), VanishingCleaner(), CompositeCleaner())

@@ -5,18 +5,30 @@ from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import Grid
 from boxsift.operators.joins import lookup
-from boxsift.operators.streaks import StreakFinder
+from boxsift.operators.streaks import StreakFinder, StreakIndex
 from boxsift.schema import CELL
 from boxsift.workspace import materialize
 
 
 def flag_by_cell(boxes: DataFrame, cells: DataFrame, grid: Grid, name: str) -> DataFrame:
     """Add the column `name`: whether the box lies in one of the cells."""
-    listed = materialize(cells.select(*CELL, F.lit(True).alias("_listed")).distinct())
-    return lookup(boxes, listed, grid.cell()).withColumn(name, F.isnotnull("_listed")).drop("_listed")
+    return flag_stored_cells(boxes, materialize(cells.select(*CELL).distinct()), grid, name)
+
+
+def flag_stored_cells(
+    boxes: DataFrame, cells: DataFrame, grid: Grid, name: str, slots: DataFrame | None = None
+) -> DataFrame:
+    """`flag_by_cell` for cells that are distinct and stored. The boxes' stored `slots` show which cells to salt."""
+    listed = lookup(boxes, cells.select(*CELL, F.lit(True).alias("_listed")), grid.cell(), sizes=slots)
+    return listed.withColumn(name, F.isnotnull("_listed")).drop("_listed")
 
 
 def flag_by_streak(boxes: DataFrame, streaks: DataFrame, grid: Grid, finder: StreakFinder, name: str) -> DataFrame:
     """Add the column `name`: whether the box belongs to one of the streaks, which `finder` found on `grid`."""
-    listed = finder.index(streaks, F.lit(True).alias("_listed"))
-    return listed.attach(boxes, grid.cell()).withColumn(name, F.isnotnull("_listed")).drop("_listed")
+    return flag_indexed_streaks(boxes, finder.index(streaks), grid, name)
+
+
+def flag_indexed_streaks(boxes: DataFrame, index: StreakIndex, grid: Grid, name: str) -> DataFrame:
+    """`flag_by_streak` for streaks that are already indexed."""
+    listed = index.select(F.lit(True).alias("_listed")).attach(boxes, grid.cell())
+    return listed.withColumn(name, F.isnotnull("_listed")).drop("_listed")

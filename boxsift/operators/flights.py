@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import with_centers, with_edges
-from boxsift.functions.numeric import holds
+from boxsift.functions.numeric import holds, shift_frame
 from boxsift.operators.graphs import with_components
-from boxsift.operators.joins import lookup, salted_join, union_all
+from boxsift.operators.joins import lookup, shuffle_join, union_all
 from boxsift.operators.nearest import Distance, Overlap, best_match
+from boxsift.operators.ordered import max_before
 from boxsift.operators.suppression import BOX, suppress_doubles
 from boxsift.operators.tracks import POINT, TrackCleaner, link_to_match, mutual_links
-from boxsift.schema import FRAME, require_columns
+from boxsift.schema import FRAME, GEOMETRY, require_columns
 from boxsift.workspace import materialize, numbered
 
 
@@ -24,19 +25,19 @@ class FlightTracker:
     2. Mutually nearest boxes of successive frames are linked, unless that step differs by
        `max_swerve` pixels from the steps around it, as it does where two bees cross.
     3. Each open end looks where its velocity leads, up to `max_missed` + 1 frames away, and is
-       joined to an opposite end within `gate` pixels. Further passes build on the new links.
+       joined to an opposite end within `gate` pixels. A new link gives its ends a velocity and
+       frees their rivals to look elsewhere, so this repeats until nothing is added.
     4. Nearest boxes whose ends are still open are linked after all: they are sharp turns.
     """
 
     max_missed: int = 3
     max_swerve: float = 10
     gate: float = 25
-    n_passes: int = 2
     max_overlap: float = 0.5
     rule: TrackCleaner = TrackCleaner()
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Every row with `flight_id`, `is_double`, `flight_duration` and the flight's `verdict`.
+    def apply(self, rows: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+        """Every row, or the `wanted` ones, with `flight_id`, `is_double`, `flight_duration` and the flight's `verdict`.
 
         `flight_id` is a digest of the flight's first box, so it is the same in every run. Rows
         without a frame or an area belong to no flight and are kept.
@@ -53,21 +54,17 @@ class FlightTracker:
         followers = best_match(doubles, originals, Overlap(self.max_overlap)).withColumn("track", F.col("match.track"))
         columns = [*BOX, "track", F.col("is_suppressed").alias("is_double")]
         members = lookup(tracked.select(columns).union(followers.select(columns)), materialize(flights), ["track"])
-        judged = salted_join(
-            rows, members.select(*BOX, "flight_id", "is_double", "flight_duration", "verdict"), BOX, "left"
-        )
+        verdicts = members.select(*BOX, "flight_id", "is_double", "flight_duration", "verdict")
+        judged = shuffle_join(rows if wanted is None else wanted, verdicts, BOX, "left")
         return judged.fillna({"is_double": False, "verdict": "kept"})
 
     def _links(self, points: DataFrame) -> DataFrame:
         """Edges (`a`, `b`) that give every point at most one predecessor and one successor."""
         nearest = materialize(mutual_links(points, self.rule.max_step))
-        links = [materialize(self._steady(nearest))]
+        steady = materialize(self._steady(nearest))
         unknown = F.lit(None).cast(nearest.schema["velocity"].dataType)
-        ends = _open_ends(points.withColumns({"arriving": unknown, "leaving": unknown}), links[-1])
-        for _ in range(self.n_passes):
-            links.append(materialize(self._bridges(ends)))
-            ends = _open_ends(ends, links[-1])
-        linked = union_all(links).hint("merge")
+        ends = _open_ends(points.withColumns({"arriving": unknown, "leaving": unknown}), steady)
+        linked = union_all([steady, *self._bridges(ends)]).hint("merge")
         return linked.unionByName(nearest.join(linked, "a", "left_anti").join(linked, "b", "left_anti"))
 
     def _steady(self, links: DataFrame) -> DataFrame:
@@ -82,25 +79,68 @@ class FlightTracker:
         is_doubtful = holds(F.least(swerve("before"), swerve("after")) >= self.max_swerve)
         return compared.where(~is_doubtful).select(*links.columns)
 
-    def _bridges(self, ends: DataFrame) -> DataFrame:
-        """Links between open ends. The claim with the best prediction wins; a skipped frame costs a swerve."""
-        tails = ends.where(F.isnull("leaving")).withColumns({"direction": F.lit(1), "velocity": F.col("arriving")})
-        heads = ends.where(F.isnull("arriving")).withColumns({"direction": F.lit(-1), "velocity": F.col("leaving")})
-        sides = tails.union(heads)
+    def _bridges(self, ends: DataFrame) -> list[DataFrame]:
+        """Links between open ends, one table per pass. Of the claims on an end, the best prediction wins.
+
+        Targets only get fewer. So an end that has found nothing looks again only if its velocity has changed,
+        and later passes deal only with the frames around the ends that were party to a claim.
+        """
+        found, restless, nearby = [], ends, ends
+        while not (claims := materialize(self._claims(restless, nearby))).isEmpty():
+            won = claims
+            for end in ("claim.a", "claim.b"):
+                won = won.groupBy(end).agg(F.min("claim").alias("claim"))
+            found.append(materialize(won.select("claim.a", "claim.b", "claim.velocity")))
+
+            reach = 2 * (self.max_missed + 1)
+            around = F.explode(F.sequence(shift_frame("frame", -reach), shift_frame("frame", reach))).alias("frame")
+            nearby = _open_ends(lookup(ends, claims.select("source", around), FRAME, "left_semi"), union_all(found))
+            parties = claims.select(F.explode(F.array("claim.a", "claim.b")).alias("node"))
+            restless = nearby.join(parties.hint("merge"), "node", "left_semi")
+        return found
+
+    def _claims(self, restless: DataFrame, ends: DataFrame) -> DataFrame:
+        """For each restless end and each `frame` in its reach, the best link to an opposite end there."""
         shift = F.col("direction") * F.col("n_frames")
         predicted = {axis: F.col(axis) + shift * F.coalesce(f"velocity.{axis}", F.lit(0)) for axis in Distance.axes}
         seekers = (
-            sides.withColumn("n_frames", F.explode(F.sequence(F.lit(1), F.lit(self.max_missed + 1))))
+            _open_sides(restless)
+            .withColumn("n_frames", F.explode(F.sequence(F.lit(1), F.lit(self.max_missed + 1))))
             .withColumns({"origin": F.struct(*Distance.axes), "frame": F.try_add("frame", shift), **predicted})
             .select(*POINT, "direction", "node", "n_frames", "origin")
         )
-        targets = sides.select(*POINT, (-F.col("direction")).alias("direction"), "node")
+        targets = _open_sides(ends).select(*POINT, (-F.col("direction")).alias("direction"), "node")
         matches = best_match(seekers, targets, Distance(self.gate), (*FRAME, "direction"))
         penalty = F.sqrt("match.cost") + self.max_swerve * F.col("n_frames")
-        claims = matches.select(F.struct(penalty, *link_to_match(F.col("origin"), shift)).alias("claim"))
-        for end in ("claim.a", "claim.b"):
-            claims = claims.groupBy(end).agg(F.min("claim").alias("claim"))
-        return claims.select("claim.a", "claim.b", "claim.velocity")
+        return matches.select(*FRAME, F.struct(penalty, *link_to_match(F.col("origin"), shift)).alias("claim"))
+
+
+def fill_missed_frames(flights: DataFrame) -> DataFrame:
+    """From the result of `FlightTracker.apply`, one box for every frame of every kept flight.
+
+    Where the detector missed the bee, `is_filled` is true and the box is interpolated between those before and
+    after. `speed` is the distance in pixels from the center one frame earlier, and null in a flight's first frame.
+    """
+    seen = flights.where(F.isnotnull("flight_id") & ~F.col("is_double") & (F.col("verdict") == "kept"))
+    boxes = materialize(seen.select("flight_id", *BOX).distinct())
+    linked = max_before(boxes, ["source", "flight_id"], F.col("frame"), {"last": F.struct("frame", *GEOMETRY)})
+    n_steps, n_back = F.col("frame") - F.col("last.frame"), F.col("n_back")
+    step = {name: (F.col(name) - F.col("last")[name]) / n_steps for name in GEOMETRY}
+    return linked.withColumn("n_back", F.explode(F.sequence(F.lit(0), F.coalesce(n_steps, F.lit(1)) - 1))).select(
+        "source",
+        "flight_id",
+        (F.col("frame") - n_back).alias("frame"),
+        *(F.when(n_back > 0, F.col(name) - n_back * step[name]).otherwise(F.col(name)).alias(name) for name in step),
+        (n_back > 0).alias("is_filled"),
+        F.hypot(step["x"] + step["width"] / 2, step["y"] + step["height"] / 2).alias("speed"),
+    )
+
+
+def _open_sides(ends: DataFrame) -> DataFrame:
+    """One row for each `direction` in time in which an end is open, with the `velocity` on its other side."""
+    directions = F.array(F.when(F.isnull("leaving"), 1), F.when(F.isnull("arriving"), -1))
+    sided = ends.withColumn("direction", F.explode(directions)).where(F.isnotnull("direction"))
+    return sided.withColumn("velocity", F.coalesce("arriving", "leaving"))
 
 
 def _open_ends(ends: DataFrame, links: DataFrame) -> DataFrame:

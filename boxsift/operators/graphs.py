@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxsift.functions.numeric import floor_div, holds
-from boxsift.operators.joins import lookup
+from boxsift.functions.numeric import floor_div
+from boxsift.operators.joins import lookup, union_all
 from boxsift.workspace import materialize
 
 MIN_EDGES_PER_TASK = 20_000
@@ -84,7 +84,8 @@ def hop_counts(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """The least `hops` of every `node` that can be reached.
 
     `seeds` gives distinct nodes their first counts. An edge lets its `node` take the count of its
-    `via` plus one. Each pass settles the ranges of ids that have been offered something better.
+    `via` plus one. Each pass settles the ranges of ids that have been offered something better, and
+    stores only the counts that it lowers.
     """
 
     def range_of(column: str) -> Column:
@@ -97,17 +98,21 @@ def hop_counts(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("via", "node", range_of("node").alias("range")))
     is_inner = range_of("via") == F.col("range")
     offers = materialize(seeds.select("node", F.col("hops").cast("long")))
-    known = offers.limit(0)
+    gains = [offers.limit(0)]
     while not offers.isEmpty():
         offers = offers.withColumn("range", range_of("node"))
         inner_edges = lookup(edges.where(is_inner), offers.select("range").distinct(), ["range"], "left_semi")
         ranges = offers.groupBy("range").cogroup(inner_edges.groupBy("range"))
-        known = materialize(_least_hops(known.union(ranges.applyInArrow(settle, "node bigint, hops bigint"))))
-        reached = edges.where(~is_inner).join(known.withColumnRenamed("node", "via"), "via")
-        offered = _least_hops(reached.select("node", (F.col("hops") + 1).alias("hops")))
-        compared = offered.join(known.withColumnRenamed("hops", "known_hops"), "node", "left")
-        offers = materialize(compared.where(~holds(F.col("known_hops") <= F.col("hops"))).drop("known_hops"))
-    return known
+        gains.append(_improvements(ranges.applyInArrow(settle, "node bigint, hops bigint"), union_all(gains)))
+        reached = lookup(edges.where(~is_inner), gains[-1].withColumnRenamed("node", "via"), ["via"], "inner")
+        offers = _improvements(_least_hops(reached.select("node", (F.col("hops") + 1).alias("hops"))), union_all(gains))
+    return _least_hops(union_all(gains))
+
+
+def _improvements(counts: DataFrame, known: DataFrame) -> DataFrame:
+    """Store the counts that are below all known ones of their node."""
+    is_no_worse = (F.col("known_node") == F.col("node")) & (F.col("known_hops") <= F.col("hops"))
+    return materialize(counts.join(known.toDF("known_node", "known_hops").hint("merge"), is_no_worse, "left_anti"))
 
 
 def _least_hops(counts: DataFrame) -> DataFrame:

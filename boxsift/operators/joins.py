@@ -16,24 +16,65 @@ BROADCAST_BYTES_SETTING = "spark.boxsift.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.boxsift.hotKeyRows"
 DEFAULT_BROADCAST_BYTES = 48 * 2**20
 DEFAULT_HOT_KEY_ROWS = 20_000
-SAMPLED_PER_HOT_KEY = 50
 MAX_SALTED_KEYS = 1000
 MAX_LISTED_NAMES = 500
 
 Keys = Sequence[str] | Mapping[str, Column]
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", where: Column | None = None) -> DataFrame:
-    """Join many rows to a narrow table that has few rows per key. The arguments are those of `salted_join`.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    how: str = "left",
+    where: Column | None = None,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join many rows to a narrow table that has few rows per key. The arguments are those of `shuffle_join`.
 
-    The table is measured first, so it should be a stored one. Up to ``spark.boxsift.broadcastBytes``
-    it is broadcast and `rows` is not shuffled at all. Beyond that both sides are shuffled, and
-    sorted too if even one partition's share of the table exceeds the limit.
+    The table is measured first, so it should be a stored one; `rows` is not run. Up to
+    ``spark.boxsift.broadcastBytes`` the table is broadcast and `rows` is not shuffled at all. Beyond that
+    both sides are shuffled, and sorted too if even one partition's share of the table exceeds the limit.
     """
     size, limit = size_in_bytes(table), broadcast_limit(table)
     if size <= limit:
         return _join(rows, F.broadcast(table), _expressions(on), how, where)
-    return salted_join(rows, table, on, how, where, "shuffle_hash" if size <= limit * _n_partitions(rows) else "merge")
+    method = "shuffle_hash" if size <= limit * shuffle_partitions(rows.sparkSession) else "merge"
+    return shuffle_join(rows, table, on, how, where, sizes, method)
+
+
+def shuffle_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    how: str = "inner",
+    where: Column | None = None,
+    sizes: DataFrame | None = None,
+    method: str = "merge",
+) -> DataFrame:
+    """A join that spreads each frequent key of `rows` over many tasks.
+
+    `on` lists the shared key columns, or maps the table's key columns to expressions over `rows`.
+    Null keys match each other. `where` is a further join condition, and `how` is inner, left,
+    left_semi or left_anti. The result has the columns of `rows`, then the table's other columns.
+    Naming the `method` keeps Spark from broadcasting a side on the strength of a mere estimate.
+
+    `sizes` is a summary of `rows` that is cheap to read, with the table's key columns and `n_boxes`. The keys
+    that it shows to be frequent are salted. Any others are split by adaptive execution, which can always do
+    so here because no step before or after shares the join's partitioning.
+    """
+    keys, n_salts = _expressions(on), shuffle_partitions(rows.sparkSession)
+    key_types = [field.dataType for field in rows.select(*keys.values()).schema]
+    key_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(keys, key_types)))
+    if sizes is not None and (hot := _hot_hashes(sizes, key_hash)):
+        # Unlike a random number, this salt is the same when a lost task is run again. The partition
+        # id separates identical rows, which no hash of their content could.
+        salt = F.pmod(_content_hash(rows) + F.spark_partition_id(), F.lit(n_salts)).cast("int")
+        last_salt = F.when(key_hash.isin(hot), n_salts - 1).otherwise(0)
+        rows = rows.withColumn("_salt", F.when(F.xxhash64(*keys.values()).isin(hot), salt).otherwise(0))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        keys["_salt"] = F.col("_salt")
+    return _join(rows, table.hint(method), keys, how, where).drop("_salt")
 
 
 def broadcast_limit(table: DataFrame) -> int:
@@ -44,7 +85,7 @@ def broadcast_limit(table: DataFrame) -> int:
 def size_in_bytes(table: DataFrame) -> int:
     """What the rows of a table take in memory, from one pass over its columns of varying width."""
     row_size = sum(_value_size(column_named(field.name), field.dataType) for field in table.schema)
-    return table.agg(F.sum(row_size)).first()[0] or 0
+    return table.agg(F.sum(F.lit(row_size))).first()[0] or 0
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -52,30 +93,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size_in_bytes(table) <= broadcast_limit(table) else table.hint("merge")
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", where: Column | None = None, method: str = "merge"
-) -> DataFrame:
-    """Shuffle join that spreads each frequent key of `rows` over all partitions.
-
-    `on` lists the shared key columns, or maps the table's key columns to expressions over `rows`.
-    Null keys match each other. `where` is a further join condition, and `how` is inner, left,
-    left_semi or left_anti. The result has the columns of `rows`, then the table's other columns.
-    Naming the `method` keeps Spark from broadcasting a side on the strength of a mere estimate.
-    """
-    keys = _expressions(on)
-    if hot := _hot_hashes(rows, F.xxhash64(*keys.values())):
-        # Unlike a random number, this salt is the same when a lost task is run again. The partition
-        # id separates identical rows, which no hash of their content could.
-        salt = F.pmod(_content_hash(rows) + F.spark_partition_id(), F.lit(_n_partitions(rows))).cast("int")
-        key_types = [field.dataType for field in rows.select(*keys.values()).schema]
-        table_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(keys, key_types)))
-        last_salt = F.when(table_hash.isin(hot), _n_partitions(rows) - 1).otherwise(0)
-        rows = rows.withColumn("_salt", F.when(F.xxhash64(*keys.values()).isin(hot), salt).otherwise(0))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        keys["_salt"] = F.col("_salt")
-    return _join(rows, table.hint(method), keys, how, where).drop("_salt")
-
-
 def only_recordings(rows: DataFrame, names: DataFrame) -> DataFrame:
     """The rows whose `source` occurs in `names`."""
     return _filter_recordings(rows, names, wanted=True)
@@ -104,24 +121,20 @@ def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
 
 
-def _n_partitions(rows: DataFrame) -> int:
-    return shuffle_partitions(rows.sparkSession)
-
-
-def _value_size(value: Column, kind: DataType) -> Column:
-    word = F.lit(8).cast("long")
+def _value_size(value: Column, kind: DataType) -> Column | int:
     match kind:
         case StringType() | BinaryType():
             content = F.octet_length(value)
         case StructType():
-            content = sum((_value_size(value[field.name], field.dataType) for field in kind), word)
+            return sum((_value_size(value[field.name], field.dataType) for field in kind), 16)
         case ArrayType():
-            content = F.aggregate(value, word, lambda total, item: total + _value_size(item, kind.elementType))
+            header = F.lit(8).cast("long")
+            content = F.aggregate(value, header, lambda total, item: total + _value_size(item, kind.elementType))
         case MapType() | VariantType():
-            content = word * F.octet_length(F.to_json(value))
+            content = 8 * F.octet_length(F.to_json(value)).cast("long")
         case _:
-            return word
-    return word + F.coalesce(content, F.lit(0))
+            return 8
+    return 8 + F.coalesce(content, F.lit(0)).cast("long")
 
 
 def _expressions(on: Keys) -> dict[str, Column]:
@@ -133,17 +146,11 @@ def _content_hash(rows: DataFrame) -> Column:
     return F.hash(*map(column_named, hashable)).cast("long")
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """Hashes of the keys worth salting, estimated from a sample.
-
-    A key that misses the list is small or holds under a thousandth of the rows. Either way it
-    is joined in full, only by one task.
-    """
-    hot_rows = _setting(rows, HOT_KEY_ROWS_SETTING, DEFAULT_HOT_KEY_ROWS)
-    fraction = min(1.0, SAMPLED_PER_HOT_KEY / hot_rows)
-    counts = rows.sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
-    hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
-    return [row.key_hash for row in hottest.collect()]
+def _hot_hashes(sizes: DataFrame, key_hash: Column) -> list[int]:
+    """Hashes of the keys worth salting. One that misses the list is small or has under a thousandth of the rows."""
+    totals = sizes.groupBy(key_hash.alias("key_hash")).agg(F.sum("n_boxes").alias("total"))
+    hot = totals.where(F.col("total") >= _setting(sizes, HOT_KEY_ROWS_SETTING, DEFAULT_HOT_KEY_ROWS))
+    return [row.key_hash for row in hot.orderBy(F.desc("total")).take(MAX_SALTED_KEYS)]
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: dict[str, Column], how: str, where: Column | None) -> DataFrame:

@@ -6,49 +6,51 @@ null cell number as a value like any other. New work should use `boxsift.operato
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import has_cell, with_centers
-from boxsift.operators.cleaners import CompositeCleaner, StationaryCleaner, VanishingCleaner
+from boxsift.operators.cleaners import OUTSIDE, CompositeCleaner, StationaryCleaner, VanishingCleaner
 from boxsift.operators.gaps import with_frame_gaps
 from boxsift.operators.joins import lookup
-from boxsift.schema import require_columns
+from boxsift.operators.witnesses import SEEKER
 from boxsift.workspace import materialize
 
 POOL = ("source", "streak_id")
 
 
-class PooledStreaks:
-    """Makes a cleaner judge pools: all of a recording's boxes that have the same streak number."""
+class MultipliedPools(ABC):
+    """Removes every pool, that is, all equally numbered streaks of a recording, that holds a bad streak.
 
-    def streaks(self, boxes: DataFrame) -> DataFrame:
-        require_columns(boxes)
-        return materialize(self.finder.find(boxes.withColumns(self.grid.numbers())))
-
-
-class MultipliedPools(PooledStreaks, ABC):
-    """Removes every pool that holds a bad streak. `copies` is how often a box was emitted: once per such streak."""
+    `copies` is how often a box was emitted: once per such streak.
+    """
 
     weight = "copies"
 
     @abstractmethod
-    def is_bad(self) -> Column:
-        """True for a streak that condemns its pool."""
+    def bad_streaks(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
+        """The streaks that condemn their pool."""
 
     def judge(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
-        bad_pools = streaks.where(self.is_bad()).groupBy(*POOL).agg(F.count("*").alias("copies"))
+        bad_pools = self.bad_streaks(streaks, boxes).groupBy(*POOL).agg(F.count("*").alias("copies"))
         return lookup(streaks, materialize(bad_pools), POOL, "inner")
 
-    def flag(self, boxes: DataFrame, judged: DataFrame) -> DataFrame:
-        tagged = self.finder.index(judged, "copies").attach(boxes.drop("copies"), self.grid.cell())
-        return tagged.withColumns({"is_removed": F.isnotnull("copies"), "copies": F.coalesce("copies", F.lit(1))})
+    def _sentence(self, streaks: DataFrame, slots: DataFrame, boxes: DataFrame) -> tuple[DataFrame, Callable]:
+        judged = self.judge(materialize(streaks), boxes)
+        index = self.finder.index(judged, "n_boxes", OUTSIDE.name, "copies", slots=slots)
+
+        def mark(rows: DataFrame) -> DataFrame:
+            tagged = index.select("copies").attach(rows.drop("copies"), self.grid.cell())
+            return tagged.withColumns({"is_removed": F.isnotnull("copies"), "copies": F.coalesce("copies", F.lit(1))})
+
+        return index.streaks(), mark
 
 
 @dataclass(frozen=True)
-class LiteralStationaryCleaner(PooledStreaks, StationaryCleaner):
+class LiteralStationaryCleaner(StationaryCleaner):
     """Measures whole pools, so two motionless objects far apart look like one that moves.
 
     Boxes also get `diff`, `is_new_group` and `streak_id`.
@@ -56,16 +58,21 @@ class LiteralStationaryCleaner(PooledStreaks, StationaryCleaner):
 
     name = "clean_stationary_literal"
 
-    def mark(self, boxes: DataFrame) -> DataFrame:
-        streaks = self.streaks(boxes)
-        gapped = with_frame_gaps(boxes.drop("streak_id"), self.grid, self.max_gap)
-        numbered = self.finder.index(streaks, "streak_id").attach(gapped, self.grid.cell())
-        return self.flag(numbered, self.judge(streaks, boxes))
-
     def judge(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
         bad_pools = self.finder.pool(streaks, POOL).where(self.is_stationary()).select(*POOL)
         return lookup(streaks, materialize(bad_pools), POOL, "left_semi")
 
+    def _sentence(self, streaks: DataFrame, slots: DataFrame, boxes: DataFrame) -> tuple[DataFrame, Callable]:
+        streaks = materialize(streaks)
+        numbers = self.finder.index(streaks, "streak_id", slots=slots)
+        condemned, flag = super()._sentence(streaks, slots, boxes)
+
+        def mark(rows: DataFrame) -> DataFrame:
+            gapped = with_frame_gaps(rows.drop("streak_id"), self.grid, self.max_gap)
+            return flag(numbers.attach(gapped, self.grid.cell()))
+
+        return condemned, mark
+
 
 @dataclass(frozen=True)
 class LiteralVanishingCleaner(MultipliedPools, VanishingCleaner):
@@ -73,25 +80,32 @@ class LiteralVanishingCleaner(MultipliedPools, VanishingCleaner):
 
     name = "clean_vanishing_literal"
 
-    def is_bad(self) -> Column:
-        return self.is_vanishing()
+    def bad_streaks(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
+        return streaks.where(self.is_vanishing())
 
 
 @dataclass(frozen=True)
 class LiteralCompositeCleaner(MultipliedPools, CompositeCleaner):
-    """Short streaks are their own witnesses and always stay; a long or flickering one condemns its pool.
+    """A long, flickering or unrescued short streak condemns its pool.
 
-    Boxes also get `center_x` and `center_y`.
+    A short streak's own boxes count as witnesses, and one rescue covers all short streaks of its pool. So
+    none is bad unless `max_distance` is less than a cell. Boxes also get `center_x` and `center_y`.
     """
 
     name = "clean_composite_literal"
-    measures = ()
-
-    def is_bad(self) -> Column:
-        return has_cell() & (self.is_long() | self.is_hotspot())
 
-    def flag(self, boxes: DataFrame, judged: DataFrame) -> DataFrame:
-        return super().flag(with_centers(boxes), judged)
+    def bad_streaks(self, streaks: DataFrame, boxes: DataFrame) -> DataFrame:
+        placed, is_clutter = streaks.where(has_cell()), self.is_long() | self.is_hotspot()
+        if self.max_distance >= self.grid_size:
+            return placed.where(is_clutter)
+        short = materialize(placed.where(self.is_short()).select(*SEEKER, "streak_id"))
+        rescued = self.witnesses(short, boxes, own_boxes_count=True).select(*POOL, F.lit(True).alias("rescued"))
+        told = lookup(placed, materialize(rescued.distinct()), POOL)
+        return told.where(is_clutter | (self.is_short() & F.isnull("rescued")))
+
+    def _sentence(self, streaks: DataFrame, slots: DataFrame, boxes: DataFrame) -> tuple[DataFrame, Callable]:
+        condemned, mark = super()._sentence(streaks, slots, boxes)
+        return condemned, lambda rows: mark(with_centers(rows))
 
 
 LITERAL_CLEANERS = (LiteralStationaryCleaner(), LiteralVanishingCleaner(), LiteralCompositeCleaner())

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsift.operators.cleaners import Cleaner, CompositeCleaner, VanishingCleaner, kept_boxes, removed_boxes
+from boxsift.operators.cleaners import Cleaner, CompositeCleaner, VanishingCleaner
 from boxsift.operators.graphs import hop_counts
-from boxsift.operators.joins import union_all
 from boxsift.operators.ordered import max_before
+from boxsift.operators.witnesses import SEEKER
 from boxsift.schema import CELL
 from boxsift.workspace import materialize, numbered
 
@@ -19,13 +19,12 @@ def mark_in_stages(boxes: DataFrame, stages: Sequence[Cleaner]) -> DataFrame:
     Each stage sees only what the stages before it kept. Like `Cleaner.mark`, this leaves failed
     recordings to the caller.
     """
-    removed = []
-    for cleaner in stages[:-1]:
-        marked = materialize(cleaner.mark(boxes))
-        removed.append(removed_boxes(marked).withColumn("removed_by", F.lit(cleaner.name)))
-        boxes = kept_boxes(marked)
-    last = stages[-1].mark(boxes).withColumn("removed_by", F.when(F.col("is_removed"), stages[-1].name))
-    return union_all([last.drop("is_removed"), *removed])
+    marked = boxes.withColumn("removed_by", F.lit(None).cast("string"))
+    for cleaner in stages:
+        verdicts = cleaner.assess(marked.where(F.isnull("removed_by")))
+        removed_by = F.coalesce("removed_by", F.when(F.col("is_removed"), cleaner.name))
+        marked = verdicts.mark(marked).withColumn("removed_by", removed_by).drop("is_removed")
+    return marked
 
 
 def mark_until_stable(boxes: DataFrame, cleaner: VanishingCleaner = VanishingCleaner()) -> DataFrame:
@@ -58,7 +57,7 @@ def witness_chains(boxes: DataFrame, cleaner: CompositeCleaner = CompositeCleane
 
     owners = cleaner.finder.index(streaks, F.col("node").alias("via"), cleaner.is_short().alias("via_short"))
     owned_boxes = materialize(owners.attach(boxes, cleaner.grid.cell(), how="inner"))
-    pairs = cleaner.witnesses(short, owned_boxes, "via", "via_short")
+    pairs = cleaner.witnesses(short.select(*SEEKER, "node"), owned_boxes, "via", "via_short")
     links = materialize(pairs.select("node", "witness.via", "witness.via_short").distinct())
     seeds = links.where("not via_short").select("node", F.lit(1).alias("hops")).distinct()
 

@@ -11,8 +11,8 @@ last run of a block can continue in another, so only those two meet in a window
 Boxes with a null frame belong to their cell's last streak.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -47,21 +47,18 @@ class StreakFinder:
         `end_frame`, `duration`, `n_boxes`, the `previous_streak_end` and `next_streak_start` in the
         cell, the cell's number of streaks as `recurrence_count`, and `has_null_frames`.
         """
-        long_recordings = self._long_recordings(boxes)
-        if not long_recordings:
-            return self._with_values(self._merge(self.slots(boxes)))
-        if len(long_recordings) > MAX_LONG_RECORDINGS:
-            return self.stitch(self.runs(self.slots(boxes)))
-        is_long = F.col("source").isin(long_recordings)
-        in_clips = self._with_values(self._merge(self.slots(boxes.where(~is_long))))
-        return in_clips.unionByName(self.stitch(self.runs(self.slots(boxes.where(is_long)))))
+        return self._streaks_of(boxes, self.slots, self._long_recordings(boxes, "frame"))
+
+    def merge(self, slots: DataFrame) -> DataFrame:
+        """Like `find`, from a stored result of `slots`, so that the boxes need not be read again."""
+        return self._streaks_of(slots, lambda same: same, self._long_recordings(slots, "start_frame"))
 
-    def slots(self, boxes: DataFrame) -> DataFrame:
+    def slots(self, boxes: DataFrame, *aggregates: Column) -> DataFrame:
         """One piece per cell and slot, and one for the cell's null frames."""
         slot = self._bucket(F.col("frame"), 1).alias("slot")
         extent = [F.min("frame").alias("start_frame"), F.max("frame").alias("end_frame"), F.count("*").alias("n_boxes")]
         sums = [part for measure in self.measures for part in measure.of_rows()]
-        return boxes.groupBy(*self.keys, slot).agg(*extent, *sums).drop("slot")
+        return boxes.groupBy(*self.keys, slot).agg(*extent, *sums, *aggregates).drop("slot")
 
     def runs(self, pieces: DataFrame) -> DataFrame:
         """Merge pieces within each block. Earlier runs may be among the pieces, and may overlap others."""
@@ -88,30 +85,44 @@ class StreakFinder:
         """Summarize groups of streaks as if each group's boxes were one streak."""
         return self._with_values(streaks.groupBy(*by).agg(*self._totals(), *aggregates))
 
-    def index(self, streaks: DataFrame, *columns: Column | str) -> "StreakIndex":
-        """Store `columns` of the given streaks in a form that can be joined back to boxes."""
+    def index(self, streaks: DataFrame, *columns: Column | str, slots: DataFrame | None = None) -> "StreakIndex":
+        """Store `columns` of the given streaks in a form that can be joined back to boxes.
+
+        The stored `slots` of those boxes, if at hand, tell that join which keys to salt.
+        """
         first, last = (self._bucket(F.col(name), SLOTS_PER_SPAN) for name in ("start_frame", "end_frame"))
         spans = F.coalesce(F.sequence(first, last), F.array())
         spans = F.when(F.col("has_null_frames"), F.array_append(spans, F.lit(None).cast("long"))).otherwise(spans)
         extent = [F.col("start_frame").alias("_start"), F.col("end_frame").alias("_end")]
-        return StreakIndex(
-            self, materialize(streaks.select(*self.keys, F.explode(spans).alias("span"), *extent, *columns))
-        )
+        filed = materialize(streaks.select(*self.keys, F.explode(spans).alias("span"), *extent, *columns))
+        sizes = None if slots is None else slots.withColumn("span", self.span_of(F.col("start_frame")))
+        return StreakIndex(self, filed, sizes)
 
     def span_of(self, frame: Column) -> Column:
         """The stretch of frames under which `index` files a streak that holds `frame`."""
         return self._bucket(frame, SLOTS_PER_SPAN)
 
-    def _long_recordings(self, boxes: DataFrame) -> list[str]:
-        """The recordings with enough boxes and frames for a cell to overfill a window.
+    def _long_recordings(self, rows: DataFrame, frame: str) -> list[str]:
+        """The recordings with enough rows and frames for a cell to overfill a window.
 
         The list stops once it is longer than `MAX_LONG_RECORDINGS`; all recordings are then cut into blocks.
         """
-        slot = self._bucket(F.col("frame"), 1)
-        most_slots = F.least(F.count("frame"), frames_between(F.min(slot), F.max(slot))).alias("most_slots")
-        long = boxes.groupBy("source").agg(most_slots).where(F.col("most_slots") > MAX_SLOTS_PER_WINDOW)
+        slot = self._bucket(F.col(frame), 1)
+        most_slots = F.least(F.count(frame), frames_between(F.min(slot), F.max(slot))).alias("most_slots")
+        long = rows.groupBy("source").agg(most_slots).where(F.col("most_slots") > MAX_SLOTS_PER_WINDOW)
         return [row.source for row in long.take(MAX_LONG_RECORDINGS + 1)]
 
+    def _streaks_of(
+        self, rows: DataFrame, to_slots: Callable[[DataFrame], DataFrame], long_recordings: list[str]
+    ) -> DataFrame:
+        if not long_recordings:
+            return self._with_values(self._merge(to_slots(rows)))
+        if len(long_recordings) > MAX_LONG_RECORDINGS:
+            return self.stitch(self.runs(to_slots(rows)))
+        is_long = F.col("source").isin(long_recordings)
+        in_clips = self._with_values(self._merge(to_slots(rows.where(~is_long))))
+        return in_clips.unionByName(self.stitch(self.runs(to_slots(rows.where(is_long)))))
+
     def _merge(
         self, pieces: DataFrame, within: Sequence[str] = (), n_skipped: Column | int = 0, *aggregates: Column
     ) -> DataFrame:
@@ -171,6 +182,16 @@ class StreakIndex:
 
     finder: StreakFinder
     spans: DataFrame
+    sizes: DataFrame | None = None
+
+    def streaks(self) -> DataFrame:
+        """The keys, `start_frame` and values of each streak, once."""
+        firsts = self.spans.where(F.col("span").eqNullSafe(self.finder.span_of(F.col("_start"))))
+        return firsts.withColumnRenamed("_start", "start_frame").drop("span", "_end")
+
+    def select(self, *columns: Column | str) -> "StreakIndex":
+        """The same streaks with other values, computed from the stored ones."""
+        return replace(self, spans=self.spans.select(*self.finder.keys, "span", "_start", "_end", *columns))
 
     def attach(
         self, rows: DataFrame, cell: Mapping[str, Column] | None = None, frame: str = "frame", how: str = "left"
@@ -179,4 +200,4 @@ class StreakIndex:
         at = F.col(frame)
         keys = {name: F.col(name) for name in self.finder.keys} | dict(cell or {}) | {"span": self.finder.span_of(at)}
         is_within = at.isNull() | at.between(F.col("_start"), F.col("_end"))
-        return lookup(rows, self.spans, keys, how, is_within).drop("_start", "_end")
+        return lookup(rows, self.spans, keys, how, is_within, self.sizes).drop("_start", "_end")

@@ -1,19 +1,27 @@
 """Double reports: several boxes for one object in one frame."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import has_area, with_edges
 from boxsift.functions.numeric import finite_or_null
-from boxsift.operators.joins import lookup, union_all
-from boxsift.operators.nearest import Overlap, overlap
+from boxsift.operators.graphs import connected_components
+from boxsift.operators.joins import lookup, shuffle_join, union_all
+from boxsift.operators.nearest import Overlap, area, intersection, overlap
 from boxsift.schema import FRAME, GEOMETRY
 from boxsift.workspace import materialize
 
 BOX = (*FRAME, *GEOMETRY)
+TILE = (*FRAME, "level", "tile_x", "tile_y")
 
+CROWDED_FRAME = 64
 # Up to this rank Spark applies a window's limit before the shuffle too.
 BOXES_PER_PASS = 1000
+STEPS_PER_TILE = 4
+MARGIN = 1.001
 
 
 def distinct_boxes(rows: DataFrame) -> DataFrame:
@@ -28,37 +36,81 @@ def suppress_doubles(rows: DataFrame, max_overlap: float = 0.5) -> DataFrame:
     Boxes rank by falling confidence, then by geometry. A box is suppressed if it overlaps a
     higher-ranked, unsuppressed box of its frame by more than `max_overlap`.
 
-    A pass decides the `BOXES_PER_PASS` best undecided boxes of each frame, which for any ordinary
-    frame is all of them. In a fuller frame, the survivors then strike out the remaining boxes
-    they overlap, and what is left goes into the next pass.
+    An ordinary frame is decided in one go. A crowded one falls into groups of boxes that cannot affect
+    each other, so a box that touches nothing is a group of its own. A pass decides the `BOXES_PER_PASS`
+    best boxes of every group. Where a group has more, the survivors strike out the boxes around them
+    that they overlap, and what is left is grouped anew.
     """
-    pending = with_edges(distinct_boxes(rows))
-    edges = F.struct(*Overlap.axes)
-    decided = []
+    boxes = with_edges(distinct_boxes(rows))
+    by_frame = materialize(_decide_leaders(boxes, FRAME, CROWDED_FRAME, max_overlap))
+    decided, crowded = [by_frame.where("not is_full")], by_frame.where("is_full").select(*FRAME)
+    if not crowded.isEmpty():
+        decided += _decide_crowds(materialize(lookup(boxes, crowded.distinct(), FRAME, "left_semi")), max_overlap)
+    return union_all(part.select(*BOX, "confidence", "is_suppressed") for part in decided)
+
+
+def _decide_crowds(pending: DataFrame, max_overlap: float) -> list[DataFrame]:
+    # Two boxes that overlap enough differ in size by less than this factor.
+    ratio = MARGIN / min(max_overlap, 0.5) if max_overlap > 0 else math.inf
+    pending = pending.withColumn("level", F.floor(F.log(ratio, F.greatest("width", "height"))))
+    edges, decided = F.struct(*Overlap.axes), []
     while True:
-        leaders = materialize(_decide_leaders(pending, max_overlap))
+        grouped = _with_groups(pending, ratio, max_overlap)
+        leaders = materialize(_decide_leaders(grouped, (*FRAME, "group"), BOXES_PER_PASS, max_overlap))
         decided.append(leaders)
-        in_full_frames = leaders.where("is_full")
-        if in_full_frames.isEmpty():
-            return union_all(decided).select(*BOX, "confidence", "is_suppressed")
-        rest = lookup(pending, in_full_frames.select(*FRAME).distinct(), FRAME, "left_semi")
-        rest = lookup(rest, in_full_frames.select(*BOX), BOX, "left_anti")
-        survivors = in_full_frames.where("not is_suppressed").select(*FRAME, edges.alias("survivor"))
+        if leaders.where("is_full").isEmpty():
+            return decided
+        rest = lookup(pending, leaders.select(*BOX), BOX, "left_anti")
+        winners = lookup(pending, leaders.where("is_full and not is_suppressed").select(*BOX), BOX, "left_semi")
+        survivors = _on_tiles(winners, ratio).select(*TILE, edges.alias("survivor"))
         is_double = overlap(F.col("survivor"), edges) > max_overlap
-        pending = materialize(lookup(rest, survivors, FRAME, "left_anti", is_double))
-        struck = materialize(lookup(rest, pending.select(*BOX), BOX, "left_anti"))
+        doubles = shuffle_join(_on_tiles(rest, ratio), survivors, TILE, "left_semi", is_double)
+        struck = materialize(doubles.select(*BOX, "confidence").distinct())
         decided.append(struck.withColumn("is_suppressed", F.lit(True)))
+        pending = materialize(lookup(rest, struck.select(*BOX), BOX, "left_anti"))
+
+
+def _tile_side(ratio: float) -> Column:
+    return MARGIN * F.pow(F.lit(ratio), F.col("level") + 1)
+
+
+def _on_tiles(boxes: DataFrame, ratio: float) -> DataFrame:
+    """Each box under the at most four tiles it touches, among those for its size `level` and for the next."""
+    placed = boxes.withColumn("level", F.explode(F.array("level", F.col("level") + 1)))
+    for axis in "xy":
+        ends = (F.floor(F.col(f"{axis}{end}") / _tile_side(ratio)) for end in "01")
+        placed = placed.withColumn(f"tile_{axis}", F.explode(F.array_distinct(F.array(*ends))))
+    return placed
+
+
+def _with_groups(boxes: DataFrame, ratio: float, max_overlap: float) -> DataFrame:
+    """Add a `group` such that boxes of different groups never overlap by more than `max_overlap`.
+
+    Boxes with nearly the same edges form a stack, and only the hulls of stacks are compared. A tile has room
+    for a bounded number of stacks, however many boxes are piled up on it.
+    """
+    rounded = (F.floor(F.col(edge) / _tile_side(ratio) * STEPS_PER_TILE) for edge in Overlap.axes)
+    stacked = boxes.withColumn("node", F.xxhash64(*FRAME, "level", *rounded))
+    hull = F.struct(*((F.min if edge.endswith("0") else F.max)(edge).alias(edge) for edge in Overlap.axes))
+    stack = F.struct("node", hull.alias("hull"), F.min(area(F.struct(*Overlap.axes))).alias("area"))
+    stacks = materialize(_on_tiles(stacked, ratio).groupBy(*TILE, "node").agg(stack.alias("one")).drop("node"))
+    one, other = F.col("one"), F.col("other")
+    most_shared = MARGIN * intersection(one.hull, other.hull)
+    may_overlap = (one.node < other.node) & (most_shared > max_overlap * (one.area + other.area - most_shared))
+    pairs = shuffle_join(stacks, stacks.withColumnRenamed("one", "other"), TILE, where=may_overlap)
+    groups = connected_components(pairs.select(one.node.alias("a"), other.node.alias("b")).distinct())
+    return lookup(stacked, groups, ["node"]).withColumn("group", F.coalesce("component", "node"))
 
 
-def _decide_leaders(pending: DataFrame, max_overlap: float) -> DataFrame:
-    """Verdicts for the best boxes of each frame. `is_full` marks frames that may have more."""
+def _decide_leaders(boxes: DataFrame, group: Sequence[str], n_leaders: int, max_overlap: float) -> DataFrame:
+    """Verdicts for the best boxes of each group. `is_full` marks groups that may have more."""
     rank = F.coalesce(-F.col("confidence"), F.lit(float("inf")))
-    place = F.row_number().over(Window.partitionBy(*FRAME).orderBy("rank", *GEOMETRY))
-    frames = (
-        pending.withColumn("rank", rank)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("rank", *GEOMETRY))
+    groups = (
+        boxes.withColumn("rank", rank)
         .withColumn("place", place)
-        .where(F.col("place") <= BOXES_PER_PASS)
-        .groupBy(*FRAME)
+        .where(F.col("place") <= n_leaders)
+        .groupBy(*group)
         .agg(F.sort_array(F.collect_list(F.struct("place", *GEOMETRY, "confidence", *Overlap.axes))).alias("boxes"))
     )
 
@@ -67,8 +119,8 @@ def _decide_leaders(pending: DataFrame, max_overlap: float) -> DataFrame:
         return F.when(is_double, kept).otherwise(F.concat(kept, F.array(box)))
 
     return (
-        frames.withColumn("kept", F.aggregate("boxes", F.slice("boxes", 1, 0), admit)["place"])
-        .select(*FRAME, "kept", (F.size("boxes") == BOXES_PER_PASS).alias("is_full"), F.inline("boxes"))
+        groups.withColumn("kept", F.aggregate("boxes", F.slice("boxes", 1, 0), admit)["place"])
+        .select(*FRAME, "kept", (F.size("boxes") == n_leaders).alias("is_full"), F.inline("boxes"))
         .withColumn("is_suppressed", ~F.array_contains("kept", F.col("place")))
         .drop("kept", "place")
     )

@@ -5,19 +5,24 @@ from pyspark.sql import functions as F
 
 from boxsift.functions.numeric import floor_div, shift_frame
 from boxsift.operators.joins import lookup
+from boxsift.schema import CELL
 
 # Buckets are several reaches wide, since a copy of a streak costs far more than a comparison.
-REACHES_PER_TILE = 10
+REACHES_PER_TILE = 5
 REACHES_PER_PERIOD = 16
 
+SEEKER = (*CELL, "start_frame", "end_frame", "avg_x", "avg_y")
 
-def witness_pairs(streaks: DataFrame, boxes: DataFrame, max_distance: float, frame_tolerance: int) -> DataFrame:
+
+def witness_pairs(
+    streaks: DataFrame, boxes: DataFrame, max_distance: float, frame_tolerance: int, own_boxes_count: bool = False
+) -> DataFrame:
     """One row per streak and witness: the streak's columns, `witness`, `distance` and `frame_offset`.
 
     A witness is a box of another streak of the source, within `frame_tolerance` frames of the
     streak's start or end, whose center is under `max_distance` from the streak's mean center on
     each axis. `streaks` are short streaks with their mean center, `boxes` are placed on the grid,
-    and `witness` is the whole row of the box.
+    and `witness` is the whole row of the box. Give `streaks` no more columns than are needed.
 
     The band condition becomes an equi-join on buckets of space and time. A cell holds one streak
     at a time, so the streaks that a box can meet are bounded by the cells around it, however
@@ -52,7 +57,7 @@ def witness_pairs(streaks: DataFrame, boxes: DataFrame, max_distance: float, fra
     is_own = (box["gx"] == F.col("gx")) & (box["gy"] == F.col("gy")) & box["frame"].between(start, end)
     distance = F.greatest(F.abs(box["center_x"] - F.col("avg_x")), F.abs(box["center_y"] - F.col("avg_y")))
     frame_offset = F.least(F.abs(box["frame"] - start), F.abs(box["frame"] - end))
-    in_reach = ~is_own & (distance < max_distance) & (frame_offset <= frame_tolerance)
+    in_reach = (~is_own | own_boxes_count) & (distance < max_distance) & (frame_offset <= frame_tolerance)
 
     details = F.struct(*(name for name in boxes.columns if name != "source"))
     candidates = boxes.where(F.isnotnull("frame")).select("source", details.alias("witness"))

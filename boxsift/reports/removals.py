@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import has_cell
@@ -19,13 +19,10 @@ ROLLUP_LEVELS = {0b000: "day", 0b001: "camera", 0b011: "site", 0b111: "all"}
 RATE_TOLERANCE = 1e-9
 
 
-def count_removals(marked: DataFrame, weight: str | None = None) -> DataFrame:
-    """Per recording of boxes with `is_removed` and `is_corrupt`: `total`, `removed` and whether it `failed`."""
-    times = F.col(weight) if weight else F.lit(1)
+def count_removals(marked: DataFrame, is_corrupt: Column) -> DataFrame:
+    """Per recording of boxes with `is_removed`: `total`, `removed`, and whether it `failed` for a corrupt box."""
     return marked.groupBy("source").agg(
-        F.sum(times).alias("total"),
-        F.sum(F.when(F.col("is_removed"), times).otherwise(0)).alias("removed"),
-        F.bool_or("is_corrupt").alias("failed"),
+        F.count("*").alias("total"), F.count_if("is_removed").alias("removed"), F.bool_or(is_corrupt).alias("failed")
     )
 
 

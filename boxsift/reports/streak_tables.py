@@ -76,4 +76,4 @@ def rescue_streaks(boxes: DataFrame, rule: CompositeCleaner = CompositeCleaner()
 def composite_removals(boxes: DataFrame, rule: CompositeCleaner = CompositeCleaner()) -> DataFrame:
     """The streaks that the composite cleaner removes, with all their reasons. Failed recordings have none."""
     usable = rule.usable(boxes)
-    return rule.judge(rule.streaks(usable), usable).select(*STREAK, "n_boxes", "is_noise", "is_long", "in_hotspot")
+    return rule.explain(rule.streaks(usable), usable).select(*STREAK, "n_boxes", "is_noise", "is_long", "in_hotspot")

@@ -7,16 +7,16 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxsift.functions.geometry import Grid
+from boxsift.functions.geometry import Grid, has_cell
 from boxsift.functions.numeric import frames_between, holds
 from boxsift.operators.catalogue import with_camera
 from boxsift.operators.cleaners import CompositeCleaner, StaticCellCleaner, StationaryCleaner
-from boxsift.operators.flags import flag_by_streak
+from boxsift.operators.flags import flag_indexed_streaks
 from boxsift.operators.gaps import cell_hits
 from boxsift.operators.joins import union_all
 from boxsift.operators.ordered import max_before
 from boxsift.operators.streaks import StreakFinder
-from boxsift.schema import CELL
+from boxsift.schema import CELL, REQUIRED_COLUMNS
 from boxsift.workspace import materialize
 
 
@@ -59,12 +59,10 @@ def grid_and_gap_sweep(
     opens with a piece that follows a wide gap and closes with one that precedes a wide gap.
     """
     keys = ("grid", *CELL)
-    placed = union_all(
-        Grid(size).place(boxes).withColumn("grid", F.lit(place)) for place, size in enumerate(grid_sizes)
-    )
+    finder = StreakFinder(min(max_gaps), keys=keys)
     before = frames_between("previous_streak_end", "start_frame")
     after = frames_between("end_frame", "next_streak_start")
-    found = StreakFinder(min(max_gaps), keys=keys).find(placed)
+    found = finder.find(_on_each(boxes, [Grid(size) for size in grid_sizes]))
     pieces = materialize(found.select(*keys, "start_frame", "end_frame", before.alias("before"), after.alias("after")))
     openings = {f"opened_{gap}": F.when(~holds(F.col("before") <= gap), F.col("start_frame")) for gap in max_gaps}
 
@@ -142,13 +140,16 @@ def frame_gap_distribution(
 def grid_shift_sensitivity(boxes: DataFrame, rule: StationaryCleaner = StationaryCleaner()) -> DataFrame:
     """Per recording, the boxes removed on the usual grid, on any and on all of four grids half a cell apart."""
     grids = [Grid(rule.grid_size, *shift) for shift in product((0, rule.grid_size / 2), repeat=2)]
-    placed = union_all(grid.place(boxes).withColumn("grid", F.lit(place)) for place, grid in enumerate(grids))
-    found = replace(rule.finder, keys=("grid", *CELL)).find(placed).where(rule.is_stationary())
+    finder = replace(rule.finder, keys=("grid", *CELL))
+    slots = materialize(finder.slots(_on_each(boxes, grids)))
+    found = finder.merge(slots).where(rule.is_stationary())
     stationary = materialize(found.select("grid", *CELL, "start_frame", "end_frame", "has_null_frames"))
 
     verdicts = []
     for place, grid in enumerate(grids):
-        boxes = flag_by_streak(boxes, stationary.where(F.col("grid") == place), grid, rule.finder, f"_on_grid_{place}")
+        is_own = F.col("grid") == place
+        index = rule.finder.index(stationary.where(is_own), slots=slots.where(is_own))
+        boxes = flag_indexed_streaks(boxes, index, grid, f"_on_grid_{place}")
         verdicts.append(F.col(f"_on_grid_{place}") | rule.region.excludes_corner())
     counts = boxes.groupBy("source").agg(
         F.count("*").alias("total"),
@@ -160,6 +161,13 @@ def grid_shift_sensitivity(boxes: DataFrame, rule: StationaryCleaner = Stationar
     return counts.where("not failed").drop("failed")
 
 
+def _on_each(boxes: DataFrame, grids: Sequence[Grid]) -> DataFrame:
+    """From one scan, each box once for every `grid`, by number, on which it has a cell."""
+    cells = (F.struct(*(number.alias(name) for name, number in grid.numbers().items())) for grid in grids)
+    placed = boxes.select("source", *REQUIRED_COLUMNS, F.posexplode(F.array(*cells)).alias("grid", "cell"))
+    return placed.select("*", "cell.*").where(has_cell())
+
+
 def _per_setting(counts: DataFrame, names: Sequence[str], settings: Sequence[tuple[int, ...]]) -> DataFrame:
     """Replace the `setting` number by its values, and give settings that never occur a row of zeros."""
     numbers = counts.sparkSession.range(len(settings), numPartitions=1)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -35,16 +35,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Give a SQL setting a value for the length of the block, unless the user has chosen one."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a SQL setting a value for the length of the block."""
+    chosen = spark.conf.get(name, None)
     spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        if chosen is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, chosen)
+
+
+def default_setting(spark: SparkSession, name: str, value: object) -> AbstractContextManager:
+    """Like `setting`, unless the user has chosen a value."""
+    return setting(spark, name, value) if spark.conf.get(name, None) is None else nullcontext()
 
 
 def side_by_side(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:

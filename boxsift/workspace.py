@@ -68,8 +68,8 @@ def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
     Writing needs no shuffle either, and makes few files if each partition holds few keys.
     """
     spark = rows.sparkSession
-    name = f"boxsift_{uuid.uuid4().hex}"
-    rows.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(name, "parquet", path=scratch_folder(spark, "table"))
+    name, folder = f"boxsift_{uuid.uuid4().hex}", scratch_folder(spark, "table")
+    rows.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(name, "parquet", path=folder)
     stored = spark.table(name)
     # Only the catalog can tell a scan about buckets. The files outlive the entry, as the table is external.
     spark.sql(f"DROP TABLE {name}")

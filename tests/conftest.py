@@ -66,10 +66,17 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     monkeypatch.setattr(streaks, "SLOTS_PER_SPAN", 3)
     monkeypatch.setattr(joins, "MAX_LISTED_NAMES", 1)
     monkeypatch.setattr(nearest, "LEAF_SIZE", 6)
+    monkeypatch.setattr(suppression, "CROWDED_FRAME", 12)
     monkeypatch.setattr(suppression, "BOXES_PER_PASS", 12)
     monkeypatch.setattr(graphs, "MIN_EDGES_PER_TASK", 20)
     monkeypatch.setattr(graphs, "NODES_PER_RANGE", 32)
-    settings = {joins.BROADCAST_BYTES_SETTING: "200", joins.HOT_KEY_ROWS_SETTING: "10"}
+    settings = {
+        joins.BROADCAST_BYTES_SETTING: "100",
+        joins.HOT_KEY_ROWS_SETTING: "10",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

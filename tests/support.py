@@ -1,7 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import NamedTuple
@@ -48,6 +48,18 @@ def box_frame(spark: SparkSession, boxes: Iterable[Box]) -> DataFrame:
     return spark.createDataFrame(box_table(boxes))
 
 
+def with_pass_counter(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that says how many times over they have been read so far."""
+    n_rows, n_read = rows.count(), rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), lambda: n_read.value / n_rows
+
+
 def read_boxes(path: str | Path) -> list[Box]:
     return [Box(**row) for row in pq.read_table(path).to_pylist()]
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from boxsift.functions.names import folder_name, matches
 from boxsift.operators.graphs import connected_components, hop_counts
-from boxsift.operators.joins import except_recordings, lookup, only_recordings
+from boxsift.operators.joins import BROADCAST_BYTES_SETTING, except_recordings, lookup, only_recordings
 from boxsift.operators.ordered import max_before, median_of_shares
 from boxsift.session import default_setting
 from boxsift.workspace import materialize, scratch_scope
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, with_pass_counter
 
 
 def plan_of(rows, capsys) -> str:
@@ -32,13 +32,35 @@ def skewed_sides(spark):
     )
 
 
+def key_sizes(spark):
+    return spark.createDataFrame([(1, 400), (1, 410), (10, 1)], "key long, n_boxes long")
+
+
+def test_a_table_of_few_but_wide_rows_is_not_broadcast(spark, capsys):
+    rows, table = skewed_sides(spark)
+    with default_setting(spark, BROADCAST_BYTES_SETTING, 1000):
+        assert "Broadcast" in plan_of(lookup(rows, table, ["key"]), capsys)
+        wide = table.withColumn("value", F.struct(F.array_repeat("value", 20)))
+        assert "Broadcast" not in plan_of(lookup(rows, wide, ["key"]), capsys)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_each_join_of_a_chain_runs_once(spark):
+    rows, table = skewed_sides(spark)
+    rows, n_passes = with_pass_counter(rows)
+    for name in "abc":
+        rows = lookup(rows, table.withColumnRenamed("value", name), ["key"])
+    assert (len(rows.collect()), n_passes()) == (900, 1)
+
+
 def test_a_small_table_is_broadcast(spark, capsys):
     assert "BroadcastHashJoin" in plan_of(lookup(*skewed_sides(spark), ["key"]), capsys)
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_large_table_is_not_broadcast_and_copies_of_a_hot_key_are_spread(spark, capsys):
-    joined = lookup(*skewed_sides(spark), ["key"])
+@pytest.mark.parametrize("is_known", [True, False])
+def test_a_large_table_is_not_broadcast_and_copies_of_a_hot_key_are_spread(spark, capsys, is_known):
+    joined = lookup(*skewed_sides(spark), ["key"], sizes=key_sizes(spark) if is_known else None)
     assert "Broadcast" not in plan_of(joined, capsys)
     with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         placed = rows_of(joined.select("key", F.spark_partition_id()))
@@ -49,9 +71,8 @@ def test_a_large_table_is_not_broadcast_and_copies_of_a_hot_key_are_spread(spark
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, how):
     rows, table = skewed_sides(spark)
-    assert_same_rows(
-        lookup(rows, table, ["key"], how), rows.join(table, rows.key.eqNullSafe(table.key), how).drop(table.key)
-    )
+    salted = lookup(rows, table, ["key"], how, sizes=key_sizes(spark))
+    assert_same_rows(salted, rows.join(table, rows.key.eqNullSafe(table.key), how).drop(table.key))
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -1,6 +1,7 @@
 """The cleaners on both sides of each threshold."""
 
 import math
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from boxsift.operators.cleaners import (
     StationaryCleaner,
     mark_by_each,
 )
-from boxsift.operators.literal import LITERAL_CLEANERS
+from boxsift.operators.literal import LITERAL_CLEANERS, LiteralCompositeCleaner
+from boxsift.session import side_by_side
 from tests.support import Box, assert_same_rows, at, box_frame, rows_of
 
 ROI_CORNERS = ((1000, 1000), (1640, 5000), (999, 1100), (1641, 1100), (1100, 999), (1100, -1), (-1, 1100))
@@ -53,21 +55,45 @@ CASES = {
     "extreme frames": (at([-(2**63), 2**63 - 1]), (0, 0, 0, 2, 0, 0, 0)),
     "region": ([Box(frame=100 * place, x=x, y=y) for place, (x, y) in enumerate(ROI_CORNERS)], (5, 3, 0, 7, 3, 0, 0)),
 }
+CLEANERS = (*DEFAULT_CLEANERS, *LITERAL_CLEANERS)
 
 
-@pytest.fixture(scope="module")
-def removed(spark):
-    cleaners = (*DEFAULT_CLEANERS, *LITERAL_CLEANERS)
-    boxes = box_frame(spark, [box._replace(source=name) for name, (rows, _) in CASES.items() for box in rows])
-    counts = mark_by_each(boxes, cleaners).groupBy("source").sum(*(cleaner.name for cleaner in cleaners))
+def removed_side_by_side(boxes):
+    counts = mark_by_each(boxes, CLEANERS).groupBy("source").sum(*(cleaner.name for cleaner in CLEANERS))
     return {source: tuple(numbers) for source, *numbers in counts.collect()}
 
 
+def removed_one_by_one(boxes):
+    def count(cleaner):
+        verdicts = cleaner.assess(boxes)
+        times = F.when(F.col("is_removed"), F.col(cleaner.weight) if cleaner.weight else 1).otherwise(0)
+        marked = dict(rows_of(verdicts.mark(boxes).groupBy("source").agg(F.sum(times))))
+        assert dict(rows_of(verdicts.counts.select("source", "removed"))) == marked
+        return marked
+
+    counts = side_by_side(boxes.sparkSession, (partial(count, cleaner) for cleaner in CLEANERS))
+    return {source: tuple(own[source] for own in counts) for source in CASES}
+
+
+@pytest.fixture(scope="module", params=[removed_side_by_side, removed_one_by_one])
+def removed(spark, request):
+    boxes = box_frame(spark, [box._replace(source=name) for name, (rows, _) in CASES.items() for box in rows])
+    return request.param(boxes)
+
+
 @pytest.mark.parametrize("case", CASES)
 def test_boxes_removed(removed, case):
     assert removed[case] == CASES[case][1]
 
 
+def test_within_a_small_reach_the_literal_composite_rule_removes_short_streaks(spark):
+    jumpy = [Box(frame=0, x=1094), Box(frame=1, x=1106)]
+    cases = {"alone": jumpy + at(range(5), x=500), "pool is rescued": jumpy + at([50], x=500), "still": at([0, 1])}
+    boxes = box_frame(spark, [box._replace(source=name) for name, rows in cases.items() for box in rows])
+    counts = LiteralCompositeCleaner(max_distance=5).assess(boxes).counts
+    assert_same_rows(counts.select("source", "removed"), [("alone", 7), ("pool is rescued", 0), ("still", 0)])
+
+
 def test_grid_rounds_half_to_even(spark):
     boxes = box_frame(spark, [Box(frame=place, x=x, width=0) for place, x in enumerate((10, 30, 50, 52, -10, -30))])
     assert [row.gx for row in Grid().place(boxes).orderBy("frame").collect()] == [0, 2, 2, 3, 0, -2]
@@ -86,7 +112,7 @@ def test_thresholds_apply_and_other_columns_pass_through(spark):
     assert_same_rows(marked.where("not is_removed").select("frame", "gx"), [(200, "mine")])
 
 
-@pytest.mark.parametrize("cleaner", [*DEFAULT_CLEANERS, *LITERAL_CLEANERS], ids=lambda cleaner: cleaner.name)
+@pytest.mark.parametrize("cleaner", CLEANERS, ids=lambda cleaner: cleaner.name)
 def test_a_missing_column_is_named(spark, cleaner):
     with pytest.raises(ValueError, match="width"):
         cleaner.apply(box_frame(spark, [Box()]).drop("width"))

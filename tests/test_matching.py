@@ -1,14 +1,16 @@
 """Nearest matches, double reports, tracks and flights."""
 
 from collections import Counter, defaultdict
+from functools import partial
 from random import Random
 
 import pytest
 
-from boxsift.operators.flights import FlightTracker
+from boxsift.operators.flights import FlightTracker, fill_missed_frames
 from boxsift.operators.nearest import Distance, Overlap, best_match
 from boxsift.operators.suppression import suppress_doubles
 from boxsift.operators.tracks import summarize_tracks, track_points
+from boxsift.session import side_by_side
 from tests import brute_force
 from tests.awkward_data import awkward_boxes
 from tests.support import Box, assert_same_rows, at, box_frame
@@ -77,6 +79,29 @@ def test_suppression_of_frames_that_need_several_passes(spark):
     assert_same_rows(suppress_doubles(box_frame(spark, boxes)), brute_force.suppress_doubles(boxes))
 
 
+@pytest.mark.parametrize("max_overlap", [0, 0.2, 0.5, 0.8])
+def test_suppression_in_a_crowded_frame_of_mixed_sizes(spark, max_overlap):
+    random = Random(0)
+    sizes = (2 ** random.uniform(2, 7) for _ in range(300))
+    shapes = sorted((random.gauss(0, 30), random.gauss(0, 30), size, size * random.uniform(0.7, 1.4)) for size in sizes)
+    kept = []
+    for shape in shapes:
+        kept += [shape] * all(brute_force.overlap(shape, better) <= max_overlap for better in kept)
+    verdicts = suppress_doubles(box_frame(spark, [Box("clip", 0, 0, *shape) for shape in shapes]), max_overlap)
+    assert_same_rows(verdicts.select("x", "is_suppressed"), [(shape[0], shape not in kept) for shape in shapes])
+
+
+def test_boxes_that_touch_nothing_take_one_pass_however_many_they_are(spark):
+    def n_jobs(n_boxes: int) -> int:
+        boxes = box_frame(spark, [Box(x=50.0 * (place % 150), y=50.0 * (place // 150)) for place in range(n_boxes)])
+        spark.sparkContext.setJobGroup(f"{n_boxes} boxes", "suppression")
+        assert suppress_doubles(boxes).where("not is_suppressed").count() == n_boxes
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n_boxes} boxes"))
+
+    few, many = side_by_side(spark, [partial(n_jobs, 900), partial(n_jobs, 20_000)])
+    assert many <= few + 3
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_track_may_span_many_tasks(spark):
     boxes = [Box(frame=frame, x=3 * frame, y=4 * frame, width=0, height=0) for frame in range(3000)]
@@ -109,6 +134,8 @@ def flights(spark):
     ]
     others = at(range(0, 40), source="stone") + at([1, 2], source="speck")
     others += [Box("odd", frame=None), Box("odd", width=0)]
+    # Seen only in every third frame, and too fast to be found without the velocity of the link before.
+    others += [Box("glimpsed", frame, x=30 * frame, y=40 * frame) for frame in (0, 1, 4, 7, 10, 13, 16)]
     boxes = made_up_flights(Random(0)) + crossing + [box for box in others if box.frame != 20]
     rows = FlightTracker().apply(box_frame(spark, boxes)).collect()
     assert len(rows) == len(boxes)
@@ -136,5 +163,16 @@ def test_bees_that_cross_keep_their_heading(flights):
 def test_a_flight_is_judged_as_a_whole(flights):
     verdicts = {(row.source, row.flight_duration, row.verdict) for row in flights if row.source != "swarm"}
     assert verdicts == {
-        ("crossing", 6, "kept"), ("stone", 39, "stationary"), ("speck", 1, "noise"), ("odd", None, "kept")
+        ("crossing", 6, "kept"),
+        ("glimpsed", 16, "kept"),
+        ("stone", 39, "stationary"),
+        ("speck", 1, "noise"),
+        ("odd", None, "kept"),
     }
+
+
+def test_missed_frames_of_kept_flights_are_interpolated(spark, flights):
+    rows = [row for row in flights if row.source in ("glimpsed", "stone", "odd")]
+    filled = fill_missed_frames(spark.createDataFrame(rows + rows)).drop("flight_id")
+    expected = [("glimpsed", n, 30 * n, 40 * n, 40, 40, n > 0 and n % 3 != 1, 50 if n else None) for n in range(17)]
+    assert_same_rows(filled, expected)
