@@ -18,8 +18,8 @@ from boxsift.operators.literal import LITERAL_CLEANERS
 from boxsift.plans import archiving, cleaning, exploration, raw_folder, resuming
 from boxsift.session import build_session
 from boxsift.sources.raw_files import read_drop_folder
-from boxsift.sources.store import CleaningOutput, RecordingStore
-from boxsift.sources.tables import Tables, read_detections
+from boxsift.sources.store import CleaningOutput
+from boxsift.sources.tables import Tables, pooled_schema, read_detections
 from boxsift.streaming import boxes, files, monitors, streaks
 from boxsift.streaming.live_tables import LiveTables
 from boxsift.streaming.uploads import read_uploads
@@ -61,18 +61,21 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Clean Parquet input that has one schema: a pooled table, or one file per recording."""
-    output = _output(spark, options)
-    if options.waves:
-        detections = read_detections(spark, options.input, options.pattern)
-        resuming.clean_in_waves(detections, output, _cleaner(options), options.waves)
-        _show_report(output.history())
+    """Clean a table with a source column, or files of one recording each."""
+    output, cleaner = _output(spark, options), _cleaner(options)
+    if not options.waves:
+        _show_report(cleaning.clean_path(spark, options.input, output, cleaner, options.pattern))
+        return
+    if pooled_schema(spark, options.input):
+        resuming.clean_in_waves(read_detections(spark, options.input, options.pattern), output, cleaner, options.waves)
     else:
-        _show_report(cleaning.clean_path(spark, options.input, output, _cleaner(options), options.pattern))
+        drop_folder = read_drop_folder(spark, options.input)
+        resuming.clean_files_in_waves(drop_folder, output, cleaner, options.waves, options.pattern)
+    _show_report(output.history())
 
 
 def _clean_files(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Clean a drop folder in which schemas drift and files may be broken."""
+    """Clean each file as one recording, even if it has a column named source."""
     drop_folder = read_drop_folder(spark, options.input)
     _show_report(raw_folder.clean_files(drop_folder, _output(spark, options), _cleaner(options), options.pattern))
 
@@ -84,13 +87,19 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy the current boxes of a cleaning output to a new folder that any Parquet reader can use."""
+    """Copy the current boxes of a cleaning output to one new table, partitioned by is_removed."""
     _output(spark, options).boxes().write.partitionBy("is_removed").parquet(options.target)
 
 
+def _stale(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders of an output or archive that reruns have left without current rows, one per line."""
+    for folder in _output(spark, options).stale_folders():
+        print(folder)
+
+
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Consolidate the cleaned boxes of a cleaning output into an archive by camera and day."""
-    store = RecordingStore(spark, options.target)
+    store = archiving.Archive(spark, options.target)
     archiving.archive_output(_output(spark, options), spark.read.parquet(options.recordings), store)
     archiving.archive_contents(store).orderBy(*archiving.LAYOUT).show(ROWS_SHOWN, truncate=False)
 
@@ -172,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     command("clean-files", _clean_files, source, output, rule)
     command("watch", _watch, source, output, rule, trigger)
     command("export", _export, output).add_argument("target", help="new folder")
+    command("stale", _stale, output)
     archive = command("archive", _archive, output)
     archive.add_argument("recordings", help="Parquet catalogue of the videos")
     archive.add_argument("target", help="folder of the archive")

@@ -1,32 +1,50 @@
 """One archive of cleaned boxes, in few large files, laid out by camera and day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxsift.functions.numeric import utc_date
 from boxsift.operators.catalogue import with_camera
-from boxsift.sources.store import CleaningOutput, RecordingStore, gathered
+from boxsift.operators.cleaners import Cleaner, kept_boxes
+from boxsift.operators.joins import except_recordings
+from boxsift.reports.removals import with_status
+from boxsift.sources.store import CleaningOutput, Layout, Part, RecordingStore
+from boxsift.workspace import materialize
 
 ARCHIVE = "archive"
 LAYOUT = ("camera_id", "day")
 
 
-def archive_boxes(kept: DataFrame, sources: DataFrame, recordings: DataFrame, store: RecordingStore) -> None:
-    """Put the kept boxes of the recordings in `sources` into the archive, in place of earlier ones.
+class Archive(RecordingStore):
+    """A recording goes under its camera and the UTC date on which it started; either is null if unknown."""
 
-    A recording goes under the UTC date on which it started. An unknown camera or day is null.
-    """
-    placed = with_camera(kept, recordings.withColumn("day", utc_date("started_at")), "day")
-    report = sources.select("source", F.lit("ok").alias("status")).distinct()
-    store.publish({ARCHIVE: gathered(placed, LAYOUT)}, report, LAYOUT)
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, Layout(LAYOUT))
 
 
-def archive_output(output: CleaningOutput, recordings: DataFrame, store: RecordingStore) -> None:
+def archive_boxes(kept: DataFrame, report: DataFrame, recordings: DataFrame, store: Archive) -> None:
+    """Put the kept boxes of the recordings in a cleaning report into the archive, in place of earlier ones."""
+    report = materialize(report.select("source", "status", "total", "removed"))
+    sound = except_recordings(kept, report.where(F.col("status") == "error"))
+    dated = recordings.withColumn("day", utc_date("started_at"))
+    rows, sources = (with_camera(each, dated, "day") for each in (sound, report.where("total > removed")))
+    store.publish([Part(ARCHIVE, rows, sources)], report)
+
+
+def clean_into_archive(boxes: DataFrame, cleaner: Cleaner, recordings: DataFrame, store: Archive) -> None:
+    """Archive what a cleaner keeps, without writing a file per recording first."""
+    verdicts = cleaner.assess(boxes)
+    archive_boxes(kept_boxes(verdicts.mark(boxes)), with_status(verdicts.counts), recordings, store)
+
+
+def archive_output(output: CleaningOutput, recordings: DataFrame, store: Archive) -> None:
     """Consolidate the per-recording files of a cleaning job."""
-    archive_boxes(output.cleaned(), output.history().where(F.col("status") != "error"), recordings, store)
+    runs = output.history().where(F.col("status") != "error").groupBy("source")
+    latest = runs.agg(F.max(F.struct("run_no", "status", "total", "removed")).alias("latest"))
+    archive_boxes(output.cleaned(), latest.select("source", "latest.*"), recordings, store)
 
 
-def archive_contents(store: RecordingStore) -> DataFrame:
+def archive_contents(store: Archive) -> DataFrame:
     """What the archive holds for each camera and day."""
     return (
         store.read(ARCHIVE)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.operators.cleaners import Cleaner
-from boxsift.operators.joins import lookup, only_recordings
+from boxsift.operators.joins import except_recordings, lookup, only_recordings
 from boxsift.operators.labels import REVIEW_TYPE, REVIEWED_BOX, deciding_reviews
-from boxsift.sources.store import RecordingStore
+from boxsift.reports.removals import with_status
+from boxsift.sources.store import Part, RecordingStore
 from boxsift.workspace import materialize
 
 VERDICTS = "verdicts"
@@ -15,28 +16,29 @@ UNMATCHED = "unmatched_reviews"
 
 def store_verdicts(boxes: DataFrame, store: RecordingStore, cleaner: Cleaner) -> None:
     """Store the boxes of the usable recordings with the cleaner's verdict and no review yet."""
-    usable = cleaner.usable(boxes)
-    verdicts = cleaner.mark(usable).withColumnRenamed("is_removed", "rule_removed")
-    report = usable.groupBy("source").agg(F.lit("ok").alias("status"), F.count("*").alias("total"))
-    store.publish({VERDICTS: verdicts.withColumn("review", F.lit(None).cast(REVIEW_TYPE))}, report)
+    verdicts = cleaner.assess(boxes)
+    report = materialize(with_status(verdicts.counts))
+    usable = except_recordings(verdicts.mark(boxes), report.where(F.col("status") == "error"))
+    rows = usable.withColumnRenamed("is_removed", "rule_removed").withColumn("review", F.lit(None).cast(REVIEW_TYPE))
+    store.publish([Part(VERDICTS, rows, report.where("total > 0"))], report)
 
 
 def merge_reviews(reviews: DataFrame, store: RecordingStore) -> DataFrame:
     """Merge a batch of reviews into the table, and return those that match no stored box.
 
     Each box keeps the latest review it has met, so batches may come in any order and more than
-    once. Only recordings that the batch names are rewritten.
+    once. Only the folders of recordings that the batch names are rewritten.
     """
     stored = store.read(VERDICTS)
     named = materialize(reviews.select(*REVIEWED_BOX).distinct())
-    found = lookup(stored.select(*REVIEWED_BOX), named, REVIEWED_BOX, "left_semi").distinct()
-    unmatched = lookup(reviews, materialize(found), REVIEWED_BOX, "left_anti")
+    found = materialize(lookup(stored.select(*REVIEWED_BOX), named, REVIEWED_BOX, "left_semi").distinct())
+    unmatched = lookup(reviews, found, REVIEWED_BOX, "left_anti")
 
-    report = materialize(reviews.groupBy("source").agg(F.lit("ok").alias("status"), F.count("*").alias("n_reviews")))
+    report = materialize(found.groupBy("source").agg(F.lit("ok").alias("status"), F.count("*").alias("n_reviewed")))
     offers = materialize(deciding_reviews(reviews).withColumnRenamed("review", "offered"))
     offered = lookup(only_recordings(stored, report), offers, REVIEWED_BOX)
     merged = offered.withColumn("review", F.greatest("review", "offered")).drop("offered")
-    store.publish({VERDICTS: merged, UNMATCHED: unmatched}, report)
+    store.publish([Part(VERDICTS, merged, report)], report, **{UNMATCHED: unmatched})
     return store.latest(UNMATCHED)
 
 

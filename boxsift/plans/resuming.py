@@ -1,11 +1,15 @@
 """Cleaning in waves, so that a run that stops loses only the wave it was working on."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.operators.cleaners import Cleaner
 from boxsift.operators.joins import except_recordings, only_recordings
 from boxsift.plans.cleaning import clean
+from boxsift.plans.raw_folder import clean_files
+from boxsift.sources.raw_files import select_files, source_of_file
 from boxsift.sources.store import CleaningOutput
 from boxsift.workspace import materialize
 
@@ -21,10 +25,36 @@ def clean_in_waves(
     """Clean the recordings that `output` has not finished yet, and return the number of waves run.
 
     Each wave is published as a run of its own, and its report is the lasting record of what is
-    finished. What a stopped wave had written never becomes visible. `stop_after` ends the call
+    finished. What a stopped wave had written is replaced. `stop_after` ends the call
     after that many waves, for a job that must fit a time slot.
     """
     names = boxes.select("source") if expected is None else boxes.select("source").union(expected.select("source"))
+
+    def clean_wave(members: DataFrame) -> None:
+        clean(only_recordings(boxes, members), output, cleaner, members)
+
+    return _run_waves(names, output, clean_wave, n_waves, stop_after)
+
+
+def clean_files_in_waves(
+    files: DataFrame, output: CleaningOutput, cleaner: Cleaner, n_waves: int, pattern: str = "*"
+) -> int:
+    """Like `clean_in_waves`, for the matching files of a drop folder."""
+    named = select_files(files, pattern).withColumn("source", source_of_file())
+
+    def clean_wave(members: DataFrame) -> None:
+        clean_files(only_recordings(named, members), output, cleaner)
+
+    return _run_waves(named.select("source"), output, clean_wave, n_waves, None)
+
+
+def _run_waves(
+    names: DataFrame,
+    output: CleaningOutput,
+    clean_wave: Callable[[DataFrame], None],
+    n_waves: int,
+    stop_after: int | None,
+) -> int:
     pending = _with_waves(materialize(names.distinct()), n_waves)
     if not output.is_new():
         pending = except_recordings(pending, output.history())
@@ -34,8 +64,7 @@ def clean_in_waves(
         waves = [0]
     chosen = waves[:stop_after]
     for wave in chosen:
-        members = pending.where(F.col("wave") == wave).select("source")
-        clean(only_recordings(boxes, members), output, cleaner, members)
+        clean_wave(pending.where(F.col("wave") == wave).select("source"))
     return len(chosen)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import has_non_finite_geometry
 from boxsift.schema import GEOMETRY, IMAGE_HEIGHT, IMAGE_WIDTH, require_columns
-from boxsift.sources.store import RecordingStore
+from boxsift.sources.store import Part, RecordingStore
 from boxsift.workspace import materialize
 
 
@@ -43,5 +43,6 @@ def validate(boxes: DataFrame, store: RecordingStore) -> DataFrame:
         F.sum("n_rows").alias("total"),
         F.sum(F.when(is_ok, 0).otherwise(F.col("n_rows"))).alias("quarantined"),
     )
-    store.publish({"valid": judged.where(is_ok).drop("verdict"), "quarantine": judged.where(~is_ok)}, report)
+    valid = Part("valid", judged.where(is_ok).drop("verdict"), report.where("total > quarantined"))
+    store.publish([valid, Part("quarantine", judged.where(~is_ok), report.where("quarantined > 0"))], report)
     return counts

@@ -28,6 +28,12 @@ def score_cleaners(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.score_cleaners(tables.detections, tables.box_reviews, tables.recordings)
 
 
+def score_track_cleaners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scores for cleaning by tracks and by flights, beside those of the four grid cleaners."""
+    tables = Tables(spark, data_dir)
+    return comparisons.score_with_trackers(tables.detections, tables.box_reviews, tables.recordings)
+
+
 def compare_detector_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boxes that a second detector run confirms, loses and adds, per recording."""
     tables = Tables(spark, data_dir)

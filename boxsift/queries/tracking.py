@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxsift.operators.flights import FlightTracker
+from boxsift.operators import flights
 from boxsift.operators.objects import border_objects
 from boxsift.operators.refinements import witness_chains
 from boxsift.operators.suppression import suppress_doubles
@@ -24,7 +24,12 @@ def entrance_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_through_occlusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every box with its flight, followed through missed frames, doubles and crossings, and the verdict on it."""
-    return FlightTracker().apply(Tables(spark, data_dir).detections)
+    return flights.FlightTracker().apply(Tables(spark, data_dir).detections)
+
+
+def fill_missed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kept flight with one box per frame, interpolated where the detector missed it, and its speed."""
+    return flights.fill_missed_frames(track_through_occlusion(spark, data_dir))
 
 
 def suppress_double_boxes(spark: SparkSession, data_dir: str) -> DataFrame:

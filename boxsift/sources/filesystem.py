@@ -1,5 +1,6 @@
 """Small-file access on whatever file system the session is configured for."""
 
+import glob
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +13,26 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """True if there is a file or folder at the location."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.exists(path)
+
+
+def split_glob(spark: SparkSession, location: str) -> tuple[list[str], str | None]:
+    """The URIs of the folders to list for a location, and the name or glob to look for in them, if any."""
+    filesystem, path = resolve(spark, location)
+    path = filesystem.makeQualified(path)
+    if filesystem.isDirectory(path):
+        return [path.toUri().toASCIIString()], None
+    if filesystem.isFile(path):
+        return [path.getParent().toUri().toASCIIString()], path.getName()
+    parents = filesystem.globStatus(path.getParent()) if glob.has_magic(location) else None
+    if not (folders := [found.getPath().toUri().toASCIIString() for found in parents or () if found.isDirectory()]):
+        raise FileNotFoundError(location)
+    return folders, path.getName()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """True if the location exists and is not a folder."""
     filesystem, path = resolve(spark, location)

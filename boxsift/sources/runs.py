@@ -13,17 +13,24 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import StructType
 
 from boxsift.functions.names import column_named
-from boxsift.operators.joins import union_all
 from boxsift.session import default_setting
+from boxsift.sources.columns import pooled
 from boxsift.sources.filesystem import create_text, list_names, read_text
 
-# Left alone, Spark lists a run with one task per recording, which takes longer than reading it.
+# Left alone, Spark lists a table with one task per recording, which takes longer than reading it.
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+def read_folders(spark: SparkSession, table: str, schema: StructType, folders: Sequence[str] = ("",)) -> DataFrame:
+    """The Parquet rows in some or all folders of a table, with partition columns where `schema` has them."""
+    reader = spark.read.schema(schema).option("basePath", table)
+    with default_setting(spark, LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism):
+        return reader.parquet(*(f"{table}/{folder}" for folder in folders)).select(*map(column_named, schema.names))
+
+
 @dataclass(frozen=True)
 class Run:
     """A run's manifest: its number, from 1, its folder name and the schema of each table it wrote."""
@@ -54,10 +61,9 @@ class RunLog:
         names = list_names(self.spark, f"{self.root}/_runs")
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
-    def folders(self, table: str) -> dict[str, int]:
-        """The folders of a table, finished or not, each with the number of its run."""
-        names = (name for name in list_names(self.spark, self.location(table)) if name.startswith("run="))
-        return {name: int(name.removeprefix("run=").partition("-")[0]) for name in names}
+    def folders(self, table: str) -> list[str]:
+        """The folders of a table's runs, finished or not."""
+        return [name for name in list_names(self.spark, self.location(table)) if name.startswith("run=")]
 
     def manifest(self, number: int) -> Run:
         """The manifest of a finished run."""
@@ -72,39 +78,24 @@ class RunLog:
         yield run
         create_text(self.spark, self._manifest_path(number), json.dumps(asdict(run)))
 
-    def write(self, run: Run, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write(self, run: Run, table: str, rows: DataFrame, options: Mapping[str, object] | None = None) -> None:
         """Write the run's part of a table."""
-        rows.write.partitionBy(*partition_by).parquet(f"{self.location(table)}/{run.folder}")
+        rows.write.options(**options or {}).parquet(f"{self.location(table)}/{run.folder}")
         run.schemas[table] = rows.schema.json()
 
     def scan(self, table: str, numbers: Iterable[int]) -> DataFrame:
         """What the given runs wrote to a table, with each row's `run_no`."""
         folders_by_schema: dict[str, list[str]] = {}
         for run in map(self.manifest, numbers):
-            folders_by_schema.setdefault(run.schemas[table], []).append(f"{self.location(table)}/{run.folder}")
+            folders_by_schema.setdefault(run.schemas[table], []).append(run.folder)
         if not folders_by_schema:
             raise FileNotFoundError(f"no run has finished in {self.root}")
-        with default_setting(self.spark, LISTING_TASKS_SETTING, self.spark.sparkContext.defaultParallelism):
-            parts = [self._read(table, schema, folders) for schema, folders in folders_by_schema.items()]
-        return union_all(_with_common_types(parts))
+        return pooled([self._read(table, schema, folders) for schema, folders in folders_by_schema.items()])
 
     def _read(self, table: str, schema_json: str, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(schema_json)).add("run", "string").toNullable()
-        rows = self.spark.read.schema(schema).option("basePath", self.location(table)).parquet(*folders).to(schema)
+        schema = StructType.fromJson(json.loads(schema_json)).add("run", "string")
+        rows = read_folders(self.spark, self.location(table), schema, folders)
         return rows.withColumn("run_no", F.substring_index("run", "-", 1).cast("int")).drop("run")
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/_runs/{number:08d}.json"
-
-
-def _with_common_types(parts: Sequence[DataFrame]) -> list[DataFrame]:
-    """Turn a column into text where runs disagree on its type by more than the width of a number."""
-    kinds: dict[str, set[str]] = {}
-    for column in (column for part in parts for column in part.schema):
-        kind = "number" if isinstance(column.dataType, NumericType) else column.dataType.simpleString()
-        kinds.setdefault(column.name.lower(), set()).add(kind)
-    mixed = {name for name, seen in kinds.items() if len(seen) > 1}
-    return [
-        part.withColumns({name: column_named(name).cast("string") for name in part.columns if name.lower() in mixed})
-        for part in parts
-    ]

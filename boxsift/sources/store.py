@@ -1,45 +1,99 @@
-"""Tables in which a later run replaces whole recordings."""
+"""Plain Parquet tables in which a later run replaces whole recordings.
 
-from collections.abc import Mapping, Sequence
+A run first records in which folder it will place each recording. Then Spark's dynamic partition overwrite
+replaces just those folders, and last comes the run's manifest. Repeating a run that died repairs all it left.
+
+A folder that a run leaves without any rows is not overwritten. The store removes such a folder only if it
+wrote that folder itself; what an earlier program wrote is never deleted, only listed by `stale_folders`.
+"""
+
+import hashlib
+import json
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boxsift.functions.names import folder_name
 from boxsift.functions.numeric import floor_div
-from boxsift.operators.joins import lookup
+from boxsift.operators import joins
+from boxsift.operators.joins import except_recordings, lookup, only_recordings, union_all
 from boxsift.schema import FRAME
-from boxsift.session import side_by_side
-from boxsift.sources.runs import RunLog
+from boxsift.session import default_setting, setting, side_by_side
+from boxsift.sources.columns import OWN_PREFIX, can_read, needs_case, pooled, stored_names
+from boxsift.sources.filesystem import exists, resolve
+from boxsift.sources.runs import Run, RunLog, read_folders
 from boxsift.workspace import materialize, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 REPORT = "report"
+PLACEMENTS = "placements"
+PLACEMENT_SCHEMA = "source string, table string, folder string, schema string"
 FRAMES_PER_STRETCH = 32_768
+N_BUCKETS = 64
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Other readers take Spark's default form of a timestamp for a time without a zone.
+STANDARD_TIMES = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
-def gathered(boxes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Bring together, in frame order, the boxes that are to share a file.
+@dataclass(frozen=True)
+class Layout:
+    """The partition `columns` of a store's tables. A recording lies wholly in one folder.
 
-    Clips with equal values of `by` end up in one task. A long recording is dealt out by stretches
-    of frames, and rebalancing also cuts up any group that is still too large for a task.
+    With `of_source`, the one column is derived from the recording's name and hidden from readers.
     """
-    stretch = F.coalesce(floor_div(F.col("frame"), FRAMES_PER_STRETCH), F.lit(0))
-    balanced = boxes.withColumn("_stretch", stretch).hint("rebalance", *by, "_stretch").drop("_stretch")
-    return balanced.sortWithinPartitions(*dict.fromkeys([*by, *FRAME]))
+
+    columns: Sequence[str]
+    of_source: Callable[[Column], Column] | None = None
+    shares_folders: bool = True
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """The rows with the partition columns."""
+        return rows.withColumn(self.columns[0], self.of_source(F.col("source"))) if self.of_source else rows
+
+    def hide(self, rows: DataFrame) -> DataFrame:
+        """The rows without a derived partition column."""
+        return rows.drop(*self.columns) if self.of_source else rows
+
+    def folder(self) -> Column:
+        """The folder of a placed row, relative to its table."""
+        values = {name: F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in self.columns}
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
+
+
+PER_RECORDING = Layout([f"{OWN_PREFIX}recording"], folder_name, shares_folders=False)
+IN_BUCKETS = Layout([f"{OWN_PREFIX}bucket"], lambda source: F.pmod(F.xxhash64(source), F.lit(N_BUCKETS)))
+
+
+@dataclass(frozen=True)
+class Part:
+    """Rows for a table, and the `recordings` that they are of, which have the layout's columns too."""
+
+    table: str
+    rows: DataFrame
+    recordings: DataFrame
 
 
 class RecordingStore:
-    """Tables of boxes, and a report that says which recordings each run dealt with.
+    """Tables of boxes, and a report that says which recordings each run dealt with. It expects one writer.
 
-    A recording's rows are those of the latest run that reports it with a `status` other than
-    "error". So a rerun replaces the recording in every table, also in one where it now has no rows,
-    a failed rerun leaves the earlier output in place, and other recordings are not touched.
+    A run replaces, in every table it writes, each recording that it reports with a `status` other than "error".
+    A failed recording keeps its earlier output, and other recordings keep theirs.
     """
 
-    def __init__(self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, layout: Layout = IN_BUCKETS, locations: Mapping[str, str] | None = None
+    ):
         self.log = RunLog(spark, root, locations)
+        self.layout = layout
+        self._own_runs: set[str] = set()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Self:
@@ -50,56 +104,157 @@ class RecordingStore:
         """True until the first run has finished."""
         return not self._numbers()
 
-    def publish(
-        self, tables: Mapping[str, DataFrame], report: DataFrame, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Write one run, and return its stored report: one row per `source`, with a `status`."""
+    def publish(self, parts: Sequence[Part], report: DataFrame, **notes: DataFrame) -> DataFrame:
+        """Write one run, and return its stored report: one row per `source`, with a `status`.
+
+        Parts of one table may differ in their columns. `notes` are further tables to keep with the run.
+        """
+        spark, tables = parts[0].rows.sparkSession, list(dict.fromkeys(part.table for part in parts))
+        replaced, is_rerun = report.where(F.col("status") != "error").select("source"), bool(self._attempts())
+        if self.layout.shares_folders:
+            parts = [self._with_neighbours([own for own in parts if own.table == name], replaced) for name in tables]
+        parts = [Part(part.table, self.layout.place(part.rows), self.layout.place(part.recordings)) for part in parts]
         with self.log.new_run(self.log.last_number() + 1) as run:
-            writes = [partial(self.log.write, run, name, rows, partition_by) for name, rows in tables.items()]
-            side_by_side(self.log.spark, [*writes, partial(self.log.write, run, REPORT, report)])
+            self.log.write(run, PLACEMENTS, self._placements(run, parts, replaced, tables))
+            records = [partial(self.log.write, run, name, rows) for name, rows in {REPORT: report, **notes}.items()]
+            with _telling_case(spark, *(part.rows.schema for part in parts)), default_setting(spark, *STANDARD_TIMES):
+                side_by_side(spark, [*(partial(self._overwrite, part) for part in parts), *records])
+        self._own_runs.add(run.folder.removeprefix("run="))
+        if is_rerun:
+            self._clear_own(self._vacated(only_recordings(self._ever_placed(), replaced)))
         return self.latest(REPORT)
 
-    def latest(self, table: str) -> DataFrame:
-        """What the latest run wrote to a table."""
-        return self.log.scan(table, self._numbers()[-1:]).drop("run_no")
+    def latest(self, name: str) -> DataFrame:
+        """The report or a note of the latest run."""
+        return self.log.scan(name, self._numbers()[-1:]).drop("run_no")
 
     def history(self) -> DataFrame:
         """The reports of all finished runs, with `run_no`."""
         return self.log.scan(REPORT, self._numbers())
 
     def read(self, table: str) -> DataFrame:
-        """The current rows of a table."""
-        if len(self._numbers()) == 1:
-            return self.latest(table)
-        owners = materialize(self._owners())
-        rows = self.log.scan(table, self._live_numbers(owners))
-        return lookup(rows, owners, ["source", "run_no"], "left_semi").drop("run_no")
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that a retention policy may drop: wholly replaced runs, and attempts that never finished."""
-        last = self.log.manifest(self.log.last_number())
-        live = {self.log.manifest(number).folder for number in self._live_numbers(self._owners())}
-        return sorted(
-            f"{self.log.location(table)}/{folder}"
-            for table in last.schemas.keys() - {REPORT}
-            for folder, number in self.log.folders(table).items()
-            if number <= last.number and folder not in live
-        )
+        """The current rows of a table, with the columns of all its `parts`."""
+        return pooled(self.parts(table))
+
+    def parts(self, table: str) -> list[DataFrame]:
+        """The current rows of a table, exactly as they were written: one DataFrame for each schema.
+
+        Unlike a plain Parquet reader, this leaves out stale folders and those that only an unfinished run wrote.
+        """
+        schemas = {
+            name: StructType.fromJson(json.loads(text))
+            for number in self._numbers()
+            for name, text in self.log.manifest(number).schemas.items()
+            if name.startswith(f"{table}/")
+        }
+        if not schemas:
+            raise FileNotFoundError(f"no run has finished writing {self.log.location(table)}")
+        if len(schemas) == len(self._attempts()) == 1:
+            return [self.layout.hide(self._scan(table, *schemas.values(), F.lit(True)))]
+        live = materialize(self._live().where(F.col("table") == table))
+        in_use = sorted(row.schema for row in live.select("schema").distinct().collect()) or list(schemas)[-1:]
+        return [self._part(table, name, schemas, live.where(F.col("schema") == name)) for name in in_use]
+
+    def stale_folders(self) -> list[str]:
+        """Folders that hold no current rows. Until their owner deletes them, a plain Parquet reader sees them."""
+        return sorted(self._vacated(self._ever_placed()))
 
     def _numbers(self) -> range:
         return range(1, self.log.last_number() + 1)
 
-    def _owners(self) -> DataFrame:
-        return self.history().where(F.col("status") != "error").groupBy("source").agg(F.max("run_no").alias("run_no"))
+    def _attempts(self) -> list[str]:
+        return self.log.folders(PLACEMENTS)
+
+    def _ever_placed(self) -> DataFrame:
+        """The placements of all runs, finished or not, with their `run`."""
+        return self.log.spark.read.schema(f"{PLACEMENT_SCHEMA}, run string").parquet(self.log.location(PLACEMENTS))
+
+    def _live(self) -> DataFrame:
+        """For each table and recording that has rows in it, their `folder` and `schema`."""
+        placed = self.log.scan(PLACEMENTS, self._numbers()).groupBy("table", "source")
+        latest = placed.agg(F.max(F.struct("run_no", "folder", "schema")).alias("latest"))
+        return latest.select("table", "source", "latest.folder", "latest.schema").where(F.isnotnull("folder"))
+
+    def _placements(self, run: Run, parts: Sequence[Part], replaced: DataFrame, tables: list[str]) -> DataFrame:
+        """Where the run puts what. A row without a folder says that the recording's earlier rows are void."""
+        placements = []
+        for part in parts:
+            text = part.rows.schema.toNullable().json()
+            schema = f"{part.table}/{hashlib.sha256(text.encode()).hexdigest()[:16]}"
+            run.schemas[schema] = text
+            described = {"table": F.lit(part.table), "folder": self.layout.folder(), "schema": F.lit(schema)}
+            placements.append(part.recordings.withColumns(described).select("source", *described))
+        return union_all([*placements, replaced.withColumn("table", F.explode(F.lit(tables)))])
+
+    def _with_neighbours(self, parts: Sequence[Part], replaced: DataFrame) -> Part:
+        """One part that also has the other recordings of every folder that it enters or leaves."""
+        table, rows = parts[0].table, pooled([part.rows for part in parts])
+        columns = ["source", *self.layout.columns]
+        recordings = union_all(self.layout.place(part.recordings).select(columns) for part in parts)
+        if self.is_new():
+            return Part(table, rows, recordings)
+        left = only_recordings(self._live().where(F.col("table") == table), replaced).select("folder")
+        touched = [row.folder for row in left.union(recordings.select(self.layout.folder())).distinct().collect()]
+        sharing = self.layout.place(self.read(table)).where(self.layout.folder().isin(touched))
+        neighbours = materialize(except_recordings(sharing, replaced))
+        everyone = recordings.union(neighbours.select(columns).distinct())
+        return Part(table, pooled([rows, self.layout.hide(neighbours)]), everyone)
+
+    def _overwrite(self, part: Part) -> None:
+        """Clips that share a folder meet in one task. A long recording is dealt out by stretches of frames.
+
+        Rebalancing also cuts up any stretch that is still too large for a task.
+        """
+        by, stretch = self.layout.columns, f"{OWN_PREFIX}stretch"
+        stretched = part.rows.withColumn(stretch, F.coalesce(floor_div(F.col("frame"), FRAMES_PER_STRETCH), F.lit(0)))
+        gathered = stretched.hint("rebalance", *by, stretch).drop(stretch).sortWithinPartitions(*by, *FRAME)
+        writer = gathered.toDF(*stored_names(part.rows.schema)).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.log.location(part.table), "overwrite", list(by))
 
-    def _live_numbers(self, owners: DataFrame) -> list[int]:
-        return sorted({self.log.last_number(), *(row.run_no for row in owners.select("run_no").distinct().collect())})
+    def _scan(self, table: str, schema: StructType, in_folders: Column) -> DataFrame:
+        on_disk = StructType()
+        for name, field in zip(stored_names(schema), schema):
+            on_disk.add(name, field.dataType, metadata=field.metadata)
+        with _telling_case(self.log.spark, schema):
+            stored = read_folders(self.log.spark, self.log.location(table), on_disk)
+            rows = stored.toDF(*schema.names).where(in_folders)
+            # A scan goes by the setting that holds when it runs, so here it has to run now.
+            return materialize(rows) if needs_case(schema) else rows
+
+    def _part(self, table: str, name: str, schemas: Mapping[str, StructType], own: DataFrame) -> DataFrame:
+        """The rows of the live placements `own`, from a scan that opens no file that its schema cannot read."""
+        folder, folders = self.layout.folder(), own.select("folder").distinct()
+        listed = [row.folder for row in folders.take(joins.MAX_LISTED_NAMES + 1)]
+        if len(listed) <= joins.MAX_LISTED_NAMES:
+            in_folders = folder.isin(listed)
+        else:
+            harmless = [other for other, written in schemas.items() if can_read(schemas[name], written)]
+            foreign = self._ever_placed().where((F.col("table") == table) & ~F.col("schema").isin(name, *harmless))
+            in_folders = ~folder.isin([row.folder for row in foreign.select("folder").subtract(folders).collect()])
+        rows, key = self._scan(table, schemas[name], in_folders), {"source": F.col("source"), "folder": folder}
+        return self.layout.hide(lookup(rows, own.select(*key), key, "left_semi"))
+
+    def _vacated(self, placements: DataFrame) -> dict[str, str]:
+        """The existing folders among `placements` that no recording lives in now, each with its last `run`."""
+        last_runs = placements.where(F.isnotnull("folder")).groupBy("table", "folder").agg(F.max("run"))
+        unused = last_runs if self.is_new() else last_runs.join(self._live(), ["table", "folder"], "left_anti")
+        paths = ((f"{self.log.location(table)}/{folder}", run) for table, folder, run in unused.toLocalIterator())
+        return {path: run for path, run in paths if exists(self.log.spark, path)}
+
+    def _clear_own(self, vacated: Mapping[str, str]) -> None:
+        foreign = [path for path, run in vacated.items() if run not in self._own_runs]
+        if foreign:
+            logger.warning("%d folders of earlier runs are stale and should be deleted: %s", len(foreign), foreign[:5])
+        for own in vacated.keys() - foreign:
+            filesystem, path = resolve(self.log.spark, own)
+            filesystem.delete(path, True)
 
 
 class CleaningOutput(RecordingStore):
-    """A cleaned and a removed folder, in which each run has one subfolder per recording with rows.
+    """A cleaned and a removed folder, each with one subfolder per recording that has rows there.
 
-    With `pooled`, recordings share large files instead, which suits runs over millions of clips.
+    With `pooled`, recordings share large files instead, which suits runs over millions of clips. They then
+    share one schema too, and a rerun rewrites all files that its recordings lie in.
     """
 
     def __init__(
@@ -110,26 +265,26 @@ class CleaningOutput(RecordingStore):
         removed: str | None = None,
         pooled: bool = False,
     ):
-        super().__init__(
-            spark, root, {"cleaned": cleaned or f"{root}/cleaned", "removed": removed or f"{root}/removed"}
-        )
-        self.pooled = pooled
-
-    def replace(self, kept: DataFrame, removed: DataFrame, report: DataFrame) -> DataFrame:
-        """Replace the reported recordings in both folders at once."""
-        subfolder = {} if self.pooled else {"recording": folder_name(F.col("source"))}
-        halves = {"cleaned": kept.withColumns(subfolder), "removed": removed.withColumns(subfolder)}
-        return self.publish(halves, report, list(subfolder))
+        locations = {"cleaned": cleaned or f"{root}/cleaned", "removed": removed or f"{root}/removed"}
+        super().__init__(spark, root, IN_BUCKETS if pooled else PER_RECORDING, locations)
 
     def cleaned(self) -> DataFrame:
         """The boxes in the cleaned folder."""
-        return self.read("cleaned").drop("recording")
+        return self.read("cleaned")
 
     def removed(self) -> DataFrame:
         """The boxes in the removed folder."""
-        return self.read("removed").drop("recording")
+        return self.read("removed")
+
+    def marked_parts(self) -> list[DataFrame]:
+        """The `parts` of both folders; `is_removed` says which one holds them."""
+        halves = {"removed": F.lit(True), "cleaned": F.lit(False)}
+        return [part.withColumn("is_removed", flag) for name, flag in halves.items() for part in self.parts(name)]
 
     def boxes(self) -> DataFrame:
-        """The boxes of both folders; `is_removed` says which one holds them."""
-        removed = self.removed().withColumn("is_removed", F.lit(True))
-        return removed.unionByName(self.cleaned().withColumn("is_removed", F.lit(False)), allowMissingColumns=True)
+        """The boxes of both folders, with `is_removed`."""
+        return pooled(self.marked_parts())
+
+
+def _telling_case(spark: SparkSession, *schemas: StructType) -> AbstractContextManager:
+    return setting(spark, "spark.sql.caseSensitive", True) if any(map(needs_case, schemas)) else nullcontext()

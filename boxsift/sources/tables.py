@@ -1,23 +1,39 @@
 """Parquet input that Spark can read natively: pooled tables, and folders of like files."""
 
+import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boxsift.functions.names import matches
 from boxsift.schema import COUNTERS, GEOMETRY
 
 
+def pooled_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema of a Parquet table with a `source` column; None for anything else, such as a drop folder."""
+    try:
+        schema = spark.read.option("ignoreCorruptFiles", True).parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise
+        return None
+    return schema if "source" in schema.names else None
+
+
 def read_detections(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The boxes of the recordings whose name matches `pattern`, from a file, a folder or a glob.
 
-    Where the data has no `source` column, each file is one recording, named after the file, and
-    files that do not match are never opened. The files must share one schema and may be of any
-    size; `boxsift.sources.raw_files` handles drifting schemas and broken files.
+    Where the data has no `source` column, each ``.parquet`` file is one recording, named after the file,
+    and other files are never opened. All files are read with the schema of one of them; to check each
+    file and give it its own, as the cleaning jobs do, use `boxsift.sources.raw_files`.
     """
-    boxes = spark.read.parquet(path)
-    if "source" not in boxes.columns:
+    if schema := pooled_schema(spark, path):
+        boxes = spark.read.schema(schema).parquet(path)
+    else:
+        boxes = spark.read.parquet(path, pathGlobFilter=re.sub(r"[\\?\[\]{}]", r"\\\g<0>", pattern) + ".parquet")
         # Spark gives the name in URL form, where a plus sign stands for itself.
         file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
         boxes = boxes.select(F.regexp_replace(file_name, r"\.parquet\z", "").alias("source"), "*")

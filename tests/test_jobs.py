@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boxsift.operators.cleaners import StationaryCleaner, VanishingCleaner
 from boxsift.operators.literal import LiteralStationaryCleaner, LiteralVanishingCleaner
-from boxsift.plans import archiving, cleaning, overrides, resuming, validation
+from boxsift.plans import archiving, cleaning, overrides, resuming, retuning, validation
 from boxsift.plans.exploration import explore
 from boxsift.queries import upkeep, upkeep_sql
 from boxsift.queries.common_sql import CLEANER_COUNTS
@@ -22,7 +22,17 @@ VERDICT = ("source", "frame", "is_removed")
 
 
 def recordings_in(folder: Path) -> set[str]:
-    return {path.parent.name.removeprefix("recording=") for path in folder.glob("run=*/*/*.parquet")}
+    return {path.parent.name.removeprefix("boxsift_recording=") for path in folder.glob("*/*.parquet")}
+
+
+def on_disk(output: CleaningOutput) -> list[tuple]:
+    """The verdicts as a reader finds them that knows nothing of this library."""
+    return [
+        (*row, is_removed)
+        for half, is_removed in (("cleaned", False), ("removed", True))
+        for file in Path(output.log.location(half)).rglob("*.parquet")
+        for row in rows_of(pq.read_table(file, columns=["source", "frame"]))
+    ]
 
 
 @pytest.fixture
@@ -50,11 +60,54 @@ def test_a_run_writes_per_recording_and_a_rerun_replaces_whole_recordings(spark,
     assert pq.read_schema(next((tmp_path / "kept").rglob("*.parquet"))).names == list(Box._fields)
 
     second = at([7], source="mixed") + [Box("sound", y=math.inf), Box("bad", frame=3)]
+    untouched = {file: file.stat().st_mtime_ns for file in tmp_path.glob("gone/*=stone/*.parquet")}
     for _ in range(2):
         cleaning.clean(box_frame(spark, second), output, VanishingCleaner())
         current = [("mixed", 7, False), ("sound", 1, False), ("stone", 0, True), ("stone", 20, True), ("bad", 3, False)]
         assert_same_rows(output.boxes().select(*VERDICT), current)
-    assert [Path(folder).name[:12] for folder in output.superseded_folders()] == ["run=00000002"] * 2
+        assert_same_rows(on_disk(output), current)
+    assert untouched and all(file.stat().st_mtime_ns == written for file, written in untouched.items())
+    assert output.stale_folders() == []
+
+
+def test_what_an_earlier_program_wrote_is_overwritten_or_listed_but_never_deleted(spark, tmp_path, caplog):
+    first, second = (CleaningOutput(spark, str(tmp_path)) for _ in range(2))
+    boxes = at([0, 20, 99], source="a") + at([0, 20, 99], source="b")
+    cleaning.clean(box_frame(spark, boxes), first, VanishingCleaner())
+    cleaning.clean(box_frame(spark, at([1, 21, 98], source="a") + at([7], source="b")), second, VanishingCleaner())
+    current = [("a", 1, True), ("a", 21, True), ("a", 98, False), ("b", 7, False)]
+    assert_same_rows(second.boxes().select(*VERDICT), current)
+    assert_same_rows(on_disk(second), [*current, ("b", 0, True), ("b", 20, True)])
+    assert second.stale_folders() == [f"{tmp_path}/removed/boxsift_recording=b"]
+    assert "boxsift_recording=b" in caplog.text
+
+
+def test_a_rerun_into_shared_files_keeps_the_neighbours(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("boxsift.sources.store.N_BUCKETS", 2)
+    output = CleaningOutput(spark, str(tmp_path), pooled=True)
+    boxes = [box for name in "abcdef" for box in at([0, 20, 99], source=name)]
+    cleaning.clean(box_frame(spark, boxes), output, VanishingCleaner())
+    cleaning.clean(box_frame(spark, [Box("a", 7)]).withColumn("pass", F.lit(2)), output, VanishingCleaner())
+    current = [("a", 7, False), *((box.source, box.frame, box.frame < 99) for box in boxes[3:])]
+    assert_same_rows(on_disk(output), current)
+    assert_same_rows(output.boxes().select(*VERDICT), current)
+
+
+def test_input_columns_may_have_the_names_that_storage_might_want(spark, output):
+    names = ("run", "run_no", "recording", "folder")
+    boxes = box_frame(spark, [Box()]).withColumns({name: F.lit(name) for name in names})
+    cleaning.clean(boxes, output, VanishingCleaner())
+    assert_same_table(output.cleaned(), boxes.toArrow())
+
+
+def test_retuning_counts_the_boxes_that_change_sides(spark, output):
+    moved = at([0, 16, 16], source="a") + at([0, 25, 50, 75], source="a", x=500) + at([9], source="a", x=100)
+    boxes = box_frame(spark, moved + at([0, 16], source="b") + [Box("bad", x=math.nan)])
+    cleaning.clean(boxes, output, VanishingCleaner())
+    assert_same_rows(
+        retuning.retune(boxes, output, VanishingCleaner(max_gap=30, min_duration=20)),
+        [("a", "ok", 3, 4, 4, 3, 4), ("b", "ok", 2, 2, 0, 2, 0), ("bad", "error", None, None, None, None, None)],
+    )
 
 
 def test_literal_output_counts_copies_and_stores_rows_once(spark, output):
@@ -70,26 +123,27 @@ def test_literal_stationary_output_carries_its_helper_columns(spark, output):
     assert_same_rows(output.cleaned().select("diff", "is_new_group", "streak_id"), [(0, 0, 0), (5, 0, 0), (45, 1, 1)])
 
 
-@pytest.mark.parametrize("last_written", ["cleaned", "report"])
-def test_a_restart_finishes_what_a_crash_left(spark, monkeypatch, output, last_written):
+@pytest.mark.parametrize("unwritten", ["removed", None], ids=["between the folders", "before the manifest"])
+def test_a_restart_finishes_what_a_crash_left(spark, monkeypatch, output, unwritten):
     boxes = [box for name in "abcdef" for box in at([0, 20, 99], source=name)]
     job = (box_frame(spark, boxes), output, VanishingCleaner(), 2)
-    write = RunLog.write
+    overwrite = RecordingStore._overwrite
 
-    def write_and_crash(log, run, table, *arguments):
-        write(log, run, table, *arguments)
-        if (run.number, table) == (2, last_written):
+    def write_and_crash(store, part):
+        if store.is_new() or part.table != unwritten:
+            overwrite(store, part)
+        if not store.is_new():
             raise ConnectionError
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(RunLog, "write", write_and_crash)
+        patched.setattr(RecordingStore, "_overwrite", write_and_crash)
         resuming.clean_in_waves(*job)
     finished = {row.source for row in output.history().collect()}
     assert {row.source for row in output.boxes().collect()} == finished < set("abcdef")
 
     assert [resuming.clean_in_waves(*job) for _ in range(2)] == [1, 0]
-    assert [Path(folder).name[:12] for folder in output.superseded_folders()] == ["run=00000002"] * 2
-    assert_same_rows(output.boxes().select(*VERDICT), [(box.source, box.frame, box.frame < 99) for box in boxes])
+    for found in (output.boxes().select(*VERDICT), on_disk(output)):
+        assert_same_rows(found, [(box.source, box.frame, box.frame < 99) for box in boxes])
     assert_same_rows(resuming.progress(output), [(name, "ok", 1, 2, 1 if name in finished else 2) for name in "abcdef"])
 
 
@@ -121,13 +175,15 @@ def test_the_archive_shares_files_and_doubles_nothing(spark, tmp_path, output):
         return spark.createDataFrame(rows, "source string, camera_id long, started_at timestamp")
 
     cleaning.clean(box_frame(spark, [Box("a"), Box("b"), Box("unlisted")]), output, VanishingCleaner())
-    store, day = RecordingStore(spark, str(tmp_path / "store")), ARRIVAL.date()
+    store, day = archiving.Archive(spark, str(tmp_path / "store")), ARRIVAL.date()
     archiving.archive_output(output, catalogue(1), store)
-    assert len(list(tmp_path.glob("store/archive/*/camera_id=1/day=2026-01-01/*.parquet"))) == 1
+    assert len(list(tmp_path.glob("store/archive/camera_id=1/day=2026-01-01/*.parquet"))) == 1
     archiving.archive_output(output, catalogue(2), store)
     assert_same_rows(
         archiving.archive_contents(store).drop("last_received"), [(1, day, 1, 1), (2, day, 1, 1), (None, None, 1, 1)]
     )
+    plain = spark.read.parquet(str(tmp_path / "store" / "archive")).select("source", "camera_id")
+    assert_same_rows(plain, [("a", 1), ("b", 2), ("unlisted", None)])
 
 
 def test_reviews_may_be_merged_in_any_batches(spark, tmp_path, awkward_dir):

@@ -1,13 +1,19 @@
-"""The shape of the physical plans."""
+"""The shape of the physical plans, and how often they read their input."""
 
 import re
 
 import pytest
 
-from boxsift.operators.cleaners import CompositeCleaner, StationaryCleaner
+from boxsift.operators.cleaners import DEFAULT_CLEANERS, CompositeCleaner, StationaryCleaner
+from boxsift.plans.cleaning import clean
 from boxsift.queries.evaluation import literal_mode_differences
 from boxsift.queries.sweeps import grid_shift_sensitivity
+from boxsift.reports import tuning
+from boxsift.sources.store import CleaningOutput
 from boxsift.sources.tables import Tables
+from tests.support import at, box_frame, with_pass_counter
+
+SCENE = [box for x in range(1000, 1400, 40) for box in at([*range(0, 400, 10), 900, 1000], x=x)]
 
 
 def test_streaks_of_clips_take_two_shuffles_and_read_only_what_they_need(spark, sample_dir, capsys):
@@ -28,3 +34,18 @@ def test_chains_of_joins_stay_short_enough_for_the_jvm_to_compile(spark, sample_
     result.collect()
     result.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("cleaner", DEFAULT_CLEANERS, ids=lambda cleaner: cleaner.name)
+def test_cleaning_reads_the_boxes_once_to_judge_and_once_per_folder(spark, tmp_path, cleaner):
+    boxes, n_passes = with_pass_counter(box_frame(spark, SCENE))
+    clean(boxes, CleaningOutput(spark, str(tmp_path)), cleaner)
+    assert n_passes() <= (4 if isinstance(cleaner, CompositeCleaner) else 3)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_four_shifted_grids_take_two_passes(spark):
+    boxes, n_passes = with_pass_counter(box_frame(spark, SCENE))
+    assert tuning.grid_shift_sensitivity(boxes).collect() == [("clip", 420, 400, 400, 400)]
+    assert n_passes() <= 2
