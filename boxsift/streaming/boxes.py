@@ -8,10 +8,10 @@ from boxsift.schema import FRAME, GEOMETRY
 from boxsift.streaming.live_tables import Batch, LiveTables, Table
 from boxsift.workspace import materialize
 
-LATEST_BOXES = Table("latest_boxes", key=(*FRAME, "box_index"))
+LATEST_BOXES = Table("latest_boxes", key=(*FRAME, "box_index"), time="frame")
 UNKEYED_BOXES = Table("unkeyed_boxes")
-POINTS = Table("points")
-CONFIRMED_POINTS = Table("confirmed_points")
+POINTS = Table("points", time="frame")
+CONFIRMED_POINTS = Table("confirmed_points", time="frame")
 
 
 def ingest_boxes(batch: Batch) -> None:
@@ -24,7 +24,7 @@ def ingest_boxes(batch: Batch) -> None:
     rows = batch.rows.withColumn("n_versions", F.lit(1).cast("long"))
     has_key = F.isnotnull("frame") & F.isnotnull("box_index")
     arrived = rows.where(has_key)
-    stored = batch.stored(LATEST_BOXES, arrived, arrived.select(*key, F.col("frame").alias("since")), since="frame")
+    stored = batch.stored(LATEST_BOXES, arrived, arrived.select(*key, F.col("frame").alias("since")))
     version = F.struct("received_at", *GEOMETRY, "confidence")
     merged = arrived.union(stored).groupBy(*key).agg(
         F.max(version).alias("latest"), F.sum("n_versions").alias("n_versions")
@@ -44,11 +44,11 @@ def confirm_points(batch: Batch, max_step: float = MAX_STEP) -> None:
     frame = F.try_add("frame", "offset")
     around = arrived.select(*FRAME, F.explode(F.lit([-1, 0, 1])).alias("offset"))
     touched = around.select("source", frame.alias("frame"), frame.alias("since"))
-    stored = batch.stored(POINTS, arrived, touched, since="frame")
+    stored = batch.stored(POINTS, arrived, touched)
     fresh = materialize(arrived.join(stored.hint("merge"), list(POINT), "left_anti"))
     batch.upsert(POINTS, fresh)
 
     points = fresh.union(stored)
     confirmed = nearest_in_adjacent_frames(points, points, max_step).select(*POINT).distinct()
-    emitted = batch.stored(CONFIRMED_POINTS, arrived, touched, since="frame")
+    emitted = batch.stored(CONFIRMED_POINTS, arrived, touched)
     batch.upsert(CONFIRMED_POINTS, confirmed.join(emitted.hint("merge"), list(POINT), "left_anti"))

@@ -3,17 +3,23 @@
 Micro-batch n is run n + 1 of a `RunLog`. It writes only the rows it changes, and they appear in all
 tables together. A batch that Spark replays after a restart is skipped if its run had finished, and
 otherwise starts again from the same stored rows.
+
+Rows are stored in order of recording and time, in small row groups. A batch names its recordings and their
+earliest times in a filter, by which Parquet skips the row groups of all other history without decoding them.
 """
 
+import heapq
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boxsift.functions.numeric import MAX_BIGINT
 from boxsift.operators.joins import lookup
 from boxsift.sources.runs import Run, RunLog
 from boxsift.streaming.uploads import start_stream
@@ -23,15 +29,22 @@ from boxsift.workspace import materialize
 # it, and so on. A table is therefore read from a few dozen folders however long the stream has run.
 FOLD_FACTOR = 16
 
-MAX_PUSHED_SOURCES = 100
+ROWS_PER_GROUP = 20_000
+MAX_PUSHED_SOURCES = 50_000
+MAX_PUSHED_BOUNDS = 100
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a `key`, a row replaces the earlier one of that key; without, rows only accumulate."""
+    """A stored table. With a `key`, a row replaces the earlier one of that key; without, rows only accumulate.
+
+    `time` names the column by which a batch can leave out a recording's older rows. It must never fall from
+    one version of a row to the next.
+    """
 
     name: str
     key: Sequence[str] = ()
+    time: str | None = None
 
 
 class LiveTables:
@@ -69,21 +82,20 @@ class Batch:
     log: RunLog
     run: Run
 
-    def stored(self, table: Table, like: DataFrame, touched: DataFrame, since: str | None = None) -> DataFrame:
+    def stored(self, table: Table, like: DataFrame, touched: DataFrame) -> DataFrame:
         """The stored rows, in the columns of `like`, that match a row of `touched` on all of its columns.
 
-        If `since` names a stored column, `touched` also has a column "since", and rows below it are
-        left out. The column must never fall from one version of a row to the next.
+        A column "since" in `touched` is not matched. It leaves out the rows whose time is below it.
         """
         numbers = _covering_runs(self.run.number - 1)
         if not numbers:
             return like.limit(0)
-        on = [name for name in touched.columns if name != "since"]
-        wanted = materialize(touched.groupBy(*on).agg(F.min("since" if since else F.lit(0)).alias("since")))
+        on, time = touched.drop("since").columns, table.time if "since" in touched.columns else None
+        wanted = materialize(touched.groupBy(*on).agg(F.min("since" if time else F.lit(0)).alias("since")))
         versions = self.log.scan(table.name, numbers)
         if "source" in on:
-            versions = versions.where(_file_filter(wanted, since))
-        matching = lookup(versions, wanted, on, "left_semi", where=_is_recent(since, F.col("since")))
+            versions = versions.where(_file_filter(wanted, time))
+        matching = lookup(versions, wanted, on, "left_semi", where=_is_recent(time, F.col("since")))
         return materialize(_current(matching, table, numbers).select(*like.columns))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -103,7 +115,18 @@ class Batch:
         if folded := _covering_runs(number - 1, after=number - _span(number)):
             versions = self.log.scan(table.name, folded).unionByName(changes.withColumn("run_no", F.lit(number)))
             changes = _latest_versions(versions, table)
-        self.log.write(self.run, table.name, changes)
+        if "source" in changes.columns:
+            changes = changes.hint("rebalance", "source").sortWithinPartitions("source", *filter(None, [table.time]))
+        self.log.write(self.run, table.name, changes, _file_options())
+
+
+def _file_options() -> dict[str, object]:
+    """Small row groups that tell which recordings they hold: by their dictionary, or else by a Bloom filter."""
+    return {
+        "parquet.block.row.count.limit": ROWS_PER_GROUP,
+        "parquet.bloom.filter.expected.ndv#source": ROWS_PER_GROUP,
+        "parquet.bloom.filter.fpp#source": 1e-7,
+    }
 
 
 def _span(number: int) -> int:
@@ -132,10 +155,16 @@ def _is_recent(column: str | None, bound: Column) -> Column:
     return F.isnull(column) | (F.col(column) >= bound) if column else F.lit(True)
 
 
-def _file_filter(wanted: DataFrame, since: str | None) -> Column:
-    """A filter in literals, by which Parquet skips what cannot match. A large batch does without."""
-    bounds = wanted.groupBy("source").agg(F.min("since")).take(MAX_PUSHED_SOURCES + 1)
+def _file_filter(wanted: DataFrame, time: str | None) -> Column:
+    """A filter in literals, by which Parquet skips what cannot match. Recordings with close bounds share one.
+
+    Only a batch of more than `MAX_PUSHED_SOURCES` recordings does without, and scans the whole table.
+    """
+    bounds = wanted.groupBy("source").agg(F.min(F.coalesce("since", F.lit(MAX_BIGINT)))).take(MAX_PUSHED_SOURCES + 1)
     if len(bounds) > MAX_PUSHED_SOURCES:
         return F.lit(True)
-    tests = ((F.col("source") == source) & _is_recent(since, F.lit(bound)) for source, bound in bounds)
+    bounds.sort(key=operator.itemgetter(1))
+    widest_gaps = heapq.nlargest(MAX_PUSHED_BOUNDS, range(1, len(bounds)), lambda at: bounds[at][1] - bounds[at - 1][1])
+    groups = (bounds[start:end] for start, end in pairwise(sorted({0, *widest_gaps, len(bounds)})))
+    tests = (F.col("source").isin(list(dict(group))) & _is_recent(time, F.lit(group[0][1])) for group in groups)
     return reduce(operator.or_, tests, F.lit(False))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsift.functions.numeric import MICROS_PER_SECOND, finite_or_null, frames_between
+from boxsift.functions.numeric import MAX_BIGINT, MICROS_PER_SECOND, finite_or_null, frames_between
 from boxsift.operators.catalogue import camera_region, with_camera_settings
 from boxsift.operators.joins import lookup
 from boxsift.operators.ordered import max_before
@@ -12,8 +12,9 @@ from boxsift.streaming.live_tables import Batch, LiveTables, Table
 from boxsift.workspace import materialize
 
 ROI_WINDOWS = Table("roi_windows", key=("camera_id", "window_start"))
-ARRIVALS = Table("arrivals")
-UPLOAD_LATENESS = Table("upload_lateness", key=("source", "instant"))
+ARRIVALS = Table("arrivals", time="instant")
+UPLOAD_LATENESS = Table("upload_lateness", key=("source", "instant"), time="instant")
+TOP_FRAMES = Table("top_frames", key=("source",))
 
 
 def count_roi_activity(batch: Batch, catalogue: Tables, length: str = "10 minutes", slide: str = "5 minutes") -> None:
@@ -44,14 +45,18 @@ def measure_lateness(batch: Batch, max_gap: int = 30) -> None:
     framed = batch.rows.where(F.isnotnull("frame")).withColumn("instant", F.unix_micros("received_at"))
     arrived = materialize(framed.groupBy(*upload, "frame").count())
     batch.upsert(ARRIVALS, arrived)
-    reopened = batch.stored(
-        ARRIVALS, arrived, arrived.select("source", F.col("instant").alias("since")), since="instant"
-    )
-    frames = arrived.union(reopened)
+    reach = arrived.select("source", F.col("instant").alias("since"))
+    frames = arrived.union(batch.stored(ARRIVALS, arrived, reach))
 
-    delivered = arrived.select(*upload, F.col("frame").alias("top_frame"))
-    delivered = delivered.union(batch.stored(UPLOAD_LATENESS, delivered, arrived.select("source")))
-    tops = delivered.groupBy(*upload).agg(F.max("top_frame").alias("top_frame"))
+    delivered = frames.select(*upload, F.col("frame").alias("top_frame"))
+    old_tops = batch.stored(TOP_FRAMES, delivered.drop("instant"), arrived.select("source"))
+    top = F.max("top_frame").alias("top_frame")
+    batch.upsert(TOP_FRAMES, delivered.drop("instant").union(old_tops).groupBy("source").agg(top))
+    # All that came before the reopened uploads: the front that the first of them had, or else the stored top.
+    old_fronts = batch.stored(UPLOAD_LATENESS, delivered.withColumnRenamed("top_frame", "front"), reach)
+    known = old_fronts.union(old_tops.select("source", F.lit(MAX_BIGINT), "top_frame"))
+    earlier = known.groupBy("source").agg(F.lit(-MAX_BIGINT), F.min(F.struct("instant", "front"))["front"])
+    tops = delivered.union(earlier).groupBy(*upload).agg(top)
     fronts = max_before(tops, ["source"], F.col("instant"), {"front": F.col("top_frame")}, 60 * MICROS_PER_SECOND)
 
     lateness = F.when(F.col("front") > F.col("frame"), frames_between("frame", "front")).otherwise(0)
@@ -59,7 +64,7 @@ def measure_lateness(batch: Batch, max_gap: int = 30) -> None:
         lookup(frames, materialize(fronts.drop("top_frame")), upload)
         .groupBy(*upload)
         .agg(
-            F.max("frame").alias("top_frame"),
+            F.max("front").alias("front"),
             F.sum("count").alias("n_boxes"),
             F.sum(F.when(lateness > 0, F.col("count")).otherwise(0)).alias("n_late"),
             F.sum(F.when(lateness > max_gap, F.col("count")).otherwise(0)).alias("n_beyond_gap"),

@@ -1,33 +1,53 @@
 """Live streaks, and the bans, alerts and verdicts that follow from them.
 
 The state of each job is the table of runs (see `boxsift.operators.streaks`): about one row per
-streak, with totals that new boxes merge into. A late box can extend a streak or unite two without
-any earlier box being read again.
+streak, with totals that new boxes merge into. A batch reopens only the streaks within reach of its
+boxes, and one summary per cell stands for all that came before. So a late box can extend a streak or
+unite two without any earlier box being read again.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import Grid, has_cell
 from boxsift.functions.measures import MEAN_CENTER
-from boxsift.functions.numeric import shift_frame
+from boxsift.functions.numeric import holds, shift_frame
 from boxsift.operators.cleaners import CompositeCleaner, StaticCellCleaner, VanishingCleaner
-from boxsift.operators.streaks import StreakFinder
-from boxsift.reports.streak_tables import cell_evidence
+from boxsift.operators.joins import union_all
+from boxsift.operators.streaks import StreakFinder, StreakIndex
 from boxsift.schema import CELL
 from boxsift.streaming.live_tables import Batch, LiveTables, Table
 from boxsift.workspace import materialize
 
-RUNS = Table("runs", key=(*CELL, "start_frame"))
-STREAKS = Table("streaks", key=(*CELL, "start_frame"))
+RUNS = Table("runs", key=(*CELL, "start_frame"), time="end_frame")
+FLAGGED_RUNS = Table("flagged_runs", key=(*CELL, "start_frame"), time="streak_end")
+CELLS = Table("cells", key=CELL)
+STREAKS = Table("streaks", key=(*CELL, "start_frame"), time="end_frame")
 BANNED_CELLS = Table("banned_cells", key=CELL)
 HOTSPOT_ALERTS = Table("hotspot_alerts", key=CELL)
-JUDGED_BOXES = Table("judged_boxes", key=("source", "batch_no", "row_no"))
+JUDGED_BOXES = Table("judged_boxes", key=("source", "batch_no", "row_no"), time="frame")
 QUARANTINE = Table("quarantine")
 
+CELL_SUMMARY = {"last_frame": "bigint", "has_null_frames": "boolean", "n_flagged": "bigint", "starts": "array<bigint>"}
+
+
+@dataclass(frozen=True)
+class _Revision:
+    """What a batch did to the streaks of its cells, some of which are flagged by a rule.
+
+    The summary of a cell, before and after, counts those as `n_flagged` and has the `starts` of the first few.
+    """
+
+    old_runs: DataFrame
+    streaks: StreakIndex
+    old_cells: DataFrame
+    cells: DataFrame
+
 
 def track_streaks(batch: Batch, grid: Grid = Grid(), max_gap: int = 20) -> None:
-    """Keep one row per streak, open ones included. Only streaks within reach of the new boxes are read."""
+    """Keep one row per streak, open ones included."""
     finder = StreakFinder(max_gap, MEAN_CENTER)
     slots = finder.slots(grid.place(batch.rows.where(F.isnotnull("frame"))))
 
@@ -36,29 +56,34 @@ def track_streaks(batch: Batch, grid: Grid = Grid(), max_gap: int = 20) -> None:
         return streaks.select(*CELL, "start_frame", "end_frame", "frame_count", "avg_x", "avg_y")
 
     reach = slots.select(*CELL, shift_frame("start_frame", -max_gap).alias("since"))
-    old_streaks = batch.stored(STREAKS, summarize(finder.runs(slots)), reach, since="end_frame")
-    reopened = reach.union(old_streaks.select(*CELL, "start_frame"))
-    runs = _merge_runs(batch, finder, slots, batch.stored(RUNS, slots, reopened, since="end_frame"))
+    old_streaks = batch.stored(STREAKS, summarize(finder.runs(slots)), reach)
+    old_runs = batch.stored(RUNS, slots, reach.union(old_streaks.select(*CELL, "start_frame")))
+    runs = materialize(finder.runs(slots.union(old_runs)))
+    batch.replace(RUNS, old_runs, runs.select(*slots.columns))
     batch.replace(STREAKS, old_streaks, summarize(runs))
 
 
 def ban_static_cells(batch: Batch, rule: StaticCellCleaner = StaticCellCleaner()) -> None:
     """Keep the list of banned cells. New boxes can bring a ban about, or lift one by changing a streak's spread."""
-    slots = rule.finder.slots(rule.grid.place(batch.rows))
-    runs = _merge_runs(batch, rule.finder, slots, batch.stored(RUNS, slots, slots.select(*CELL)))
-    static = rule.finder.stitch(runs).where(rule.is_static())
-    bans = cell_evidence(static, rule).select(*CELL, "n_static", "first_frame")
-    batch.replace(BANNED_CELLS, batch.stored(BANNED_CELLS, bans, runs.select(*CELL)), bans)
+
+    def bans(cells: DataFrame) -> DataFrame:
+        evidence = F.col("n_flagged").alias("n_static"), F.get("starts", 0).alias("first_frame")
+        return cells.where("n_flagged > 0").select(*CELL, *evidence)
+
+    revision = _revise(batch, rule.grid.place(batch.rows), rule.finder, rule.is_static(), rule.max_gap, n_starts=1)
+    batch.replace(BANNED_CELLS, bans(revision.old_cells), bans(revision.cells))
 
 
 def alert_on_hotspots(batch: Batch, rule: CompositeCleaner = CompositeCleaner()) -> None:
     """Keep one alert per flickering cell, and withdraw it if late boxes unite enough of its streaks."""
-    finder = StreakFinder(rule.max_gap)
-    slots = finder.slots(rule.grid.place(batch.rows))
-    runs = _merge_runs(batch, finder, slots, batch.stored(RUNS, slots, slots.select(*CELL)))
-    one_too_many = finder.stitch(runs).where(F.col("streak_id") == rule.max_recurrence)
-    alerts = one_too_many.select(*CELL, F.col("start_frame").alias("alert_frame"), "recurrence_count")
-    batch.replace(HOTSPOT_ALERTS, batch.stored(HOTSPOT_ALERTS, alerts, runs.select(*CELL)), alerts)
+
+    def alerts(cells: DataFrame) -> DataFrame:
+        one_too_many = F.get("starts", rule.max_recurrence).alias("alert_frame")
+        return cells.select(*CELL, one_too_many, F.col("n_flagged").alias("recurrence_count")).where(rule.is_hotspot())
+
+    placed, finder = rule.grid.place(batch.rows), StreakFinder(rule.max_gap)
+    revision = _revise(batch, placed, finder, F.lit(True), rule.max_gap, n_starts=rule.max_recurrence + 1)
+    batch.replace(HOTSPOT_ALERTS, alerts(revision.old_cells), alerts(revision.cells))
 
 
 def judge_vanishing(batch: Batch, rule: VanishingCleaner = VanishingCleaner()) -> None:
@@ -69,25 +94,18 @@ def judge_vanishing(batch: Batch, rule: VanishingCleaner = VanishingCleaner()) -
     numbered = batch.rows.withColumns(rule.grid.numbers())
     batch.upsert(QUARANTINE, numbered.where(~has_cell()).drop("gx", "gy"))
     arrived = numbered.where(has_cell())
+    revision = _revise(batch, arrived, rule.finder, rule.is_vanishing(), max(rule.max_gap, rule.lookahead), n_starts=0)
+    verdicts = revision.streaks.select(F.col("is_flagged").alias("is_removed"))
 
-    slots = rule.finder.slots(arrived)
-    old_runs = batch.stored(RUNS, slots.withColumn("is_removed", F.lit(False)), slots.select(*CELL))
-    runs = materialize(rule.finder.runs(slots.union(old_runs.drop("is_removed"))))
-    vanishing = rule.finder.index(rule.finder.stitch(runs).where(rule.is_vanishing()), F.lit(True).alias("_vanishes"))
-
-    def judged(rows: DataFrame, frame: str) -> DataFrame:
-        return vanishing.attach(rows, frame=frame).withColumn("is_removed", F.isnotnull("_vanishes")).drop("_vanishes")
-
-    def flipped(rows: DataFrame, frame: str) -> DataFrame:
-        rejudged = judged(rows.withColumn("_was_removed", F.col("is_removed")), frame)
+    def flipped(rows: DataFrame, verdict: str, frame: str) -> DataFrame:
+        rejudged = verdicts.attach(rows.withColumnRenamed(verdict, "_was_removed"), frame=frame)
         return rejudged.where(F.col("is_removed") != F.col("_was_removed")).drop("_was_removed")
 
-    batch.replace(RUNS, old_runs, judged(runs.select(*slots.columns), "start_frame"))
     identity = {"batch_no": F.lit(batch.run.number), "row_no": F.monotonically_increasing_id()}
-    new_boxes = judged(arrived, "frame").withColumns(identity)
-    overturned = flipped(old_runs, "start_frame").select(*CELL, F.col("start_frame").alias("since"))
-    revised = flipped(batch.stored(JUDGED_BOXES, new_boxes, overturned, since="frame"), "frame")
-    batch.upsert(JUDGED_BOXES, new_boxes.union(revised))
+    new_boxes = materialize(verdicts.attach(arrived).withColumns(identity))
+    overturned = flipped(revision.old_runs, "is_flagged", "start_frame").withColumnRenamed("start_frame", "since")
+    revised = flipped(batch.stored(JUDGED_BOXES, new_boxes, overturned.select(*CELL, "since")), "is_removed", "frame")
+    batch.upsert(JUDGED_BOXES, new_boxes.unionByName(revised))
 
 
 def judged_boxes(tables: LiveTables) -> DataFrame:
@@ -95,8 +113,55 @@ def judged_boxes(tables: LiveTables) -> DataFrame:
     return tables.read(JUDGED_BOXES).drop("gx", "gy", "batch_no", "row_no")
 
 
-def _merge_runs(batch: Batch, finder: StreakFinder, slots: DataFrame, old_runs: DataFrame) -> DataFrame:
-    """Merge the batch's slots with stored runs, store the outcome in their place, and return it."""
-    runs = materialize(finder.runs(slots.union(old_runs)))
-    batch.replace(RUNS, old_runs, runs.select(*slots.columns))
-    return runs
+def _revise(
+    batch: Batch, placed: DataFrame, finder: StreakFinder, is_flagged: Column, reach: int, n_starts: int
+) -> _Revision:
+    """Merge boxes into the streaks of their cells that end at most `reach` frames before them, or later.
+
+    Boxes with a null frame go with whichever streak is last, so a cell that has any reopens that one too.
+    """
+    slots = materialize(finder.slots(placed))
+    old_cells = batch.stored(CELLS, _with_blanks(slots.select(*CELL), CELL_SUMMARY), slots.select(*CELL))
+    seen = union_all([old_cells, slots.select(*CELL, "start_frame", F.isnull("start_frame").alias("has_null_frames"))])
+    last_streak = F.when(F.bool_or("has_null_frames"), F.max("last_frame"))
+    since = F.least(shift_frame(F.min("start_frame"), -reach), last_streak)
+    like_runs = _with_blanks(slots, {"streak_end": "bigint", "is_flagged": "boolean"})
+    old_runs = batch.stored(FLAGGED_RUNS, like_runs, seen.groupBy(*CELL).agg(since.alias("since")))
+
+    runs = materialize(finder.runs(slots.union(old_runs.select(*slots.columns))))
+    told = F.col("end_frame").alias("streak_end"), is_flagged.alias("is_flagged")
+    streaks = finder.index(finder.stitch(runs), *told, "has_null_frames", slots=slots)
+    batch.replace(FLAGGED_RUNS, old_runs, streaks.attach(runs, frame="start_frame").select(*old_runs.columns))
+    cells = materialize(_summarize_cells(old_cells, old_runs, streaks.streaks(), n_starts))
+    batch.upsert(CELLS, cells)
+    return _Revision(old_runs, streaks, old_cells, cells)
+
+
+def _summarize_cells(old_cells: DataFrame, old_runs: DataFrame, streaks: DataFrame, n_starts: int) -> DataFrame:
+    """The stored summaries, less the reopened streaks as they were, plus those streaks as they are now."""
+    reopened = old_runs.groupBy(*CELL, "streak_end").agg(
+        (-F.bool_or("is_flagged").cast("long")).alias("n_flagged"), F.min("start_frame").alias("reopened_from")
+    )
+    tally = F.col("is_flagged").cast("long").alias("n_flagged")
+    now = streaks.select(*CELL, F.col("streak_end").alias("last_frame"), "has_null_frames", tally)
+    place = F.row_number().over(Window.partitionBy(*CELL).orderBy("start_frame"))
+    leading = streaks.where("is_flagged").select(*CELL, "start_frame", place.alias("place"))
+    untouched = F.filter(F.flatten("starts"), lambda start: ~holds(start >= F.col("reopened_from")))
+    return (
+        union_all([old_cells, reopened, now, leading.where(F.col("place") <= n_starts)])
+        .groupBy(*CELL)
+        .agg(
+            F.max("last_frame").alias("last_frame"),
+            F.bool_or("has_null_frames").alias("has_null_frames"),
+            F.sum("n_flagged").alias("n_flagged"),
+            F.collect_list("starts").alias("starts"),
+            F.min("reopened_from").alias("reopened_from"),
+            F.sort_array(F.collect_list("start_frame")).alias("new_starts"),
+        )
+        .withColumn("starts", F.slice(F.concat(untouched, "new_starts"), 1, n_starts))
+        .select(*CELL, *CELL_SUMMARY)
+    )
+
+
+def _with_blanks(rows: DataFrame, kinds: dict[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
