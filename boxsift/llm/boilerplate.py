@@ -53,7 +53,7 @@ def remove_boilerplate(
 
 def line_occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
     """A stored table with a row for each line that is not blank: its document, `place`, `site` and hashes."""
-    named = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(site).cast("string").alias("site"), "text")
+    named = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(site).alias("site"), "text")
     lines = named.select("doc_id", "text_hash", "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     filled = lines.withColumn("line", F.btrim("line", F.lit(BLANKS))).where(F.col("line") != "")
     hashes = {name: F.xxhash64(F.lit(name), "line") for name in LINE}

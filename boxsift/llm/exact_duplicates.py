@@ -80,7 +80,7 @@ def suspect_bitmaps(stored: DataFrame, false_alarm_bits: int) -> DataFrame:
         _, numbers, counts = np.unique(np.concatenate(messages), return_inverse=True, return_counts=True)
         repeated = Ragged(counts[numbers] > 1, running_total(np.array([len(message) for message in messages])))
         bitmaps = [np.packbits(repeated[message]).tobytes() for message in range(len(inbox))]
-        return pa.table({"sender": inbox["sender"], "owner": inbox["owner"], "count": repeated.lengths, "bitmap": bitmaps})
+        return inbox.drop_columns("code").append_column("count", [repeated.lengths]).append_column("bitmap", [bitmaps])
 
     def receive(own: pa.Table, answers: pa.Table) -> pa.Table:
         _, numbers, counts = np.unique(own["fingerprint"].to_numpy(), return_inverse=True, return_counts=True)
@@ -89,7 +89,8 @@ def suspect_bitmaps(stored: DataFrame, false_alarm_bits: int) -> DataFrame:
         places = own["row"].to_numpy() % 2**ROW_BITS
         suspects = np.zeros((places.max() // 64 + 1) * 64, bool)
         suspects[places] = (np.concatenate(bits) | (counts > 1))[numbers]
-        return pa.table({"sender": own["sender"][:1], "suspects": [np.packbits(suspects, bitorder="little").view("<i8")]})
+        words = np.packbits(suspects, bitorder="little").view("<i8")
+        return pa.table({"sender": own["sender"][:1], "suspects": [words]})
 
     fingerprints = stored.select("sender", "row", F.pmod("hash", F.lit(span * n_owners)).alias("fingerprint"))
     sent = fingerprints.drop("row").groupBy("sender").applyInArrow(send, "sender bigint, owner bigint, code binary")
