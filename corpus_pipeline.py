@@ -44,7 +44,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest `doc_id`, of each class of copies and near copies. Null texts equal empty ones."""
+    """Keep one row, with the smallest `doc_id`, of each class of copies and near copies. Null counts as empty."""
     return NearDuplicates().drop(docs)
 
 
