@@ -1,6 +1,7 @@
 """Finding tokenizer files, and feeding the tokenizers library each word only once."""
 
 import os
+import string
 from collections.abc import Iterator, Sequence
 from itertools import batched
 from pathlib import Path
@@ -12,16 +13,14 @@ from tokenizers import Tokenizer
 from boxsift.llm.ragged import Ragged, running_total
 
 TOKEN_TYPE = "<u4"
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_300_000
 LONGEST_REMEMBERED_WORD = 32
 WORDS_PER_CALL = 512
 
 # The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
-)
-PROBE = "It's 12 o'clock.\nTwo  words,  and (more)!\n\n Done "
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+PUNCTUATION = ".,;:!?"
+PROBE = "It's 12 o'clock.\nTwo  words,\xa0 and (more)!\n\n Done "
 
 
 def tokenizer_file(name: str, folder: str | Path | None = None) -> Path:
@@ -30,47 +29,52 @@ def tokenizer_file(name: str, folder: str | Path | None = None) -> Path:
 
 
 class WordwiseEncoder:
-    """Encodes batches of texts, for a tokenizer that never joins a word to the white space after it.
+    """Encodes batches of texts, for a tokenizer that never joins a word to white space or punctuation after it.
 
-    Texts are cut where white space begins. Most of the words so obtained have been met before, so the
-    library sees about a tenth of the input, and the ids are the same as for whole texts.
+    Texts are cut at those places. Most of the words so obtained have been met before, so the library sees
+    less than a tenth of the input, and the ids are the same as for whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
         # By the last two bytes of a character: whether it may be white space.
         self._may_end_space = np.zeros((256, 256), bool)
         for *before, last in (character.encode()[-2:] for character in WHITE_SPACE):
             self._may_end_space[before or slice(None), last] = True
-        if self.encode(pa.array([PROBE])).values.tolist() != tokenizer.encode(PROBE, add_special_tokens=False).ids:
+        probe = PROBE + "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if self.encode(pa.array([probe])).values.tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
             raise ValueError("this tokenizer does not encode each word on its own")
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without added special tokens."""
         data = Ragged.from_bytes(texts)
         bounds = self._word_bounds(data)
-        words = Ragged(data.values, bounds).to_bytes().view(pa.large_string()).dictionary_encode()
+        words = Ragged(data.values, bounds).to_bytes().dictionary_encode()
         distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         by_word = Ragged.from_bytes(pa.array(distinct, pa.large_binary()).take(words.indices), TOKEN_TYPE)
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(bounds, data.offsets)])
 
     def _word_bounds(self, data: Ragged) -> np.ndarray:
-        spaces = np.flatnonzero((data.values == ord(" ")) | (data.values == ord("\n")))
-        before = (data.values.take(spaces - distance, mode="clip") for distance in (2, 1))
+        places = np.flatnonzero(_is_among(data.values, " \n" + PUNCTUATION))
+        second_last, last = (data.values.take(places - distance, mode="clip") for distance in (2, 1))
         is_bound = np.zeros(len(data.values) + 1, bool)
-        is_bound[spaces] = ~self._may_end_space[*before]
+        is_bound[places] = np.where(
+            _is_among(data.values[places], PUNCTUATION),
+            _is_among(last, string.ascii_letters),
+            ~self._may_end_space[second_last, last],
+        )
         is_bound[data.offsets] = True
         return np.flatnonzero(is_bound)
 
-    def _ids_of(self, words: Sequence[str]) -> list[bytes]:
+    def _ids_of(self, words: Sequence[bytes]) -> list[bytes]:
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
         found = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._tokenize([words[place] for place in missing]), strict=True):
+        for place, ids in zip(missing, self._tokenize([words[place].decode() for place in missing]), strict=True):
             found[place] = ids
             if len(words[place]) <= LONGEST_REMEMBERED_WORD:
                 self._known[words[place]] = ids
@@ -82,3 +86,8 @@ class WordwiseEncoder:
             counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group))
             ids = Ragged(np.array(encoding.ids, TOKEN_TYPE), running_total(counts))
             yield from ids.to_bytes().to_numpy(zero_copy_only=False)
+
+
+def _is_among(data: np.ndarray, characters: str) -> np.ndarray:
+    table = bytes(chr(byte) in characters for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
