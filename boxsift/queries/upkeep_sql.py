@@ -1,6 +1,18 @@
 """The results of `boxsift.queries.upkeep` in DuckDB SQL, where SQL can state them."""
 
-from boxsift.queries.common_sql import ALL_SOURCES, INPUT, LABELS, NON_FINITE, VERDICTS, cleaner_verdicts, with_camera
+from boxsift.queries.common_sql import (
+    ALL_SOURCES,
+    INPUT,
+    IS_BANNED,
+    LABELS,
+    NON_FINITE,
+    VERDICTS,
+    cleaner_verdicts,
+    is_outside,
+    streaked,
+    verdicts,
+    with_camera,
+)
 
 VALIDATE_DETECTIONS = f"""
     SELECT source,
@@ -38,6 +50,18 @@ RECLEAN_REDELIVERED = f"""
     UNION ALL SELECT {INPUT}, is_removed, 'detections' FROM {VERDICTS["clean_vanishing"]}
     WHERE source NOT IN (SELECT source FROM second_run)"""
 
+RETUNE_CLEANING = f"""
+    WITH both_runs AS (
+        SELECT {INPUT}, 1 AS n, is_removed::int AS first, 0 AS second FROM {VERDICTS["clean_static_cells"]}
+        UNION ALL
+        SELECT {INPUT}, 0, 0, is_removed::int FROM {verdicts(f"{IS_BANNED} OR {is_outside()}", streaked(30))}),
+    equal_rows AS (SELECT {INPUT}, sum(n) AS n, sum(first) AS first, sum(second) AS second FROM both_runs GROUP BY ALL)
+    SELECT source, if(sum(n) IS NULL, 'error', 'ok') AS status, sum(first)::bigint AS removed_before,
+           sum(n - second)::bigint AS kept, sum(second)::bigint AS removed,
+           sum(greatest(first, second) - second)::bigint AS n_restored,
+           sum(greatest(first, second) - first)::bigint AS n_newly_removed
+    FROM (SELECT DISTINCT source FROM detections) LEFT JOIN equal_rows USING (source) GROUP BY source"""
+
 ARCHIVE_BY_CAMERA_DAY = f"""
     SELECT camera_id, make_timestamp(epoch_us(started_at))::date AS day, count(DISTINCT source) AS n_sources,
            count(*) AS n_boxes, max(received_at) AS last_received

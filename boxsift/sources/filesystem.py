@@ -19,6 +19,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def is_within(spark: SparkSession, location: str, folder: str) -> bool:
+    """True if the location is the folder or lies under it."""
+    resolved = (resolve(spark, each) for each in (location, folder))
+    inner, outer = (f"{filesystem.makeQualified(path).toString()}/" for filesystem, path in resolved)
+    return inner.startswith(outer)
+
+
 def split_glob(spark: SparkSession, location: str) -> tuple[list[str], str | None]:
     """The URIs of the folders to list for a location, and the name or glob to look for in them, if any."""
     filesystem, path = resolve(spark, location)

@@ -3,8 +3,8 @@
 A run first records in which folder it will place each recording. Then Spark's dynamic partition overwrite
 replaces just those folders, and last comes the run's manifest. Repeating a run that died repairs all it left.
 
-A folder that a run leaves without any rows is not overwritten. The store removes such a folder only if it
-wrote that folder itself; what an earlier program wrote is never deleted, only listed by `stale_folders`.
+A folder that a run leaves without any rows is not overwritten. It is removed only if the running program
+wrote it. One that an earlier program wrote is left for its owner to delete, and `stale_folders` lists it.
 """
 
 import hashlib
@@ -42,6 +42,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Other readers take Spark's default form of a timestamp for a time without a zone.
 STANDARD_TIMES = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
+# The runs that this program has written.
+_own_runs: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -93,7 +96,6 @@ class RecordingStore:
     ):
         self.log = RunLog(spark, root, locations)
         self.layout = layout
-        self._own_runs: set[str] = set()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Self:
@@ -119,7 +121,7 @@ class RecordingStore:
             records = [partial(self.log.write, run, name, rows) for name, rows in {REPORT: report, **notes}.items()]
             with _telling_case(spark, *(part.rows.schema for part in parts)), default_setting(spark, *STANDARD_TIMES):
                 side_by_side(spark, [*(partial(self._overwrite, part) for part in parts), *records])
-        self._own_runs.add(run.folder.removeprefix("run="))
+        _own_runs.add(run.folder.removeprefix("run="))
         if is_rerun:
             self._clear_own(self._vacated(only_recordings(self._ever_placed(), replaced)))
         return self.latest(REPORT)
@@ -242,7 +244,7 @@ class RecordingStore:
         return {path: run for path, run in paths if exists(self.log.spark, path)}
 
     def _clear_own(self, vacated: Mapping[str, str]) -> None:
-        foreign = [path for path, run in vacated.items() if run not in self._own_runs]
+        foreign = [path for path, run in vacated.items() if run not in _own_runs]
         if foreign:
             logger.warning("%d folders of earlier runs are stale and should be deleted: %s", len(foreign), foreign[:5])
         for own in vacated.keys() - foreign:

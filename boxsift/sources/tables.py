@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from boxsift.functions.names import matches
 from boxsift.schema import COUNTERS, GEOMETRY
+from boxsift.sources.filesystem import exists
 
 
 def pooled_schema(spark: SparkSession, path: str) -> StructType | None:
@@ -17,7 +18,8 @@ def pooled_schema(spark: SparkSession, path: str) -> StructType | None:
     try:
         schema = spark.read.option("ignoreCorruptFiles", True).parquet(path).schema
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
+        # A table that Spark wrote is no drop folder, even if the file that was to give its schema is broken.
+        if error.getCondition() == "PATH_NOT_FOUND" or exists(spark, f"{path}/_SUCCESS"):
             raise
         return None
     return schema if "source" in schema.names else None

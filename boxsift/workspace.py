@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from boxsift.session import shuffle_partitions
 from boxsift.sources.filesystem import resolve
 
+# Spark's own limit.
+MAX_BUCKETS = 100_000
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -69,7 +72,7 @@ def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
     """
     spark = rows.sparkSession
     name, folder = f"boxsift_{uuid.uuid4().hex}", scratch_folder(spark, "table")
-    rows.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(name, "parquet", path=folder)
+    rows.write.bucketBy(min(shuffle_partitions(spark), MAX_BUCKETS), key).saveAsTable(name, "parquet", path=folder)
     stored = spark.table(name)
     # Only the catalog can tell a scan about buckets. The files outlive the entry, as the table is external.
     spark.sql(f"DROP TABLE {name}")

@@ -70,10 +70,11 @@ def test_a_run_writes_per_recording_and_a_rerun_replaces_whole_recordings(spark,
     assert output.stale_folders() == []
 
 
-def test_what_an_earlier_program_wrote_is_overwritten_or_listed_but_never_deleted(spark, tmp_path, caplog):
+def test_an_emptied_folder_of_an_earlier_program_is_listed_but_not_deleted(spark, tmp_path, monkeypatch, caplog):
     first, second = (CleaningOutput(spark, str(tmp_path)) for _ in range(2))
     boxes = at([0, 20, 99], source="a") + at([0, 20, 99], source="b")
     cleaning.clean(box_frame(spark, boxes), first, VanishingCleaner())
+    monkeypatch.setattr("boxsift.sources.store._own_runs", set())
     cleaning.clean(box_frame(spark, at([1, 21, 98], source="a") + at([7], source="b")), second, VanishingCleaner())
     current = [("a", 1, True), ("a", 21, True), ("a", 98, False), ("b", 7, False)]
     assert_same_rows(second.boxes().select(*VERDICT), current)
@@ -100,6 +101,11 @@ def test_input_columns_may_have_the_names_that_storage_might_want(spark, output)
     assert_same_table(output.cleaned(), boxes.toArrow())
 
 
+def test_a_job_refuses_to_overwrite_its_own_input(spark, tmp_path, output):
+    with pytest.raises(ValueError, match="overwrites"):
+        cleaning.clean_path(spark, f"file://{tmp_path}/kept/", output, VanishingCleaner())
+
+
 def test_retuning_counts_the_boxes_that_change_sides(spark, output):
     moved = at([0, 16, 16], source="a") + at([0, 25, 50, 75], source="a", x=500) + at([9], source="a", x=100)
     boxes = box_frame(spark, moved + at([0, 16], source="b") + [Box("bad", x=math.nan)])
