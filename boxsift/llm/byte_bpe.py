@@ -58,14 +58,15 @@ def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     spelled = {number: token.translate(to_byte).encode("latin-1") for token, number in vocabulary.items()}
     spelled |= {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
-    return [spelled.get(number, "�".encode()) for number in range(max(spelled) + 1)]
+    return [spelled.get(number, "\ufffd".encode()) for number in range(max(spelled) + 1)]
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the token `ids` of each text, and for each token the `starts` and `ends` of its characters.
 
     Offsets count code points, and ends are exclusive. Tokens that share the bytes of one character each
-    cover that whole character. A null or empty text has no tokens. Nothing is shuffled.
+    cover that whole character. `packed_ids` has the ids as trainers read them, as little-endian 32-bit
+    integers. A null or empty text has no tokens. Nothing is shuffled.
     """
     sizes = np.array([len(token) for token in token_bytes(tokenizer)])
     model = shipped(docs.sparkSession, (WordwiseEncoder(tokenizer), sizes))
@@ -78,9 +79,11 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         text_starts = ids.spread(characters_before[data.offsets[:-1]])
         starts = characters_before[bounds[:-1] + 1] - 1 - text_starts
         ends = characters_before[bounds[1:]] - text_starts
-        return [ids.with_values(values.astype(np.int32)).to_lists() for values in (ids.values, starts, ends)]
+        lists = (ids.with_values(values.astype(np.int32)).to_lists() for values in (ids.values, starts, ends))
+        return [*lists, ids.to_bytes()]
 
-    return annotate(docs, encode_texts, "ids array<int>, starts array<int>, ends array<int>", whole_text())
+    columns = "ids array<int>, starts array<int>, ends array<int>, packed_ids binary"
+    return annotate(docs, encode_texts, columns, whole_text())
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -90,7 +93,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     stop inside a character, its first bytes are in `unfinished`, to go before those of the next ids. Other
     stray bytes read as U+FFFD, and so do null and unknown ids. A null list counts as empty.
     """
-    model = shipped(rows.sparkSession, pa.array([*token_bytes(tokenizer), "�".encode()], pa.large_binary()))
+    model = shipped(rows.sparkSession, pa.array([*token_bytes(tokenizer), "\ufffd".encode()], pa.large_binary()))
 
     def decode_ids(lists: pa.ListArray) -> tuple[list, ...]:
         ids, unknown = Ragged.from_lists(lists), len(model.value) - 1

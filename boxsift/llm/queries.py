@@ -4,15 +4,12 @@ The folder holds ``documents.parquet`` and, for the quality model, ``labels.parq
 from the folder that ``TOKENIZER_DIR`` names.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from boxsift.llm import byte_bpe
-from boxsift.llm.batches import annotate, whole_text
+from boxsift.llm.batches import whole_text
 from boxsift.llm.boilerplate import remove_boilerplate
 from boxsift.llm.exact_duplicates import exact_duplicates
 from boxsift.llm.identifiers import BASE_RULES
@@ -21,10 +18,9 @@ from boxsift.llm.near_duplicates import NearDuplicates
 from boxsift.llm.packing import pack
 from boxsift.llm.personal_data import find_personal_data
 from boxsift.llm.quality import QualityModel, grades_from_labels
-from boxsift.llm.ragged import Ragged
 from boxsift.llm.spot_signatures import SpotSignatures, fingerprint_classes
 from boxsift.llm.token_counts import count_tokens
-from boxsift.llm.vocabularies import TOKEN_TYPE, tokenizer_file
+from boxsift.llm.vocabularies import tokenizer_file
 
 END_OF_DOCUMENT = 1
 SEQUENCE_LENGTH = 2048
@@ -49,17 +45,12 @@ def training_sequences(docs: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, and give digests of both results, by which a tokenized copy can be audited."""
-
-    def digest_ids(lists: pa.ListArray) -> list[list[str]]:
-        ids = Ragged.from_lists(lists)
-        return [[hashlib.sha256(ids[row].astype(TOKEN_TYPE)).hexdigest() for row in range(len(ids))]]
-
     tokenizer = byte_bpe.tokenizer_from_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     decoded = byte_bpe.decode(byte_bpe.encode(read_documents(spark, data_dir), tokenizer), tokenizer)
-    return annotate(decoded, digest_ids, "ids_sha256 string", F.col("ids")).select(
+    return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     )
 
