@@ -1,6 +1,7 @@
 """Near-duplicate documents, by the weighted Jaccard similarity of their word shingles.
 
-A shingle weighs as much as it occurs. Bands of DartMinHash signatures bring up the candidates, and
+A shingle that occurs n times weighs 1 + ln(n), rounded down. With plain counts, one phrase repeated all over
+two unrelated pages would outweigh their content. Bands of DartMinHash signatures bring up the candidates, and
 `boxsift.llm.linking` verifies them on the shingles themselves, so no link rests on an estimate.
 """
 
@@ -93,8 +94,9 @@ class NearDuplicates:
 
 
 def weighted_shingles(texts: Sequence[str], shingle_words: int) -> tuple[Ragged, np.ndarray]:
-    """The distinct shingle hashes of each text, and how often each occurs in it."""
+    """The distinct shingle hashes of each text, and their weights."""
     words = word_hashes(texts)
     n_shingles = np.maximum(words.lengths - shingle_words + 1, words.lengths > 0)
     shingles = chain_hashes(words, Ragged.ranges(words.offsets[:-1], n_shingles), shingle_words)
-    return or_whole_text(shingles, texts).tally()
+    distinct, counts = or_whole_text(shingles, texts).tally()
+    return distinct, 1 + np.log(counts).astype(np.int64)

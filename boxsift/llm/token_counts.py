@@ -77,7 +77,7 @@ def state_maps(transducer: CountingTransducer, chunks: np.ndarray, first_state:
 
 
 def prefix_scan(targets: np.ndarray, emitted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Compose each map with all before it, in rounds that double the stretch covered."""
+    """Compose each map with all before it, in steps that double the stretch covered."""
     targets, emitted, stretch = targets.copy(), emitted.copy(), 1
     while stretch < len(targets):
         reached = targets[:-stretch]

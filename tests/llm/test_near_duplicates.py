@@ -1,5 +1,6 @@
 """Signatures against their expected agreement, and classes against a comparison of all pairs."""
 
+import math
 from collections import Counter
 from random import Random
 
@@ -19,7 +20,8 @@ def as_rows(rows) -> Ragged:
 
 
 def shingles(text: list[str]) -> Counter:
-    return Counter(tuple(text[start : start + 5]) for start in range(max(len(text) - 4, 1)))
+    counts = Counter(tuple(text[start : start + 5]) for start in range(max(len(text) - 4, 1)))
+    return Counter({shingle: 1 + int(math.log(count)) for shingle, count in counts.items()})
 
 
 @pytest.mark.parametrize(
@@ -55,7 +57,7 @@ def test_classes_equal_those_from_all_pairs(spark, request, crowded):
     texts += [edited(random, story, random.randint(1, 4)) for _ in range(60)]
     texts += [passage + words(random, random.randint(5, 30)) for _ in range(50)]
     texts += [chain[start : start + 100] for start in range(0, 300, 8)]
-    texts += [border, border[:84], border[21:], ["spam"] * 100, ["spam"] * 85, ["spam"] * 50, []]
+    texts += [border, border[:84], border[21:], ["spam"] * 100, ["spam"] * 50, ["spam"] * 10, []]
     random.shuffle(texts)
     expected = classes_by_all_pairs(
         dict(enumerate(map(shingles, texts))), lambda one, other: 5 * (one & other).total() >= 4 * (one | other).total()
@@ -66,6 +68,6 @@ def test_classes_equal_those_from_all_pairs(spark, request, crowded):
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long = " ".join(words(Random(0), 60_000))
     staying = [(1, None), (3, "!"), (4, "Two words"), (6, "a repeated row"), (None, "nameless"), (None, "nameless")]
-    staying += [(7, long)]
+    staying += [(7, long), (10, long[:300] + " buy now" * 900), (11, long[-300:] + " buy now" * 900)]
     going = [(2, ""), (5, "two, WORDS."), (5, "two, WORDS."), (6, "a repeated row"), (6, "its id again"), (8, long[9:])]
     assert_same_rows(NearDuplicates().drop(documents(spark, staying + going)).select("doc_id", "text"), staying)
