@@ -59,24 +59,34 @@ class LanguageModel:
 
     @classmethod
     def from_sample(
-        cls, sample: Mapping[str, Sequence[str]], precision: float = 0.98, bucket_bits: int = 18, dimensions: int = 16
+        cls,
+        sample: Mapping[str, Sequence[str]],
+        precision: float = 0.98,
+        max_loss: float = 0.005,
+        bucket_bits: int = 18,
+        dimensions: int = 16,
     ) -> Self:
         """Learn from the given texts of each language. Without any, the model knows no language.
 
-        A fifth of them calibrates: `min_score` is the lowest score, of 0.5 or more, from which their passages
-        are right with the given `precision`.
+        A fifth of them calibrates. `min_score` rises from 0.5 until the accepted ones agree with their labels to
+        the given `precision`. Labels can be too noisy for that, so it stops where a share of `max_loss` of the
+        rightly identified texts would be rejected.
         """
         random, training, calibration = np.random.default_rng(0), [], []
         for language, texts in enumerate(sample.values()):
             for number, text in enumerate(texts, 1):
-                part = training if number % CALIBRATE_ON_ONE_IN else calibration
-                part += [(passage, language) for passage in _passages(text, random)]
+                if number % CALIBRATE_ON_ONE_IN:
+                    training += [(passage, language) for passage in _passages(text, random)]
+                else:
+                    calibration.append((text, language))
         embeddings = np.zeros((2**bucket_bits + 1, dimensions), np.float32)
         output = random.normal(0, dimensions**-0.5, (dimensions, len(sample))).astype(np.float32)
         if training:
             _descend(embeddings, output, training, random)
         model = cls(tuple(sample), embeddings, output)
-        return model._calibrated(calibration, precision) if calibration else model
+        if not calibration:
+            return model
+        return model._tempered(calibration, random)._with_limits(calibration, precision, max_loss)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add the likeliest language as `lang_pred`, its calibrated probability as `score`, and `rejected`.
@@ -107,23 +117,34 @@ class LanguageModel:
         scores = np.where(n_ngrams > 0, chances.max(axis=1), 0.0)
         return names, scores, (scores < self.min_score) | (averages[:, -1] < self.min_known)
 
-    def _calibrated(self, examples: Sequence[tuple[str, int]], precision: float) -> Self:
-        passages, truth = zip(*examples)
+    def _evidence(self, texts: Sequence[str]) -> list[np.ndarray]:
         table = self._evidence_table()
-        parts = (_average(table, batch) for batch in itertools.batched(passages, 16 * PASSAGES_PER_STEP))
-        averages, n_ngrams = map(np.concatenate, zip(*parts))
-        grid = itertools.product(np.geomspace(1 / 32, 4, 15), np.linspace(0, 0.75, 4))
-        best = max(
+        parts = (_average(table, batch) for batch in itertools.batched(texts, PASSAGES_PER_STEP))
+        return [np.concatenate(column) for column in zip(*parts)]
+
+    def _tempered(self, examples: Sequence[tuple[str, int]], random: np.random.Generator) -> Self:
+        """The scaling that makes the labels likeliest. A text counts once, and so do its passages together."""
+        cut = ((_passages(text, random), language) for text, language in examples)
+        short = [(passage, language, 1 / len(passages)) for passages, language in cut for passage in passages]
+        texts, truth, weights = zip(*((*example, 1) for example in examples), *short)
+        evidence, labelled = self._evidence(texts), (np.arange(len(truth)), np.array(truth))
+        grid = itertools.product(np.geomspace(1 / 64, 4, 17), np.linspace(0, 0.75, 4))
+        return max(
             (replace(self, sharpness=sharpness, growth=growth) for sharpness, growth in grid),
-            key=lambda model: model._log_probabilities(averages, n_ngrams)[np.arange(len(truth)), truth].sum(),
+            key=lambda model: model._log_probabilities(*evidence)[labelled] @ weights,
         )
-        chances = np.exp(best._log_probabilities(averages, n_ngrams))
+
+    def _with_limits(self, examples: Sequence[tuple[str, int]], precision: float, max_loss: float) -> Self:
+        texts, truth = zip(*examples)
+        averages, n_ngrams = self._evidence(texts)
+        chances = np.exp(self._log_probabilities(averages, n_ngrams))
         surest_first = np.argsort(-chances.max(axis=1), kind="stable")
-        share_right = np.cumsum((chances.argmax(axis=1) == truth)[surest_first]) / np.arange(1, len(truth) + 1)
-        n_accepted = np.flatnonzero(share_right >= precision).max(initial=0) + 1
-        min_score = chances[surest_first[n_accepted - 1]].max() if n_accepted < len(truth) else 0.0
-        min_known = np.quantile(averages[:, -1], 1 - precision) / 2
-        return replace(best, min_score=max(self.min_score, min_score), min_known=min_known)
+        scores, is_right = chances.max(axis=1)[surest_first], (chances.argmax(axis=1) == truth)[surest_first]
+        n_precise = np.flatnonzero(np.cumsum(is_right) >= precision * np.arange(1, len(truth) + 1)).max(initial=-1) + 1
+        n_needed = np.searchsorted(np.cumsum(is_right), (1 - max_loss) * (is_right.sum() + 1)) + 1
+        best_rejected = scores[max(n_precise, n_needed) :].max(initial=0)
+        min_known = np.quantile(averages[:, -1], max_loss) / 2
+        return replace(self, min_score=max(self.min_score, best_rejected), min_known=min_known)
 
 
 def subword_buckets(texts: Sequence[str], n_buckets: int) -> list[Ragged]:

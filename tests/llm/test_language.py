@@ -45,6 +45,20 @@ def test_scores_match_how_often_the_model_is_right(spark, model):
     assert 0.6 < accuracy < 0.8 and np.mean([row.score for row in verdicts]) == pytest.approx(accuracy, abs=0.06)
 
 
+def test_noisy_labels_and_a_shared_foreign_passage_do_not_get_everything_rejected(spark):
+    random = Random(0)
+    notice = words(random, 30, "mnopqrs")
+
+    def page(letters: str) -> str:
+        return " ".join(words(random, random.randint(40, 200), letters) + notice)
+
+    alphabets = {"xx": "abcdefg", "yy": "mnopqrs"}
+    drawn = {name: random.choices([own, *alphabets.values()], (8, 1, 1), k=300) for name, own in alphabets.items()}
+    model = LanguageModel.from_sample({name: list(map(page, chosen)) for name, chosen in drawn.items()})
+    verdicts = model.identify(documents(spark, [(0, page(own), name) for name, own in [*alphabets.items()] * 100]))
+    assert verdicts.where("lang_pred = lang and not rejected").count() >= 198
+
+
 def test_doubtful_foreign_and_letterless_texts_are_rejected(spark, model):
     texts = [" ".join(words(Random(2), 60, ALPHABETS["yy"])), "defg", "совсем другой язык", "12 + 3", None]
     verdicts = model.identify(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
