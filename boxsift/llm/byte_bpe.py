@@ -6,11 +6,12 @@ it. A vocabulary of byte strings is spelled in that alphabet for encoding, and d
 
 import base64
 import codecs
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
@@ -20,6 +21,10 @@ from boxsift.llm.vocabularies import WordwiseEncoder
 
 # Contractions, then runs of letters, digits or other signs with an optional space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+REPLACEMENT = "\ufffd".encode()
+
+ENCODED = "ids array<int>, starts array<int>, ends array<int>, packed_ids binary"
+DECODED = "decoded_bytes binary, decoded_text string, unfinished binary"
 
 
 def byte_alphabet() -> str:
@@ -58,49 +63,70 @@ def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     spelled = {number: token.translate(to_byte).encode("latin-1") for token, number in vocabulary.items()}
     spelled |= {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
-    return [spelled.get(number, "\ufffd".encode()) for number in range(max(spelled) + 1)]
+    return [spelled.get(number, REPLACEMENT) for number in range(max(spelled) + 1)]
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the token `ids` of each text, and for each token the `starts` and `ends` of its characters.
+class Codec:
+    """Both directions for one batch. The results are the columns in `ENCODED` and `DECODED`."""
 
-    Offsets count code points, and ends are exclusive. Tokens that share the bytes of one character each
-    cover that whole character. `packed_ids` has the ids as trainers read them, as little-endian 32-bit
-    integers. A null or empty text has no tokens. Nothing is shuffled.
-    """
-    sizes = np.array([len(token) for token in token_bytes(tokenizer)])
-    model = shipped(docs.sparkSession, (WordwiseEncoder(tokenizer), sizes))
+    def __init__(self, tokenizer: Tokenizer):
+        self._encoder = WordwiseEncoder(tokenizer)
+        self._tokens = pa.array([*token_bytes(tokenizer), REPLACEMENT], pa.large_binary())
 
-    def encode_texts(texts: pa.Array) -> list[pa.Array]:
-        encoder, token_sizes = model.value
-        ids, data = encoder.encode(texts), Ragged.from_bytes(texts)
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        """The tokens spell the texts byte for byte, so their sizes tell where each lies."""
+        ids, data = self._encoder.encode(texts), Ragged.from_bytes(texts)
         characters_before = running_total(data.values & 0xC0 != 0x80)
-        bounds = running_total(token_sizes[ids.values])
+        bounds = running_total(Ragged.from_bytes(self._tokens).lengths[ids.values])
         text_starts = ids.spread(characters_before[data.offsets[:-1]])
         starts = characters_before[bounds[:-1] + 1] - 1 - text_starts
         ends = characters_before[bounds[1:]] - text_starts
         lists = (ids.with_values(values.astype(np.int32)).to_lists() for values in (ids.values, starts, ends))
         return [*lists, ids.to_bytes()]
 
-    columns = "ids array<int>, starts array<int>, ends array<int>, packed_ids binary"
-    return annotate(docs, encode_texts, columns, whole_text())
+    def decode(self, lists: pa.ListArray) -> list[list]:
+        """Bytes are joined before they are read, so a character that is split over tokens comes out whole."""
+        ids, unknown = Ragged.from_lists(lists), len(self._tokens) - 1
+        places = np.where((ids.values >= 0) & (ids.values < unknown), ids.values, unknown)
+        tokens = Ragged.from_bytes(self._tokens.take(places))
+        joined = Ragged(tokens.values, tokens.offsets[ids.offsets]).to_bytes().to_pylist()
+        read = [codecs.utf_8_decode(data, "replace", False) for data in joined]
+        return [joined, [text for text, _ in read], [data[used:] for data, (_, used) in zip(joined, read)]]
+
+    def round_trip(self, texts: pa.Array) -> list:
+        """Encode, and decode the ids."""
+        ids, *others = self.encode(texts)
+        return [ids, *others, *self.decode(ids)]
+
+
+def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add the token `ids` of each text, and for each token the `starts` and `ends` of its characters.
+
+    Offsets count code points, and ends are exclusive. Tokens that share the bytes of one character each
+    cover that whole character. `packed_ids` has the ids as trainers read them, as little-endian 32-bit
+    integers. A null or empty text has no tokens. Nothing is shuffled.
+    """
+    return _apply(docs, tokenizer, Codec.encode, ENCODED, whole_text())
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add what each row's `ids` spell: `decoded_bytes`, and the same as `decoded_text` plus `unfinished`.
 
-    Bytes are joined before they are read, so a character split over tokens comes out whole. If the ids
-    stop inside a character, its first bytes are in `unfinished`, to go before those of the next ids. Other
-    stray bytes read as U+FFFD, and so do null and unknown ids. A null list counts as empty.
+    If the ids stop inside a character, its first bytes are in `unfinished`, to go before those of the next
+    ids. Other stray bytes read as U+FFFD, and so do null and unknown ids. A null list counts as empty.
     """
-    model = shipped(rows.sparkSession, pa.array([*token_bytes(tokenizer), "\ufffd".encode()], pa.large_binary()))
+    return _apply(rows, tokenizer, Codec.decode, DECODED, F.col("ids"))
 
-    def decode_ids(lists: pa.ListArray) -> tuple[list, ...]:
-        ids, unknown = Ragged.from_lists(lists), len(model.value) - 1
-        places = np.where((ids.values >= 0) & (ids.values < unknown), ids.values, unknown)
-        tokens = Ragged.from_bytes(model.value.take(places))
-        joined = Ragged(tokens.values, tokens.offsets[ids.offsets]).to_bytes().to_pylist()
-        read = [codecs.utf_8_decode(data, "replace", False) for data in joined]
-        return joined, [text for text, _ in read], [data[used:] for data, (_, used) in zip(joined, read)]
 
-    return annotate(rows, decode_ids, "decoded_bytes binary, decoded_text string, unfinished binary", F.col("ids"))
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task instead of two."""
+    return _apply(docs, tokenizer, Codec.round_trip, f"{ENCODED}, {DECODED}", whole_text())
+
+
+def _apply(rows: DataFrame, tokenizer: Tokenizer, direction: Callable, columns: str, given: Column) -> DataFrame:
+    codec = shipped(rows.sparkSession, Codec(tokenizer))
+
+    def translate(values: pa.Array) -> list:
+        return direction(codec.value, values)
+
+    return annotate(rows, translate, columns, given)

@@ -46,8 +46,7 @@ def training_sequences(docs: DataFrame) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, and give digests of both results, by which a tokenized copy can be audited."""
     tokenizer = byte_bpe.tokenizer_from_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    decoded = byte_bpe.decode(byte_bpe.encode(read_documents(spark, data_dir), tokenizer), tokenizer)
-    return decoded.select(
+    return byte_bpe.round_trip(read_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
