@@ -45,7 +45,7 @@ class LanguageModel:
     output: np.ndarray
     sharpness: float = 1.0
     growth: float = 0.0
-    min_score: float = 0.5
+    min_score: float = 0.65
     min_known: float = 0.25
 
     @classmethod
@@ -68,7 +68,7 @@ class LanguageModel:
     ) -> Self:
         """Learn from the given texts of each language. Without any, the model knows no language.
 
-        A fifth of them calibrates. `min_score` rises from 0.5 until the accepted ones agree with their labels to
+        A fifth of them calibrates. `min_score` rises from 0.65 until the accepted ones agree with their labels to
         the given `precision`. Labels can be too noisy for that, so it stops where a share of `max_loss` of the
         rightly identified texts would be rejected.
         """
