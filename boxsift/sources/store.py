@@ -41,6 +41,8 @@ N_BUCKETS = 64
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Other readers take Spark's default form of a timestamp for a time without a zone.
 STANDARD_TIMES = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+# On a mounted disk, Hadoop would double the many small files with checksums that Parquet already contains.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 # The runs that this program has written.
 _own_runs: set[str] = set()
@@ -207,11 +209,13 @@ class RecordingStore:
 
         Rebalancing also cuts up any stretch that is still too large for a task.
         """
-        by, stretch = self.layout.columns, f"{OWN_PREFIX}stretch"
-        stretched = part.rows.withColumn(stretch, F.coalesce(floor_div(F.col("frame"), FRAMES_PER_STRETCH), F.lit(0)))
-        gathered = stretched.hint("rebalance", *by, stretch).drop(stretch).sortWithinPartitions(*by, *FRAME)
-        writer = gathered.toDF(*stored_names(part.rows.schema)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.log.location(part.table), "overwrite", list(by))
+        layout, stretch = self.layout, f"{OWN_PREFIX}stretch"
+        rows, by = (part.rows, layout.columns) if layout.shares_folders else (layout.hide(part.rows), ["source"])
+        stretched = rows.withColumn(stretch, F.coalesce(floor_div(F.col("frame"), FRAMES_PER_STRETCH), F.lit(0)))
+        gathered = layout.place(stretched.hint("rebalance", *by, stretch).drop(stretch))
+        named = gathered.sortWithinPartitions(*layout.columns, *FRAME).toDF(*stored_names(gathered.schema))
+        writer = named.write.options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
+        writer.parquet(self.log.location(part.table), "overwrite", list(layout.columns))
 
     def _scan(self, table: str, schema: StructType, in_folders: Column) -> DataFrame:
         on_disk = StructType()
