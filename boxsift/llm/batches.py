@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 * 2**20
+SLICE_BYTES = 384 * 2**10
 
 
 def whole_text(name: str = "text") -> Column:
@@ -37,20 +38,27 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
-def annotate(rows: DataFrame, compute: Callable[..., Sequence], columns: str, *inputs: Column) -> DataFrame:
+def annotate(
+    rows: DataFrame, compute: Callable[..., Sequence], columns: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add `columns`, given as DDL, whose values `compute` derives from one Arrow array per input.
 
-    Only the inputs travel to Python, so the other columns may have any name and type.
+    Only the inputs travel to Python, so the other columns may have any name and type. `compute` gets
+    about `slice_bytes` at a time, which keeps its temporary arrays small and in the processor's cache.
     """
     use_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 
-    def run(*arrays: pa.Array) -> pa.Array:
+    def run_slice(*arrays: pa.Array) -> pa.Array:
         results = (values if isinstance(values, pa.Array) else pa.array(values) for values in compute(*arrays))
         typed = [values.cast(field.type) for values, field in zip(results, fields, strict=True)]
         return pa.StructArray.from_arrays(typed, fields=fields)
 
+    def run(*arrays: pa.Array) -> pa.Array:
+        parts = _slices(arrays[0], slice_bytes)
+        return pa.concat_arrays([run_slice(*(array[part] for array in arrays)) for part in parts])
+
     run.__name__ = compute.__name__
     # The mark keeps the optimizer from calling the function a second time for a filter on its result.
     result, name = F.arrow_udf(run, schema).asNondeterministic()(*inputs), spare_name()
@@ -62,6 +70,11 @@ def shipped(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_Packed(cloudpickle.dumps(model)))
 
 
+def _slices(values: pa.Array, n_bytes: int) -> list[slice]:
+    n_rows = max(1, len(values) * n_bytes // max(values.nbytes, 1))
+    return [slice(start, start + n_rows) for start in range(0, max(len(values), 1), n_rows)]
+
+
 class _Packed:
     def __init__(self, payload: bytes):
         self.payload = payload

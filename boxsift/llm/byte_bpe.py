@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from boxsift.llm.batches import annotate, shipped, whole_text
+from boxsift.llm.batches import BATCH_BYTES, annotate, shipped, whole_text
 from boxsift.llm.ragged import Ragged, running_total
 from boxsift.llm.vocabularies import WordwiseEncoder
 
@@ -129,4 +129,5 @@ def _apply(rows: DataFrame, tokenizer: Tokenizer, direction: Callable, columns:
     def translate(values: pa.Array) -> list:
         return direction(codec.value, values)
 
-    return annotate(rows, translate, columns, given)
+    # The more text the encoder sees at once, the more of its words are repeats.
+    return annotate(rows, translate, columns, given, slice_bytes=2 * BATCH_BYTES)
