@@ -8,13 +8,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from boxsift.llm.ragged import Ragged, running_total
 
 TOKEN_TYPE = "<u4"
-REMEMBERED_WORDS = 1_300_000
-LONGEST_REMEMBERED_WORD = 32
+REMEMBERED_BYTES = 56 * 2**20
 WORDS_PER_CALL = 512
 
 # The characters with the Unicode property White_Space.
@@ -39,7 +39,7 @@ class WordwiseEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
         # By the last two bytes of a character: whether it may be white space.
         self._may_end_space = np.zeros((256, 256), bool)
         for *before, last in (character.encode()[-2:] for character in WHITE_SPACE):
@@ -53,8 +53,7 @@ class WordwiseEncoder:
         data = Ragged.from_bytes(texts)
         bounds = self._word_bounds(data)
         words = Ragged(data.values, bounds).to_bytes().dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        by_word = Ragged.from_bytes(pa.array(distinct, pa.large_binary()).take(words.indices), TOKEN_TYPE)
+        by_word = Ragged.from_bytes(self._ids_of(words.dictionary).take(words.indices), TOKEN_TYPE)
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(bounds, data.offsets)])
 
     def _word_bounds(self, data: Ragged) -> np.ndarray:
@@ -69,16 +68,18 @@ class WordwiseEncoder:
         is_bound[data.offsets] = True
         return np.flatnonzero(is_bound)
 
-    def _ids_of(self, words: Sequence[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._tokenize([words[place].decode() for place in missing]), strict=True):
-            found[place] = ids
-            if len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                self._known[words[place]] = ids
-        return found
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Known words are kept in Arrow, at a quarter of a dictionary's size."""
+        if self._known.get_total_buffer_size() > REMEMBERED_BYTES:
+            self._known = self._known.schema.empty_table()
+        places = pc.index_in(self._known["word"], words)
+        found, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[found] = False
+        new_words = words.filter(is_new)
+        new_ids = pa.array(list(self._tokenize(new_words.view(pa.large_string()).to_pylist())), pa.large_binary())
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
+        return ids.take(np.argsort(np.append(found, np.flatnonzero(is_new))))
 
     def _tokenize(self, words: Sequence[str]) -> Iterator[bytes]:
         for group in batched(words, WORDS_PER_CALL):
