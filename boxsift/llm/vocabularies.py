@@ -1,6 +1,7 @@
 """Finding tokenizer files, and feeding the tokenizers library each word only once."""
 
 import os
+import re
 import string
 from collections.abc import Iterator, Sequence
 from itertools import batched
@@ -20,6 +21,9 @@ WORDS_PER_CALL = 512
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 PUNCTUATION = ".,;:!?"
+# The letters of ASCII, Latin-1 and Latin Extended-A that are still letters in lower case.
+LATIN_LETTERS = string.ascii_letters + "".join(own for own in map(chr, range(0xC0, 0x180)) if own.lower().isalpha())
+PLAIN_WORD = f"^ ?[{LATIN_LETTERS}]+$"
 PROBE = "It's 12 o'clock.\nTwo  words,\xa0 and (more)!\n\n Done "
 
 
@@ -28,17 +32,36 @@ def tokenizer_file(name: str, folder: str | Path | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+def plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What each character of a `PLAIN_WORD` becomes on its way to the tokenizer's model, for `str.translate`.
+
+    None if the tokenizer would cut such a word, or does not treat its characters one by one.
+    """
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not tokenizer.pre_tokenizer or any(re.match(PLAIN_WORD, f"{token.content}a") for token in added):
+        return None
+    spelling = {ord(character): "".join(pieces(character)) for character in f" {LATIN_LETTERS}"}
+    probes = [f"{lead}{letter}a{letter}A" for lead in ("", " ") for letter in LATIN_LETTERS] + [LATIN_LETTERS]
+    return spelling if all(pieces(word) == [word.translate(spelling)] for word in probes) else None
+
+
 class WordwiseEncoder:
     """Encodes batches of texts, for a tokenizer that never joins a word to white space or punctuation after it.
 
     Texts are cut at those places. Most of the words so obtained have been met before, so the library sees
-    less than a tenth of the input, and the ids are the same as for whole texts.
+    less than a tenth of the input, and the ids are the same as for whole texts. A new word of nothing but
+    Latin letters goes straight to the library's model: normalizing and splitting it costs more than merging.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._spelling = tokenizer, plain_spelling(tokenizer)
         self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
         # By the last two bytes of a character: whether it may be white space.
         self._may_end_space = np.zeros((256, 256), bool)
@@ -75,18 +98,31 @@ class WordwiseEncoder:
         places = pc.index_in(self._known["word"], words)
         found, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
         is_new[found] = False
-        new_words = words.filter(is_new)
-        new_ids = pa.array(list(self._tokenize(new_words.view(pa.large_string()).to_pylist())), pa.large_binary())
+        new = np.flatnonzero(is_new)
+        new_words = words.take(new)
+        new_ids = self._tokenize(new_words.view(pa.large_string()))
         ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
         self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
-        return ids.take(np.argsort(np.append(found, np.flatnonzero(is_new))))
-
-    def _tokenize(self, words: Sequence[str]) -> Iterator[bytes]:
+        return ids.take(np.argsort(np.append(found, new)))
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        is_plain = np.asarray(pc.match_substring_regex(words, PLAIN_WORD)) & (self._spelling is not None)
+        parts = [self._merged(words.filter(is_plain).to_pylist()), *self._encoded(words.filter(~is_plain).to_pylist())]
+        places = np.append(np.flatnonzero(is_plain), np.flatnonzero(~is_plain))
+        return pa.concat_arrays([part.to_bytes() for part in parts]).take(np.argsort(places))
+
+    def _merged(self, words: Sequence[str]) -> Ragged:
+        merge, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in words:
+            ids += [token.id for token in merge(word.translate(self._spelling))]
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, TOKEN_TYPE), np.array(offsets))
+
+    def _encoded(self, words: Sequence[str]) -> Iterator[Ragged]:
         for group in batched(words, WORDS_PER_CALL):
             encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group))
-            ids = Ragged(np.array(encoding.ids, TOKEN_TYPE), running_total(counts))
-            yield from ids.to_bytes().to_numpy(zero_copy_only=False)
+            yield Ragged(np.array(encoding.ids, TOKEN_TYPE), running_total(counts))
 
 
 def _is_among(data: np.ndarray, characters: str) -> np.ndarray:
