@@ -24,6 +24,7 @@ from boxsift.workspace import materialize
 
 TEXTS_PER_BATCH = 256
 MIN_TEXTS_PER_FEATURE = 3
+MIN_VARIANCE = 1e-10
 N_STEPS = 300
 WEIGHT_RATE = 1.0
 THRESHOLD_RATE = 0.1
@@ -57,13 +58,14 @@ class QualityModel:
         docs_per_grade: int = 4000,
         bytes_per_grade: int = 4_000_000,
         bucket_bits: int = 20,
-        sparsity: float = 0.05,
+        sparsity: float = 1.0,
     ) -> Self:
         """Learn from `ratings` of `doc_id` and a numeric `grade`, on a sample that is bounded as given.
 
         Each grade's sample is weighted by the grade's share of all ratings. `sparsity` is the L1 penalty on the
-        weights. Ratings with a null are ignored, and a text with several grades counts for each of them. With a
-        single grade the model always predicts it, and without ratings it predicts null.
+        weights, in the units of `feature_scales`. Ratings with a null are ignored, and a text with several grades
+        counts for each of them. With a single grade the model always predicts it, and without ratings it
+        predicts null.
         """
         grade = F.col("grade").cast("double").alias("label")
         rated = materialize(ratings.select("doc_id", grade).dropna().distinct())
@@ -76,7 +78,10 @@ class QualityModel:
         shares = np.array([n_ratings[label] for label in sample]) / sum(n_ratings.values())
         levels = np.repeat(np.arange(len(sample)), [len(texts) for texts in sample.values()])
         buckets, features = _training_matrix([text for texts in sample.values() for text in texts], len(weights))
-        weights[buckets], thresholds = _maximize_likelihood(features, len(buckets), levels, shares, sparsity)
+        scales = feature_scales(features, len(buckets), levels)
+        scaled = features._replace(values=features.values * scales[features.buckets])
+        learned, thresholds = _maximize_likelihood(scaled, len(buckets), levels, shares, sparsity)
+        weights[buckets] = learned * scales
         return cls(tuple(sample), thresholds, weights)
 
     def score(self, docs: DataFrame, min_grade: float, min_probability: float = 0.5) -> DataFrame:
@@ -138,6 +143,21 @@ def _training_matrix(texts: Sequence[str], n_buckets: int) -> tuple[np.ndarray,
     return np.flatnonzero(is_common), Features(rows[keep], (np.cumsum(is_common) - 1)[buckets[keep]], values[keep])
 
 
+def feature_scales(features: Features, n_buckets: int, levels: np.ndarray) -> np.ndarray:
+    """For each bucket, its correlation ratio with the grades over its standard deviation; 0 if it never varies.
+
+    Scaling by these makes the penalty an adaptive lasso. Under a uniform one, a slur that is a hundredth of its
+    text needs so large a weight that memorizing the text by its common words comes cheaper.
+    """
+    n_texts = np.bincount(levels)
+    cells = features.buckets * len(n_texts) + levels[features.rows]
+    sums = np.bincount(cells, features.values, n_buckets * len(n_texts)).reshape(n_buckets, len(n_texts))
+    means = sums.sum(axis=1) / len(levels)
+    between_grades = (sums / n_texts - means[:, None]) ** 2 @ n_texts / len(levels)
+    variances = np.bincount(features.buckets, features.values**2, n_buckets) / len(levels) - means**2
+    return np.divide(np.sqrt(between_grades), variances, out=np.zeros(n_buckets), where=variances > MIN_VARIANCE)
+
+
 def likelihood_slopes(scores: np.ndarray, thresholds: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How each example's log-likelihood changes with the threshold below its level, and with the one above."""
     bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxsift.llm import queries
-from boxsift.llm.quality import QualityModel, likelihood_slopes
+from boxsift.llm.quality import Features, QualityModel, feature_scales, likelihood_slopes
 from boxsift.llm.sampling import sample_per_label
 from tests.llm.support import documents, words
 from tests.support import rows_of
@@ -28,6 +28,25 @@ def test_the_slopes_are_those_of_the_likelihood():
         assert by_upper * (levels == cut) + by_lower * (levels == cut + 1) == pytest.approx(measured, abs=1e-4)
 
 
+def test_a_feature_is_scaled_by_how_well_it_tells_the_grades_apart():
+    telling, unrelated, constant = [0, 0, 0.1, 0.1], [0, 1, 0, 1], [0.3] * 4
+    rows, buckets = np.divmod(np.arange(12), 3)
+    features = Features(rows, buckets, np.column_stack([telling, unrelated, constant]).ravel())
+    assert feature_scales(features, 3, np.array([0, 0, 1, 1])) == pytest.approx([1 / 0.05, 0, 0])
+
+
+def test_a_few_telling_words_in_long_texts_decide_the_grade(spark):
+    random = Random(0)
+    common, telling = words(random, 400), words(random, 8, "aeiou")
+    grades = [float(number % 8 > 0) for number in range(640)]
+    texts = [random.choices(common, k=200) + random.choices(telling, k=0 if grade else 3) for grade in grades]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    model = QualityModel.fit(docs, spark.createDataFrame(list(enumerate(grades[:240])), RATINGS))
+    unseen = model.score(docs.where("doc_id >= 240"), min_grade=1).collect()
+    kept = {grade: np.mean([row.kept for row in unseen if grades[row.doc_id] == grade]) for grade in (0, 1)}
+    assert kept[1] > 0.99 and kept[0] < 0.05
+
+
 def test_five_grades_are_recovered_in_order(spark):
     random = Random(0)
     good, bad = words(random, 30), words(random, 30)
