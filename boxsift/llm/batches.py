@@ -38,6 +38,12 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers outlive a stage, and would keep the peak of each."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def annotate(
     rows: DataFrame, compute: Callable[..., Sequence], columns: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -56,6 +62,7 @@ def annotate(
         return pa.StructArray.from_arrays(typed, fields=fields)
 
     def run(*arrays: pa.Array) -> pa.Array:
+        release_memory()
         parts = _slices(arrays[0], slice_bytes)
         return pa.concat_arrays([run_slice(*(array[part] for array in arrays)) for part in parts])
 

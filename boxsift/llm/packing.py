@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from boxsift.llm.batches import shipped, use_small_batches, whole_text
+from boxsift.llm.batches import release_memory, shipped, use_small_batches, whole_text
 from boxsift.llm.ragged import Ragged, running_total
 from boxsift.llm.vocabularies import TOKEN_TYPE, WordwiseEncoder
 from boxsift.session import shuffle_partitions
@@ -75,6 +75,7 @@ def _pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, max_length: int)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_memory()
             ends = Ragged(np.full(len(batch), end_id, TOKEN_TYPE), np.arange(len(batch) + 1))
             tokens = encoder.value.encode(batch["text"]).followed_by(ends)
             lengths = piece_lengths(tokens.lengths, max_length)
