@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from boxsift.llm.batches import annotate, shipped, whole_text
 from boxsift.llm.ragged import scramble
-from boxsift.llm.sampling import sample_per_label
+from boxsift.llm.sampling import ids_per_label, sample_per_label
 from boxsift.llm.words import word_hashes
 from boxsift.operators.joins import broadcast_if_small
 from boxsift.workspace import materialize
@@ -63,13 +63,17 @@ class QualityModel:
         """Learn from `ratings` of `doc_id` and a numeric `grade`, on a sample that is bounded as given.
 
         Each grade's sample is weighted by the grade's share of all ratings. `sparsity` is the L1 penalty on the
-        weights, in the units of `feature_scales`. Ratings with a null are ignored, and a text with several grades
-        counts for each of them. With a single grade the model always predicts it, and without ratings it
-        predicts null.
+        weights, in the units of `feature_scales`. Ids are drawn before their texts are fetched, so only ids and
+        the sample are shuffled.
+
+        Ratings with a null or without a document are ignored, and a text with several grades counts for each of
+        them. With a single grade the model always predicts it, and without ratings it predicts null.
         """
         grade = F.col("grade").cast("double").alias("label")
-        rated = materialize(ratings.select("doc_id", grade).dropna().distinct())
-        labelled = docs.select("doc_id", whole_text().alias("text")).join(broadcast_if_small(rated), "doc_id")
+        present = docs.select("doc_id").distinct().hint("merge")
+        rated = materialize(ratings.select("doc_id", grade).dropna().distinct().join(present, "doc_id", "left_semi"))
+        drawn = broadcast_if_small(ids_per_label(rated, docs_per_grade))
+        labelled = docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
         sample = sample_per_label(labelled, docs_per_grade, bytes_per_grade)
         weights = np.zeros(2**bucket_bits, np.float32)
         if len(sample) < 2:

@@ -1,31 +1,52 @@
 """Bounded samples of labelled texts, for fitting small models."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 MAX_LABELS = 1000
 LOTS = 2**40
 
 
+def ids_per_label(labelled: DataFrame, n_rows: int) -> DataFrame:
+    """About `n_rows` rows of each `label` of a stored table, or all that it has, drawn by the hash of `doc_id`."""
+    last_lots = {label: int(LOTS * min(1, n_rows / total)) for label, total in _totals(labelled, F.count("*"))}
+    return labelled.where(_lot("doc_id") <= _of_label(last_lots)) if last_lots else labelled
+
+
 def sample_per_label(labelled: DataFrame, max_rows: int, max_bytes: int) -> dict[object, list[str]]:
     """For each `label`, in ascending order, a sample of its distinct whole texts, shuffled in a repeatable way.
 
     A label gets at most `max_rows` texts and about `max_bytes`, so rare labels are not crowded out. Texts are
     drawn by their hash, so a text with many copies is no likelier than another. The table is scanned twice.
     """
-    drawn = labelled.select("label", "text", F.pmod(F.xxhash64("text"), F.lit(LOTS)).alias("lot"))
+    drawn = labelled.select("label", "text", _lot("text").alias("lot"))
     distinct = drawn.select("label", "lot", F.octet_length("text").alias("size")).distinct()
-    totals = distinct.groupBy("label").agg(F.count("*"), F.sum("size"), F.min("lot")).take(MAX_LABELS + 1)
-    if len(totals) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} distinct labels cannot be classes")
+    totals = _totals(distinct, F.count("*"), F.sum("size"), F.min("lot"))
     if not totals:
         return {}
     last_lots = {
         label: max(first_lot, int(LOTS * min(1, max_rows / n_texts, max_bytes / max(size, 1))))
         for label, n_texts, size, first_lot in sorted(totals)
     }
-    last_lot = F.create_map(*(F.lit(value) for entry in last_lots.items() for value in entry))[F.col("label")]
+    chosen = drawn.where(F.col("lot") <= _of_label(last_lots)).distinct()
     sample = {label: [] for label in last_lots}
-    for row in sorted(drawn.where(F.col("lot") <= last_lot).distinct().collect(), key=lambda row: (row.lot, row.text)):
+    for row in sorted(chosen.collect(), key=lambda row: (row.lot, row.text)):
         sample[row.label].append(row.text)
     return {label: texts[:max_rows] for label, texts in sample.items()}
+
+
+def _lot(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(LOTS))
+
+
+def _totals(labelled: DataFrame, *aggregates: Column) -> list[Row]:
+    totals = labelled.groupBy("label").agg(*aggregates).take(MAX_LABELS + 1)
+    if len(totals) > MAX_LABELS:
+        raise ValueError(f"more than {MAX_LABELS} distinct labels cannot be classes")
+    return totals
+
+
+def _of_label(values: Mapping[object, int]) -> Column:
+    return F.create_map(*(F.lit(value) for entry in values.items() for value in entry))[F.col("label")]

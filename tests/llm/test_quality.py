@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boxsift.llm import queries
 from boxsift.llm.quality import Features, QualityModel, feature_scales, likelihood_slopes
-from boxsift.llm.sampling import sample_per_label
+from boxsift.llm.sampling import ids_per_label, sample_per_label
 from tests.llm.support import documents, words
 from tests.support import rows_of
 
@@ -80,3 +80,10 @@ def test_samples_are_bounded_and_leave_room_for_rare_labels(spark):
     labelled = spark.createDataFrame(rows + [("rare", "copy")] * 500, "label string, text string")
     sample = sample_per_label(labelled, max_rows=100, max_bytes=30_000)
     assert 70 < len(sample["common"]) <= 100 and 15 < len(sample["long"]) < 45 and sample["rare"] == ["copy"]
+
+
+def test_the_ids_drawn_do_not_grow_with_the_ratings(spark):
+    for n_ratings in (2000, 200_000):
+        ratings = spark.range(n_ratings).select(F.col("id").alias("doc_id"), (F.col("id") < 7).alias("label"))
+        drawn = dict(rows_of(ids_per_label(ratings, 100).groupBy("label").count()))
+        assert drawn[True] == 7 and 70 < drawn[False] < 130
