@@ -60,6 +60,11 @@ def with_pass_counter(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
     return rows.mapInArrow(count, rows.schema), lambda: n_read.value / n_rows
 
 
+def plan_text(rows: DataFrame) -> str:
+    """What `explain("formatted")` prints; capturing that would not be safe among threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def read_boxes(path: str | Path) -> list[Box]:
     return [Box(**row) for row in pq.read_table(path).to_pylist()]
 
