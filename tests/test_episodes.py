@@ -35,3 +35,9 @@ def test_filling_a_flight_of_many_bridges_takes_few_jobs(spark):
 
     [(n_rows, n_jobs)] = side_by_side(spark, [fill])
     assert n_rows == 38 and n_jobs < 30
+
+
+def test_flights_of_episodes_equal_those_of_the_joins(spark, monkeypatch):
+    monkeypatch.setattr(episodes, "BOXES_PER_PACK", 100)
+    boxes, tracker = box_frame(spark, made_up_swarm()), FlightTracker()
+    assert_same_rows(tracker.apply(boxes), tracker._apply_by_joins(boxes))
