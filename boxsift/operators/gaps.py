@@ -1,11 +1,13 @@
 """The number of frames between successive hits of a cell."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import Grid
 from boxsift.functions.numeric import frames_between, holds
+from boxsift.operators.joins import lookup
 from boxsift.operators.ordered import max_before
+from boxsift.operators.shards import SHARD, stretch_of
 from boxsift.schema import CELL
 from boxsift.workspace import materialize, numbered
 
@@ -18,15 +20,38 @@ def cell_hits(boxes: DataFrame, grid: Grid, *aggregates: Column) -> DataFrame:
     return ordered.withColumn("gap", frames_between("previous_frame", "frame")).drop("previous_frame")
 
 
-def with_frame_gaps(boxes: DataFrame, grid: Grid, max_gap: int) -> DataFrame:
+def with_frame_gaps(boxes: DataFrame, grid: Grid, max_gap: int, ungathered: DataFrame | None = None) -> DataFrame:
     """Add `diff`, the frames since the cell's previous box, and `is_new_group`, 1 where that starts a streak.
 
     One of a cell's boxes in a frame carries the gap and the others get 0, as does the cell's first
     frame. `diff` is null for a null frame.
+
+    Boxes that are gathered in shards stay there. The same boxes `ungathered` are then cheaper to summarize.
     """
+    if SHARD in boxes.columns:
+        gapped = _gaps_in_shards(boxes, grid, boxes if ungathered is None else ungathered)
+    else:
+        gapped = _gaps_by_joins(boxes, grid)
+    diff = F.when(F.isnotnull("frame"), F.coalesce("_gap", F.lit(0)))
+    return gapped.withColumns({"diff": diff, "is_new_group": holds(diff > max_gap).cast("int")}).drop("_gap")
+
+
+def _gaps_in_shards(boxes: DataFrame, grid: Grid, ungathered: DataFrame) -> DataFrame:
+    """A window orders each cell's boxes within a stretch, and the first is told where the stretch before ended."""
+    frame = F.col("frame")
+    key = grid.cell() | {"stretch": stretch_of(frame)}
+    visits = ungathered.where(frame.isNotNull()).groupBy(*(value.alias(name) for name, value in key.items()))
+    before = F.lag("_last").over(Window.partitionBy(*CELL).orderBy("stretch"))
+    returns = visits.agg(F.max(frame).alias("_last")).withColumn("_before", before).where(F.isnotnull("_before"))
+    told = lookup(boxes, materialize(returns), key, frames=(F.col("_last"), F.col("_last")))
+    previous = F.coalesce(F.lag(frame).over(Window.partitionBy(*key.values(), SHARD).orderBy(frame)), "_before")
+    gapped = told.withColumn("_before", previous).withColumn("_gap", frames_between("_before", "frame"))
+    return gapped.drop("_last", "_before")
+
+
+def _gaps_by_joins(boxes: DataFrame, grid: Grid) -> DataFrame:
+    """No boxes are sorted together, however many share a cell and a frame."""
     rows = numbered(boxes, "_row")
     hits = cell_hits(rows, grid, F.min("_row").alias("_row"))
     carriers = hits.where(F.isnotnull("gap")).select("_row", F.col("gap").alias("_gap"))
-    diff = F.when(F.isnotnull("frame"), F.coalesce("_gap", F.lit(0)))
-    joined = rows.join(carriers.hint("merge"), "_row", "left")
-    return joined.withColumns({"diff": diff, "is_new_group": holds(diff > max_gap).cast("int")}).drop("_row", "_gap")
+    return rows.join(carriers.hint("merge"), "_row", "left").drop("_row")

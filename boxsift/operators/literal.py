@@ -68,7 +68,7 @@ class LiteralStationaryCleaner(StationaryCleaner):
         condemned, flag = super()._sentence(streaks, slots, boxes)
 
         def mark(rows: DataFrame) -> DataFrame:
-            gapped = with_frame_gaps(rows.drop("streak_id"), self.grid, self.max_gap)
+            gapped = with_frame_gaps(rows.drop("streak_id"), self.grid, self.max_gap, boxes)
             return flag(numbers.attach(gapped, self.grid.cell()))
 
         return condemned, mark
