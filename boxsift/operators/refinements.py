@@ -5,26 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxsift.functions.numeric import frames_between
 from boxsift.operators.cleaners import Cleaner, CompositeCleaner, VanishingCleaner
 from boxsift.operators.graphs import hop_counts
 from boxsift.operators.ordered import max_before
+from boxsift.operators.shards import SHARD, take_census
 from boxsift.operators.witnesses import SEEKER
-from boxsift.schema import CELL
+from boxsift.schema import CELL, require_columns
 from boxsift.workspace import materialize, numbered
 
 
-def mark_in_stages(boxes: DataFrame, stages: Sequence[Cleaner]) -> DataFrame:
+def mark_in_stages(boxes: DataFrame, stages: Sequence[Cleaner], keep_shards: bool = False) -> DataFrame:
     """Every box with `removed_by`, the name of the stage that removes it, or null.
 
     Each stage sees only what the stages before it kept. Like `Cleaner.mark`, this leaves failed
-    recordings to the caller.
+    recordings to the caller. With `keep_shards`, boxes that were gathered keep their shard.
     """
     marked = boxes.withColumn("removed_by", F.lit(None).cast("string"))
-    for cleaner in stages:
+    for place, cleaner in enumerate(stages):
+        # A stage reads its boxes several times, and would repeat the joins of those before it each time.
+        marked = materialize(marked.drop(SHARD)) if place else marked
         verdicts = cleaner.assess(marked.where(F.isnull("removed_by")))
         removed_by = F.coalesce("removed_by", F.when(F.col("is_removed"), cleaner.name))
-        marked = verdicts.mark(marked).withColumn("removed_by", removed_by).drop("is_removed")
-    return marked
+        marked = verdicts.mark(verdicts.census.gather(marked)).withColumn("removed_by", removed_by).drop("is_removed")
+    return marked if keep_shards else marked.drop(SHARD)
 
 
 def mark_until_stable(boxes: DataFrame, cleaner: VanishingCleaner = VanishingCleaner()) -> DataFrame:

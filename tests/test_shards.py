@@ -64,3 +64,9 @@ def test_a_stretch_too_full_for_a_shard_is_not_gathered(spark, tmp_path, boxes,
     cleaning.clean(boxes, output := CleaningOutput(spark, str(tmp_path)), cleaners.CompositeCleaner())
     assert_same_rows(removed_frames(output), [("long", -5)])
     assert streak_tables.assign_streaks(boxes).where("diff = 1").count() == 29
+
+
+def test_each_stage_shuffles_whole_rows_once(spark, tmp_path, boxes, n_shuffles_of):
+    cleaning.clean_in_stages(boxes, output := CleaningOutput(spark, str(tmp_path)))
+    assert_same_rows(removed_frames(output), [box[:2] for box in STONE] + [("long", -5)])
+    assert n_shuffles_of("received_at") == 2
