@@ -15,6 +15,7 @@ from boxsift.operators.flags import flag_indexed_streaks
 from boxsift.operators.gaps import cell_hits
 from boxsift.operators.joins import union_all
 from boxsift.operators.ordered import max_before
+from boxsift.operators.shards import take_census
 from boxsift.operators.streaks import StreakFinder
 from boxsift.schema import CELL, REQUIRED_COLUMNS
 from boxsift.workspace import materialize
@@ -141,14 +142,16 @@ def grid_shift_sensitivity(boxes: DataFrame, rule: StationaryCleaner = Stationar
     """Per recording, the boxes removed on the usual grid, on any and on all of four grids half a cell apart."""
     grids = [Grid(rule.grid_size, *shift) for shift in product((0, rule.grid_size / 2), repeat=2)]
     finder = replace(rule.finder, keys=("grid", *CELL))
-    slots = materialize(finder.slots(_on_each(boxes, grids)))
-    found = finder.merge(slots).where(rule.is_stationary())
+    boxes = materialize(boxes.select("source", *REQUIRED_COLUMNS))
+    census = take_census(boxes)
+    streaks, slots = finder.find_by_recording(boxes, census, lambda rows: _on_each(rows, grids))
+    found = streaks.where(rule.is_stationary())
     stationary = materialize(found.select("grid", *CELL, "start_frame", "end_frame", "has_null_frames"))
 
-    verdicts = []
+    boxes, verdicts = census.gather(boxes), []
     for place, grid in enumerate(grids):
         is_own = F.col("grid") == place
-        index = rule.finder.index(stationary.where(is_own), slots=slots.where(is_own))
+        index = rule.finder.index(stationary.where(is_own), slots=None if slots is None else slots.where(is_own))
         boxes = flag_indexed_streaks(boxes, index, grid, f"_on_grid_{place}")
         verdicts.append(F.col(f"_on_grid_{place}") | rule.region.excludes_corner())
     counts = boxes.groupBy("source").agg(

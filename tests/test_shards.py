@@ -70,3 +70,9 @@ def test_each_stage_shuffles_whole_rows_once(spark, tmp_path, boxes, n_shuffles_
     cleaning.clean_in_stages(boxes, output := CleaningOutput(spark, str(tmp_path)))
     assert_same_rows(removed_frames(output), [box[:2] for box in STONE] + [("long", -5)])
     assert n_shuffles_of("received_at") == 2
+
+
+def test_four_grids_share_one_shuffle(boxes):
+    counts = tuning.grid_shift_sensitivity(boxes)
+    assert n_shuffles(plan_text(counts), "x") == 1
+    assert_same_rows(counts, [("long", 34, 31, 31, 31), ("clip", 4, 0, 0, 0)])
