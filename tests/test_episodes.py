@@ -59,3 +59,10 @@ def test_long_and_crowded_episodes_are_left_to_the_joins(spark, monkeypatch):
     framed = boxes.where(tracks.has_point())
     assert_same_rows(episodes.find_episodes(framed, 1).oversized(framed), too_large)
     assert_same_rows(cleaner.apply(boxes), cleaner._apply_by_joins(boxes))
+
+
+def test_tracks_of_different_packs_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(episodes, "BOXES_PER_PACK", 40)
+    boxes = box_frame(spark, made_up_swarm())
+    found = (tracks.track_points(boxes), tracks._track_by_joins(boxes, tracks.MAX_STEP))
+    assert_same_rows(*map(tracks.summarize_tracks, found))
