@@ -76,3 +76,9 @@ def test_four_grids_share_one_shuffle(boxes):
     counts = tuning.grid_shift_sensitivity(boxes)
     assert n_shuffles(plan_text(counts), "x") == 1
     assert_same_rows(counts, [("long", 34, 31, 31, 31), ("clip", 4, 0, 0, 0)])
+
+
+def test_four_cleaners_share_one_shuffle(boxes):
+    report = comparisons.removal_report(boxes, boxes.select("source").distinct())
+    assert n_shuffles(plan_text(report), "x") == 1
+    assert_same_rows(report.where("source = 'long'").select("removed"), [(31,), (31,), (31,), (1,)])
