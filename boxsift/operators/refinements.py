@@ -31,21 +31,30 @@ def mark_in_stages(boxes: DataFrame, stages: Sequence[Cleaner], keep_shards: boo
     return marked if keep_shards else marked.drop(SHARD)
 
 
-def mark_until_stable(boxes: DataFrame, cleaner: VanishingCleaner = VanishingCleaner()) -> DataFrame:
+def mark_until_stable(
+    boxes: DataFrame, cleaner: VanishingCleaner = VanishingCleaner(), keep_shards: bool = False
+) -> DataFrame:
     """Every box with `removed_in_round`: which repetition of the vanishing cleaner removes it, or null.
 
     The cleaner need not be repeated to know. A lasting streak that its successor saves goes one
     repetition after that successor. So its fate is set by the next streak of the cell that is
-    either vanishing, and goes first, or not lasting, and never goes.
+    either vanishing, and goes first, or not lasting, and never goes. `keep_shards` is as for `mark_in_stages`.
     """
-    streaks = materialize(cleaner.streaks(boxes))
+    require_columns(boxes)
+    census = take_census(boxes)
+    found, slots = cleaner.finder.find_by_recording(cleaner.grid.place(boxes), census)
+    # A brief streak matters only if it comes soon enough to save the one before it.
+    saves = frames_between("previous_streak_end", "start_frame") <= cleaner.lookahead
+    streaks = materialize(found.where(cleaner.is_lasting() | saves))
     backwards = -F.col("streak_id")
     settles = cleaner.is_vanishing() | ~cleaner.is_lasting()
     settler = F.when(settles, F.struct(backwards.alias("position"), cleaner.is_vanishing().alias("vanishes")))
     ordered = max_before(streaks, CELL, backwards, {"next_settler": settler})
     decisive = F.coalesce(settler, "next_settler")
     repetition = (backwards - decisive["position"] + 1).cast("int").alias("removed_in_round")
-    return cleaner.finder.index(ordered.where(decisive["vanishes"]), repetition).attach(boxes, cleaner.grid.cell())
+    index = cleaner.finder.index(ordered.where(decisive["vanishes"]), repetition, slots=slots)
+    marked = index.attach(census.gather(boxes), cleaner.grid.cell())
+    return marked if keep_shards else marked.drop(SHARD)
 
 
 def witness_chains(boxes: DataFrame, cleaner: CompositeCleaner = CompositeCleaner()) -> DataFrame:

@@ -82,3 +82,9 @@ def test_four_cleaners_share_one_shuffle(boxes):
     report = comparisons.removal_report(boxes, boxes.select("source").distinct())
     assert n_shuffles(plan_text(report), "x") == 1
     assert_same_rows(report.where("source = 'long'").select("removed"), [(31,), (31,), (31,), (1,)])
+
+
+def test_cleaning_until_stable_shuffles_whole_rows_once(spark, tmp_path, boxes, n_shuffles_of):
+    cleaning.clean_until_stable(boxes, output := CleaningOutput(spark, str(tmp_path)))
+    assert_same_rows(removed_frames(output), [box[:2] for box in STONE])
+    assert n_shuffles_of("received_at") == 1
