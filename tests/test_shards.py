@@ -88,3 +88,9 @@ def test_cleaning_until_stable_shuffles_whole_rows_once(spark, tmp_path, boxes,
     cleaning.clean_until_stable(boxes, output := CleaningOutput(spark, str(tmp_path)))
     assert_same_rows(removed_frames(output), [box[:2] for box in STONE])
     assert n_shuffles_of("received_at") == 1
+
+
+def test_a_witness_counts_across_the_border_of_a_stretch(spark, tmp_path, boxes, n_shuffles_of):
+    cleaning.clean(boxes, output := CleaningOutput(spark, str(tmp_path)), cleaners.CompositeCleaner())
+    assert_same_rows(removed_frames(output), [("long", -5)])
+    assert (n_shuffles_of("received_at"), n_shuffles_of("_right_tile_x")) == (1, 0)
