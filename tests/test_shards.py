@@ -94,3 +94,8 @@ def test_a_witness_counts_across_the_border_of_a_stretch(spark, tmp_path, boxes,
     cleaning.clean(boxes, output := CleaningOutput(spark, str(tmp_path)), cleaners.CompositeCleaner())
     assert_same_rows(removed_frames(output), [("long", -5)])
     assert (n_shuffles_of("received_at"), n_shuffles_of("_right_tile_x")) == (1, 0)
+
+
+def test_agreement_joins_verdicts_without_shuffling_boxes_by_cell(boxes, n_shuffles_of):
+    assert_same_rows(comparisons.cleaner_agreement(boxes).select("n_boxes"), [(31,), (6,), (1,)])
+    assert n_shuffles_of("_left_span") == 0
