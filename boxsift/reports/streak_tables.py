@@ -10,6 +10,7 @@ from boxsift.functions.geometry import Grid
 from boxsift.functions.measures import ALL_SPREADS, MEAN_CENTER
 from boxsift.operators.cleaners import CompositeCleaner, StaticCellCleaner, StationaryCleaner, VanishingCleaner
 from boxsift.operators.gaps import with_frame_gaps
+from boxsift.operators.shards import SHARD, take_census
 from boxsift.operators.streaks import StreakFinder
 from boxsift.schema import CELL, STREAK
 from boxsift.workspace import materialize
@@ -19,9 +20,10 @@ EXTENT = ("start_frame", "end_frame")
 
 def assign_streaks(boxes: DataFrame, grid: Grid = Grid(), max_gap: int = 20) -> DataFrame:
     """Every box that has a cell, with its center, cell, `diff`, `is_new_group` and `streak_id`."""
-    placed = grid.place(boxes)
-    finder = StreakFinder(max_gap)
-    return finder.index(finder.find(placed), "streak_id").attach(with_frame_gaps(placed, grid, max_gap))
+    placed, finder, census = grid.place(boxes), StreakFinder(max_gap), take_census(boxes)
+    streaks, slots = finder.find_by_recording(placed, census)
+    gapped = with_frame_gaps(grid.place(census.gather(boxes)), grid, max_gap, placed)
+    return finder.index(streaks, "streak_id", slots=slots).attach(gapped).drop(SHARD)
 
 
 def streak_summary(boxes: DataFrame, grid: Grid = Grid(), max_gap: int = 30) -> DataFrame:

@@ -96,6 +96,13 @@ def test_a_witness_counts_across_the_border_of_a_stretch(spark, tmp_path, boxes,
     assert (n_shuffles_of("received_at"), n_shuffles_of("_right_tile_x")) == (1, 0)
 
 
+def test_gaps_and_streak_numbers_share_one_shuffle(boxes):
+    tagged = streak_tables.assign_streaks(boxes)
+    assert n_shuffles(plan_text(tagged), "box_index") == 1
+    expected = [(0, 0), (4, 0), (5 * BORDER - 4, 1), (4, 1)]
+    assert_same_rows(tagged.where("source = 'clip'").select("diff", "streak_id"), expected)
+
+
 def test_agreement_joins_verdicts_without_shuffling_boxes_by_cell(boxes, n_shuffles_of):
     assert_same_rows(comparisons.cleaner_agreement(boxes).select("n_boxes"), [(31,), (6,), (1,)])
     assert n_shuffles_of("_left_span") == 0
