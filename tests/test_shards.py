@@ -106,3 +106,7 @@ def test_gaps_and_streak_numbers_share_one_shuffle(boxes):
 def test_agreement_joins_verdicts_without_shuffling_boxes_by_cell(boxes, n_shuffles_of):
     assert_same_rows(comparisons.cleaner_agreement(boxes).select("n_boxes"), [(31,), (6,), (1,)])
     assert n_shuffles_of("_left_span") == 0
+
+
+def test_six_rules_share_one_shuffle(boxes):
+    assert n_shuffles(plan_text(comparisons.literal_differences(boxes)), "x") == 1
