@@ -110,3 +110,9 @@ def test_agreement_joins_verdicts_without_shuffling_boxes_by_cell(boxes, n_shuff
 
 def test_six_rules_share_one_shuffle(boxes):
     assert n_shuffles(plan_text(comparisons.literal_differences(boxes)), "x") == 1
+
+
+def test_copies_are_stored_after_one_shuffle(spark, tmp_path, boxes, n_shuffles_of):
+    cleaning.clean(boxes, output := CleaningOutput(spark, str(tmp_path)), literal.LiteralVanishingCleaner())
+    assert_same_rows(output.removed().select("source", "copies"), [("long", 1)] * 34)
+    assert n_shuffles_of("received_at") == 1
