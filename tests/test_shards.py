@@ -103,6 +103,13 @@ def test_gaps_and_streak_numbers_share_one_shuffle(boxes):
     assert_same_rows(tagged.where("source = 'clip'").select("diff", "streak_id"), expected)
 
 
+def test_each_route_shuffles_whole_rows_once(spark, tmp_path, boxes, n_shuffles_of):
+    routes = [("long", cleaners.StaticCellCleaner()), ("*", cleaners.VanishingCleaner())]
+    cleaning.clean_by_name(boxes, output := CleaningOutput(spark, str(tmp_path)), routes)
+    assert_same_rows(removed_frames(output), [box[:2] for box in STONE])
+    assert n_shuffles_of("received_at") == len(routes)
+
+
 def test_agreement_joins_verdicts_without_shuffling_boxes_by_cell(boxes, n_shuffles_of):
     assert_same_rows(comparisons.cleaner_agreement(boxes).select("n_boxes"), [(31,), (6,), (1,)])
     assert n_shuffles_of("_left_span") == 0
