@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsift.operators.tracks import MAX_STEP, POINT, distinct_points, nearest_in_adjacent_frames
+from boxsift.operators.tracks import MAX_STEP, POINT, accompanied_points, distinct_points
 from boxsift.schema import FRAME, GEOMETRY
 from boxsift.streaming.live_tables import Batch, LiveTables, Table
 from boxsift.workspace import materialize
@@ -48,7 +48,6 @@ def confirm_points(batch: Batch, max_step: float = MAX_STEP) -> None:
     fresh = materialize(arrived.join(stored.hint("merge"), list(POINT), "left_anti"))
     batch.upsert(POINTS, fresh)
 
-    points = fresh.union(stored)
-    confirmed = nearest_in_adjacent_frames(points, points, max_step).select(*POINT).distinct()
+    confirmed = accompanied_points(fresh.union(stored), max_step)
     emitted = batch.stored(CONFIRMED_POINTS, arrived, touched)
     batch.upsert(CONFIRMED_POINTS, confirmed.join(emitted.hint("merge"), list(POINT), "left_anti"))

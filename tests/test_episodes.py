@@ -66,3 +66,9 @@ def test_tracks_of_different_packs_stay_apart(spark, monkeypatch):
     boxes = box_frame(spark, made_up_swarm())
     found = (tracks.track_points(boxes), tracks._track_by_joins(boxes, tracks.MAX_STEP))
     assert_same_rows(*map(tracks.summarize_tracks, found))
+
+
+def test_accompanied_points_are_those_with_a_nearest_neighbour(spark):
+    points = tracks.distinct_points(box_frame(spark, made_up_swarm()))
+    expected = tracks.nearest_in_adjacent_frames(points, points, 30).select(*tracks.POINT)
+    assert_same_rows(tracks.accompanied_points(points, 30), set(rows_of(expected)))
