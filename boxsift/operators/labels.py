@@ -20,4 +20,4 @@ def deciding_reviews(reviews: DataFrame) -> DataFrame:
 def labelled(boxes: DataFrame, reviews: DataFrame) -> DataFrame:
     """The boxes that have a decided review, with its `is_real`."""
     labels = deciding_reviews(reviews).select(*REVIEWED_BOX, "review.is_real")
-    return lookup(boxes, materialize(labels), REVIEWED_BOX, "inner")
+    return lookup(boxes, materialize(labels), REVIEWED_BOX, "inner", frames=(F.col("frame"), F.col("frame")))

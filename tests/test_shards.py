@@ -110,6 +110,14 @@ def test_each_route_shuffles_whole_rows_once(spark, tmp_path, boxes, n_shuffles_
     assert n_shuffles_of("received_at") == len(routes)
 
 
+def test_labels_are_sent_to_the_shards_of_their_boxes(boxes):
+    review = {"is_real": F.lit(False), "reviewed_at": F.lit(ARRIVAL), "review_id": F.col("frame")}
+    reviews = boxes.where(F.col("frame") == 3 * BORDER).select("source", "frame", "box_index").withColumns(review)
+    scores = comparisons.score_cleaners(boxes, reviews, reviews.select("source", F.lit(1).alias("camera_id")))
+    assert n_shuffles(plan_text(scores), "_left_box_index") == 0
+    assert_same_rows(scores.select("false_removed"), [(1,), (1,), (1,), (0,)])
+
+
 def test_agreement_joins_verdicts_without_shuffling_boxes_by_cell(boxes, n_shuffles_of):
     assert_same_rows(comparisons.cleaner_agreement(boxes).select("n_boxes"), [(31,), (6,), (1,)])
     assert n_shuffles_of("_left_span") == 0
