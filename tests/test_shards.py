@@ -118,6 +118,13 @@ def test_labels_are_sent_to_the_shards_of_their_boxes(boxes):
     assert_same_rows(scores.select("false_removed"), [(1,), (1,), (1,), (0,)])
 
 
+def test_retuning_shuffles_whole_rows_once_per_run(spark, tmp_path, boxes, n_shuffles_of):
+    cleaning.clean(boxes, output := CleaningOutput(spark, str(tmp_path)), cleaners.StaticCellCleaner())
+    moves = retuning.retune(boxes, output, cleaners.StaticCellCleaner(duration_limit=3))
+    assert_same_rows(moves.select("source", "removed", "n_newly_removed"), [("long", 31, 0), ("clip", 4, 4)])
+    assert n_shuffles_of("received_at") == 2
+
+
 def test_agreement_joins_verdicts_without_shuffling_boxes_by_cell(boxes, n_shuffles_of):
     assert_same_rows(comparisons.cleaner_agreement(boxes).select("n_boxes"), [(31,), (6,), (1,)])
     assert n_shuffles_of("_left_span") == 0
