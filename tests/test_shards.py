@@ -138,3 +138,9 @@ def test_copies_are_stored_after_one_shuffle(spark, tmp_path, boxes, n_shuffles_
     cleaning.clean(boxes, output := CleaningOutput(spark, str(tmp_path)), literal.LiteralVanishingCleaner())
     assert_same_rows(output.removed().select("source", "copies"), [("long", 1)] * 34)
     assert n_shuffles_of("received_at") == 1
+
+
+def test_a_redelivery_shuffles_whole_rows_once(spark, tmp_path, boxes, n_shuffles_of):
+    cleaning.clean(boxes, output := CleaningOutput(spark, str(tmp_path)), cleaners.VanishingCleaner())
+    cleaning.clean(box_frame(spark, FLIER), output, cleaners.VanishingCleaner())
+    assert (output.cleaned().count(), output.removed().count(), n_shuffles_of("received_at")) == (6, 0, 2)
