@@ -125,6 +125,15 @@ def test_retuning_shuffles_whole_rows_once_per_run(spark, tmp_path, boxes, n_shu
     assert n_shuffles_of("received_at") == 2
 
 
+def test_camera_settings_are_joined_to_gathered_boxes(spark, tmp_path, boxes, n_shuffles_of):
+    recordings = spark.createDataFrame([("long", 1)], "source string, camera_id long")
+    settings = {"grid_size": 20, "max_gap": 5, "roi_top": 0, "roi_left": 0, "roi_right": 1640}
+    cameras = recordings.select("camera_id", *(F.lit(value).alias(name) for name, value in settings.items()))
+    cleaning.clean_per_camera(boxes, recordings, cameras, output := CleaningOutput(spark, str(tmp_path)))
+    assert_same_rows(removed_frames(output), [box[:2] for box in STONE])
+    assert n_shuffles_of("received_at") <= 2
+
+
 def test_agreement_joins_verdicts_without_shuffling_boxes_by_cell(boxes, n_shuffles_of):
     assert_same_rows(comparisons.cleaner_agreement(boxes).select("n_boxes"), [(31,), (6,), (1,)])
     assert n_shuffles_of("_left_span") == 0
