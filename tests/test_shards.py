@@ -134,6 +134,15 @@ def test_camera_settings_are_joined_to_gathered_boxes(spark, tmp_path, boxes, n_
     assert n_shuffles_of("received_at") <= 2
 
 
+def test_storing_and_merging_each_shuffle_whole_rows_once(spark, tmp_path, boxes, n_shuffles_of):
+    review = {"is_real": F.lit(True), "reviewed_at": F.lit(ARRIVAL), "review_id": F.col("frame")}
+    reviews = boxes.where(F.col("frame") == 3 * BORDER).select("source", "frame", "box_index").withColumns(review)
+    overrides.store_verdicts(boxes, store := RecordingStore(spark, str(tmp_path)), cleaners.StationaryCleaner())
+    assert overrides.merge_reviews(reviews, store).isEmpty()
+    assert overrides.current_verdicts(store).where("is_removed").count() == len(STONE) - 1
+    assert n_shuffles_of("received_at") == 2
+
+
 def test_agreement_joins_verdicts_without_shuffling_boxes_by_cell(boxes, n_shuffles_of):
     assert_same_rows(comparisons.cleaner_agreement(boxes).select("n_boxes"), [(31,), (6,), (1,)])
     assert n_shuffles_of("_left_span") == 0
