@@ -16,7 +16,8 @@ from boxsift.functions.measures import ALL_SPREADS
 from boxsift.functions.numeric import frames_between, is_finite
 from boxsift.operators.joins import lookup
 from boxsift.operators.labels import REVIEWED_BOX, labelled
-from boxsift.operators.streaks import StreakFinder, StreakIndex
+from boxsift.operators.shards import SHARD, take_census
+from boxsift.operators.streaks import StreakFinder
 from boxsift.schema import BOX_COLUMNS
 from boxsift.workspace import materialize
 
@@ -40,39 +41,47 @@ def learn_false_detections(
     `model_folder` gets the fitted "model" and its "quality" on the boxes that were first reviewed
     after the cutoff.
     """
-    streaks = _streak_features(boxes)
+    named = materialize(reviews.select(*REVIEWED_BOX, F.lit(True).alias("is_reviewed")).distinct())
+    frames = (F.col("frame"), F.col("frame"))
+    described = materialize(lookup(_with_streak_features(boxes), named, REVIEWED_BOX, frames=frames).drop(SHARD))
+    reviewed = described.where("is_reviewed")
     early = reviews.where(F.col("reviewed_at") < cutoff)
-    model = _fit(_with_signals(labelled(boxes, early), streaks))
+    model = _fit(_with_signals(labelled(reviewed, early)))
     model.save(f"{model_folder}/model")
 
     unseen = lookup(reviews, materialize(early.select(*REVIEWED_BOX).distinct()), REVIEWED_BOX, "left_anti")
-    _quality(_score(labelled(boxes, unseen), streaks, model)).write.parquet(f"{model_folder}/quality")
+    _quality(_score(labelled(reviewed, unseen), model)).write.parquet(f"{model_folder}/quality")
     logger.info("Quality on held-out boxes: %s", boxes.sparkSession.read.parquet(f"{model_folder}/quality").first())
-    return _score(boxes, streaks, model).select(*BOX_COLUMNS, "p_false")
+    return _score(described, model).select(*BOX_COLUMNS, "p_false")
 
 
 def score_boxes(boxes: DataFrame, model_folder: str) -> DataFrame:
     """The boxes that have a frame and finite geometry, with `p_false` by a saved model."""
     model = PipelineModel.load(f"{model_folder}/model")
-    return _score(boxes, _streak_features(boxes), model).select(*BOX_COLUMNS, "p_false")
+    return _score(_with_streak_features(boxes), model).select(*BOX_COLUMNS, "p_false")
 
 
-def _streak_features(boxes: DataFrame) -> StreakIndex:
+def _with_streak_features(boxes: DataFrame) -> DataFrame:
+    """The scorable boxes, with the `STREAK_FEATURES` of their streak."""
     pauses = frames_between("previous_streak_end", "start_frame"), frames_between("end_frame", "next_streak_start")
     derived = {"fill": F.col("n_boxes") / (F.col("duration") + 1.0), "isolation": F.least(*pauses)}
-    return FINDER.index(FINDER.find(GRID.place(boxes)).withColumns(derived), *STREAK_FEATURES)
+    census = take_census(boxes)
+    streaks, slots = FINDER.find_by_recording(GRID.place(boxes), census)
+    features = (F.col(name).cast("float") for name in STREAK_FEATURES)
+    scorable = boxes.where(F.isnotnull("frame") & has_finite_geometry())
+    narrow = scorable.select(*BOX_COLUMNS, *({"confidence"} & set(boxes.columns)))
+    return FINDER.index(streaks.withColumns(derived), *features, slots=slots).attach(census.gather(narrow), GRID.cell())
 
 
-def _with_signals(boxes: DataFrame, streaks: StreakIndex) -> DataFrame:
-    """The scorable boxes, with an array of `signals` about the box, its streak and its cell."""
+def _with_signals(boxes: DataFrame) -> DataFrame:
+    """Add an array of `signals` about the box, its streak and its cell."""
     confidence = F.col("confidence") if "confidence" in boxes.columns else F.lit(UNKNOWN)
     size, aspect = F.sqrt(F.col("width") * F.col("height")), F.try_divide("width", "height")
     signals = [*map(F.col, STREAK_FEATURES), confidence, center_x(), center_y(), size, aspect]
     # Single precision hides the last bits of a spread, which depend on the order of summation.
     rounded = (signal.cast("float") for signal in signals)
     known = F.array(*(F.when(is_finite(signal), signal).otherwise(UNKNOWN) for signal in rounded))
-    scorable = boxes.where(F.isnotnull("frame") & has_finite_geometry())
-    return streaks.attach(scorable, GRID.cell()).withColumn("signals", known)
+    return boxes.withColumn("signals", known)
 
 
 def _label() -> Column:
@@ -95,8 +104,8 @@ def _fit(examples: DataFrame) -> PipelineModel:
     return PipelineModel([forest.fit(laid_out.withColumn("features", array_to_vector("signals")))])
 
 
-def _score(boxes: DataFrame, streaks: StreakIndex, model: PipelineModel) -> DataFrame:
-    featured = _with_signals(boxes, streaks).withColumn("features", array_to_vector("signals"))
+def _score(boxes: DataFrame, model: PipelineModel) -> DataFrame:
+    featured = _with_signals(boxes).withColumn("features", array_to_vector("signals"))
     chance = F.least(vector_to_array("probability")[1], F.lit(1.0)) if model.stages else F.lit(0.5)
     return model.transform(featured).withColumn("p_false", chance)
 

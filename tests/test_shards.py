@@ -143,6 +143,13 @@ def test_storing_and_merging_each_shuffle_whole_rows_once(spark, tmp_path, boxes
     assert n_shuffles_of("received_at") == 2
 
 
+def test_streak_features_are_joined_once_for_learning_and_scoring(tmp_path, boxes, n_shuffles_of):
+    review = {"is_real": F.lit(True), "reviewed_at": F.lit(ARRIVAL), "review_id": F.col("frame")}
+    reviews = boxes.where("frame = 4").select("source", "frame", "box_index").withColumns(review)
+    learn_false_detections(boxes, reviews, str(tmp_path)).write.parquet(str(tmp_path / "scores"))
+    assert n_shuffles_of("_start") == 1
+
+
 def test_agreement_joins_verdicts_without_shuffling_boxes_by_cell(boxes, n_shuffles_of):
     assert_same_rows(comparisons.cleaner_agreement(boxes).select("n_boxes"), [(31,), (6,), (1,)])
     assert n_shuffles_of("_left_span") == 0
