@@ -168,7 +168,9 @@ def fill_missed_frames(flights: DataFrame) -> DataFrame:
     )
 
 
-def _follow(rows: pa.Table, reach: int, max_step: float, max_swerve: float, gate: float, max_overlap: float) -> pa.Table:
+def _follow(
+    rows: pa.Table, reach: int, max_step: float, max_swerve: float, gate: float, max_overlap: float
+) -> pa.Table:
     """Add to the rows of a pack of episodes the statistics and the first box of their flight."""
     is_evidence = rows["_is_evidence"].to_numpy()
     keys = [clock(rows, reach), *(rows[name].to_numpy().astype(float) for name in GEOMETRY)]
