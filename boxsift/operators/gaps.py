@@ -26,7 +26,8 @@ def with_frame_gaps(boxes: DataFrame, grid: Grid, max_gap: int, ungathered: Data
     One of a cell's boxes in a frame carries the gap and the others get 0, as does the cell's first
     frame. `diff` is null for a null frame.
 
-    Boxes that are gathered in shards stay there. The same boxes `ungathered` are then cheaper to summarize.
+    Boxes that are gathered in shards stay there. The same boxes `ungathered` are then cheaper to summarize; they
+    need not include recordings that lie within one stretch.
     """
     if SHARD in boxes.columns:
         gapped = _gaps_in_shards(boxes, grid, boxes if ungathered is None else ungathered)
@@ -44,7 +45,9 @@ def _gaps_in_shards(boxes: DataFrame, grid: Grid, ungathered: DataFrame) -> Data
     before = F.lag("_last").over(Window.partitionBy(*CELL).orderBy("stretch"))
     returns = visits.agg(F.max(frame).alias("_last")).withColumn("_before", before).where(F.isnotnull("_before"))
     told = lookup(boxes, materialize(returns), key, frames=(F.col("_last"), F.col("_last")))
-    previous = F.coalesce(F.lag(frame).over(Window.partitionBy(*key.values(), SHARD).orderBy(frame)), "_before")
+    # Names of recordings tend to begin alike, so a leading hash spares the sort most comparisons of text.
+    in_cell = Window.partitionBy(F.xxhash64(*key.values()), *key.values(), SHARD).orderBy(frame)
+    previous = F.coalesce(F.lag(frame).over(in_cell), "_before")
     gapped = told.withColumn("_before", previous).withColumn("_gap", frames_between("_before", "frame"))
     return gapped.drop("_last", "_before")
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from boxsift.functions.geometry import has_cell, with_centers
 from boxsift.operators.cleaners import OUTSIDE, CompositeCleaner, StationaryCleaner, VanishingCleaner
 from boxsift.operators.gaps import with_frame_gaps
-from boxsift.operators.joins import lookup
+from boxsift.operators.joins import lookup, only_recordings
+from boxsift.operators.shards import stretch_of
 from boxsift.operators.witnesses import SEEKER
 from boxsift.workspace import materialize
 
@@ -63,13 +64,17 @@ class LiteralStationaryCleaner(StationaryCleaner):
         return lookup(streaks, materialize(bad_pools), POOL, "left_semi")
 
     def _sentence(self, streaks: DataFrame, slots: DataFrame, boxes: DataFrame) -> tuple[DataFrame, Callable]:
-        streaks = materialize(streaks)
-        numbers = self.finder.index(streaks, "streak_id", slots=slots)
+        unused = ("previous_streak_end", "next_streak_start", *(measure.name for measure in self.measures))
+        streaks = materialize(streaks.drop(*unused), compact=True)
+        numbers = self.finder.index(streaks.where("streak_id > 0"), "streak_id", slots=slots)
         condemned, flag = super()._sentence(streaks, slots, boxes)
+        is_spread = stretch_of(F.min("start_frame")) < stretch_of(F.max("end_frame"))
+        spread = only_recordings(boxes, streaks.groupBy("source").agg(is_spread.alias("is_spread")).where("is_spread"))
 
         def mark(rows: DataFrame) -> DataFrame:
-            gapped = with_frame_gaps(rows.drop("streak_id"), self.grid, self.max_gap, boxes)
-            return flag(numbers.attach(gapped, self.grid.cell()))
+            gapped = with_frame_gaps(rows.drop("streak_id"), self.grid, self.max_gap, spread)
+            tagged = numbers.attach(gapped, self.grid.cell())
+            return flag(tagged.withColumn("streak_id", F.coalesce("streak_id", F.lit(0))))
 
         return condemned, mark
 

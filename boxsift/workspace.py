@@ -19,6 +19,7 @@ from boxsift.sources.filesystem import resolve
 
 # Spark's own limit.
 MAX_BUCKETS = 100_000
+COMPACT = {"compression": "zstd"}
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -57,11 +58,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and return a scan of the stored result."""
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
+    """Compute `rows` now and return a scan of the stored result. `compact` pays off for long tables of numbers."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.options(**COMPACT if compact else {}).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

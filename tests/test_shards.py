@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from boxsift.learning.false_detections import learn_false_detections
-from boxsift.operators import cleaners, joins, literal, shards
+from boxsift.operators import cleaners, joins, literal, shards, streaks
 from boxsift.plans import cleaning, overrides, retuning
 from boxsift.reports import comparisons, streak_tables, tuning
 from boxsift.session import setting
@@ -169,3 +169,16 @@ def test_a_redelivery_shuffles_whole_rows_once(spark, tmp_path, boxes, n_shuffle
     cleaning.clean(boxes, output := CleaningOutput(spark, str(tmp_path)), cleaners.VanishingCleaner())
     cleaning.clean(box_frame(spark, FLIER), output, cleaners.VanishingCleaner())
     assert (output.cleaned().count(), output.removed().count(), n_shuffles_of("received_at")) == (6, 0, 2)
+
+
+def test_boxes_of_first_streaks_are_numbered_without_an_index_entry(boxes, monkeypatch):
+    filed, attach = [], streaks.StreakIndex.attach
+
+    def record(index, *arguments):
+        filed.append(index.spans)
+        return attach(index, *arguments)
+
+    monkeypatch.setattr(streaks.StreakIndex, "attach", record)
+    marked = literal.LiteralStationaryCleaner().mark(boxes)
+    assert_same_rows(marked.groupBy("streak_id").count(), [(0, 36), (1, 2)])
+    assert_same_rows(filed[0].select("source", "streak_id"), [("clip", 1)])
