@@ -26,10 +26,10 @@ from boxsift.functions.measures import (
 from boxsift.functions.numeric import frames_between, holds, shift_frame
 from boxsift.operators.catalogue import camera_region
 from boxsift.operators.flags import flag_indexed_streaks, flag_stored_cells
-from boxsift.operators.joins import except_recordings, join_in_shards, lookup, union_all
+from boxsift.operators.joins import except_recordings, lookup, union_all
 from boxsift.operators.shards import SHARD, Census, deal, gather, shard_count, take_census, with_shard
 from boxsift.operators.streaks import StreakFinder, StreakIndex
-from boxsift.operators.witnesses import SEEKER, witness_pairs
+from boxsift.operators.witnesses import SEEKER, with_witnessed, witness_pairs
 from boxsift.schema import CELL, require_columns
 from boxsift.session import side_by_side
 from boxsift.workspace import materialize
@@ -307,23 +307,24 @@ class CompositeCleaner(Cleaner):
         return self._reasons(streaks, boxes, self.is_short())
 
     def _reasons(self, streaks: DataFrame, boxes: DataFrame, needs_witness: Column) -> DataFrame:
-        suspects = materialize(streaks.where(has_cell() & (self.is_short() | self.is_long() | self.is_hotspot())))
-        key = [*CELL, "start_frame"]
+        is_suspect = has_cell() & (self.is_short() | self.is_long() | self.is_hotspot())
+        suspects = materialize(streaks.where(is_suspect), compact=True)
         # Boxes stream past the streaks and repeats collapse at once. A semi-join from the streaks' side would
         # have to hold the boxes instead, and could not split a crowded frame.
         if n_shards := shard_count(boxes):
-            suspects = gather(with_shard(suspects, n_shards, F.col("start_frame")))
+            seekers = gather(with_shard(suspects.where(needs_witness), n_shards, F.col("start_frame")))
             reach = self.frame_tolerance + max(self.min_duration, 0)
-            nearby = deal(boxes, n_shards, shift_frame("frame", -reach), shift_frame("frame", reach))
-            pairs = self.witnesses(suspects.where(needs_witness).select(*SEEKER, SHARD), nearby, SHARD)
-            witnessed = pairs.select(*key, SHARD).distinct().withColumn("witnessed", F.lit(True))
-            told = join_in_shards(suspects, witnessed, key, "left").drop(SHARD)
+            centers = self.grid.place(boxes).select(*CELL, "frame", "center_x", "center_y")
+            nearby = deal(centers, n_shards, shift_frame("frame", -reach), shift_frame("frame", reach))
+            sought = with_witnessed(seekers, nearby, self.max_distance, self.frame_tolerance)
+            told = union_all([sought.drop(SHARD), suspects.where(~needs_witness)])
         else:
+            key = [*CELL, "start_frame"]
             pairs = self.witnesses(suspects.where(needs_witness).select(*SEEKER), boxes)
             witnessed = pairs.select(*key).distinct().withColumn("witnessed", F.lit(True))
             told = suspects.join(witnessed.hint("merge"), key, "left")
         reasons = {
-            "is_noise": needs_witness & F.isnull("witnessed"),
+            "is_noise": needs_witness & ~holds(F.col("witnessed")),
             "is_long": self.is_long(),
             "in_hotspot": self.is_hotspot(),
         }

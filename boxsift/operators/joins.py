@@ -55,7 +55,8 @@ def join_in_shards(rows: DataFrame, table: DataFrame, on: Keys, how: str, where:
     own = f"{SHARD}_of_table"
     together = F.col(SHARD) == F.col(own)
     hashed = table.withColumnRenamed(SHARD, own).hint("shuffle_hash")
-    return _join(rows, hashed, _expressions(on), how, together if where is None else together & where).drop(own)
+    joined = _join(rows, hashed, _expressions(on), how, together if where is None else together & where)
+    return joined.drop(SHARD).withColumnRenamed(own, SHARD) if how == "right" else joined.drop(own)
 
 
 def shuffle_join(

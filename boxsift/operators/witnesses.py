@@ -29,6 +29,22 @@ def witness_pairs(
     at a time, so the streaks that a box can meet are bounded by the cells around it, however
     crowded the frame is. Sides that lie in shards are joined there.
     """
+    return _pairs(streaks, boxes, max_distance, frame_tolerance, own_boxes_count, "inner")
+
+
+def with_witnessed(streaks: DataFrame, boxes: DataFrame, max_distance: float, frame_tolerance: int) -> DataFrame:
+    """Add `witnessed`: whether the streak is in one of the `witness_pairs`. Both sides lie in shards and stay there."""
+    # The join keeps only the box's source, which is null beside a streak without a witness.
+    seekers = streaks.withColumn("_source", F.col("source"))
+    key = (F.col("_source").alias("source"), "gx", "gy", "start_frame", SHARD)
+    values = (F.any_value(name).alias(name) for name in streaks.drop(*CELL, "start_frame", SHARD).columns)
+    pairs = _pairs(seekers, boxes, max_distance, frame_tolerance, False, "right")
+    return pairs.groupBy(*key).agg(*values, F.bool_or(F.isnotnull("witness.frame")).alias("witnessed"))
+
+
+def _pairs(
+    streaks: DataFrame, boxes: DataFrame, max_distance: float, frame_tolerance: int, own_boxes_count: bool, how: str
+) -> DataFrame:
     side = REACHES_PER_TILE * max_distance
     period = REACHES_PER_PERIOD * max(frame_tolerance, 1)
 
@@ -63,5 +79,5 @@ def witness_pairs(
     shared, join = (["source", SHARD], join_in_shards) if SHARD in boxes.columns else (["source"], lookup)
     details = F.struct(*(name for name in boxes.columns if name not in shared))
     candidates = boxes.where(F.isnotnull("frame")).select(*shared, details.alias("witness"))
-    pairs = join(candidates, seekers, bucket, "inner", in_reach)
+    pairs = join(candidates, seekers, bucket, how, in_reach)
     return pairs.withColumns({"distance": distance, "frame_offset": frame_offset})

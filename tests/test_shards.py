@@ -182,3 +182,10 @@ def test_boxes_of_first_streaks_are_numbered_without_an_index_entry(boxes, monke
     marked = literal.LiteralStationaryCleaner().mark(boxes)
     assert_same_rows(marked.groupBy("streak_id").count(), [(0, 36), (1, 2)])
     assert_same_rows(filed[0].select("source", "streak_id"), [("clip", 1)])
+
+
+def test_the_search_for_witnesses_moves_streaks_once_and_only_the_centers_of_boxes(boxes):
+    cleaner = cleaners.CompositeCleaner()
+    noise = cleaner.judge(cleaner.streaks(boxes), shards.take_census(boxes).label(boxes))
+    assert [n_shuffles(plan_text(noise), name) for name in ("start_frame", "center_x", "width")] == [1, 1, 0]
+    assert_same_rows(noise, cleaner.judge(cleaner.streaks(boxes), boxes))
