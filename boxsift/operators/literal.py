@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions.geometry import has_cell, with_centers
-from boxsift.operators.cleaners import OUTSIDE, CompositeCleaner, StationaryCleaner, VanishingCleaner
+from boxsift.operators.cleaners import OUTSIDE, POOL, CompositeCleaner, StationaryCleaner, VanishingCleaner
 from boxsift.operators.gaps import with_frame_gaps
 from boxsift.operators.joins import lookup, only_recordings
 from boxsift.operators.shards import stretch_of
 from boxsift.operators.witnesses import SEEKER
 from boxsift.workspace import materialize
 
-POOL = ("source", "streak_id")
-
 
 class MultipliedPools(ABC):
     """Removes every pool, that is, all equally numbered streaks of a recording, that holds a bad streak.

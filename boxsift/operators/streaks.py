@@ -114,7 +114,7 @@ class StreakFinder:
         spans = F.coalesce(F.sequence(first, last), F.array())
         spans = F.when(F.col("has_null_frames"), F.array_append(spans, F.lit(None).cast("long"))).otherwise(spans)
         extent = [F.col("start_frame").alias("_start"), F.col("end_frame").alias("_end")]
-        filed = materialize(streaks.select(*self.keys, F.explode(spans).alias("span"), *extent, *columns))
+        filed = materialize(streaks.select(*self.keys, F.explode(spans).alias("span"), *extent, *columns), compact=True)
         sizes = None if slots is None else slots.withColumn("span", self.span_of(F.col("start_frame")))
         return StreakIndex(self, filed, sizes)
 

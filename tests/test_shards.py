@@ -198,3 +198,10 @@ def test_verdicts_alone_need_no_shuffle_of_the_geometry(boxes):
     assert [n_shuffles(plan_text(verdicts), name) for name in ("frame", "x", "width")] == [1, 0, 0]
     expected = [("long", 1, 1)] * 31 + [("long", 0, 0)] * 2 + [("long", 1, 0)] + [("clip", 0, 0)] * 4
     assert_same_rows(verdicts, expected)
+
+
+def test_pools_are_counted_in_the_shuffle_that_merges_verdicts(boxes, n_shuffles_of):
+    pairs = [(cleaners.VanishingCleaner(), literal.LiteralVanishingCleaner())]
+    differences = comparisons.literal_differences(boxes, pairs).drop("cleaner")
+    assert_same_rows(differences, [("long", 34, 31, 3, 0, 0), ("clip", 4, 0, 0, 0, 0)])
+    assert n_shuffles_of("has_null_frames") == 1
