@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.operators.cleaners import kept_boxes, removed_boxes
-from boxsift.operators.joins import except_recordings
+from boxsift.operators.joins import broadcast_limit, except_recordings, size_in_bytes
 from boxsift.operators.shards import SHARD
 from boxsift.sources.store import Part
 from boxsift.workspace import materialize
@@ -39,8 +39,11 @@ def halves(marked: DataFrame, report: DataFrame, reasons: Sequence[str] = (), is
     """
     if SHARD in marked.columns:
         marked, is_gathered = stored_boxes(marked), True
-    sound = except_recordings(marked, report.where(F.col("status") == "error"))
+    failed = report.where(F.col("status") == "error").select("source")
+    sound = except_recordings(marked, failed)
+    # More names than a broadcast holds take a shuffle, after which the rows have no fixed order.
+    state = {"is_gathered": is_gathered, "is_stored": is_gathered and size_in_bytes(failed) <= broadcast_limit(failed)}
     return [
-        Part("cleaned", kept_boxes(sound).drop(*reasons), report.where("total > removed"), is_gathered),
-        Part("removed", removed_boxes(sound), report.where("removed > 0"), is_gathered),
+        Part("cleaned", kept_boxes(sound).drop(*reasons), report.where("total > removed"), **state),
+        Part("removed", removed_boxes(sound), report.where("removed > 0"), **state),
     ]

@@ -2,6 +2,7 @@
 
 A run first records in which folder it will place each recording. Then Spark's dynamic partition overwrite
 replaces just those folders, and last comes the run's manifest. Repeating a run that died repairs all it left.
+Where there is nothing to replace yet, the tasks write the folders of single recordings directly.
 
 A folder that a run leaves without any rows is not overwritten. It is removed only if the running program
 wrote it. One that an earlier program wrote is left for its owner to delete, and `stale_folders` lists it.
@@ -29,6 +30,7 @@ from boxsift.session import default_setting, setting, side_by_side
 from boxsift.sources.columns import OWN_PREFIX, can_read, needs_case, pooled, stored_names
 from boxsift.sources.filesystem import exists, resolve
 from boxsift.sources.runs import Run, RunLog, read_folders
+from boxsift.sources.small_files import can_write_directly, write_directly
 from boxsift.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -41,6 +43,7 @@ N_BUCKETS = 64
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Other readers take Spark's default form of a timestamp for a time without a zone.
 STANDARD_TIMES = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
 # A task sorts all that it reads of gathered rows, which take twenty times the room of their files.
 SMALL_SPLITS = ("spark.sql.files.maxPartitionBytes", "16m")
 # On a mounted disk, Hadoop would double the many small files with checksums that Parquet already contains.
@@ -71,7 +74,8 @@ class Layout:
 
     def folder(self) -> Column:
         """The folder of a placed row, relative to its table."""
-        values = {name: F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in self.columns}
+        texts = {name: F.col(name).cast("string") for name in self.columns}
+        values = {name: F.when(text != "", text).otherwise(NULL_PARTITION) for name, text in texts.items()}
         return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
 
 
@@ -83,13 +87,15 @@ IN_BUCKETS = Layout([f"{OWN_PREFIX}bucket"], lambda source: F.pmod(F.xxhash64(so
 class Part:
     """Rows for a table, and the `recordings` that they are of, which have the layout's columns too.
 
-    `is_gathered` says that the rows of a clip already share a partition.
+    `is_gathered` says that the rows of a clip already share a partition, and `is_stored` that they are read
+    from an intermediate table, in the same order each time.
     """
 
     table: str
     rows: DataFrame
     recordings: DataFrame
     is_gathered: bool = False
+    is_stored: bool = False
 
 
 class RecordingStore:
@@ -217,13 +223,18 @@ class RecordingStore:
 
         Rebalancing also cuts up any stretch that is still too large for a task.
         """
-        layout, stretch = self.layout, f"{OWN_PREFIX}stretch"
+        layout, stretch, location = self.layout, f"{OWN_PREFIX}stretch", self.log.location(part.table)
+        is_ready = part.is_gathered and part.is_stored and not layout.shares_folders
+        if is_ready and not _has_chosen_format(self.log.spark) and can_write_directly(part.rows, location):
+            addressed = layout.hide(part.rows.withColumn(f"{OWN_PREFIX}folder", layout.folder()))
+            write_directly(addressed, stored_names(layout.hide(part.rows).schema), location)
+            return
         rows, by = (part.rows, layout.columns) if layout.shares_folders else (layout.hide(part.rows), ["source"])
         stretched = rows.withColumn(stretch, F.coalesce(floor_div(F.col("frame"), FRAMES_PER_STRETCH), F.lit(0)))
         gathered = layout.place(rows if part.is_gathered else stretched.hint("rebalance", *by, stretch).drop(stretch))
         named = gathered.sortWithinPartitions(*layout.columns, *FRAME).toDF(*stored_names(gathered.schema))
         writer = named.write.options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
-        writer.parquet(self.log.location(part.table), "overwrite", list(layout.columns))
+        writer.parquet(location, "overwrite", list(layout.columns))
 
     def _scan(self, table: str, schema: StructType, in_folders: Column) -> DataFrame:
         on_disk = StructType()
@@ -300,5 +311,10 @@ class CleaningOutput(RecordingStore):
         return pooled(self.marked_parts())
 
 
+def _has_chosen_format(spark: SparkSession) -> bool:
+    """True if the user has told Spark's writer how to compress files or to store timestamps."""
+    return spark.conf.get(CODEC_SETTING, None) is not None or spark.conf.get(*STANDARD_TIMES) != STANDARD_TIMES[1]
+
+
 def _telling_case(spark: SparkSession, *schemas: StructType) -> AbstractContextManager:
     return setting(spark, "spark.sql.caseSensitive", True) if any(map(needs_case, schemas)) else nullcontext()

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from boxsift.operators import cleaners, joins, literal, shards, streaks
 from boxsift.plans import cleaning, overrides, retuning
 from boxsift.reports import comparisons, streak_tables, tuning
 from boxsift.session import setting
+from boxsift.sources import small_files
 from boxsift.sources.store import CleaningOutput, RecordingStore
 from tests.support import ARRIVAL, assert_same_rows, at, box_frame, plan_text
 
@@ -205,3 +207,21 @@ def test_pools_are_counted_in_the_shuffle_that_merges_verdicts(boxes, n_shuffles
     differences = comparisons.literal_differences(boxes, pairs).drop("cleaner")
     assert_same_rows(differences, [("long", 34, 31, 3, 0, 0), ("clip", 4, 0, 0, 0, 0)])
     assert n_shuffles_of("has_null_frames") == 1
+
+
+def test_boxes_without_a_source_get_a_folder_that_can_be_read(spark, tmp_path):
+    nameless = at([0], source=None) + at([0], source="")
+    output = CleaningOutput(spark, str(tmp_path))
+    cleaning.clean(box_frame(spark, nameless), output, cleaners.VanishingCleaner())
+    assert_same_rows(output.cleaned(), nameless)
+
+
+def test_tasks_write_new_folders_themselves_a_chunk_at_a_time(spark, tmp_path, boxes, monkeypatch):
+    monkeypatch.setattr(small_files, "BYTES_PER_CHUNK", 1000)
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 500):
+        cleaning.clean(boxes, output := CleaningOutput(spark, f"{tmp_path}/a b"), literal.LiteralVanishingCleaner())
+    files = list((tmp_path / "a b/removed/boxsift_recording=long").iterdir())
+    assert len(files) > 1 and all(re.fullmatch(r"part-\d+-\d+\.parquet", file.name) for file in files)
+    assert_same_rows(pq.read_table(files, partitioning=None), [(*box, 1) for box in SCENE if box.source == "long"])
+    assert_same_rows(output.cleaned(), [box for box in SCENE if box.source == "clip"])
+    assert not small_files.can_write_directly(boxes, output.log.location("removed"))
