@@ -225,3 +225,11 @@ def test_tasks_write_new_folders_themselves_a_chunk_at_a_time(spark, tmp_path, b
     assert_same_rows(pq.read_table(files, partitioning=None), [(*box, 1) for box in SCENE if box.source == "long"])
     assert_same_rows(output.cleaned(), [box for box in SCENE if box.source == "clip"])
     assert not small_files.can_write_directly(boxes, output.log.location("removed"))
+
+
+def test_retuning_sets_the_removed_boxes_aside_without_a_shuffle(spark, tmp_path, boxes, n_shuffles_of):
+    cleaning.clean(boxes, output := CleaningOutput(spark, str(tmp_path)), cleaners.VanishingCleaner())
+    per_run = n_shuffles_of("height")
+    moves = retuning.retune(boxes, output, cleaners.VanishingCleaner(min_duration=3))
+    assert n_shuffles_of("height") == 2 * per_run
+    assert_same_rows(moves, [("long", "ok", 31, 3, 31, 0, 0), ("clip", "ok", 0, 0, 4, 0, 4)])
