@@ -31,7 +31,7 @@ from boxsift.sources.columns import OWN_PREFIX, can_read, needs_case, pooled, st
 from boxsift.sources.filesystem import exists, resolve
 from boxsift.sources.runs import Run, RunLog, read_folders
 from boxsift.sources.small_files import can_write_directly, write_directly
-from boxsift.workspace import materialize, scratch_folder
+from boxsift.workspace import COMPACT, materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -233,7 +233,8 @@ class RecordingStore:
         stretched = rows.withColumn(stretch, F.coalesce(floor_div(F.col("frame"), FRAMES_PER_STRETCH), F.lit(0)))
         gathered = layout.place(rows if part.is_gathered else stretched.hint("rebalance", *by, stretch).drop(stretch))
         named = gathered.sortWithinPartitions(*layout.columns, *FRAME).toDF(*stored_names(gathered.schema))
-        writer = named.write.options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
+        codec = {} if _has_chosen_format(self.log.spark) else COMPACT
+        writer = named.write.options(partitionOverwriteMode="dynamic", **codec, **NO_CHECKSUM_FILES)
         writer.parquet(location, "overwrite", list(layout.columns))
 
     def _scan(self, table: str, schema: StructType, in_folders: Column) -> DataFrame:
@@ -256,7 +257,11 @@ class RecordingStore:
             harmless = [other for other, written in schemas.items() if can_read(schemas[name], written)]
             foreign = self._ever_placed().where((F.col("table") == table) & ~F.col("schema").isin(name, *harmless))
             in_folders = ~folder.isin([row.folder for row in foreign.select("folder").subtract(folders).collect()])
-        rows, key = self._scan(table, schemas[name], in_folders), {"source": F.col("source"), "folder": folder}
+        rows, key = self._scan(table, schemas[name], in_folders), {"folder": folder}
+        if self.layout.shares_folders:
+            key["source"] = F.col("source")
+        elif len(listed) <= joins.MAX_LISTED_NAMES:
+            return self.layout.hide(rows)
         return self.layout.hide(lookup(rows, own.select(*key), key, "left_semi"))
 
     def _vacated(self, placements: DataFrame) -> dict[str, str]:

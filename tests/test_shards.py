@@ -49,6 +49,11 @@ def n_shuffles(plan: str, column: str) -> int:
     return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
 
 
+def codecs_of(rows) -> set[str]:
+    footers = map(pq.read_metadata, rows.inputFiles())
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def removed_frames(output: CleaningOutput):
     assert output.boxes().count() == len(SCENE)
     return output.removed().select("source", "frame")
@@ -233,3 +238,11 @@ def test_retuning_sets_the_removed_boxes_aside_without_a_shuffle(spark, tmp_path
     moves = retuning.retune(boxes, output, cleaners.VanishingCleaner(min_duration=3))
     assert n_shuffles_of("height") == 2 * per_run
     assert_same_rows(moves, [("long", "ok", 31, 3, 31, 0, 0), ("clip", "ok", 0, 0, 4, 0, 4)])
+
+
+def test_redelivered_recordings_are_stored_compactly_and_found_by_their_folders(spark, tmp_path, boxes):
+    cleaning.clean(boxes, output := CleaningOutput(spark, str(tmp_path)), cleaners.VanishingCleaner())
+    cleaning.clean(box_frame(spark, FLIER), output, cleaners.VanishingCleaner())
+    kept = output.cleaned()
+    assert (codecs_of(kept), n_shuffles(plan_text(kept), "received_at")) == ({"ZSTD"}, 0)
+    assert_same_rows(kept, FLIER + [box for box in SCENE if box.source == "clip"])
