@@ -26,7 +26,7 @@ from boxsift.functions.numeric import floor_div
 from boxsift.operators import joins
 from boxsift.operators.joins import except_recordings, lookup, only_recordings, union_all
 from boxsift.schema import FRAME
-from boxsift.session import default_setting, setting, side_by_side
+from boxsift.session import default_setting, setting, shuffle_partitions, side_by_side
 from boxsift.sources.columns import OWN_PREFIX, can_read, needs_case, pooled, stored_names
 from boxsift.sources.filesystem import exists, resolve
 from boxsift.sources.runs import Run, RunLog, read_folders
@@ -40,6 +40,8 @@ PLACEMENTS = "placements"
 PLACEMENT_SCHEMA = "source string, table string, folder string, schema string"
 FRAMES_PER_STRETCH = 32_768
 N_BUCKETS = 64
+# Spark reckons every file at 4 MB, and so would start a task for each handful of clips.
+READERS_PER_CORE = 4
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Other readers take Spark's default form of a timestamp for a time without a zone.
 STANDARD_TIMES = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
@@ -244,6 +246,9 @@ class RecordingStore:
         with _telling_case(self.log.spark, schema):
             stored = read_folders(self.log.spark, self.log.location(table), on_disk)
             rows = stored.toDF(*schema.names).where(in_folders)
+            if not self.layout.shares_folders:
+                n_cores = self.log.spark.sparkContext.defaultParallelism
+                rows = rows.coalesce(max(shuffle_partitions(self.log.spark), READERS_PER_CORE * n_cores))
             # A scan goes by the setting that holds when it runs, so here it has to run now.
             return materialize(rows) if needs_case(schema) else rows
 

@@ -246,3 +246,11 @@ def test_redelivered_recordings_are_stored_compactly_and_found_by_their_folders(
     kept = output.cleaned()
     assert (codecs_of(kept), n_shuffles(plan_text(kept), "received_at")) == ({"ZSTD"}, 0)
     assert_same_rows(kept, FLIER + [box for box in SCENE if box.source == "clip"])
+
+
+def test_the_tasks_that_read_an_output_do_not_grow_with_its_recordings(spark, tmp_path):
+    clips = [box for number in range(60) for box in at([0], source=f"clip-{number}")]
+    cleaning.clean(box_frame(spark, clips), output := CleaningOutput(spark, str(tmp_path)), cleaners.VanishingCleaner())
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4m"):
+        assert output.cleaned().rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
+        assert_same_rows(output.cleaned(), clips)
