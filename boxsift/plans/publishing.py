@@ -28,7 +28,8 @@ def stored_boxes(marked: DataFrame) -> DataFrame:
     """Compute marked boxes once for all who read them. Each shard becomes a file, so its recordings stay together."""
     rows = marked.drop(SHARD)
     # The user's columns may have names that Parquet cannot tell apart.
-    return materialize(rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))).toDF(*rows.columns)
+    renamed = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    return materialize(renamed, compact=True).toDF(*rows.columns)
 
 
 def halves(marked: DataFrame, report: DataFrame, reasons: Sequence[str] = (), is_gathered: bool = False) -> list[Part]:

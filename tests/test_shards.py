@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boxsift.functions.geometry import Region
 from boxsift.learning.false_detections import learn_false_detections
 from boxsift.operators import cleaners, joins, literal, shards, streaks
-from boxsift.plans import cleaning, overrides, retuning
+from boxsift.plans import cleaning, overrides, publishing, retuning
 from boxsift.reports import comparisons, streak_tables, tuning
 from boxsift.session import setting
 from boxsift.sources import small_files
@@ -254,3 +254,9 @@ def test_the_tasks_that_read_an_output_do_not_grow_with_its_recordings(spark, tm
     with setting(spark, "spark.sql.files.maxPartitionBytes", "4m"):
         assert output.cleaned().rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
         assert_same_rows(output.cleaned(), clips)
+
+
+def test_marked_boxes_are_staged_compactly(boxes):
+    staged = publishing.stored_boxes(boxes)
+    assert codecs_of(staged) == {"ZSTD"}
+    assert_same_rows(staged, SCENE)
